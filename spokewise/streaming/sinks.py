@@ -1,0 +1,36 @@
+"""Where a stream keeps its tables and its progress."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from spokewise.sources.stored_table import StoredTable
+
+
+class StreamHome:
+    """The folder of one stream.
+
+    The tables record which batches they hold, and batches are numbered by the saved progress.
+    The two therefore live side by side, and must be kept, moved or given up together.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self.path = path
+
+    def table(self, name: str = "table", partition_by: str | None = None) -> StoredTable:
+        return StoredTable(self._spark, f"{self.path}/{name}", partition_by)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.option("checkpointLocation", f"{self.path}/progress")
+
+    def for_each_load(
+        self, stream: DataFrame, apply: Callable[[DataFrame, str], None]
+    ) -> DataStreamWriter:
+        """Call ``apply`` with each batch's new or changed rows, and a name for the batch.
+
+        A batch that is run again after a stop has the same name, by which a table can skip it.
+        """
+        writer = self.writer(stream).outputMode("update")
+        return writer.foreachBatch(lambda rows, number: apply(rows, f"batch-{number}"))
