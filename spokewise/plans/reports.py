@@ -2,13 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.text import count_line, distance_line
-from spokewise.operators.distances import pair_distances
+from spokewise.operators.distances import COORDINATES, pair_distances, with_total_distance
 from spokewise.operators.ranking import top_rows
-from spokewise.operators.rides import count_by_pair, valid_rides
+from spokewise.operators.rides import count_by_pair, moving_rides, valid_rides
+from spokewise.operators.stations import station_locations
 from spokewise.schemas import PAIR
 from spokewise.sources import tables
 from spokewise.sources.catalog import save_table
@@ -125,8 +126,10 @@ def pair_distance_table(
     tables.register_views(spark, data_dir)
     rides = Source(rides_query, "sql").rides(spark)
     stations = Source(stations_query, "sql").stations(spark)
-    folder = output_dir or new_folder(spark, "pair-distances")
-    return save_table(pair_distances(rides, stations), table, folder)
+    pairs = pair_distances(rides, stations).select(
+        *PAIR, *COORDINATES, "ride_count", "distance_km", "total_distance"
+    )
+    return save_table(pairs, table, output_dir or new_folder(spark, "pair-distances"))
 
 
 def run_report_task(
@@ -161,11 +164,16 @@ def run_report_task(
 
 def report_preview(spark: SparkSession, data_dir: str, count: int = PREVIEW_LINES) -> DataFrame:
     """Show the first five lines of each report, by station ids, without publishing either."""
-    rides, stations = tables.read_rides(spark, data_dir), tables.read_stations(spark, data_dir)
-    counts = top_rows(count_by_pair(valid_rides(rides)), PAIR, count, "line_number")
-    distances = top_rows(pair_distances(rides, stations), PAIR, count, "line_number")
-    return counts.select(F.lit(COUNT_TASK).alias("task"), "line_number", count_line()).unionByName(
-        distances.select(F.lit(DISTANCE_TASK).alias("task"), "line_number", distance_line())
+    counts = materialise(count_by_pair(valid_rides(tables.read_rides(spark, data_dir))))
+    locations = station_locations(tables.read_stations(spark, data_dir))
+    distances = with_total_distance(moving_rides(counts), locations)
+
+    def preview(task: str, pairs: DataFrame, line: Column) -> DataFrame:
+        first = top_rows(pairs, PAIR, count, "line_number")
+        return first.select(F.lit(task).alias("task"), "line_number", line)
+
+    return preview(COUNT_TASK, counts, count_line()).union(
+        preview(DISTANCE_TASK, distances, distance_line())
     )
 
 

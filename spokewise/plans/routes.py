@@ -11,6 +11,7 @@ from spokewise.operators.rides import count_by_pair, moving_rides, valid_rides
 from spokewise.operators.stations import station_locations
 from spokewise.schemas import END, PAIR, START
 from spokewise.sources import tables
+from spokewise.workspace import materialise
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def rank_monthly_changes(rides: DataFrame, count: int = 50) -> DataFrame:
     part without an outer join.
     """
     dated = valid_rides(rides).where(F.col("start_date").isNotNull())
-    counts = count_by_pair(dated, utc.month("start_date").alias("month"))
+    counts = materialise(count_by_pair(dated, utc.month("start_date").alias("month")))
     entries = counts.withColumn("age", F.explode(F.lit([0, 1]))).withColumn(
         "month", F.add_months("month", "age")
     )

@@ -81,10 +81,14 @@ class StoredTable:
             self._publish(combine(self.read(), changes), loads, keep_other_partitions=False)
         else:
             with cached(changes):
-                touched = changes.select(self._partition_by).distinct().collect()
-                stored = self.read().where(F.col(self._partition_by).isin([v for (v,) in touched]))
+                stored = self._read_partitions_of(changes)
                 self._publish(combine(stored, changes), loads, keep_other_partitions=True)
 
+    def _read_partitions_of(self, changes: DataFrame) -> DataFrame:
+        partition = F.col(self._partition_by)
+        touched = [value for (value,) in changes.select(partition).distinct().collect()]
+        return self.read().where(partition.isin(touched) | (partition.isNull() & (None in touched)))
+
     def _pointer(self) -> dict:
         if not self.exists():
             return {"folders": [], "loads": []}

@@ -11,10 +11,14 @@ _PACKAGES = ("spokewise.plans", "spokewise.streaming", "spokewise.operators")
 
 
 def sql_spec(name: str) -> str:
-    """The statement of that name, with all its subqueries filled in."""
+    """The statement of that name, ready to run."""
     for package in _PACKAGES:
         path = files(package) / "sql" / f"{name}.sql"
         if path.is_file():
-            text = path.read_text(encoding="utf-8")
-            return re.sub(r"\$([a-z_]+)", lambda found: f"(\n{sql_spec(found[1])})", text)
+            return expand(path.read_text(encoding="utf-8"))
     raise KeyError(name)
+
+
+def expand(sql: str) -> str:
+    """Fill in every ``$name`` in a statement."""
+    return re.sub(r"\$([a-z_]+)", lambda found: f"(\n{sql_spec(found[1])})", sql)
