@@ -1,5 +1,7 @@
 """Days, hours and months in UTC, whatever the session's time zone is."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from spokewise.schemas import UNKNOWN
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
-MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 
@@ -51,6 +52,11 @@ def month_label(date: Column | str) -> Column:
     return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(UNKNOWN))
 
 
+def shifted(instant: Column | str, by: timedelta) -> Column:
+    """An instant moved by exactly this long. Adding an interval would follow daylight saving."""
+    return F.timestamp_micros(F.unix_micros(instant) + by // timedelta.resolution)
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Seconds, with their fraction, from one instant to another; negative if in the wrong order."""
     return (F.unix_micros(later).cast("double") - F.unix_micros(earlier)) / MICROS_PER_SECOND

@@ -1,15 +1,28 @@
 """Cutting a table into the batches in which it could have arrived."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions import utc
+
 
-def batch_number(rows: DataFrame, arrived_at: str, batches: int) -> Column:
-    """Number each of ``rows`` from 0, by arrival time, into batches of about equal size.
+def arrival_batches(rows: DataFrame, arrived_at: str, count: int) -> list[DataFrame]:
+    """``count`` batches of about equal size, oldest first and cut at whole hours.
 
-    Every row falls in exactly one batch; one with no arrival time falls in the first.
+    Every row falls in exactly one batch; one with no arrival time falls in the first. Without any
+    arrival times there is a single batch.
     """
-    arrival = F.unix_micros(arrived_at)
-    fractions = [number / batches for number in range(1, batches)]
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
-    return sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    hours = rows.groupBy(utc.hour_number(arrived_at).alias("hour")).count()
+    quantiles = (F.percentile("hour", part / count, F.col("count")) for part in range(1, count))
+    found = hours.select(F.array_compact(F.array(*quantiles))).first()[0] if count > 1 else []
+    cuts = [F.timestamp_seconds(F.lit(int(hour) * utc.SECONDS_PER_HOUR)) for hour in found]
+    if not cuts:
+        return [rows]
+    arrival = F.col(arrived_at)
+    return [
+        rows.where(arrival.isNull() | (arrival < cuts[0])),
+        *(rows.where((low <= arrival) & (arrival < high)) for low, high in pairwise(cuts)),
+        rows.where(cuts[-1] <= arrival),
+    ]

@@ -1,6 +1,4 @@
-"""Joining events to the state that held when they happened."""
-
-from collections.abc import Sequence
+"""Finding the period of a history in which each event falls."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,43 +7,40 @@ from spokewise.operators.timelines import with_running_max
 from spokewise.workspace import materialise
 
 MAX_BROADCAST_PERIODS = 1_000_000
-MAX_BROADCAST_PERIODS_PER_KEY = 64
+MAX_BROADCAST_PERIODS_PER_KEY = 200
 
 
 class History:
     """Consecutive periods of each key, ready to be looked up by time.
 
-    ``periods`` has the key, the ``values``, ``valid_from`` and ``valid_to``. Each period ends
-    where the next one of its key begins, and the last one has a null ``valid_to``.
+    ``periods`` has the key, ``valid_from`` and ``valid_to``. Each period ends where the next one
+    of its key begins, and the last one has a null ``valid_to``.
 
     A short history is broadcast, and the events stay where they are. A longer one would make each
     event try many periods, so it is sorted in among the events instead, hour by hour.
     """
 
-    def __init__(self, periods: DataFrame, key: str, values: Sequence[str]):
-        state = F.struct("valid_from", *values).alias("_state")
-        self._periods = materialise(
-            periods.select(F.col(key).alias("_key"), state, F.col("valid_to").alias("_until"))
-        )
-        per_key = self._periods.groupBy("_key").count()
+    def __init__(self, periods: DataFrame, key: str):
+        self.periods = materialise(periods)
+        self._spans = self.periods.select(key, "valid_from", "valid_to").toDF("_key", "_from", "_to")
+        per_key = self._spans.groupBy("_key").count()
         total, longest = per_key.agg(F.sum("count"), F.max("count")).first()
-        self.is_short = total is None or (
+        self._is_short = total is None or (
             total <= MAX_BROADCAST_PERIODS and longest <= MAX_BROADCAST_PERIODS_PER_KEY
         )
 
-    def attach(self, events: DataFrame, key: str, at: str, name: str) -> DataFrame:
-        """Add the struct ``name``: the values that held for the event's ``key`` at time ``at``.
+    def with_period(self, events: DataFrame, key: str, at: str, name: str) -> DataFrame:
+        """Add, under ``name``, the ``valid_from`` of the period of ``key`` that holds time ``at``.
 
-        Events from before their key's first period, or with a null key or time, are dropped.
+        It is null before the key's first period. The key and the time must not be null.
         """
-        if self.is_short:
-            is_over = F.col("_until").isNotNull() & (F.col("_until") <= F.col(at))
-            holds = (F.col("_state.valid_from") <= F.col(at)) & ~is_over
-            joined = events.join(F.broadcast(self._periods), (F.col(key) == F.col("_key")) & holds)
-            return joined.select(*events.columns, F.col("_state").alias(name))
-        changes = self._periods.select(
-            F.col("_key").alias(key), F.col("_state.valid_from").alias(at), "_state"
-        )
-        timeline = events.dropna(subset=[key, at]).unionByName(changes, allowMissingColumns=True)
-        filled = with_running_max(timeline, key, at, "_state", name)
-        return filled.where(F.col("_state").isNull() & F.col(name).isNotNull()).drop("_state")
+        began, ended = F.col("_from"), F.col("_to")
+        if self._is_short:
+            holds = (began <= F.col(at)) & (ended.isNull() | (F.col(at) < ended))
+            is_match = (F.col(key) == F.col("_key")) & holds
+            joined = events.join(F.broadcast(self._spans), is_match, "left")
+            return joined.select(*events.columns, began.alias(name))
+        changes = self._spans.select(F.col("_key").alias(key), began.alias(at), began)
+        timeline = events.unionByName(changes, allowMissingColumns=True)
+        filled = with_running_max(timeline, [key], at, "_from", name)
+        return filled.where(began.isNull()).drop("_from")

@@ -3,12 +3,14 @@
 See V. D. Blondel and others, "Fast unfolding of communities in large networks", Journal of
 Statistical Mechanics (2008). There nodes move one at a time. Here many move in one sweep, chosen
 by hash so that a run can be repeated, and a sweep is kept only if it raises the modularity.
+
+A node's volume is the weight of its links, and a community's size is the volume of its nodes.
 """
 
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.components import connected_components
@@ -22,54 +24,55 @@ _LEAST_RELATIVE_GAIN = 0.01
 
 
 @dataclass(frozen=True)
-class _Partition:
-    """Each node's ``community`` and best move, with the modularity now and the gain on offer."""
+class _Appraisal:
+    """Each node with its best move, the modularity as it is, and the gain that the moves offer."""
 
     nodes: DataFrame
     modularity: int
     gain: int
     best_mover: int | None
 
-    def members(self) -> DataFrame:
-        return self.nodes.select("node", "community")
-
 
 def find_communities(links: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``volume``, the weight of its links, and its ``community``.
+    """Each ``node`` with its ``volume`` and its ``community``.
 
     ``links`` joins two different nodes ``a`` and ``b`` with a whole ``weight``; direction does not
     matter. Every community is connected, and is named by its smallest node.
     """
-    graph = _graph(links.select("a", "b", "weight").union(links.select("b", "a", "weight")))
+    graph = _summed(links.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight"))
     total = graph.agg(F.sum("weight")).first()[0] or 1
-    level, members = graph, _singletons(graph)
-    while (found := _improve(level, _singletons(level), total)) is not None:
+    members = alone = _each_alone(graph)
+    level = graph
+    while (found := _improve(level, alone, total)) is not None:
         members = _relabel(members, "community", found)
-        level = _graph(_relabel(_relabel(level, "a", found), "b", found))
+        level = _summed(_relabel(_relabel(level, "a", found), "b", found))
+        alone = _each_alone(level)
     members = _improve(graph, members, total) or materialise(members)
 
-    inner = graph.join(members.toDF("a", "community"), "a").join(
-        members.toDF("b", "community"), ["b", "community"]
+    labels = members.select("node", "community")
+    inner_links = (
+        graph.where("a < b")
+        .join(labels.toDF("a", "community"), "a")
+        .join(labels.toDF("b", "community"), ["b", "community"])
     )
-    parts = connected_components(members, inner.where(F.col("a") < F.col("b")))
-    volumes = graph.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"), "volume")
-    return volumes.join(parts.toDF("node", "community"), "node")
+    parts = connected_components(members, inner_links).toDF("node", "community")
+    return members.select("node", "volume").join(parts, "node")
 
 
-def _graph(arcs: DataFrame) -> DataFrame:
-    """Summed arcs, a loop on every node, and on each arc the ``volume`` of its node ``a``."""
-    arcs = arcs.select("a", "b", "weight").union(arcs.select("a", "a", F.lit(0)))
-    summed = arcs.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-    return materialise(summed.withColumn("volume", F.sum("weight").over(Window.partitionBy("a"))))
+def _summed(arcs: DataFrame) -> DataFrame:
+    """One arc per two linked nodes and direction, and a loop, if only of weight 0, on each node."""
+    looped = arcs.selectExpr("a", "stack(2, b, weight, a, 0L) AS (b, weight)")
+    return materialise(looped.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
 
 
-def _singletons(graph: DataFrame) -> DataFrame:
-    return graph.where(F.col("a") == F.col("b")).select("a", "b").toDF("node", "community")
+def _each_alone(graph: DataFrame) -> DataFrame:
+    volumes = graph.groupBy("a").agg(F.sum("weight").alias("volume"))
+    return volumes.selectExpr("a AS node", "volume", "a AS community")
 
 
 def _relabel(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by its community."""
-    joined = rows.join(members.toDF(column, "_community"), column)
+    joined = rows.join(members.select("node", "community").toDF(column, "_community"), column)
     return joined.withColumn(column, F.col("_community")).select(*rows.columns)
 
 
@@ -83,7 +86,7 @@ def _improve(graph: DataFrame, members: DataFrame, total: int) -> DataFrame | No
     share, sweeps = _SHARE_OF_NODES_MOVED, 0
     for attempt in count():
         if sweeps == _SWEEPS_PER_LEVEL or best.gain <= _LEAST_RELATIVE_GAIN * abs(best.modularity):
-            return best.members() if sweeps else None
+            return best.nodes.select(*members.columns) if sweeps else None
         trial = _appraise(graph, _move(best, share, attempt), total)
         if trial.modularity > best.modularity:
             best, sweeps = trial, sweeps + 1
@@ -91,57 +94,59 @@ def _improve(graph: DataFrame, members: DataFrame, total: int) -> DataFrame | No
             share /= 2
 
 
-def _move(partition: _Partition, share: float, attempt: int) -> DataFrame:
-    """The members after the best mover, and about ``share`` of the others, have moved."""
+def _move(appraisal: _Appraisal, share: float, attempt: int) -> DataFrame:
+    """The members after the best mover, and about ``share`` of the others, have moved.
+
+    Two lone nodes that chose each other would only swap places. A lone node therefore moves only
+    upwards, to a larger community or a smaller name, and in return does so twice as readily.
+    """
+    readiness = F.expr("CASE WHEN NOT is_alone THEN 1 WHEN is_upwards THEN 2 ELSE 0 END")
     draw = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(2**32)) / 2**32
-    moves = (draw < share * F.col("readiness")) | (F.col("node") == partition.best_mover)
+    moves = (draw < share * readiness) | (F.col("node") == appraisal.best_mover)
     community = F.when(moves, F.col("target")).otherwise(F.col("community"))
-    return partition.nodes.select("node", community.alias("community"))
+    return appraisal.nodes.select("node", "volume", community.alias("community"))
 
 
-def _appraise(graph: DataFrame, members: DataFrame, total: int) -> _Partition:
+def _appraise(graph: DataFrame, members: DataFrame, total: int) -> _Appraisal:
     """Score every node in its own community and in each community that it has a link to.
 
     Scores are modularity times ``total`` squared. That makes them whole numbers, whose sums do
-    not depend on the order of the rows.
+    not depend on the order of the rows. A node learns its own place through its loop.
     """
-    volumes = graph.where("a = b").selectExpr("a AS node", "volume")
-    placed = members.join(volumes, "node").selectExpr(
-        "node AS b", "community", "sum(volume) OVER (PARTITION BY community) AS size"
+    placed = members.selectExpr(
+        "node AS b", "volume", "community", "sum(volume) OVER (PARTITION BY community) AS size"
     )
     ties = (
         graph.join(placed, "b")
-        .repartition("a")
-        .groupBy("a", "volume", "community", "size")
+        .groupBy("a", "community", "size")
         .agg(
             F.expr("bool_or(a = b) AS is_own"),
-            F.expr("CAST(sum(if(a = b, weight, 0)) AS DECIMAL(19)) AS loop"),
-            F.expr("CAST(sum(if(a = b, 0, weight)) AS DECIMAL(19)) AS tie"),
+            F.expr("sum(if(a = b, weight, 0)) AS loop"),
+            F.expr("sum(if(a = b, 0, weight)) AS tie"),
         )
+        .selectExpr(
+            "*",
+            "CAST(sum(loop + tie) OVER (PARTITION BY a) AS DECIMAL(18)) AS volume",
+            f"CAST({total} AS DECIMAL(18)) AS total",
+        )
+        .selectExpr("*", "tie * total - volume * if(is_own, size - volume, size) AS score")
     )
-    volume, is_own = F.col("volume").cast("decimal(18)"), F.col("is_own")
-    score = F.col("tie") * total - volume * F.expr("if(is_own, size - volume, size)")
-    option = F.struct(score.alias("score"), "is_own", "community", "size", "loop")
-    choices = ties.groupBy("a", "volume").agg(
-        F.max(F.when(is_own, option)).alias("own"), F.max(option).alias("best")
-    )
-    # Two lone nodes that chose each other would only swap places, so a lone node moves one way.
-    readiness = (
-        F.when(F.expr("own.size > volume"), 1.0)
-        .when(F.expr("(best.size, own.community) > (own.size, best.community)"), 2.0)
-        .otherwise(0.0)
+    choices = ties.groupBy("a", "volume", "total").agg(
+        F.expr("max(if(is_own, struct(score, community, size, loop), NULL)) AS own"),
+        F.expr("max(struct(score, is_own, community, size)) AS best"),
     )
     nodes = materialise(
-        choices.select(
-            F.col("a").alias("node"),
+        choices.selectExpr(
+            "a AS node",
+            "CAST(volume AS BIGINT) AS volume",
             "own.community",
-            F.col("best.community").alias("target"),
-            readiness.alias("readiness"),
-            (F.col("own.score") + F.col("own.loop") * total - volume * volume).alias("modularity"),
-            (2 * (F.col("best.score") - F.col("own.score"))).alias("gain"),
+            "best.community AS target",
+            "own.size = volume AS is_alone",
+            "(best.size, own.community) > (own.size, best.community) AS is_upwards",
+            "own.score + own.loop * total - volume * volume AS modularity",
+            "2 * (best.score - own.score) AS gain",
         )
     )
-    modularity, gain, best_mover = nodes.agg(
-        F.sum("modularity"), F.sum("gain"), F.max(F.struct("gain", "node"))["node"]
-    ).first()
-    return _Partition(nodes, int(modularity or 0), int(gain or 0), best_mover)
+    figures = nodes.selectExpr("sum(modularity)", "sum(gain)", "max(struct(gain, node)).node")
+    modularity, gain, best_mover = figures.first()
+    return _Appraisal(nodes, int(modularity or 0), int(gain or 0), best_mover)

@@ -4,39 +4,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.evaluation import with_columns_once
-from spokewise.operators.rides import ride_rejection, valid_rides, with_integer_ids
-from spokewise.schemas import PAIR
+from spokewise.operators.rides import valid_rides
+from spokewise.schemas import END, PAIR, START
+
+RECORD = ("rental_id", *PAIR)
 
-_IDS = ("rental_id", *PAIR)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_end_of_payload"
-_SEALED_RECORD = f"ARRAY<STRUCT<{', '.join(f'{name}: VARIANT' for name in _IDS)}, {_SEAL}: BOOLEAN>>"
+_SEALED_RECORD = f"ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in (*RECORD, _SEAL))}>>"
 
 
-def parse_exports(exports: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add the payload's top-level rental and station ids, and whether it is ``well_formed``.
+def parse_exports(exports: DataFrame) -> DataFrame:
+    """Add the top-level rental and station ids of each ``payload``, and if it is ``well_formed``.
 
-    The ids are ``VARIANT`` values that still have their JSON type, and are null for a malformed
-    payload. Other members are checked for syntax but not built.
+    An id is null unless it is a 64-bit JSON integer in a well-formed payload: ``"7"``, ``7.0`` and
+    ``true`` are not coerced. Other members are checked for syntax but not built.
 
     Spark's JSON parsers stop after the first value and ignore whatever follows. The payload is
     therefore parsed as the head of an array that ends in a known seal, which is found in second
     place only if the payload was exactly one value.
     """
-    sealed = F.concat(F.lit("["), payload, F.lit(f',{{"{_SEAL}":true}}]'))
+    sealed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_SEAL}":1}}]'))
     parsed = with_columns_once(exports, _values=F.from_json(sealed, _SEALED_RECORD, _STRICT_JSON))
     record, seal = F.get("_values", 0), F.get("_values", 1)[_SEAL]
     well_formed = record.isNotNull() & seal.isNotNull() & (F.size("_values") == 2)
-    ids = {name: F.when(well_formed, record[name]) for name in _IDS}
+    ids = {name: F.when(well_formed, record[name]) for name in RECORD}
     return parsed.withColumns({**ids, "well_formed": well_formed}).drop("_values")
 
 
 def exported_rentals(exports: DataFrame) -> DataFrame:
-    """The exported records whose rental id and station ids are all integers, with those typed."""
-    records = with_integer_ids(parse_exports(exports), _IDS)
-    return valid_rides(records).where(F.col("rental_id").isNotNull())
+    """The exported records whose rental id and station ids are all integers."""
+    return valid_rides(parse_exports(exports)).where(F.col("rental_id").isNotNull())
+
 
+def export_rejection() -> Column:
+    """Why the distance report skips a row of ``parse_exports``, or null if it takes the row.
 
-def export_rejection(records: DataFrame) -> Column:
-    """Why the distance report skips a row of ``parse_exports``, or null if it takes the row."""
-    return F.when(~F.col("well_formed"), "malformed").otherwise(ride_rejection(records))
+    Only a payload that lacks an id is parsed again, to tell a missing id from a mistyped one.
+    """
+    as_text = F.from_json("payload", f"{START} STRING, {END} STRING")
+    return (
+        F.when(F.col(START) != F.col(END), None)
+        .when(F.col(START) == F.col(END), "same_station")
+        .when(~F.col("well_formed"), "malformed")
+        .when(as_text[START].isNull() | as_text[END].isNull(), "null_id")
+        .otherwise("non_integer_id")
+    )

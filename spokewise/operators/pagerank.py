@@ -13,9 +13,9 @@ _STEPS_PER_CYCLE = 10
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The ``score`` of each ``node``: the share of time that a random walker spends there.
 
-    ``edges`` has a ``source``, a different ``target`` and a positive ``weight``. With probability
-    ``damping`` the walker follows an edge, chosen by weight; otherwise, and always from a node
-    without edges, it jumps to any node. The errors of all scores sum to about ``tolerance`` at most.
+    ``edges`` has one row per ``source`` and different ``target``, with a positive ``weight``. With
+    probability ``damping`` the walker follows an edge, chosen by weight; otherwise, and always from
+    a node without edges, it jumps to any node. The scores' errors sum to about ``tolerance``.
 
     Each step is one join and one sum. Since all jumps spread evenly, those from dead ends only
     scale the result, so they are left out and the scores are normalised at the end. After every
@@ -39,10 +39,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
 
 def _moves(edges: DataFrame) -> DataFrame:
     """Each edge with the ``chance`` of taking it, and a loop of chance 0 on every node."""
-    chance = F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    loops = nodes.select("node", "node", F.lit(0.0))
-    return edges.select("source", "target", chance.alias("chance")).union(loops)
+    looped = edges.selectExpr(
+        "stack(3, source, target, double(weight), source, source, 0D, target, target, 0D)"
+    ).toDF("source", "target", "weight")
+    chance = F.try_divide("weight", F.sum("weight").over(Window.partitionBy("source")))
+    return looped.distinct().select("source", "target", F.zeroifnull(chance).alias("chance"))
 
 
 def _with_next_step(scores: DataFrame, moves: DataFrame, damping: float) -> DataFrame:

@@ -27,6 +27,11 @@ def moving_rides(rides: DataFrame) -> DataFrame:
     return valid_rides(rides).where(F.col(START) != F.col(END))
 
 
+def dated_rides(rides: DataFrame) -> DataFrame:
+    """Valid rides with a known start time."""
+    return valid_rides(rides).where(F.col("start_date").isNotNull())
+
+
 def count_by_pair(rides: DataFrame, *also_by: Column | str) -> DataFrame:
     """The ``ride_count`` of each directed station pair, split by any further keys.
 

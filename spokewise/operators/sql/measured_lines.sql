@@ -10,8 +10,8 @@ WITH RECURSIVE problems AS (
                * sign(start_latitude) * sign(end_latitude) AS beta2,
            abs(end_longitude % 360 - start_longitude % 360) % 360 AS apart
     FROM lines
-    WHERE abs(start_latitude) <= 90 AND isfinite(start_longitude)
-      AND abs(end_latitude) <= 90 AND isfinite(end_longitude)
+    WHERE abs(start_latitude) <= 90 AND isfinite(start_latitude + start_longitude)
+      AND abs(end_latitude) <= 90 AND isfinite(end_latitude + end_longitude)
 ), search AS (
     SELECT points, f, beta1, beta2, apart, 0 AS step, pi() / 2 AS heading, 0::DOUBLE AS km
     FROM problems

@@ -1,6 +1,6 @@
 -- Each ride row with the first reason for which the distance report drops it, or 'measured'.
 WITH known AS (
-    SELECT id, bool_or(abs(latitude) <= 90 AND isfinite(longitude)) AS located
+    SELECT id, bool_or(abs(latitude) <= 90 AND isfinite(latitude + longitude)) AS located
     FROM stations
     WHERE latitude IS NOT NULL AND longitude IS NOT NULL
     GROUP BY id

@@ -8,11 +8,12 @@ The key and the time must not be null.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.utc import hour_number
+from spokewise.functions.utc import hour_number, shifted
 
 
 def with_previous(
@@ -51,20 +52,40 @@ def runs(readings: DataFrame, key: str, at: str, values: Sequence[str]) -> DataF
     return whole.drop("_hour", "_run")
 
 
-def with_running_sum(events: DataFrame, key: str, at: str, value: str, name: str) -> DataFrame:
+def with_running_sum(
+    events: DataFrame, keys: Sequence[str], at: str, value: str, name: str
+) -> DataFrame:
     """Add, under ``name``, the sum of ``value`` over the key's events at or before each event."""
+    parts = _with_running_parts(events, keys, at, value, F.sum)
     total = F.zeroifnull("_in_hour") + F.zeroifnull("_before_hour")
-    return _with_running_parts(events, key, at, value, F.sum).select(
-        *events.columns, total.alias(name)
-    )
+    return parts.select(*events.columns, total.alias(name))
 
 
-def with_running_max(events: DataFrame, key: str, at: str, value: str, name: str) -> DataFrame:
+def with_running_max(
+    events: DataFrame, keys: Sequence[str], at: str, value: str, name: str
+) -> DataFrame:
     """Add, under ``name``, the greatest ``value`` of the key's events at or before each event."""
-    greatest = F.greatest("_in_hour", "_before_hour")
-    return _with_running_parts(events, key, at, value, F.max).select(
-        *events.columns, greatest.alias(name)
+    parts = _with_running_parts(events, keys, at, value, F.max)
+    return parts.select(*events.columns, F.greatest("_in_hour", "_before_hour").alias(name))
+
+
+def with_count_in_reach(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, reach: timedelta, name: str
+) -> DataFrame:
+    """Add, under ``name``, how many of the key's events lie within ``reach`` of each probe.
+
+    Probes and events are never paired. An event raises a tally as it comes into reach and lowers
+    it as it leaves, and each distinct time of a probe reads the tally off.
+    """
+    moment, copies = F.col(at), F.col("count")
+    steps = F.array(
+        F.struct(shifted(moment, -reach).alias(at), copies.alias("_change")),
+        F.struct(shifted(moment, reach + timedelta.resolution).alias(at), (-copies).alias("_change")),
     )
+    changes = events.groupBy(*keys, at).count().select(*keys, F.inline(steps))
+    timeline = probes.select(*keys, at).distinct().unionByName(changes, allowMissingColumns=True)
+    readings = with_running_sum(timeline, keys, at, "_change", name).where("_change IS NULL")
+    return probes.join(readings, [*keys, at]).select(*probes.columns, name)
 
 
 def _join_pieces(pieces: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -87,14 +108,12 @@ def _join_pieces(pieces: DataFrame, key: str, values: Sequence[str]) -> DataFram
 
 
 def _with_running_parts(
-    events: DataFrame, key: str, at: str, value: str, aggregate: Callable[[str], Column]
+    events: DataFrame, keys: Sequence[str], at: str, value: str, aggregate: Callable[[str], Column]
 ) -> DataFrame:
     """Add the aggregate over the event's hour so far, and the one over the key's earlier hours."""
-    sliced = events.withColumn("_hour", hour_number(at))
-    so_far = Window.partitionBy(key, "_hour").orderBy(at)
-    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = sliced.groupBy(key, "_hour").agg(aggregate(value).alias(value))
-    carried = hours.select(key, "_hour", aggregate(value).over(earlier).alias("_before_hour"))
-    return sliced.withColumn("_in_hour", aggregate(value).over(so_far)).join(
-        carried, [key, "_hour"], "left"
-    )
+    sliced, hour = events.withColumn("_hour", hour_number(at)), [*keys, "_hour"]
+    so_far = Window.partitionBy(*hour).orderBy(at)
+    earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = sliced.groupBy(*hour).agg(aggregate(value).alias(value))
+    carried = hours.select(*hour, aggregate(value).over(earlier).alias("_before_hour"))
+    return sliced.withColumn("_in_hour", aggregate(value).over(so_far)).join(carried, hour, "left")

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import utc
 from spokewise.operators.balances import daily_balances
-from spokewise.operators.rides import count_by_pair, current_rentals, ride_ends, valid_rides
+from spokewise.operators.rides import (
+    count_by_pair,
+    current_rentals,
+    dated_rides,
+    ride_ends,
+    valid_rides,
+)
 from spokewise.schemas import ALL, END, PAIR, START
 from spokewise.sources import tables
 from spokewise.sources.stored_table import StoredTable
@@ -102,8 +108,7 @@ def find_demand_anomalies(rides: DataFrame, threshold: float = 4.0) -> DataFrame
     can stand out too, such as a closure.
     """
     observed = materialise(
-        valid_rides(rides)
-        .where(F.col("start_date").isNotNull())
+        dated_rides(rides)
         .groupBy(F.col(END).alias("station_id"), utc.day("start_date").alias("ride_day"))
         .agg(F.count("*").alias("arrivals"))
     )

@@ -16,7 +16,7 @@ from spokewise.operators.distances import (
 )
 from spokewise.operators.evaluation import with_columns_once
 from spokewise.operators.merging import overwrite
-from spokewise.operators.rides import count_by_pair, moving_rides
+from spokewise.operators.rides import count_by_pair, dated_rides, moving_rides
 from spokewise.operators.stations import (
     LOCATION,
     latest_readings,
@@ -74,14 +74,16 @@ def measure_pairs_as_of(rides: DataFrame, feed: DataFrame) -> DataFrame:
 
     Rides are counted per pair of stays before anything is measured.
     """
-    history = History(location_periods(feed), "station_id", LOCATION)
-    placed = moving_rides(rides).select(*PAIR, "start_date")
-    placed = history.attach(placed, START, "start_date", "start")
-    placed = history.attach(placed, END, "start_date", "end")
-    length = geodesic_km("start.latitude", "start.longitude", "end.latitude", "end.longitude")
+    history = History(location_periods(feed), "station_id")
+    placed = dated_rides(moving_rides(rides)).select(*PAIR, "start_date")
+    placed = history.with_period(placed, START, "start_date", "start_stay")
+    placed = history.with_period(placed, END, "start_date", "end_stay")
+    stays = history.periods.select("station_id", "valid_from", *LOCATION)
     return (
-        count_by_pair(placed, "start", "end")
-        .withColumn("total_distance", F.col("ride_count") * length)
+        count_by_pair(placed, "start_stay", "end_stay")
+        .join(stays.toDF(START, "start_stay", *COORDINATES[:2]), [START, "start_stay"])
+        .join(stays.toDF(END, "end_stay", *COORDINATES[2:]), [END, "end_stay"])
+        .withColumn("total_distance", F.col("ride_count") * geodesic_km())
         .groupBy(*PAIR)
         .agg(*ride_totals())
     )

@@ -15,7 +15,7 @@ from spokewise.operators.distances import (
     with_distance,
 )
 from spokewise.operators.nearby import stations_within
-from spokewise.operators.rides import count_by_pair, moving_rides, ride_ends
+from spokewise.operators.rides import count_by_pair, dated_rides, moving_rides, ride_ends
 from spokewise.operators.routing import with_shortest_routes
 from spokewise.operators.stations import station_locations
 from spokewise.operators.transport import cheapest_moves
@@ -142,8 +142,7 @@ def plan_van_moves(rides: DataFrame, stations: DataFrame) -> DataFrame:
     Only rides between two located stations count, and both ends count on the day of the start.
     """
     locations = station_locations(stations)
-    dated = moving_rides(rides).where(F.col("start_date").isNotNull())
-    counts = count_by_pair(dated, utc.day("start_date").alias("plan_day"))
+    counts = count_by_pair(dated_rides(rides), utc.day("start_date").alias("plan_day"))
     gain = F.when(F.col("is_start"), -F.col("ride_count")).otherwise(F.col("ride_count"))
     surpluses = (
         ride_ends(attach_locations(counts, locations))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import utc
 from spokewise.operators.distances import with_distance
-from spokewise.operators.rides import count_by_pair, moving_rides, valid_rides
+from spokewise.operators.rides import count_by_pair, dated_rides, moving_rides
 from spokewise.operators.stations import station_locations
 from spokewise.schemas import END, START
 from spokewise.sources import tables
@@ -96,8 +96,7 @@ def cluster_by_rhythm(rides: DataFrame, clusters: int = 4, least_rides: int = 10
     from its cluster's mean profile. Stations with too few rides to have a rhythm are left out.
     """
     hours = (
-        valid_rides(rides)
-        .where(F.col("start_date").isNotNull())
+        dated_rides(rides)
         .groupBy(F.col(START).alias("station_id"), utc.hour_of_day("start_date").alias("hour"))
         .count()
     )

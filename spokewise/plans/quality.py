@@ -35,7 +35,7 @@ def rejected_rides(spark: SparkSession, data_dir: str, output_dir: str | None =
     that applies is given. Only the distance report skips the last kind.
     """
     records = parse_exports(tables.read_ride_exports(spark, data_dir))
-    rejected = _with_reason(records, export_rejection(records))
+    rejected = _with_reason(records, export_rejection())
     quarantine = StoredTable(spark, output_dir or new_folder(spark, "rejected-rides"))
     quarantine.replace(rejected.select("line_id", "reason", "payload"))
     return quarantine.read()

@@ -7,7 +7,7 @@ from spokewise.functions import utc
 from spokewise.operators.distances import with_distance, with_total_distance
 from spokewise.operators.nearby import stations_within
 from spokewise.operators.ranking import grand_total, histogram_percentiles, top_per_key, top_rows
-from spokewise.operators.rides import count_by_pair, moving_rides, valid_rides
+from spokewise.operators.rides import count_by_pair, dated_rides, moving_rides, valid_rides
 from spokewise.operators.stations import station_locations
 from spokewise.schemas import END, PAIR, START
 from spokewise.sources import tables
@@ -97,8 +97,7 @@ def rank_monthly_changes(rides: DataFrame, count: int = 50) -> DataFrame:
     Each count is entered under its own month and under the next, so new and vanished routes take
     part without an outer join.
     """
-    dated = valid_rides(rides).where(F.col("start_date").isNotNull())
-    counts = materialise(count_by_pair(dated, utc.month("start_date").alias("month")))
+    counts = materialise(count_by_pair(dated_rides(rides), utc.month("start_date").alias("month")))
     entries = counts.withColumn("age", F.explode(F.lit([0, 1]))).withColumn(
         "month", F.add_months("month", "age")
     )

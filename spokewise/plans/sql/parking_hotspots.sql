@@ -3,6 +3,7 @@ WITH RECURSIVE ends AS (
            floor(1000 * end_longitude)::INTEGER AS x
     FROM gps_trips
     WHERE abs(end_latitude) <= 90 AND abs(end_longitude) <= 180
+      AND isfinite(end_latitude + end_longitude)
 ), dense AS (
     SELECT y, x, count(*) AS trips
     FROM ends

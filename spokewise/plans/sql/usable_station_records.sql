@@ -1 +1 @@
-SELECT * FROM $complete_station_records WHERE abs(latitude) <= 90 AND isfinite(longitude)
+SELECT * FROM $complete_station_records WHERE abs(latitude) <= 90 AND isfinite(latitude + longitude)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.distances import attach_locations, pair_distances
 from spokewise.operators.exports import parse_exports
-from spokewise.operators.rides import count_by_pair, moving_rides, valid_rides, with_integer_ids
+from spokewise.operators.rides import count_by_pair, moving_rides, valid_rides
 from spokewise.operators.stations import (
     FIELDS,
     LOCATION,
@@ -39,8 +39,7 @@ def scan_query(spark: SparkSession, data_dir: str, query: str = reports.RIDES_QU
 
 def checked_export_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each exported record's station ids where they are integers, and null where not."""
-    records = parse_exports(tables.read_ride_exports(spark, data_dir))
-    return with_integer_ids(records).select("line_id", *PAIR)
+    return parse_exports(tables.read_ride_exports(spark, data_dir)).select("line_id", *PAIR)
 
 
 def valid_ride_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from spokewise.functions.coordinates import grid_index, wrapped_longitude
 from spokewise.functions.text import clean_model
 from spokewise.operators.distances import pair_distances, ride_totals
 from spokewise.operators.ranking import histogram_percentiles
+from spokewise.operators.rides import dated_rides
 from spokewise.schemas import ALL, START, UNKNOWN
 from spokewise.sources import tables
 
@@ -74,8 +75,7 @@ def daily_totals_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_by_day(rides: DataFrame, stations: DataFrame) -> DataFrame:
     """Totals per UTC day with rides. In the average, a day without rides counts as 0 km."""
-    dated = rides.where(F.col("start_date").isNotNull())
-    pairs = pair_distances(dated, stations, utc.day("start_date").alias("ride_day"))
+    pairs = pair_distances(dated_rides(rides), stations, utc.day("start_date").alias("ride_day"))
     days = pairs.groupBy("ride_day").agg(*ride_totals())
     # These windows span the whole frame, which has one row per calendar day.
     so_far = Window.orderBy(F.unix_date("ride_day"))

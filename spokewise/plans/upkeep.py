@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions import utc
-from spokewise.operators.arrival import batch_number
+from spokewise.operators.arrival import arrival_batches
 from spokewise.operators.distances import measured_rentals
 from spokewise.operators.exports import exported_rentals
 from spokewise.operators.merging import add_up, keep_greatest
 from spokewise.operators.ranking import greatest_per_key
-from spokewise.operators.rides import count_by_pair, current_rentals, valid_rides
+from spokewise.operators.rides import count_by_pair, dated_rides, valid_rides
 from spokewise.schemas import PAIR
 from spokewise.sources import tables
 from spokewise.sources.stored_table import StoredTable
@@ -29,10 +29,8 @@ def ride_upsert(
     """Keep one current record per rental, by merging the exports into the ride table in batches."""
     rentals = StoredTable(spark, output_dir or new_folder(spark, "current-rentals"))
     store_rentals(rentals, tables.read_rides(spark, data_dir))
-    exports = tables.read_ride_exports(spark, data_dir)
-    batch = batch_number(exports, "received_at", batches)
-    for number in range(batches):
-        merge_exports(rentals, exports.where(batch == number))
+    for batch in arrival_batches(tables.read_ride_exports(spark, data_dir), "received_at", batches):
+        merge_exports(rentals, batch)
     return rentals.read()
 
 
@@ -171,6 +169,5 @@ def _latest_versions(records: DataFrame, updated_at: str, origin: str) -> DataFr
 
 
 def _daily_counts(rides: DataFrame) -> DataFrame:
-    dated = valid_rides(rides).where(F.col("start_date").isNotNull())
-    counts = count_by_pair(dated, utc.day("start_date").alias("ride_day"))
+    counts = count_by_pair(dated_rides(rides), utc.day("start_date").alias("ride_day"))
     return counts.select("ride_day", *PAIR, "ride_count")

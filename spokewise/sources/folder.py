@@ -31,9 +31,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(name)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make_folder(self, name: str) -> None:
-        self._files.mkdirs(self._path(name))
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

@@ -40,7 +40,7 @@ class Source:
     def rides(self, spark: SparkSession) -> DataFrame:
         """The two station id columns, unfiltered. In CSV, plain digits count as an integer."""
         if self.format == "json":
-            return parse_exports(spark.read.text(self.location), "value").select(*PAIR)
+            return parse_exports(spark.read.text(self.location).toDF("payload")).select(*PAIR)
         rides = self._load(spark).select(*PAIR)
         if self.format == "csv":
             return with_columns_once(rides, **{n: integer_from_text(F.col(n)) for n in PAIR})

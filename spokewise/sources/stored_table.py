@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokewise.sources.folder import Folder
-from spokewise.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -57,11 +56,14 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, and forget which loads were applied."""
-        self._publish(rows, loads=[], keep_other_partitions=False)
+        self._publish(rows.schema, self._write(rows), loads=[])
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace or add the partitions that occur in ``rows``, and leave the others alone."""
-        self._publish(rows, self.applied_loads(), keep_other_partitions=True)
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add the rows of a load, unless the table already holds that load."""
+        pointer = self._pointer()
+        if load not in pointer["loads"]:
+            folders = pointer["folders"] + self._write(rows)
+            self._publish(rows.schema, folders, [*pointer["loads"], load])
 
     def merge(self, changes: DataFrame, combine: Combine, load: str | None = None) -> None:
         """Replace the stored rows by ``combine(stored, changes)``.
@@ -70,43 +72,30 @@ class StoredTable:
         partitioned table, only the partitions that ``changes`` touches are read and rewritten.
         A merge that names its ``load`` is skipped if the table already holds that load.
         """
-        loads = self.applied_loads()
-        if load in loads:
+        pointer = self._pointer()
+        if load in pointer["loads"]:
             return
-        if load is not None:
-            loads.append(load)
-        if not self.exists():
-            self._publish(changes, loads, keep_other_partitions=False)
-        elif self._partition_by is None:
-            self._publish(combine(self.read(), changes), loads, keep_other_partitions=False)
-        else:
-            with cached(changes):
-                stored = self._read_partitions_of(changes)
-                self._publish(combine(stored, changes), loads, keep_other_partitions=True)
-
-    def _read_partitions_of(self, changes: DataFrame) -> DataFrame:
-        partition = F.col(self._partition_by)
-        touched = [value for (value,) in changes.select(partition).distinct().collect()]
-        return self.read().where(partition.isin(touched) | (partition.isNull() & (None in touched)))
+        rows = combine(self._read_touched(changes), changes) if pointer["folders"] else changes
+        newest = {_partition_of(name): name for name in pointer["folders"] + self._write(rows)}
+        loads = pointer["loads"] if load is None else [*pointer["loads"], load]
+        self._publish(rows.schema, list(newest.values()), loads)
 
     def _pointer(self) -> dict:
         if not self.exists():
             return {"folders": [], "loads": []}
         return json.loads(self._folder.read_text(_POINTER))
 
-    def _publish(self, rows: DataFrame, loads: list[str], keep_other_partitions: bool) -> None:
-        earlier = self._pointer()["folders"]
+    def _read_touched(self, changes: DataFrame) -> DataFrame:
+        if self._partition_by is None:
+            return self.read()
+        partition = F.col(self._partition_by)
+        touched = [value for (value,) in changes.select(partition).distinct().collect()]
+        return self.read().where(partition.isin(touched) | (partition.isNull() & (None in touched)))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write a new version, and return the folders that hold its rows."""
         version = f"version=v{uuid4().hex}"
         self._own_versions.add(version)
-        offered = (earlier if keep_other_partitions else []) + self._write(rows, version)
-        current = list({name.partition("/")[2]: name for name in offered}.values())
-        pointer = {"schema": rows.schema.jsonValue(), "folders": current, "loads": loads}
-        self._folder.write_text(f"{version}/{_POINTER}", json.dumps(pointer, indent=1))
-        self._folder.rename(f"{version}/{_POINTER}", _POINTER)
-        self._discard_own_versions(but_for=earlier + current)
-
-    def _write(self, rows: DataFrame, version: str) -> list[str]:
-        """Write a new version, and return the folders that hold its rows."""
         if self._partition_by is None:
             rows.write.parquet(self._folder / version)
             return [version]
@@ -115,9 +104,21 @@ class StoredTable:
         writer.parquet(self._folder / version)
         return [f"{version}/{name}" for name in self._folder.names_in(version)]
 
-    def _discard_own_versions(self, but_for: list[str]) -> None:
-        """Remove outdated versions that this object wrote. Those of earlier runs are left."""
-        outdated = self._own_versions - {name.partition("/")[0] for name in but_for}
-        for version in outdated:
+    def _publish(self, schema: StructType, folders: list[str], loads: list[str]) -> None:
+        """Swap the pointer, then remove what this object wrote and no reader can still be using."""
+        in_use = {_version_of(name) for name in self._pointer()["folders"] + folders}
+        pointer = {"schema": schema.jsonValue(), "folders": folders, "loads": loads}
+        draft = f"_draft-{uuid4().hex}.json"
+        self._folder.write_text(draft, json.dumps(pointer, indent=1))
+        self._folder.rename(draft, _POINTER)
+        for version in self._own_versions - in_use:
             self._folder.discard(version)
-        self._own_versions -= outdated
+        self._own_versions &= in_use
+
+
+def _version_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]

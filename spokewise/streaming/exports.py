@@ -1,20 +1,21 @@
 """Exported ride records as they stream in: freed of redeliveries, and checked against the rides."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokewise.functions import utc
-from spokewise.operators.exports import exported_rentals
-from spokewise.operators.timelines import with_running_sum
-from spokewise.schemas import PAIR
+from spokewise.operators.exports import RECORD, exported_rentals
+from spokewise.operators.timelines import with_count_in_reach
+from spokewise.schemas import END, PAIR, START
 from spokewise.sources import tables
 from spokewise.streaming.replay import Replay, play
 from spokewise.streaming.sinks import StreamHome
-from spokewise.workspace import new_folder
+from spokewise.workspace import materialise, new_folder
 
-MATCH_REACH_MICROS = 168 * utc.MICROS_PER_HOUR
-_RECORD = ("rental_id", *PAIR)
+MATCH_REACH = timedelta(hours=168)
 
 
 def stream_unique_rides(
@@ -24,7 +25,7 @@ def stream_unique_rides(
     home = StreamHome(spark, output_dir or new_folder(spark, "live-unique-rides"))
     exports = Replay(tables.read_ride_exports(spark, data_dir), "received_at")
     play(maintain_unique_rides(exports.stream, home), exports)
-    schema = ", ".join(f"{name} BIGINT" for name in _RECORD)
+    schema = ", ".join(f"{name} BIGINT" for name in RECORD)
     return spark.read.schema(schema).parquet(f"{home.path}/rides")
 
 
@@ -34,7 +35,7 @@ def maintain_unique_rides(exports: DataFrame, home: StreamHome) -> DataStreamWri
     A correction names another station, and so is a record of its own. A redelivery may come at
     any time, so the state holds every record seen; on a cluster, use the RocksDB state store.
     """
-    records = exported_rentals(exports).select(*_RECORD).distinct()
+    records = exported_rentals(exports).select(*RECORD).distinct()
     return home.writer(records).format("parquet").option("path", f"{home.path}/rides")
 
 
@@ -44,7 +45,7 @@ def stream_export_conflicts(
     """Match exported records with ride rows as both stream in, and count their disagreements."""
     home = StreamHome(spark, output_dir or new_folder(spark, "live-export-conflicts"))
     exports = Replay(tables.read_ride_exports(spark, data_dir), "received_at")
-    rides = Replay(tables.read_rides(spark, data_dir).select(*_RECORD, "loaded_at"), "loaded_at")
+    rides = Replay(tables.read_rides(spark, data_dir).select(*RECORD, "loaded_at"), "loaded_at")
     play(maintain_export_conflicts(exports.stream, rides.stream, home), exports, rides)
     return read_export_conflicts(home)
 
@@ -59,22 +60,24 @@ def maintain_export_conflicts(
     would pair every copy of a rental with every other in one task; counting needs no pairs. A
     batch reads back only the arrivals within two weeks of its own.
     """
-    log, counts = home.table("arrivals", "load"), home.table("counts", "load")
+    log, counts = home.table("arrivals"), home.table("counts")
 
     def apply(batch: DataFrame, load: str) -> None:
-        log.replace_partitions(batch.withColumn("load", F.lit(load)))
-        arrivals = log.read()
-        arrival = F.unix_micros("at")
-        span = arrivals.where(F.col("load") == load).agg(F.min(arrival), F.max(arrival)).first()
-        is_record = F.col("line_id").isNotNull()
-        records = arrivals.where(is_record & _is_near(span, MATCH_REACH_MICROS))
-        rows = arrivals.where(~is_record & _is_near(span, 2 * MATCH_REACH_MICROS))
-        counts.replace_partitions(count_matches(records, rows).withColumn("load", F.lit(load)))
+        log.append(batch.withColumn("load", F.lit(load)), load)
+        arrivals, micros = log.read(), F.unix_micros("at")
+        span = arrivals.where(F.col("load") == load).agg(F.min(micros), F.max(micros)).first()
+        first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in span)
+
+        def is_within(reach: timedelta) -> Column:
+            return F.col("at").between(utc.shifted(first, -reach), utc.shifted(last, reach))
+
+        is_needed = is_within(MATCH_REACH) | (~_is_record() & is_within(2 * MATCH_REACH))
+        counts.append(_count_matches(arrivals.where(is_needed)), load)
 
     of_exports = exported_rentals(exports).select(
-        *_RECORD, F.col("received_at").alias("at"), "line_id"
+        *RECORD, F.col("received_at").alias("at"), "line_id"
     )
-    of_rides = rides.select(*_RECORD, F.col("loaded_at").alias("at"))
+    of_rides = rides.select(*RECORD, F.col("loaded_at").alias("at"))
     return home.for_each_load(of_exports.unionByName(of_rides, allowMissingColumns=True), apply)
 
 
@@ -84,41 +87,34 @@ def read_export_conflicts(home: StreamHome) -> DataFrame:
     return home.table("counts").read().groupBy("line_id", "rental_id").agg(*latest)
 
 
-def count_matches(records: DataFrame, rows: DataFrame) -> DataFrame:
+def _count_matches(arrivals: DataFrame) -> DataFrame:
     """``match_count`` and ``conflict_count`` of each record that has a ride row within reach.
 
-    A row raises a tally a week before its time ``at`` and lowers it a week after, and a record
-    reads the tally off at its own time. Each rental has one tally of all its rows and one for each
-    pair of stations, which holds the rows that agree with such a record.
+    Each rental has one tally of all its rows, which gives a record's matches, and one for each
+    pair of stations, which gives those of them that agree with the record.
     """
-    steps = ((-MATCH_REACH_MICROS, 1), (MATCH_REACH_MICROS + 1, -1))
-    changes = (
-        F.struct(
-            F.timestamp_micros(F.unix_micros("at") + shift).alias("at"),
-            (F.col("count") * sign).alias("change"),
-        )
-        for shift, sign in steps
+    on_both_sides = (
+        arrivals.groupBy("rental_id")
+        .agg((F.bool_or(_is_record()) & F.bool_or(~_is_record())).alias("is_on_both"))
+        .where("is_on_both")
     )
-    copies = rows.groupBy(*_RECORD, "at").count()
-    wanted = copies.join(records.select("rental_id"), "rental_id", "left_semi")
-    events = records.select("line_id", *_RECORD, "at").unionByName(
-        wanted.select(*_RECORD, F.inline(F.array(*changes))), allowMissingColumns=True
+    tally = ["rental_id", "is_of_pair", *PAIR]
+    entries = (
+        arrivals.join(materialise(on_both_sides), "rental_id", "left_semi")
+        .selectExpr("line_id", "at", "rental_id", f"stack(2, false, 0L, 0L, true, {START}, {END})")
+        .toDF("line_id", "at", *tally)
+        .dropna(subset=PAIR)
     )
-    tallied = events.withColumn("stations", F.explode(F.array(F.lit(None), F.struct(*PAIR))))
-    tallied = tallied.withColumn("tally", F.struct("rental_id", "stations"))
-    in_reach = F.col("in_reach")
+    records, rows = entries.where(_is_record()), entries.where(~_is_record())
+    matching, agreeing = F.min_by("rows", "is_of_pair"), F.max_by("rows", "is_of_pair")
     return (
-        with_running_sum(tallied, "tally", "at", "change", "in_reach")
-        .where(F.col("line_id").isNotNull())
+        with_count_in_reach(records, rows, tally, "at", MATCH_REACH, "rows")
         .groupBy("line_id", "rental_id")
-        .agg(
-            F.max(in_reach).alias("match_count"),
-            (F.max(in_reach) - F.min(in_reach)).alias("conflict_count"),
-        )
+        .agg(matching.alias("match_count"), (matching - agreeing).alias("conflict_count"))
         .where(F.col("match_count") > 0)
     )
 
 
-def _is_near(span: tuple[int | None, int | None], micros: int) -> Column:
-    first, last = (F.lit(bound).cast("long") for bound in span)
-    return F.col("at").between(F.timestamp_micros(first - micros), F.timestamp_micros(last + micros))
+def _is_record() -> Column:
+    """Whether an arrival is an exported record rather than a ride row."""
+    return F.col("line_id").isNotNull()

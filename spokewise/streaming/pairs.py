@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from spokewise.operators.distances import with_total_distance
 from spokewise.operators.exports import export_rejection, parse_exports
 from spokewise.operators.merging import add_up, keep_greatest
-from spokewise.operators.rides import count_by_pair, moving_rides, valid_rides, with_integer_ids
+from spokewise.operators.rides import count_by_pair, moving_rides, valid_rides
 from spokewise.operators.stations import station_locations
 from spokewise.schemas import PAIR
 from spokewise.sources import tables
@@ -30,16 +30,14 @@ def stream_pair_counts(
 
 def maintain_pair_counts(exports: DataFrame, home: StreamHome) -> DataStreamWriter:
     """Add each batch's valid records to the counts, and the others to the table ``quarantine``."""
-    counts, quarantine = home.table(), home.table("quarantine", partition_by="load")
+    counts, quarantine = home.table(), home.table("quarantine")
     is_invalid = F.col("reason") != "same_station"
 
     def apply(batch: DataFrame, load: str) -> None:
-        records = parse_exports(batch)
-        checked = with_integer_ids(records.withColumn("reason", export_rejection(records)))
+        checked = parse_exports(batch).withColumn("reason", export_rejection())
         payload = F.when(is_invalid, F.col("payload")).alias("payload")
         with cached(checked.select("line_id", "received_at", "reason", payload, *PAIR)) as parsed:
-            rejected = parsed.where(is_invalid).drop(*PAIR)
-            quarantine.replace_partitions(rejected.withColumn("load", F.lit(load)))
+            quarantine.append(parsed.where(is_invalid).drop(*PAIR), load)
             added = (
                 valid_rides(parsed)
                 .groupBy(*PAIR)

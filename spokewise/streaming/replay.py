@@ -3,34 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokewise.operators.arrival import batch_number
-from spokewise.sources.folder import Folder
+from spokewise.operators.arrival import arrival_batches
 from spokewise.workspace import new_folder
 
-DELIVERIES = 3
-
 
 class Replay:
     """A table cut by arrival time into deliveries, and the ``stream`` on which they appear."""
 
-    def __init__(self, table: DataFrame, arrived_at: str):
+    def __init__(self, table: DataFrame, arrived_at: str, deliveries: int = 3):
         spark = table.sparkSession
-        self._folder = Folder(spark, new_folder(spark, "replay"))
-        numbered = table.withColumn("delivery", batch_number(table, arrived_at, DELIVERIES))
-        numbered.write.partitionBy("delivery").parquet(self._folder / "waiting")
-        if not self._folder.names_in("waiting"):
-            # An empty table is one empty delivery, so that the stream still publishes a result.
-            table.write.parquet(self._folder / "waiting/delivery=0")
-        self._folder.make_folder("inbox")
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(self._folder / "inbox")
+        self._inbox = new_folder(spark, "replay")
+        self._waiting = list(enumerate(arrival_batches(table, arrived_at, deliveries)))
+        self.stream = spark.readStream.schema(table.schema).parquet(f"{self._inbox}/*")
 
     def deliver_next(self) -> bool:
         """Put the oldest waiting delivery on the stream. Return whether there was one."""
-        waiting = self._folder.names_in("waiting")
-        if waiting:
-            self._folder.rename(f"waiting/{waiting[0]}", f"inbox/{waiting[0]}")
-        return bool(waiting)
+        if not self._waiting:
+            return False
+        number, rows = self._waiting.pop(0)
+        rows.write.parquet(f"{self._inbox}/{number}")
+        return True
 
 
 def play(writer: DataStreamWriter, *replays: Replay) -> None:

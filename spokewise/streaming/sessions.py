@@ -1,6 +1,7 @@
 """Each bike's spells of busy use, kept live."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,17 +46,23 @@ def maintain_bike_sessions(rides: DataFrame, home: StreamHome) -> DataStreamWrit
         return _join_close_spells(stored.unionByName(changes), scope)
 
     def apply(batch: DataFrame, load: str) -> None:
-        slots = batch.groupBy("bike_id", utc.month("start_date").alias("month"), slot).agg(
-            *_spell("start_date", "start_date", F.lit(1))
+        slots = (
+            batch.groupBy("bike_id", utc.month("start_date").alias("month"), slot.alias("slot"))
+            .agg(*_spell("start_date", "start_date", F.lit(1)))
+            .drop("slot")
         )
-        table.merge(_join_close_spells(slots, scope), combine, load)
+        table.merge(slots if table.folders() else _join_close_spells(slots, scope), combine, load)
 
     return home.for_each_load(rides.dropna(subset=["bike_id", "start_date"]), apply)
 
 
 def read_bike_sessions(home: StreamHome) -> DataFrame:
     """The sessions so far, with those that run over the end of a month made whole."""
-    return _join_close_spells(home.table().read(), ["bike_id"])
+    stored, gap = home.table().read().drop("month"), timedelta(seconds=SESSION_GAP_SECONDS)
+    earliest, latest = utc.shifted("first_start", -gap), utc.shifted("last_start", gap)
+    is_inside = utc.month(earliest) == utc.month(latest)
+    at_month_ends = _join_close_spells(stored.where(~is_inside), ["bike_id"])
+    return stored.where(is_inside).unionByName(at_month_ends)
 
 
 def _join_close_spells(spells: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokewise.functions import utc
 from spokewise.operators.merging import add_up, keep_greatest
-from spokewise.operators.rides import valid_rides
+from spokewise.operators.rides import dated_rides
 from spokewise.operators.stations import LOCATION, READING_ORDER, latest_readings
 from spokewise.schemas import PAIR, START
 from spokewise.sources import tables
@@ -48,7 +48,7 @@ def maintain_hourly_departures(rides: DataFrame, home: StreamHome) -> DataStream
         )
         table.merge(hours, partial(add_up, keys=[START, "hour_start", "month"]), load)
 
-    return home.for_each_load(valid_rides(rides).where(F.col("start_date").isNotNull()), apply)
+    return home.for_each_load(dated_rides(rides), apply)
 
 
 def stream_station_status(

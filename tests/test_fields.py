@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.text import clean_name, six_decimals
 from spokewise.operators.exports import export_rejection, parse_exports
-from spokewise.operators.rides import moving_rides, ride_rejection, valid_rides, with_integer_ids
+from spokewise.operators.rides import moving_rides, ride_rejection, valid_rides
 from spokewise.operators.stations import complete_stations, station_rejection, usable_stations
 from spokewise.schemas import PAIR
 from tests.support import frame, rows
@@ -29,6 +29,7 @@ def test_payloads_get_the_first_reason_that_applies(spark):
             ride_from(str(2**63 - 1)),
             ride_from(str(-(2**63))),
             ride_from("0"),
+            *(f'{{"rental_id":{text},' + RIDE[1:] for text in ('"7"', '{"a":[7]}', "9" * 30)),
         ],
         "malformed": [
             *("", " ", "null", "7", '""', "start_station_id,end_station_id"),
@@ -45,13 +46,13 @@ def test_payloads_get_the_first_reason_that_applies(spark):
     expected = {payload: reason for reason, payloads in reasons.items() for payload in payloads}
     expected[None] = "malformed"
     records = parse_exports(frame(spark, "payload STRING", [(text,) for text in expected]))
-    assert dict(rows(records.select("payload", export_rejection(records)))) == expected
+    assert dict(rows(records.select("payload", export_rejection()))) == expected
     assert moving_rides(records).count() == len(reasons[None])
 
 
 def test_a_repeated_member_counts_with_its_last_value(spark):
     records = parse_exports(frame(spark, "payload STRING", [('{"start_station_id":9,' + RIDE[1:],)]))
-    assert rows(with_integer_ids(records).select(*PAIR)) == [(1, 2)]
+    assert rows(records.select(*PAIR)) == [(1, 2)]
 
 
 @pytest.mark.parametrize("value", ["'1'", "1.0D", "1.0BD", "true"])
@@ -61,6 +62,14 @@ def test_ride_ids_of_another_type_are_not_coerced(spark, value):
     assert rows(rides.select(ride_rejection(rides))) == [("non_integer_id",)]
 
 
+def test_mixed_ride_ids_are_checked_one_by_one(spark):
+    texts = frame(spark, "text STRING", [(t,) for t in ("1", "2", '"1"', "1.0", "true", "null", None)])
+    rides = texts.selectExpr("parse_json(text) AS start_station_id", "2 AS end_station_id")
+    assert rows(valid_rides(rides)) == [(1, 2), (2, 2)]
+    reasons = [reason for (reason,) in rows(rides.select(ride_rejection(rides)))]
+    assert reasons == [None, *3 * ["non_integer_id"], *2 * ["null_id"], "same_station"]
+
+
 def test_narrow_integers_are_ride_ids_and_absent_columns_are_null(spark):
     rides = spark.sql("SELECT 1S AS start_station_id, 2 AS end_station_id")
     assert valid_rides(rides).dtypes == [(name, "bigint") for name in PAIR]

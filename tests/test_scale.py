@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from spokewise.jobs import all_jobs
@@ -23,6 +23,19 @@ def without_broadcasts(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all frames that are written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(final_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture(scope="module")
 def hot_events(spark):
     """Events of which one key has a third, over many hours, in runs of all lengths."""
@@ -52,21 +65,27 @@ def test_the_distance_report_measures_pairs_and_broadcasts_one_lookup(spark, sam
 @pytest.mark.parametrize(
     "name",
     [
+        "approx_distinct_usage",
         "approx_heavy_routes",
         "bike_relocations",
+        "demand_anomalies",
+        "distance_refresh_after_moves",
         "gravity_model",
         "monthly_route_change",
         "report_preview",
+        "station_demand_forecast",
         "station_flow_balance",
         "top_routes",
         "unridden_neighbour_pairs",
     ],
 )
-def test_the_rides_are_scanned_once_and_never_paired_blindly(spark, sample_dir, name):
-    plan = final_plan(all_jobs()[name](spark, sample_dir))
-    assert len(re.findall(r"FileScan .*rides\.parquet", plan)) == 1
-    assert plan.count("ArrowEvalPython") <= 1
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+def test_the_rides_are_scanned_once_and_never_paired_blindly(spark, sample_dir, written_plans, name):
+    result = all_jobs()[name](spark, sample_dir)
+    plans = [*written_plans, final_plan(result)]
+    assert sum(len(re.findall(r"FileScan .*rides\.parquet", plan)) for plan in plans) == 1
+    for plan in plans:
+        assert plan.count("ArrowEvalPython") <= 1
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
 def test_a_payload_is_parsed_once(spark, sample_dir):
@@ -116,7 +135,7 @@ def test_hour_by_hour_equals_one_window_over_the_whole_key(hot_events):
         {"previous": F.lag("value").over(whole), "total": F.zeroifnull(F.sum("value").over(whole))}
     )
     chained = with_previous(hot_events, "key", "at", "id", "value", "previous")
-    assert rows(with_running_sum(chained, "key", "at", "value", "total")) == rows(expected)
+    assert rows(with_running_sum(chained, ["key"], "at", "value", "total")) == rows(expected)
 
 
 def test_runs_are_joined_across_hours(hot_events):
