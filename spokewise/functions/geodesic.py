@@ -63,7 +63,7 @@ def geodesic_lengths(
         lengths = _short_line_km(*line)
     far = lengths > _SHORT_LINE_KM
     if far.any():
-        lengths[far] = _long_line_km(*(part[far] for part in line))
+        lengths[far] = _long_line_km(*(part[far] for part in np.broadcast_arrays(*line)))
     return lengths
 
 

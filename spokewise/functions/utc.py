@@ -10,6 +10,7 @@ from spokewise.schemas import UNKNOWN
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+DAYS_PER_WEEK = 7
 
 
 def hour_number(instant: Column | str) -> Column:

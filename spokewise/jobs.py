@@ -12,11 +12,15 @@ from spokewise import plans, streaming
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``(spark, data_dir)`` in ``plans`` and ``streaming``."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
-    return jobs
+    return {
+        name: function
+        for package in (plans, streaming)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name and _is_job(function)
+    }
+
+
+def _is_job(function: Callable) -> bool:
+    parameters = list(inspect.signature(function).parameters)
+    return parameters[:2] == ["spark", "data_dir"] and not function.__name__.startswith("_")

@@ -22,7 +22,8 @@ class History:
 
     def __init__(self, periods: DataFrame, key: str):
         self.periods = materialise(periods)
-        self._spans = self.periods.select(key, "valid_from", "valid_to").toDF("_key", "_from", "_to")
+        spans = self.periods.select(key, "valid_from", "valid_to")
+        self._spans = spans.toDF("_key", "_from", "_to")
         per_key = self._spans.groupBy("_key").count()
         total, longest = per_key.agg(F.sum("count"), F.max("count")).first()
         self._is_short = total is None or (

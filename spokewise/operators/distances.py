@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from spokewise.functions.geodesic import geodesic_km
 from spokewise.operators.evaluation import with_columns_once
 from spokewise.operators.rides import count_by_pair, current_rentals, moving_rides, valid_rides
-from spokewise.operators.stations import known_stations, station_locations
-from spokewise.schemas import END, PAIR, START
-
-COORDINATES = ("start_latitude", "start_longitude", "end_latitude", "end_longitude")
+from spokewise.operators.stations import LOCATION, known_stations, station_locations
+from spokewise.schemas import COORDINATES, END, END_POINT, PAIR, START, START_POINT
 
 # Up to this many stations, a table of all their pairs (2.25 million rows) can be broadcast.
 MAX_STATIONS_FOR_PAIR_BROADCAST = 1_500
@@ -25,15 +23,12 @@ def attach_locations(pairs: DataFrame, locations: DataFrame, how: str = "inner")
     ``locations`` comes from ``station_locations``. A pair that lacks a location at either end is
     dropped, unless ``how`` is ``"left"``.
     """
-    joined = pairs
-    for end in ("start", "end"):
-        side = locations.select(
-            F.col("station_id").alias(f"{end}_station_id"),
-            F.col("latitude").alias(f"{end}_latitude"),
-            F.col("longitude").alias(f"{end}_longitude"),
-        )
-        joined = joined.join(side, f"{end}_station_id", how)
-    return joined.select(*pairs.columns, *COORDINATES)
+    lookup = locations.select("station_id", *LOCATION)
+    return (
+        pairs.join(lookup.toDF(START, *START_POINT), START, how)
+        .join(lookup.toDF(END, *END_POINT), END, how)
+        .select(*pairs.columns, *COORDINATES)
+    )
 
 
 def with_distance(pairs: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:

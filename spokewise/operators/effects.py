@@ -31,19 +31,28 @@ class EffectModel:
 
 
 def fit_effects(
-    cells: DataFrame, groupings: Sequence[Sequence[str]], prior_count: float = 5.0
+    cells: DataFrame, groupings: Sequence[Sequence[str]], source: str, prior_count: float = 20.0
 ) -> EffectModel:
     """Fit each grouping in turn to what the earlier ones leave unexplained.
 
     ``cells`` has the keys, and the ``count`` and ``mean`` of the observations that share them.
-    An effect is shrunk as if ``prior_count`` further observations had shown none, so a rare key
-    stays close to what the other groupings predict.
+    Within a key, each ``source`` has a say that grows with its observations: half a vote at
+    ``prior_count`` of them, and never a whole one. So one huge source cannot speak for all the
+    others, and a key with less than one vote in all stays close to what was predicted before.
     """
     cells = materialise(cells)
-    count = F.col("count")
+    count, vote = F.col("count"), F.col("vote")
     model = EffectModel(cells.agg(F.sum(count * F.col("mean")) / F.sum(count)).first()[0])
-    effect = F.sum(count * (F.col("mean") - F.col("fitted"))) / (F.sum(count) + prior_count)
     for keys in groupings:
-        table = model.predict(cells, "fitted").groupBy(*keys).agg(effect.alias("effect"))
-        model = EffectModel(model.mean, (*model.effects, materialise(table)))
+        sources = (
+            model.predict(cells, "fitted")
+            .groupBy(*dict.fromkeys([*keys, source]))
+            .agg(
+                (F.sum(count * (F.col("mean") - F.col("fitted"))) / F.sum(count)).alias("error"),
+                (F.sum(count) / (F.sum(count) + prior_count)).alias("vote"),
+            )
+        )
+        effect = F.sum(vote * F.col("error")) / F.greatest(F.sum(vote), F.lit(1))
+        table = materialise(sources.groupBy(*keys).agg(effect.alias("effect")))
+        model = EffectModel(model.mean, (*model.effects, table))
     return model

@@ -31,8 +31,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         scores = materialise(scores)
         last_change, overlaps = _measure_changes(scores)
         if last_change * damping / (1 - damping) <= tolerance:
-            latest = scores.columns[-1]
-            return scores.select("node", (scores[latest] / grand_total(scores, latest)).alias("score"))
+            latest = scores.select("node", scores.columns[-1]).toDF("node", "score")
+            return latest.withColumn("score", F.col("score") / grand_total(latest, "score"))
         blend = zip(_blend_weights(overlaps), scores.columns[2:])
         scores = scores.select("node", sum(w * scores[name] for w, name in blend).alias("s0"))
 

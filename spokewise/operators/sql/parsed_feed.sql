@@ -4,7 +4,8 @@ WITH grammar AS (
     FROM station_feed
 )
 SELECT * EXCLUDE (id, latitude, longitude, number),
-       CASE WHEN regexp_full_match(id, ' *[+-]?\d+ *') THEN try_cast(id AS BIGINT) END AS station_id,
+       CASE WHEN regexp_full_match(id, ' *[+-]?\d+ *')
+            THEN try_cast(id AS BIGINT) END AS station_id,
        CASE WHEN regexp_full_match(latitude, number)
             THEN try_cast(latitude AS DOUBLE) END AS latitude,
        CASE WHEN regexp_full_match(longitude, number)

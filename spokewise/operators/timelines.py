@@ -77,10 +77,10 @@ def with_count_in_reach(
     Probes and events are never paired. An event raises a tally as it comes into reach and lowers
     it as it leaves, and each distinct time of a probe reads the tally off.
     """
-    moment, copies = F.col(at), F.col("count")
+    enters, has_left = shifted(at, -reach), shifted(at, reach + timedelta.resolution)
     steps = F.array(
-        F.struct(shifted(moment, -reach).alias(at), copies.alias("_change")),
-        F.struct(shifted(moment, reach + timedelta.resolution).alias(at), (-copies).alias("_change")),
+        F.struct(enters.alias(at), F.col("count").alias("_change")),
+        F.struct(has_left.alias(at), (-F.col("count")).alias("_change")),
     )
     changes = events.groupBy(*keys, at).count().select(*keys, F.inline(steps))
     timeline = probes.select(*keys, at).distinct().unionByName(changes, allowMissingColumns=True)

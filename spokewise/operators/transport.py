@@ -25,41 +25,44 @@ def cheapest_moves(surpluses: DataFrame, period: str) -> DataFrame:
     ``surpluses`` has one row per period and ``station_id``, with its ``latitude``, ``longitude``
     and signed ``surplus``. Each period's surpluses must sum to 0.
 
-    The periods are solved side by side. A task holds one row per station and the distances from
-    the stations with a surplus to those with a shortage: 1.3 MB for 800 stations and 200 MB for
-    10,000, whatever the number of rides.
+    The periods are solved side by side. A task holds one row per station and a few matrices of
+    givers by takers, whatever the number of rides: 1.3 MB each for 800 stations, 200 MB for 10,000.
     """
+    schema = StructType([surpluses.schema[period], *StructType.fromDDL(_MOVE)])
 
     def solve(key: tuple[pa.Scalar], stations: pa.Table) -> pa.Table:
-        stations = stations.sort_by("station_id")
-        ids, latitude, longitude, surplus = (
-            stations[name].to_numpy() for name in ("station_id", "latitude", "longitude", "surplus")
-        )
-        givers, takers = np.flatnonzero(surplus > 0), np.flatnonzero(surplus < 0)
-        origin, target = np.meshgrid(givers, takers, indexing="ij")
-        km = geodesic_lengths(latitude[origin], longitude[origin], latitude[target], longitude[target])
-        bikes = _least_cost_flow(np.rint(km * _MILLIMETRES_PER_KM), surplus[givers], -surplus[takers])
-        used = bikes > 0
-        columns = [pa.repeat(key[0], used.sum()), ids[origin[used]], ids[target[used]]]
-        return pa.table([*columns, bikes[used], km[used]], names=schema.names)
-
-    schema = StructType.fromDDL(f"{surpluses.select(period).schema.toDDL()}, {_MOVE}")
+        columns = stations.select(["station_id", "latitude", "longitude", "surplus"])
+        moves = _moves(*(column.to_numpy() for column in columns.sort_by("station_id")))
+        return pa.table([pa.repeat(key[0], len(moves[0])), *moves], names=schema.names)
+
     uneven = spread_over_cores(surpluses.where(F.col("surplus") != 0), period)
     return uneven.groupBy(period).applyInArrow(solve, schema)
 
 
-def _least_cost_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
+def _moves(ids, latitude, longitude, surplus):
+    """One period's moves, as arrays of their two station ids, their bikes and their lengths."""
+    if surplus.sum() != 0:
+        raise ValueError("the surpluses of a period must sum to 0")
+    gives, takes = surplus > 0, surplus < 0
+    km = geodesic_lengths(
+        latitude[gives, None], longitude[gives, None], latitude[takes], longitude[takes]
+    )
+    bikes = _least_cost_flow(np.rint(km * _MILLIMETRES_PER_KM), surplus[gives], -surplus[takes])
+    giver, taker = np.nonzero(bikes)
+    return ids[gives][giver], ids[takes][taker], bikes[giver, taker], km[giver, taker]
+
+
+def _least_cost_flow(cost, supply, demand):
     """Solve a transportation problem with whole-numbered costs, by successive shortest paths.
 
     One search can serve many takers from one giver, but each taker only once. Givers and takers
     therefore swap roles after each search, which also fills one large shortage in few searches.
     """
-    if supply.sum() != demand.sum():
-        raise ValueError("the surpluses of a period must sum to 0")
     result = flow = np.zeros(cost.shape, np.int64)
+    swapped_cost = np.ascontiguousarray(cost.T)
     while supply.any():
         _send_along(*_shortest_paths(cost, flow, supply), flow, supply, demand)
-        cost, flow, supply, demand = cost.T, flow.T, demand, supply
+        cost, swapped_cost, flow, supply, demand = swapped_cost, cost, flow.T, demand, supply
     return result
 
 
@@ -76,7 +79,8 @@ def _shortest_paths(cost, flow, supply):
     refund = cost[gave, took]
     improved = np.flatnonzero(supply)
     while improved.size:
-        offers = to_giver[improved, None] + cost[improved]
+        offers = cost[improved]
+        offers += to_giver[improved, None]
         cheapest = offers.min(axis=0)
         closer = cheapest < to_taker
         to_taker[closer] = cheapest[closer]

@@ -117,14 +117,14 @@ def find_demand_anomalies(rides: DataFrame, threshold: float = 4.0) -> DataFrame
     all_rides = observed.agg(F.sum("arrivals")).first()[0] or 1
     busy = _busy_station_days(stations, days, threshold**2 * all_rides)
     expected = F.col("station_total").cast("double") * F.col("day_total") / all_rides
+    score = (F.col("arrivals") - expected) / F.sqrt(expected + 1)
     return (
         observed.unionByName(busy.withColumn("arrivals", F.lit(0)))
         .groupBy("station_id", "ride_day")
         .agg(F.sum("arrivals").alias("arrivals"))
         .join(stations, "station_id")
         .join(days, "ride_day")
-        .select("station_id", "ride_day", "arrivals", expected.alias("expected"))
-        .withColumn("score", (F.col("arrivals") - F.col("expected")) / F.sqrt(F.col("expected") + 1))
+        .select(*observed.columns, expected.alias("expected"), score.alias("score"))
         .where(F.abs("score") > threshold)
     )
 
@@ -157,7 +157,7 @@ def approx_distinct_usage(
 
 
 def sketch_monthly_usage(rides: DataFrame) -> DataFrame:
-    """Per start station and month: the rides, and HyperLogLog sketches of bikes and destinations."""
+    """Rides per start station and month, with HyperLogLog sketches of bikes and destinations."""
     sketches = (
         valid_rides(rides)
         .groupBy(START, utc.month("start_date").alias("ride_month"))

@@ -7,12 +7,11 @@ from spokewise.functions import utc
 from spokewise.functions.coordinates import great_circle_km, grid_index, is_usable_point
 from spokewise.functions.geodesic import geodesic_km
 from spokewise.operators.components import connected_components
-from spokewise.operators.distances import COORDINATES
 from spokewise.operators.evaluation import with_columns_once
 from spokewise.operators.nearby import stations_within
 from spokewise.operators.ranking import grand_total
 from spokewise.operators.stations import LOCATION, station_locations
-from spokewise.schemas import END, PAIR, START
+from spokewise.schemas import COORDINATES, END, END_POINT, PAIR, START, START_POINT
 from spokewise.sources import tables
 from spokewise.workspace import materialise
 
@@ -71,12 +70,8 @@ def count_snapped_trips(
         station_locations(stations).groupBy(*LOCATION).agg(F.min("station_id").alias("station_id"))
     )
     usable = trips.where(_has_both_points()).select("trip_id", *COORDINATES)
-    ends = usable.dropDuplicates(["trip_id"]).select(
-        "*",
-        F.stack(F.lit(2), F.lit(True), *COORDINATES[:2], F.lit(False), *COORDINATES[2:]).alias(
-            "is_start", *LOCATION
-        ),
-    )
+    each_end = F.stack(F.lit(2), F.lit(True), *START_POINT, F.lit(False), *END_POINT)
+    ends = usable.dropDuplicates(["trip_id"]).select("*", each_end.alias("is_start", *LOCATION))
 
     def nearest_where(condition: Column) -> Column:
         return F.min(F.when(condition, F.struct("distance_km", "nearby_id")))["nearby_id"]
@@ -105,7 +100,8 @@ def measure_detours(trips: DataFrame) -> DataFrame:
     """Length along the track and in a straight line, for trips with two or more usable fixes.
 
     Each fix is measured from the one before it, and the first fix from the last, which gives the
-    straight line. The legs are summed where they are read, so no track is ever shuffled.
+    straight line. The legs are summed where they are read, and the sum is divided by the trip's
+    number of copies, so no track is ever shuffled.
     """
     fixes = F.filter("track", lambda fix: is_usable_point(fix["latitude"], fix["longitude"]))
     tracks = with_columns_once(trips.where(F.size("track") >= 2), fixes=fixes)
@@ -132,8 +128,8 @@ def measure_detours(trips: DataFrame) -> DataFrame:
             F.max(F.when(is_straight, F.col("km"))).alias("straight_km"),
         )
     )
-    ratio = F.when(F.col("straight_km") >= MIN_STRAIGHT_KM, F.col("track_km") / F.col("straight_km"))
-    return lengths.withColumn("detour_ratio", ratio)
+    measurable = F.when(F.col("straight_km") >= MIN_STRAIGHT_KM, F.col("straight_km"))
+    return lengths.withColumn("detour_ratio", F.col("track_km") / measurable)
 
 
 def parking_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.fields import coerced_id
 from spokewise.functions.geodesic import geodesic_km
 from spokewise.operators.as_of import History
-from spokewise.operators.distances import (
-    COORDINATES,
-    attach_locations,
-    ride_totals,
-    with_total_distance,
-)
+from spokewise.operators.distances import attach_locations, ride_totals, with_total_distance
 from spokewise.operators.evaluation import with_columns_once
 from spokewise.operators.merging import overwrite
 from spokewise.operators.rides import count_by_pair, dated_rides, moving_rides
@@ -24,7 +19,7 @@ from spokewise.operators.stations import (
     usable_stations,
 )
 from spokewise.operators.timelines import runs
-from spokewise.schemas import END, PAIR, START
+from spokewise.schemas import COORDINATES, END, END_POINT, PAIR, START, START_POINT
 from spokewise.sources import tables
 from spokewise.sources.stored_table import StoredTable
 from spokewise.workspace import materialise, new_folder
@@ -81,8 +76,8 @@ def measure_pairs_as_of(rides: DataFrame, feed: DataFrame) -> DataFrame:
     stays = history.periods.select("station_id", "valid_from", *LOCATION)
     return (
         count_by_pair(placed, "start_stay", "end_stay")
-        .join(stays.toDF(START, "start_stay", *COORDINATES[:2]), [START, "start_stay"])
-        .join(stays.toDF(END, "end_stay", *COORDINATES[2:]), [END, "end_stay"])
+        .join(stays.toDF(START, "start_stay", *START_POINT), [START, "start_stay"])
+        .join(stays.toDF(END, "end_stay", *END_POINT), [END, "end_stay"])
         .withColumn("total_distance", F.col("ride_count") * geodesic_km())
         .groupBy(*PAIR)
         .agg(*ride_totals())

@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import utc
 from spokewise.functions.coordinates import wrapped_longitude
-from spokewise.operators.distances import (
-    COORDINATES,
-    attach_locations,
-    pair_distances,
-    with_distance,
-)
+from spokewise.operators.distances import attach_locations, pair_distances, with_distance
 from spokewise.operators.nearby import stations_within
 from spokewise.operators.rides import count_by_pair, dated_rides, moving_rides, ride_ends
 from spokewise.operators.routing import with_shortest_routes
 from spokewise.operators.stations import station_locations
 from spokewise.operators.transport import cheapest_moves
-from spokewise.schemas import END, PAIR, START
+from spokewise.schemas import COORDINATES, END, PAIR, START
 from spokewise.sources import tables
 from spokewise.workspace import materialise
 

@@ -45,7 +45,8 @@ def group_stations(rides: DataFrame, partners: int = 3) -> DataFrame:
         .groupBy(F.col("station_id").alias("node"), "partner")
         .agg(F.sum("ride_count").alias("flow"))
     )
-    chosen = materialise(top_per_key(flows, ["node"], [F.desc("flow"), "partner"], partners, "rank"))
+    strongest_first = [F.desc("flow"), "partner"]
+    chosen = materialise(top_per_key(flows, ["node"], strongest_first, partners, "rank"))
     choices = chosen.select(F.col("node").alias("a"), F.col("partner").alias("b"))
     mutual = choices.where(F.col("a") < F.col("b")).join(choices.toDF("b", "a"), ["a", "b"])
     members = connected_components(chosen.select("node"), mutual).toDF("station_id", "group_id")

@@ -4,11 +4,12 @@ from itertools import count
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import utc
 from spokewise.operators.distances import with_distance
+from spokewise.operators.regression import least_squares
 from spokewise.operators.rides import count_by_pair, dated_rides, moving_rides
 from spokewise.operators.stations import station_locations
 from spokewise.schemas import END, START
@@ -17,10 +18,6 @@ from spokewise.workspace import materialise
 
 MIN_PAIR_KM = 0.001
 
-# Below these, a predictor counts as constant and the three predictors count as collinear.
-_LEAST_VARIANCE = 1e-20
-_LEAST_CORRELATION_DETERMINANT = 1e-12
-
 _HOURS = range(24)
 _PROFILES_PER_TASK = 100_000
 
@@ -33,55 +30,29 @@ def gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_gravity(rides: DataFrame, stations: DataFrame) -> DataFrame:
     """Least squares of ln(rides) on ln(departures), ln(arrivals) and ln(km), as a single row.
 
-    Each located pair is one observation. The coefficients are null if they are not unique, and
-    ``r_squared`` is null as well if all pairs have equally many rides. One aggregate gives the
-    covariances, and Cramer's rule solves the three normal equations from them.
+    Each pair of located stations that are not at one point is one observation. A station's
+    departures and arrivals include the rides to and from stations without a location.
     """
     counts = count_by_pair(moving_rides(rides)).withColumns(
         {
-            "departure": F.log(F.sum("ride_count").over(Window.partitionBy(START))),
-            "arrival": F.log(F.sum("ride_count").over(Window.partitionBy(END))),
-            "rides": F.log("ride_count"),
+            "departures": F.sum("ride_count").over(Window.partitionBy(START)),
+            "arrivals": F.sum("ride_count").over(Window.partitionBy(END)),
         }
     )
-    observations = (
+    predictors = ("departures", "arrivals", "distance_km")
+    logarithms = (
         with_distance(counts, station_locations(stations))
         .where(F.col("distance_km") >= MIN_PAIR_KM)
-        .withColumn("distance", F.log("distance_km"))
-    )
-    predictors = ("departure", "arrival", "distance")
-    variables = (*predictors, "rides")
-    moments = observations.agg(
-        F.count("*").alias("pair_count"),
-        (F.min("ride_count") < F.max("ride_count")).alias("rides_vary"),
-        *(F.avg(name).alias(name) for name in variables),
-        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a in variables for b in variables),
-    )
-
-    def determinant(columns: list[str]) -> Column:
-        return _determinant([[F.col(f"{row}_{name}") for name in columns] for row in predictors])
-
-    first, second, third = (F.col(f"{name}_{name}") for name in predictors)
-    whole = determinant(list(predictors))
-    is_unique = (F.least(first, second, third) > _LEAST_VARIANCE) & (
-        whole > _LEAST_CORRELATION_DETERMINANT * first * second * third
+        .select(*(F.log(name).alias(name) for name in ("ride_count", *predictors)))
     )
-    fitted = moments.withColumn("divisor", F.when(is_unique, whole)).withColumns(
+    return least_squares(logarithms, "ride_count", predictors).withColumnsRenamed(
         {
-            f"{name}_exponent": determinant(["rides" if p == name else p for p in predictors])
-            / F.col("divisor")
-            for name in predictors
+            "count": "pair_count",
+            "departures": "departure_exponent",
+            "arrivals": "arrival_exponent",
+            "distance_km": "distance_exponent",
         }
     )
-    exponents = {name: F.col(f"{name}_exponent") for name in predictors}
-    at_means = sum(exponent * F.col(name) for name, exponent in exponents.items())
-    explained = sum(exponent * F.col(f"{name}_rides") for name, exponent in exponents.items())
-    return fitted.select(
-        "pair_count",
-        (F.col("rides") - at_means).alias("intercept"),
-        *exponents.values(),
-        F.when(F.col("rides_vary"), explained / F.col("rides_rides")).alias("r_squared"),
-    )
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,13 +102,9 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     features = array_to_vector(F.col("profile"))
     laid_out = points.repartition(1 + point_count // _PROFILES_PER_TASK, "profile")
     training = laid_out.sortWithinPartitions("profile").withColumn("features", features)
-    k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster", tol=0.0, maxIter=1_000)
+    k_means = KMeans(k=clusters, initSteps=clusters, weightCol="count", predictionCol="cluster")
+    k_means.setTol(0.0).setMaxIter(1_000)
     for seed in count():
         model = k_means.setSeed(seed).fit(training)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(profiles.withColumn("features", features))
-
-
-def _determinant(rows: list[list[Column]]) -> Column:
-    (a, b, c), (d, e, f), (g, h, i) = rows
-    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)

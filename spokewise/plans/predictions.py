@@ -1,9 +1,10 @@
 """Models that learn from earlier rides and are applied to later ones.
 
-Each is fitted on counts and sums, so training reads the rides once and shuffles none of them.
+Each is fitted on counts and sums, so training shuffles no single rides.
 """
 
 from datetime import UTC, date, datetime, timedelta
+from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ FORECAST_DAYS = 14
 # A station's weekday pattern is blended with the network's as if this many rides backed the latter.
 _NETWORK_PATTERN_RIDES = 100
 _RECENT_WEEKS = 5
-_GROWTH_RANGE = (0.8, 1.25)
+_LEAST_GROWTH, _MOST_GROWTH = 0.8, 1.25
 
 _DURATION_BANDS_PER_DOUBLING = 3
 _VOTE_REACH_BANDS = 2
@@ -35,7 +36,7 @@ _VOTE_AT_ANY_DURATION = 0.5
 
 
 def ride_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a ride's duration from its stations, start time and bike model, and predict later ones."""
+    """Learn to predict a ride's duration from its stations, start time and bike model."""
     return predict_durations(
         tables.read_rides(spark, data_dir), tables.read_stations(spark, data_dir)
     )
@@ -46,9 +47,9 @@ def predict_durations(
 ) -> DataFrame:
     """``predicted_seconds`` for the ordinary located rides that start at or after the cut-off.
 
-    The logarithm of the duration is a sum of effects: of the trip's length, of the bike model on
-    weekdays and weekends, of the hour, and of the pair. The last also learns the real length of
-    routes whose stations have wrong coordinates. Without training rides there is no prediction.
+    The logarithm of the duration is a sum of effects: of the trip's length, of the bike model at
+    that hour of a weekday or weekend, of that length from that start, and of the pair. The last
+    two make up for wrong coordinates. Without training rides there is no prediction.
     """
     ordinary = moving_rides(rides).where(F.col("duration").between(*ORDINARY_SECONDS))
     length_band = F.floor(4 * F.log2(F.col("distance_km") + 0.25)).alias("length_band")
@@ -67,7 +68,8 @@ def predict_durations(
         .agg(F.count("*").alias("count"), F.avg(F.log("duration")).alias("mean"))
         .join(lengths, list(PAIR))
     )
-    model = fit_effects(cells, [["length_band"], ["model", "weekend"], ["hour"], list(PAIR)])
+    groupings = (["length_band"], ["model", "weekend", "hour"], [START, "length_band"], PAIR)
+    model = fit_effects(cells, groupings, source=START)
     later = described.where(~is_training).join(lengths, list(PAIR))
     return model.predict(later, "log_seconds").select(
         "rental_id", *PAIR, "duration", F.exp("log_seconds").alias("predicted_seconds")
@@ -90,49 +92,58 @@ def forecast_departures(
     The forecast is the station's mean for the weekday, steadied by the network's weekday pattern
     where the station has few rides, times the network's recent growth.
     """
-    span = (first_forecast_day - first_training_day).days
-    if span < _RECENT_WEEKS * 7:
+    training_days = _days_from(first_training_day, (first_forecast_day - first_training_day).days)
+    if len(training_days) < _RECENT_WEEKS * utc.DAYS_PER_WEEK:
         raise ValueError(f"training must span at least {_RECENT_WEEKS} weeks")
-    training_weekdays = [(first_training_day + timedelta(n)).weekday() for n in range(span)]
-    ahead = [first_forecast_day + timedelta(n) for n in range(days)]
+    forecast_days = _days_from(first_forecast_day, days)
     daily = materialise(
         valid_rides(rides)
         .groupBy(START, utc.day("start_date").alias("day"))
         .agg(F.count("*").alias("rides"))
-        .where(F.col("day").between(first_training_day, ahead[-1]))
+        .where(F.col("day").between(first_training_day, forecast_days[-1]))
     )
     training = daily.where(F.col("day") < first_forecast_day)
-    total, by_weekday = F.sum("rides"), _rides_by(F.weekday("day"), 7)
-    recent = _rides_by(F.floor((F.datediff(F.lit(first_forecast_day), "day") - 1) / 7), _RECENT_WEEKS)
-    median_week = F.array_sort(recent)[_RECENT_WEEKS // 2]
-    network = training.agg(
-        F.struct(
-            F.transform(by_weekday, lambda count: count / total).alias("pattern"),
-            (median_week / 7 / (total / span)).alias("growth"),
-        )
+    totals = training.groupBy(START).agg(F.sum("rides").alias("total"))
+    by_weekday = training.groupBy(START, F.weekday("day").alias("weekday")).agg(
+        F.sum("rides").alias("on_weekday")
     )
+    network = dict.fromkeys(training_days, 0)
+    network.update(training.groupBy("day").sum("rides").collect())
 
-    weekday = F.weekday("day")
-    backed = F.col("by_weekday")[weekday] + _NETWORK_PATTERN_RIDES * F.col("network.pattern")[weekday]
-    share = backed / (F.col("total") + _NETWORK_PATTERN_RIDES)
-    such_days = F.lit([training_weekdays.count(number) for number in range(7)])[weekday]
-    lowest, highest = map(F.lit, _GROWTH_RANGE)
-    growth = F.least(F.greatest("network.growth", lowest), highest)
+    borrowed = _NETWORK_PATTERN_RIDES * F.col("network_share")
+    share = (F.zeroifnull("on_weekday") + borrowed) / (F.col("total") + _NETWORK_PATTERN_RIDES)
+    forecast = F.col("total") * share / F.col("such_days") * _recent_growth(network)
     return (
-        training.groupBy(START)
-        .agg(total.alias("total"), by_weekday.alias("by_weekday"))
-        .withColumn("network", network.scalar())
-        .withColumn("day", F.explode(F.lit(ahead)))
+        totals.select("*", F.inline(F.array(*(_outlook(day, network) for day in forecast_days))))
+        .join(by_weekday, [START, "weekday"], "left")
         .join(daily, [START, "day"], "left")
-        .select(
-            START,
-            F.col("day").alias("forecast_day"),
-            F.zeroifnull("rides").alias("actual_rides"),
-            (F.col("total") * share / such_days * growth).alias("forecast_rides"),
-        )
+        .select(START, "day", F.zeroifnull("rides"), forecast)
+        .toDF(START, "forecast_day", "actual_rides", "forecast_rides")
     )
 
 
+def _days_from(first: date, count: int) -> list[date]:
+    return [first + timedelta(days=n) for n in range(count)]
+
+
+def _outlook(day: date, network: dict[date, int]) -> Column:
+    """A day, with how often training saw its weekday and what share of all rides fell on it."""
+    alike = [rides for past, rides in network.items() if past.weekday() == day.weekday()]
+    return F.struct(
+        F.lit(day).alias("day"),
+        F.lit(day.weekday()).alias("weekday"),
+        F.lit(len(alike)).alias("such_days"),
+        F.lit(sum(alike) / max(sum(network.values()), 1)).alias("network_share"),
+    )
+
+
+def _recent_growth(network: dict[date, int]) -> float:
+    """The median of the last weeks over the mean of all, which one odd week does not sway."""
+    latest_first, week = list(reversed(network.values())), utc.DAYS_PER_WEEK
+    recent = median(fmean(latest_first[n * week : (n + 1) * week]) for n in range(_RECENT_WEEKS))
+    return min(max(recent / (fmean(latest_first) or 1), _LEAST_GROWTH), _MOST_GROWTH)
+
+
 def destination_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn where rides end, to suggest an end station for the rides that lack one."""
     return predict_destinations(tables.read_rides(spark, data_dir))
@@ -171,9 +182,3 @@ def predict_destinations(rides: DataFrame, train_before: datetime = TRAIN_BEFORE
         .join(by_start, START, "left")
         .select("rental_id", *PAIR, predicted.alias("predicted_end_id"))
     )
-
-
-def _rides_by(number: Column, count: int) -> Column:
-    """An aggregate: the array of the summed ``rides`` for each ``number`` below ``count``."""
-    sums = (F.sum(F.when(number == n, F.col("rides")).otherwise(0)) for n in range(count))
-    return F.array(*sums)

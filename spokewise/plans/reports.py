@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.text import count_line, distance_line
-from spokewise.operators.distances import COORDINATES, pair_distances, with_total_distance
+from spokewise.operators.distances import pair_distances, with_total_distance
 from spokewise.operators.ranking import top_rows
 from spokewise.operators.rides import count_by_pair, moving_rides, valid_rides
 from spokewise.operators.stations import station_locations
-from spokewise.schemas import PAIR
+from spokewise.schemas import COORDINATES, PAIR
 from spokewise.sources import tables
 from spokewise.sources.catalog import save_table
 from spokewise.sources.export_files import read_station_csv, write_ride_lines, write_station_csv

@@ -41,7 +41,7 @@ def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_destinations(rides: DataFrame, count: int = 3) -> DataFrame:
-    """The most common other stations that rides from each station end at; ties to the smaller id."""
+    """The other stations at which each station's rides most often end; ties to the smaller id."""
     departures = F.sum("ride_count").over(Window.partitionBy(START))
     pairs = count_by_pair(moving_rides(rides)).withColumn("share", F.col("ride_count") / departures)
     ranked = top_per_key(pairs, [START], [F.desc("ride_count"), END], count, "destination_rank")

@@ -1,5 +1,6 @@
 WITH times AS (
-    SELECT start_station_id, end_station_id, count(*) AS n, list(duration ORDER BY duration) AS sorted
+    SELECT start_station_id, end_station_id, count(*) AS n,
+           list(duration ORDER BY duration) AS sorted
     FROM rides
     WHERE start_station_id <> end_station_id AND duration > 0
     GROUP BY ALL

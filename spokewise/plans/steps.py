@@ -1,5 +1,7 @@
 """Each step of the two reports as a job of its own, for tracing a figure back to its input."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ def scan_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the id and coordinates of every station record, unfiltered."""
-    return tables.read_stations(spark, data_dir).select(*FIELDS)
+    """Read the id and coordinates of every record that the stations reported, unfiltered."""
+    return tables.read_station_feed(spark, data_dir).select(*FIELDS)
 
 
 def scan_query(spark: SparkSession, data_dir: str, query: str = reports.RIDES_QUERY) -> DataFrame:
@@ -69,24 +71,24 @@ def coerced_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the station records that have an id and both coordinates."""
-    return complete_stations(scan_stations(spark, data_dir))
+    """List the records, of the station list and of the feed, with an id and both coordinates."""
+    return _of_list_and_feed(spark, data_dir, complete_stations)
 
 
 def usable_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the station records whose coordinates are a point on Earth."""
-    return usable_stations(scan_stations(spark, data_dir))
+    """List the records, of the station list and of the feed, that give a point on Earth."""
+    return _of_list_and_feed(spark, data_dir, usable_stations)
 
 
 def located_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pair's count with the locations of its two stations, where both have one."""
-    locations = station_locations(scan_stations(spark, data_dir))
+    locations = station_locations(tables.read_stations(spark, data_dir))
     return attach_locations(moving_pair_counts(spark, data_dir), locations)
 
 
 def pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each located pair's rides and their unrounded total of kilometres."""
-    pairs = pair_distances(scan_rides(spark, data_dir), scan_stations(spark, data_dir))
+    pairs = pair_distances(scan_rides(spark, data_dir), tables.read_stations(spark, data_dir))
     return pairs.select(*PAIR, "ride_count", "total_distance")
 
 
@@ -97,7 +99,8 @@ def count_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the distance report without publishing it."""
-    return reports.distance_lines(scan_rides(spark, data_dir), scan_stations(spark, data_dir))
+    stations = tables.read_stations(spark, data_dir)
+    return reports.distance_lines(scan_rides(spark, data_dir), stations)
 
 
 def named_count_report(
@@ -126,3 +129,16 @@ def published_preview(
 ) -> DataFrame:
     """Publish the count report, and show the first five lines of the file by station ids."""
     return reports.first_lines(reports.ride_count_report(spark, data_dir, output_dir))
+
+
+def _of_list_and_feed(
+    spark: SparkSession, data_dir: str, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    listed, reported = (
+        step(records).select(F.lit(source).alias("source"), "station_id", *LOCATION)
+        for source, records in (
+            ("stations", tables.read_stations(spark, data_dir)),
+            ("station_feed", tables.read_station_feed(spark, data_dir)),
+        )
+    )
+    return listed.union(reported)

@@ -15,8 +15,6 @@ from spokewise.operators.rides import dated_rides
 from spokewise.schemas import ALL, START, UNKNOWN
 from spokewise.sources import tables
 
-DAYS_PER_WEEK = 7
-
 
 def distance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total rides and kilometres by month, day type and bike model, with every subtotal."""
@@ -79,10 +77,10 @@ def total_by_day(rides: DataFrame, stations: DataFrame) -> DataFrame:
     days = pairs.groupBy("ride_day").agg(*ride_totals())
     # These windows span the whole frame, which has one row per calendar day.
     so_far = Window.orderBy(F.unix_date("ride_day"))
-    last_week = so_far.rangeBetween(1 - DAYS_PER_WEEK, Window.currentRow)
+    last_week = so_far.rangeBetween(1 - utc.DAYS_PER_WEEK, Window.currentRow)
     return days.withColumns(
         {
-            "week_average_km": F.sum("total_distance").over(last_week) / DAYS_PER_WEEK,
+            "week_average_km": F.sum("total_distance").over(last_week) / utc.DAYS_PER_WEEK,
             "running_km": F.sum("total_distance").over(so_far),
         }
     )

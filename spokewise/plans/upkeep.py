@@ -123,7 +123,8 @@ def daily_pair_backfill(
 
 def store_daily_counts(table: StoredTable, rides: DataFrame) -> None:
     """Make ``table``, which is partitioned by ``ride_day``, the daily pair counts of ``rides``."""
-    table.replace(_daily_counts(rides).withColumn("added_rides", F.lit(0).cast("long")))
+    counts = _daily_counts(rides).withColumn("added_rides", F.lit(0).cast("long"))
+    table.replace(_gathered_by_day(counts))
 
 
 def backfill_daily_counts(table: StoredTable, rides: DataFrame, load: str) -> None:
@@ -131,8 +132,11 @@ def backfill_daily_counts(table: StoredTable, rides: DataFrame, load: str) -> No
 
     ``added_rides`` keeps count of how many of a row's rides came through backfills.
     """
-    counts = _daily_counts(rides).withColumn("added_rides", F.col("ride_count"))
-    table.merge(counts, partial(add_up, keys=["ride_day", *PAIR]), load=load)
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return _gathered_by_day(add_up(stored, changes, ["ride_day", *PAIR]))
+
+    table.merge(_daily_counts(rides).withColumn("added_rides", F.col("ride_count")), combine, load)
 
 
 def enriched_ride_table(
@@ -168,6 +172,11 @@ def _latest_versions(records: DataFrame, updated_at: str, origin: str) -> DataFr
     return greatest_per_key(versions, ["rental_id"], ["updated_at", *PAIR])
 
 
+def _gathered_by_day(counts: DataFrame) -> DataFrame:
+    """Lay rows out so that a small day makes one file, and a large one is shared between tasks."""
+    return counts.hint("rebalance", "ride_day")
+
+
 def _daily_counts(rides: DataFrame) -> DataFrame:
     counts = count_by_pair(dated_rides(rides), utc.day("start_date").alias("ride_day"))
     return counts.select("ride_day", *PAIR, "ride_count")

@@ -4,6 +4,10 @@ START = "start_station_id"
 END = "end_station_id"
 PAIR = (START, END)
 
+START_POINT = ("start_latitude", "start_longitude")
+END_POINT = ("end_latitude", "end_longitude")
+COORDINATES = (*START_POINT, *END_POINT)
+
 # Labels in results, for a value that is missing and for a dimension that is summed over.
 UNKNOWN = "unknown"
 ALL = "ALL"

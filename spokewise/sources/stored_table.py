@@ -99,9 +99,7 @@ class StoredTable:
         if self._partition_by is None:
             rows.write.parquet(self._folder / version)
             return [version]
-        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
-        writer.parquet(self._folder / version)
+        rows.write.partitionBy(self._partition_by).parquet(self._folder / version)
         return [f"{version}/{name}" for name in self._folder.names_in(version)]
 
     def _publish(self, schema: StructType, folders: list[str], loads: list[str]) -> None:

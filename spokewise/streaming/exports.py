@@ -1,7 +1,9 @@
 """Exported ride records as they stream in: freed of redeliveries, and checked against the rides."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,8 +13,8 @@ from spokewise.operators.exports import RECORD, exported_rentals
 from spokewise.operators.timelines import with_count_in_reach
 from spokewise.schemas import END, PAIR, START
 from spokewise.sources import tables
+from spokewise.streaming.home import StreamHome, state_on_disk
 from spokewise.streaming.replay import Replay, play
-from spokewise.streaming.sinks import StreamHome
 from spokewise.workspace import materialise, new_folder
 
 MATCH_REACH = timedelta(hours=168)
@@ -24,7 +26,8 @@ def stream_unique_rides(
     """Turn an at-least-once stream of raw ride records into a typed table without redeliveries."""
     home = StreamHome(spark, output_dir or new_folder(spark, "live-unique-rides"))
     exports = Replay(tables.read_ride_exports(spark, data_dir), "received_at")
-    play(maintain_unique_rides(exports.stream, home), exports)
+    with state_on_disk(spark):
+        play(maintain_unique_rides(exports.stream, home), exports)
     schema = ", ".join(f"{name} BIGINT" for name in RECORD)
     return spark.read.schema(schema).parquet(f"{home.path}/rides")
 
@@ -33,10 +36,18 @@ def maintain_unique_rides(exports: DataFrame, home: StreamHome) -> DataStreamWri
     """Append each rental with its two stations to the Parquet folder ``rides`` when first seen.
 
     A correction names another station, and so is a record of its own. A redelivery may come at
-    any time, so the state holds every record seen; on a cluster, use the RocksDB state store.
+    any time, so the state holds every record seen: start this stream within ``state_on_disk``.
     """
-    records = exported_rentals(exports).select(*RECORD).distinct()
-    return home.writer(records).format("parquet").option("path", f"{home.path}/rides")
+
+    # A stream is deduplicated only after its shuffle, so a flood of copies would reach one task.
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            groups = pa.table(chunk).group_by(chunk.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    records = exported_rentals(exports).select(*RECORD)
+    unique = records.mapInArrow(thin_out, records.schema).distinct()
+    return home.writer(unique).format("parquet").option("path", f"{home.path}/rides")
 
 
 def stream_export_conflicts(

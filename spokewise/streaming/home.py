@@ -1,12 +1,16 @@
-"""Where a stream keeps its tables and its progress."""
+"""Where a stream keeps its tables, its progress and its state."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokewise.sources.stored_table import StoredTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamHome:
     """The folder of one stream.
@@ -34,3 +38,19 @@ class StreamHome:
         """
         writer = self.writer(stream).outputMode("update")
         return writer.foreachBatch(lambda rows, number: apply(rows, f"batch-{number}"))
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have new streams keep their state in RocksDB, unless the session has chosen a store.
+
+    Spark's default store holds all state on the executors' heaps.
+    """
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -13,8 +13,8 @@ from spokewise.operators.rides import count_by_pair, moving_rides, valid_rides
 from spokewise.operators.stations import station_locations
 from spokewise.schemas import PAIR
 from spokewise.sources import tables
+from spokewise.streaming.home import StreamHome
 from spokewise.streaming.replay import Replay, play
-from spokewise.streaming.sinks import StreamHome
 from spokewise.workspace import cached, new_folder
 
 
@@ -32,17 +32,14 @@ def maintain_pair_counts(exports: DataFrame, home: StreamHome) -> DataStreamWrit
     """Add each batch's valid records to the counts, and the others to the table ``quarantine``."""
     counts, quarantine = home.table(), home.table("quarantine")
     is_invalid = F.col("reason") != "same_station"
+    figures = F.count("*").alias("ride_count"), F.max("received_at").alias("last_received_at")
 
     def apply(batch: DataFrame, load: str) -> None:
         checked = parse_exports(batch).withColumn("reason", export_rejection())
         payload = F.when(is_invalid, F.col("payload")).alias("payload")
         with cached(checked.select("line_id", "received_at", "reason", payload, *PAIR)) as parsed:
             quarantine.append(parsed.where(is_invalid).drop(*PAIR), load)
-            added = (
-                valid_rides(parsed)
-                .groupBy(*PAIR)
-                .agg(F.count("*").alias("ride_count"), F.max("received_at").alias("last_received_at"))
-            )
+            added = valid_rides(parsed).groupBy(*PAIR).agg(*figures)
             counts.merge(added, partial(add_up, keys=PAIR, maxima=["last_received_at"]), load)
 
     return home.for_each_load(exports, apply)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokewise.functions import utc
 from spokewise.sources import tables
+from spokewise.streaming.home import StreamHome
 from spokewise.streaming.replay import Replay, play
-from spokewise.streaming.sinks import StreamHome
 from spokewise.workspace import new_folder
 
 SESSION_GAP_SECONDS = utc.SECONDS_PER_HOUR
@@ -69,8 +69,9 @@ def _join_close_spells(spells: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Join the spells that overlap or lie no more than the gap apart."""
     in_order = Window.partitionBy(*scope).orderBy("first_start")
     reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = utc.seconds_between(reached, "first_start")
     return (
-        spells.withColumn("opens", utc.seconds_between(reached, "first_start") > SESSION_GAP_SECONDS)
+        spells.withColumn("opens", pause > SESSION_GAP_SECONDS)
         .withColumn("session", F.count_if("opens").over(in_order))
         .groupBy(*scope, "session")
         .agg(*_spell("first_start", "last_start", F.col("ride_count")))

@@ -12,8 +12,8 @@ from spokewise.operators.rides import dated_rides
 from spokewise.operators.stations import LOCATION, READING_ORDER, latest_readings
 from spokewise.schemas import PAIR, START
 from spokewise.sources import tables
+from spokewise.streaming.home import StreamHome
 from spokewise.streaming.replay import Replay, play
-from spokewise.streaming.sinks import StreamHome
 from spokewise.workspace import new_folder
 
 LATE_AFTER_SECONDS = 2 * utc.SECONDS_PER_HOUR

@@ -147,7 +147,8 @@ def station_feed(draw: random.Random) -> pa.Table:
         station, latitude, longitude = _hot(draw, TOWN[4], draw.choice(places))
         latitude -= draw.choice([0, 0, 0, 0.002]) * (station % 3 == 0)
         id_text = draw.choice(["{}", " {} ", "{:+}", "{:05}"]).format(station)
-        texts = (draw.choice(["{:.4f}", " {:.7f} ", "{:+.8e}"]).format(v) for v in (latitude, longitude))
+        forms = ["{:.4f}", " {:.7f} ", "{:+.8e}"]
+        texts = (draw.choice(forms).format(degrees) for degrees in (latitude, longitude))
         records.append(
             (
                 reading_id,

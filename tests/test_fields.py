@@ -51,7 +51,8 @@ def test_payloads_get_the_first_reason_that_applies(spark):
 
 
 def test_a_repeated_member_counts_with_its_last_value(spark):
-    records = parse_exports(frame(spark, "payload STRING", [('{"start_station_id":9,' + RIDE[1:],)]))
+    payload = '{"start_station_id":9,' + RIDE[1:]
+    records = parse_exports(frame(spark, "payload STRING", [(payload,)]))
     assert rows(records.select(*PAIR)) == [(1, 2)]
 
 
@@ -63,7 +64,7 @@ def test_ride_ids_of_another_type_are_not_coerced(spark, value):
 
 
 def test_mixed_ride_ids_are_checked_one_by_one(spark):
-    texts = frame(spark, "text STRING", [(t,) for t in ("1", "2", '"1"', "1.0", "true", "null", None)])
+    texts = frame(spark, "text STRING", zip(["1", "2", '"1"', "1.0", "true", "null", None]))
     rides = texts.selectExpr("parse_json(text) AS start_station_id", "2 AS end_station_id")
     assert rows(valid_rides(rides)) == [(1, 2), (2, 2)]
     reasons = [reason for (reason,) in rows(rides.select(ride_rejection(rides)))]

@@ -60,7 +60,8 @@ def test_one_point_is_exactly_zero_from_itself(spark):
 
 
 def test_unusable_points_give_null(spark):
-    bad = [(None, 0), (0, None), (math.nan, 0), (0, math.nan), (0, math.inf), (90.0001, 0), (-95, 0)]
+    bad = [(None, 0), (0, None), (math.nan, 0), (0, math.nan), (0, math.inf)]
+    bad += [(90.0001, 0), (-95, 0)]
     lines = [(*point, *P) for point in bad] + [(*P, *point) for point in bad]
     assert measure(spark, lines) == [None] * len(lines)
 
@@ -73,7 +74,8 @@ def test_lengths_equal_those_of_paths_traced_over_the_surface():
     unit = draw.normal(size=(3, count))
     start = axes * unit / np.linalg.norm(unit, axis=0)
     heading = np.cross(start / axes**2, draw.normal(size=(3, count)), axis=0)
-    lengths = np.concatenate([10 ** draw.uniform(-3, 4.2, 1_500), draw.uniform(19_000, 19_950, 500)])
+    of_any_length = 10 ** draw.uniform(-3, 4.2, 1_500)
+    lengths = np.concatenate([of_any_length, draw.uniform(19_000, 19_950, 500)])
 
     def rate(state):
         position, velocity = state

@@ -33,7 +33,7 @@ WITHOUT_SQL = {
     "station_usage_clusters",
 }
 
-# Iterating stops once the scores together are within 1e-9, and each is about a thousandth of that.
+# The ranks' errors sum to about 1e-9, and a single rank is about a thousandth.
 TOLERANCES = {"station_rank": 1e-6}
 
 
@@ -42,8 +42,12 @@ def results(request, spark, data_dir):
     """The selected jobs, started side by side, since a job on small tables mostly waits."""
     selected = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow()
+
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

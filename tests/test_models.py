@@ -29,7 +29,8 @@ BEFORE, AFTER = at("2024-02-29 23:59:59"), at("2024-03-01")
 def test_durations_are_predicted_far_better_than_by_the_median(spark, sample_dir):
     ordinary = "FROM $measured_rides WHERE duration BETWEEN 60 AND 7200 AND ride_day"
     [(median,)] = query_rows(sample_dir, f"SELECT median(duration) {ordinary} < '2024-03-01'")
-    later = f"SELECT rental_id, start_station_id, end_station_id, duration {ordinary} >= '2024-03-01'"
+    columns = "rental_id, start_station_id, end_station_id, duration"
+    later = f"SELECT {columns} {ordinary} >= '2024-03-01'"
     predicted = rows(predictions.ride_duration_model(spark, sample_dir))
     assert [row[:4] for row in predicted] == query_rows(sample_dir, later)
     actual, guessed = np.array([row[3:] for row in predicted]).T
@@ -46,9 +47,12 @@ def test_a_duration_is_predicted_from_training_alone_and_for_unseen_stations(spa
 
 
 def test_destinations_are_predicted_better_than_by_the_most_common_one(spark, sample_dir):
-    training = "FROM $dated_rides WHERE ride_day < '2024-03-01'"
-    counts = f"SELECT start_station_id AS a, end_station_id AS b, count(*) AS n {training} GROUP BY ALL"
-    common = dict(query_rows(sample_dir, f"SELECT a, first(b ORDER BY -n, b) FROM ({counts}) GROUP BY a"))
+    counts = """
+        SELECT start_station_id AS a, end_station_id AS b, count(*) AS n
+        FROM $dated_rides WHERE ride_day < '2024-03-01' GROUP BY ALL
+    """
+    most_common = f"SELECT a, first(b ORDER BY -n, b) FROM ({counts}) GROUP BY a"
+    common = dict(query_rows(sample_dir, most_common))
     others = """
         SELECT rental_id, start_station_id, end_station_id FROM rides
         WHERE start_station_id NOTNULL AND start_date NOTNULL
@@ -81,7 +85,7 @@ def test_the_forecast_beats_the_weekday_mean_and_last_weeks_count(spark, sample_
     assert [row[:3] for row in forecast] == [(*key, counts.get(key, 0)) for key in keys]
 
     histories = [
-        [counts.get((station, past), 0) for past in training_days if past.weekday() == day.weekday()]
+        [counts.get((station, past), 0) for past in training_days if (day - past).days % 7 == 0]
         for station, day in keys
     ]
     mean, last = np.array([(np.mean(history), history[-1]) for history in histories]).T
@@ -107,7 +111,7 @@ def test_rhythm_clusters_are_settled_and_repeatable(spark, sample_dir):
         hours.setdefault(station, np.zeros(24))[hour] += 1
     busy = {station: counts for station, counts in hours.items() if counts.sum() >= 10}
     found = rows(patterns.station_usage_clusters(spark, sample_dir))
-    assert [row[:2] for row in found] == [(station, counts.sum()) for station, counts in busy.items()]
+    assert [row[:2] for row in found] == [(station, busy[station].sum()) for station in busy]
 
     profiles = np.array([counts / counts.sum() for counts in busy.values()])
     names, first_member, labels = np.unique([row[2] for row in found], True, True)
@@ -117,8 +121,8 @@ def test_rhythm_clusters_are_settled_and_repeatable(spark, sample_dir):
     assert (distances.argmin(axis=1) == labels).all()
     np.testing.assert_allclose([row[3] for row in found], distances.min(axis=1))
 
-    reshuffled = tables.read_rides(spark, sample_dir).repartition(5)
-    assert [row[:3] for row in rows(patterns.cluster_by_rhythm(reshuffled))] == [r[:3] for r in found]
+    again = patterns.cluster_by_rhythm(tables.read_rides(spark, sample_dir).repartition(5))
+    assert rows(again.drop("centre_distance")) == [row[:3] for row in found]
 
 
 @pytest.mark.parametrize("rhythms", [0, 1, 3, 5])
@@ -161,7 +165,8 @@ def test_distinct_counts_are_estimated_closely(spark, data_dir):
                count(DISTINCT bike_id), count(DISTINCT end_station_id)
         FROM $dated_rides GROUP BY start_station_id, ROLLUP (ride_month)
     """
-    exact, estimated = query_rows(data_dir, sql), rows(demand.approx_distinct_usage(spark, data_dir))
+    exact = query_rows(data_dir, sql)
+    estimated = rows(demand.approx_distinct_usage(spark, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for row, truth in zip(estimated, exact):
         assert row[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
@@ -184,7 +189,8 @@ def test_daily_dockless_kilometres_are_within_six_thousandths(spark, data_dir):
     sql = """
         SELECT make_timestamp(epoch_us(start_date))::DATE AS trip_day, count(*) AS trip_count,
                sum(distance_km) AS total_km, max(distance_km) AS longest_km
-        FROM (SELECT DISTINCT trip_id, start_date FROM gps_trips) JOIN $trip_distances USING (trip_id)
+        FROM (SELECT DISTINCT trip_id, start_date FROM gps_trips)
+        JOIN $trip_distances USING (trip_id)
         WHERE distance_km NOTNULL AND start_date NOTNULL GROUP BY ALL
     """
     estimated = dockless.approx_trip_distances(spark, data_dir).toArrow()

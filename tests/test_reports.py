@@ -50,7 +50,8 @@ def test_the_total_is_the_count_times_the_unrounded_distance(spark):
 
 
 def test_line_formats(spark):
-    pair = frame(spark, f"{PAIRS}, ride_count BIGINT, total_distance DOUBLE", [(1, -2, 5000, 1234.5)])
+    schema = f"{PAIRS}, ride_count BIGINT, total_distance DOUBLE"
+    pair = frame(spark, schema, [(1, -2, 5000, 1234.5)])
     assert rows(pair.select(count_line())) == [("1,-2,5000",)]
     assert rows(pair.select(distance_line())) == [("1,-2,5000,1234.500000",)]
 
@@ -86,7 +87,7 @@ def test_every_input_format_gives_the_same_report(spark, inputs, tmp_path, kind)
 
 def test_json_rides_are_checked_strictly_and_json_stations_are_coerced(spark, tmp_path):
     records = {
-        "rides": [{"start_station_id": start, "end_station_id": 2} for start in (1, "1", 1.0, True)],
+        "rides": [{"start_station_id": one, "end_station_id": 2} for one in (1, "1", 1.0, True)],
         "stations": [
             {"id": " 1 ", "latitude": str(P[0]), "longitude": P[1]},
             {"id": 2.9, "latitude": Q[0], "longitude": Q[1]},
@@ -133,7 +134,7 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, caps
     assert spark.read.parquet(str(tmp_path / "table")).count() == len(published(tmp_path / "text"))
 
 
-def test_the_distance_table_is_replaced_by_the_callers_queries(spark, awkward_dir, inputs, tmp_path):
+def test_the_callers_queries_replace_the_distance_table(spark, awkward_dir, inputs, tmp_path):
     first = reports.pair_distance_table(spark, awkward_dir, str(tmp_path), table="chosen")
     assert first.count() > 2
     reports.pair_distance_table(spark, awkward_dir, str(tmp_path), *inputs["sql"], table="chosen")

@@ -43,7 +43,7 @@ def hot_events(spark):
         "id",
         "if(id % 3 = 0, 0, id % 700) AS key",
         "timestamp_seconds(id * 13) AS at",
-        "nullif(CAST(sqrt(id) * sqrt(sqrt(id)) / (1 + id DIV 9000 * 40) AS BIGINT) % 3, 0) AS value",
+        "nullif(CAST(pow(id, 0.75) / (1 + id DIV 9000 * 40) AS BIGINT) % 3, 0) AS value",
     )
 
 
@@ -79,7 +79,7 @@ def test_the_distance_report_measures_pairs_and_broadcasts_one_lookup(spark, sam
         "unridden_neighbour_pairs",
     ],
 )
-def test_the_rides_are_scanned_once_and_never_paired_blindly(spark, sample_dir, written_plans, name):
+def test_rides_are_scanned_once_and_never_paired_blindly(spark, sample_dir, written_plans, name):
     result = all_jobs()[name](spark, sample_dir)
     plans = [*written_plans, final_plan(result)]
     assert sum(len(re.findall(r"FileScan .*rides\.parquet", plan)) for plan in plans) == 1

@@ -6,7 +6,7 @@ import pytest
 
 from spokewise import schemas
 from spokewise.streaming import exports, pairs, sessions, stations
-from spokewise.streaming.sinks import StreamHome
+from spokewise.streaming.home import StreamHome
 from tests.support import P_TO_Q_KM, POINTS, P, Q, at, frame, rows
 
 NOON = at("2024-01-31 12:00")
@@ -79,7 +79,8 @@ def test_counts_and_quarantine_take_a_repeated_batch_once(records, home, tmp_pat
 
 
 def test_distances_are_current_after_each_batch(spark, rides, home, tmp_path):
-    writer = pairs.maintain_pair_distances(rides.stream, frame(spark, POINTS, [(1, *P), (2, *Q)]), home)
+    listed = frame(spark, POINTS, [(1, *P), (2, *Q)])
+    writer = pairs.maintain_pair_distances(rides.stream, listed, home)
     for total in (1, 2):
         rides.add(ride(NOON), ride(NOON, end=1), ride(NOON, end=9))
         run_twice(writer, tmp_path)

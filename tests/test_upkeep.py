@@ -16,12 +16,12 @@ def test_export_batches_can_come_in_any_order_and_twice(spark, tmp_path):
 
     def exports(*versions):
         template = '{{"rental_id":{},"start_station_id":{},"end_station_id":{}}}'
-        return frame(
-            spark, schemas.RIDE_EXPORTS, [(0, when, template.format(*ids)) for *ids, when in versions]
-        )
+        records = [(0, when, template.format(*ids)) for *ids, when in versions]
+        return frame(spark, schemas.RIDE_EXPORTS, records)
 
     rides = ride_rows(spark, "start_station_id end_station_id loaded_at", 3 * [(5, None, middle)])
-    older, newer = exports((0, 1, 1, early), (1, 1, 2, middle), (9, 1, 3, early)), exports((9, 1, 2, late))
+    older = exports((0, 1, 1, early), (1, 1, 2, middle), (9, 1, 3, early))
+    newer = exports((9, 1, 2, late))
     table = StoredTable(spark, str(tmp_path))
     upkeep.store_rentals(table, rides)
     for batch in (newer, older, newer, older):
@@ -51,7 +51,8 @@ def test_a_backfill_leaves_other_days_alone_and_can_be_repeated(spark, tmp_path)
     untouched_day = table.folders()[0]
     for _ in range(2):
         upkeep.backfill_daily_counts(table, rides_on("2024-01-02 23:59", "2024-01-03"), "late")
-    assert [(row[0].day, *row[3:]) for row in rows(table.read())] == [(1, 1, 0), (2, 2, 1), (3, 1, 1)]
+    by_day = [(row[0].day, *row[3:]) for row in rows(table.read())]
+    assert by_day == [(1, 1, 0), (2, 2, 1), (3, 1, 1)]
     assert untouched_day in table.folders()
 
 
