@@ -26,7 +26,7 @@ class History:
         self._spans = spans.toDF("_key", "_from", "_to")
         per_key = self._spans.groupBy("_key").count()
         total, longest = per_key.agg(F.sum("count"), F.max("count")).first()
-        self._is_short = total is None or (
+        self.is_short = total is None or (
             total <= MAX_BROADCAST_PERIODS and longest <= MAX_BROADCAST_PERIODS_PER_KEY
         )
 
@@ -36,7 +36,7 @@ class History:
         It is null before the key's first period. The key and the time must not be null.
         """
         began, ended = F.col("_from"), F.col("_to")
-        if self._is_short:
+        if self.is_short:
             holds = (began <= F.col(at)) & (ended.isNull() | (F.col(at) < ended))
             is_match = (F.col(key) == F.col("_key")) & holds
             joined = events.join(F.broadcast(self._spans), is_match, "left")

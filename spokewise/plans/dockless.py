@@ -105,20 +105,16 @@ def measure_detours(trips: DataFrame) -> DataFrame:
     """
     fixes = F.filter("track", lambda fix: is_usable_point(fix["latitude"], fix["longitude"]))
     tracks = with_columns_once(trips.where(F.size("track") >= 2), fixes=fixes)
-    is_straight = F.col("position") == 0
-    previous = F.element_at("fixes", F.when(is_straight, -1).otherwise(F.col("position")))
+    rotated = F.concat(F.slice("fixes", -1, 1), F.slice("fixes", 1, F.col("fix_count") - 1))
+    each_leg = F.posexplode(F.arrays_zip(rotated.alias("from"), F.col("fixes").alias("to")))
     legs = (
-        tracks.where(F.size("fixes") >= 2)
-        .select("trip_id", "fixes", F.posexplode("fixes").alias("position", "fix"))
-        .select(
-            "trip_id",
-            "position",
-            F.size("fixes").alias("fix_count"),
-            previous.alias("previous"),
-            "fix",
-        )
+        tracks.withColumn("fix_count", F.size("fixes"))
+        .where(F.col("fix_count") >= 2)
+        .select("trip_id", "fix_count", each_leg.alias("position", "leg"))
+        .select("trip_id", "fix_count", "position", "leg.*")
     )
-    length = geodesic_km("previous.latitude", "previous.longitude", "fix.latitude", "fix.longitude")
+    is_straight = F.col("position") == 0
+    length = geodesic_km("from.latitude", "from.longitude", "to.latitude", "to.longitude")
     copies = F.count_if(is_straight)
     lengths = (
         legs.withColumn("km", length)

@@ -67,15 +67,21 @@ def pair_distances_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_pairs_as_of(rides: DataFrame, feed: DataFrame) -> DataFrame:
     """Rides and kilometres per pair, over the rides begun after both stations first reported.
 
-    Rides are counted per pair of stays before anything is measured.
+    Rides are counted per pair of stays before anything is measured. Where a long history makes a
+    shuffle necessary, identical rides are counted first, so that their copies travel as one row.
     """
     history = History(location_periods(feed), "station_id")
-    placed = dated_rides(moving_rides(rides)).select(*PAIR, "start_date")
+    counted = dated_rides(moving_rides(rides))
+    if history.is_short:
+        placed = counted.select(*PAIR, "start_date", F.lit(1).alias("ride_count"))
+    else:
+        placed = count_by_pair(counted, "start_date")
     placed = history.with_period(placed, START, "start_date", "start_stay")
     placed = history.with_period(placed, END, "start_date", "end_stay")
     stays = history.periods.select("station_id", "valid_from", *LOCATION)
     return (
-        count_by_pair(placed, "start_stay", "end_stay")
+        placed.groupBy(*PAIR, "start_stay", "end_stay")
+        .agg(F.sum("ride_count").alias("ride_count"))
         .join(stays.toDF(START, "start_stay", *START_POINT), [START, "start_stay"])
         .join(stays.toDF(END, "end_stay", *END_POINT), [END, "end_stay"])
         .withColumn("total_distance", F.col("ride_count") * geodesic_km())

@@ -63,7 +63,8 @@ def incremental_pair_counts(
     """Keep pair counts current one monthly load at a time, never counting a load twice.
 
     The job applies the oldest load, and then starts over with all of them as it would after a
-    restart. The stored table alone says which loads are still to do.
+    restart. The stored table alone says which loads are still to do, so a month must be complete
+    when it is first offered.
     """
     output_dir = output_dir or new_folder(spark, "pair-counts")
     loads = monthly_loads(tables.read_rides(spark, data_dir))

@@ -103,7 +103,7 @@ class StoredTable:
         return [f"{version}/{name}" for name in self._folder.names_in(version)]
 
     def _publish(self, schema: StructType, folders: list[str], loads: list[str]) -> None:
-        """Swap the pointer, then remove what this object wrote and no reader can still be using."""
+        """Swap the pointer. Of this object's own versions, keep those of the last two states."""
         in_use = {_version_of(name) for name in self._pointer()["folders"] + folders}
         pointer = {"schema": schema.jsonValue(), "folders": folders, "loads": loads}
         draft = f"_draft-{uuid4().hex}.json"

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokewise.functions import utc
 from spokewise.operators.exports import RECORD, exported_rentals
 from spokewise.operators.timelines import with_count_in_reach
 from spokewise.schemas import END, PAIR, START
@@ -25,7 +24,8 @@ def stream_unique_rides(
 ) -> DataFrame:
     """Turn an at-least-once stream of raw ride records into a typed table without redeliveries."""
     home = StreamHome(spark, output_dir or new_folder(spark, "live-unique-rides"))
-    exports = Replay(tables.read_ride_exports(spark, data_dir), "received_at")
+    stored = tables.read_ride_exports(spark, data_dir)
+    exports = Replay(stored, "received_at", home.inbox("exports"))
     with state_on_disk(spark):
         play(maintain_unique_rides(exports.stream, home), exports)
     schema = ", ".join(f"{name} BIGINT" for name in RECORD)
@@ -55,8 +55,10 @@ def stream_export_conflicts(
 ) -> DataFrame:
     """Match exported records with ride rows as both stream in, and count their disagreements."""
     home = StreamHome(spark, output_dir or new_folder(spark, "live-export-conflicts"))
-    exports = Replay(tables.read_ride_exports(spark, data_dir), "received_at")
-    rides = Replay(tables.read_rides(spark, data_dir).select(*RECORD, "loaded_at"), "loaded_at")
+    stored = tables.read_ride_exports(spark, data_dir)
+    exports = Replay(stored, "received_at", home.inbox("exports"))
+    needed = tables.read_rides(spark, data_dir).select(*RECORD, "loaded_at")
+    rides = Replay(needed, "loaded_at", home.inbox("rides"))
     play(maintain_export_conflicts(exports.stream, rides.stream, home), exports, rides)
     return read_export_conflicts(home)
 
@@ -72,23 +74,23 @@ def maintain_export_conflicts(
     batch reads back only the arrivals within two weeks of its own.
     """
     log, counts = home.table("arrivals"), home.table("counts")
+    micros, reach = F.col("micros"), MATCH_REACH // timedelta.resolution
 
     def apply(batch: DataFrame, load: str) -> None:
         log.append(batch.withColumn("load", F.lit(load)), load)
-        arrivals, micros = log.read(), F.unix_micros("at")
+        arrivals = log.read()
         span = arrivals.where(F.col("load") == load).agg(F.min(micros), F.max(micros)).first()
-        first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in span)
-
-        def is_within(reach: timedelta) -> Column:
-            return F.col("at").between(utc.shifted(first, -reach), utc.shifted(last, reach))
-
-        is_needed = is_within(MATCH_REACH) | (~_is_record() & is_within(2 * MATCH_REACH))
-        counts.append(_count_matches(arrivals.where(is_needed)), load)
+        first, last = (F.lit(bound).cast("long") for bound in span)
+        is_affected = micros.between(first - reach, last + reach)
+        is_their_match = ~_is_record() & micros.between(first - 2 * reach, last + 2 * reach)
+        needed = arrivals.where(is_affected | is_their_match)
+        counts.append(_count_matches(needed.withColumn("at", F.timestamp_micros(micros))), load)
 
+    # Times are logged as integers, since Spark keeps no file statistics for timestamps by default.
     of_exports = exported_rentals(exports).select(
-        *RECORD, F.col("received_at").alias("at"), "line_id"
+        *RECORD, F.unix_micros("received_at").alias("micros"), "line_id"
     )
-    of_rides = rides.select(*RECORD, F.col("loaded_at").alias("at"))
+    of_rides = rides.select(*RECORD, F.unix_micros("loaded_at").alias("micros"))
     return home.for_each_load(of_exports.unionByName(of_rides, allowMissingColumns=True), apply)
 
 

@@ -26,6 +26,9 @@ class StreamHome:
     def table(self, name: str = "table", partition_by: str | None = None) -> StoredTable:
         return StoredTable(self._spark, f"{self.path}/{name}", partition_by)
 
+    def inbox(self, name: str) -> str:
+        return f"{self.path}/inbox/{name}"
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.option("checkpointLocation", f"{self.path}/progress")
 

@@ -23,7 +23,8 @@ def stream_pair_counts(
 ) -> DataFrame:
     """Keep pair counts live from a stream of raw JSON ride records, setting bad records aside."""
     home = StreamHome(spark, output_dir or new_folder(spark, "live-pair-counts"))
-    exports = Replay(tables.read_ride_exports(spark, data_dir), "received_at")
+    stored = tables.read_ride_exports(spark, data_dir)
+    exports = Replay(stored, "received_at", home.inbox("exports"))
     play(maintain_pair_counts(exports.stream, home), exports)
     return home.table().read()
 
@@ -50,7 +51,8 @@ def stream_pair_distances(
 ) -> DataFrame:
     """Keep the distance report live as rides arrive, against the fixed station list."""
     home = StreamHome(spark, output_dir or new_folder(spark, "live-pair-distances"))
-    rides = Replay(tables.read_rides(spark, data_dir).select(*PAIR, "loaded_at"), "loaded_at")
+    needed = tables.read_rides(spark, data_dir).select(*PAIR, "loaded_at")
+    rides = Replay(needed, "loaded_at", home.inbox("rides"))
     play(maintain_pair_distances(rides.stream, tables.read_stations(spark, data_dir), home), rides)
     return home.table().read()
 
@@ -65,7 +67,8 @@ def maintain_pair_distances(
     table, locations = home.table(), station_locations(stations)
 
     def apply(changed: DataFrame, _: str) -> None:
-        totals = with_total_distance(changed, locations)
+        # An inner join to no stations would be skipped, and with it the update of the state.
+        totals = with_total_distance(changed, locations, "left").dropna(subset=["distance_km"])
         upsert = partial(keep_greatest, keys=PAIR, by=["ride_count"])
         table.merge(totals.select(*PAIR, "ride_count", "total_distance"), upsert)
 

@@ -1,27 +1,36 @@
 """Playing stored tables back as file streams, to fill a live table from history or to try one."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokewise.operators.arrival import arrival_batches
-from spokewise.workspace import new_folder
+from spokewise.sources.folder import Folder
 
 
 class Replay:
-    """A table cut by arrival time into deliveries, and the ``stream`` on which they appear."""
+    """A table cut by arrival time into deliveries, and the ``stream`` on which they appear.
+
+    A delivery that is already in the ``inbox`` folder is not made again. Replaying the same table
+    into the same inbox therefore goes on where an earlier run stopped.
+    """
 
-    def __init__(self, table: DataFrame, arrived_at: str, deliveries: int = 3):
+    def __init__(self, table: DataFrame, arrived_at: str, inbox: str, deliveries: int = 3):
         spark = table.sparkSession
-        self._inbox = new_folder(spark, "replay")
+        self._inbox = Folder(spark, inbox)
         self._waiting = list(enumerate(arrival_batches(table, arrived_at, deliveries)))
-        self.stream = spark.readStream.schema(table.schema).parquet(f"{self._inbox}/*")
+        self.stream = spark.readStream.schema(table.schema).parquet(self._inbox / "delivery-*")
 
     def deliver_next(self) -> bool:
         """Put the oldest waiting delivery on the stream. Return whether there was one."""
         if not self._waiting:
             return False
         number, rows = self._waiting.pop(0)
-        rows.write.parquet(f"{self._inbox}/{number}")
+        if not self._inbox.exists(f"delivery-{number}"):
+            staging = f"staging-{uuid4().hex}"
+            rows.write.parquet(self._inbox / staging)
+            self._inbox.rename(staging, f"delivery-{number}")
         return True
 
 

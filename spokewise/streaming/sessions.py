@@ -25,7 +25,7 @@ def stream_bike_sessions(
     """
     home = StreamHome(spark, output_dir or new_folder(spark, "live-bike-sessions"))
     needed = tables.read_rides(spark, data_dir).select("bike_id", "start_date", "loaded_at")
-    rides = Replay(needed, "loaded_at")
+    rides = Replay(needed, "loaded_at", home.inbox("rides"))
     play(maintain_bike_sessions(rides.stream, home), rides)
     return read_bike_sessions(home)
 

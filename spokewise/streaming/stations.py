@@ -26,7 +26,7 @@ def stream_station_hourly(
     """Count departures per station and hour of riding, from a stream in which rides come late."""
     home = StreamHome(spark, output_dir or new_folder(spark, "live-station-hours"))
     needed = tables.read_rides(spark, data_dir).select(*PAIR, "start_date", "loaded_at")
-    rides = Replay(needed, "loaded_at")
+    rides = Replay(needed, "loaded_at", home.inbox("rides"))
     play(maintain_hourly_departures(rides.stream, home), rides)
     return home.table().read().drop("month")
 
@@ -56,7 +56,7 @@ def stream_station_status(
 ) -> DataFrame:
     """Keep each station's current location and stock up to date from the raw station feed."""
     home = StreamHome(spark, output_dir or new_folder(spark, "live-station-status"))
-    feed = Replay(tables.read_station_feed(spark, data_dir), "received_at")
+    feed = Replay(tables.read_station_feed(spark, data_dir), "received_at", home.inbox("feed"))
     play(maintain_station_status(feed.stream, home), feed)
     return home.table().read().select(*STATUS)
 

@@ -1,11 +1,13 @@
 """What makes the jobs hold up on large data: the shape of their plans, and their second ways."""
 
+import math
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
+from spokewise.functions.geodesic import EQUATORIAL_RADIUS_KM
 from spokewise.jobs import all_jobs
 from spokewise.operators import as_of, distances
 from spokewise.operators.timelines import runs, with_previous, with_running_sum
@@ -109,6 +111,14 @@ def test_tracks_are_summed_before_their_only_shuffle(spark, sample_dir):
     assert plan.index("Exchange hashpartitioning") < plan.index("partial_sum")
 
 
+def test_a_very_long_track_counts_in_full(spark):
+    fix = "named_struct('latitude', 0D, 'longitude', n / 1e5)"
+    track = f"transform(sequence(id, 200000), n -> {fix}) AS track"
+    found = dockless.measure_detours(spark.range(1).selectExpr("id AS trip_id", track))
+    two_degrees = EQUATORIAL_RADIUS_KM * math.radians(2)
+    assert rows(found) == [pytest.approx((0, 200_001, two_degrees, two_degrees, 1))]
+
+
 def test_stations_too_many_to_broadcast_are_joined_by_shuffle(
     spark, awkward_dir, without_broadcasts, monkeypatch
 ):

@@ -78,6 +78,12 @@ def test_counts_and_quarantine_take_a_repeated_batch_once(records, home, tmp_pat
     ]
 
 
+def test_replaying_into_the_same_folder_counts_nothing_twice(spark, awkward_dir, tmp_path):
+    first = rows(pairs.stream_pair_counts(spark, awkward_dir, str(tmp_path)))
+    assert rows(pairs.stream_pair_counts(spark, awkward_dir, str(tmp_path))) == first
+    assert len(StreamHome(spark, str(tmp_path)).table().applied_loads()) == 3
+
+
 def test_distances_are_current_after_each_batch(spark, rides, home, tmp_path):
     listed = frame(spark, POINTS, [(1, *P), (2, *Q)])
     writer = pairs.maintain_pair_distances(rides.stream, listed, home)
@@ -87,6 +93,13 @@ def test_distances_are_current_after_each_batch(spark, rides, home, tmp_path):
         assert rows(home.table().read()) == [(1, 2, total, pytest.approx(total * P_TO_Q_KM))]
 
 
+def test_rides_are_counted_even_while_no_station_is_located(spark, rides, home):
+    for listed in ([], [(1, *P), (2, *Q)]):
+        rides.add(ride(NOON))
+        run(pairs.maintain_pair_distances(rides.stream, frame(spark, POINTS, listed), home))
+    assert rows(home.table().read()) == [(1, 2, 2, pytest.approx(2 * P_TO_Q_KM))]
+
+
 def test_a_late_ride_corrects_its_hour(rides, home, tmp_path):
     writer = stations.maintain_hourly_departures(rides.stream, home)
     rides.add(ride(NOON, NOON + 2 * HOUR), ride(NOON + 9 * WEEK, NOON + 9 * WEEK))
