@@ -1,5 +1,7 @@
 """Weighted PageRank."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,20 +23,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     scale the result, so they are left out and the scores are normalised at the end. After every
     few steps the scores are extrapolated towards their limit (reduced rank extrapolation; A. Sidi,
     Computers & Mathematics with Applications 56, 2008). That saves most of the steps on a network
-    of loosely connected towns.
+    of loosely connected towns. Should it stop helping, plain steps, which always converge, go on.
     """
     moves = materialise(_moves(edges))
     scores = moves.select(F.col("target").alias("node")).distinct().withColumn("s0", F.lit(1.0))
+    expected_change = math.inf
     while True:
         for _ in range(_STEPS_PER_CYCLE):
             scores = _with_next_step(scores, moves, damping)
         scores = materialise(scores)
         last_change, overlaps = _measure_changes(scores)
+        latest = scores.select("node", scores.columns[-1]).toDF("node", "s0")
         if last_change * damping / (1 - damping) <= tolerance:
-            latest = scores.select("node", scores.columns[-1]).toDF("node", "score")
-            return latest.withColumn("score", F.col("score") / grand_total(latest, "score"))
-        blend = zip(_blend_weights(overlaps), scores.columns[2:])
-        scores = scores.select("node", sum(w * scores[name] for w, name in blend).alias("s0"))
+            return latest.select("node", (F.col("s0") / grand_total(latest, "s0")).alias("score"))
+        if last_change < expected_change:
+            blend = zip(_blend_weights(overlaps), scores.columns[2:])
+            scores = scores.select("node", sum(w * scores[name] for w, name in blend).alias("s0"))
+            expected_change = last_change * damping
+        else:
+            scores, expected_change = latest, 0.0
 
 
 def _moves(edges: DataFrame) -> DataFrame:

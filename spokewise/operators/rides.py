@@ -10,10 +10,10 @@ from spokewise.operators.ranking import greatest_per_key
 from spokewise.schemas import END, PAIR, RIDES, START
 
 
-def with_integer_ids(rides: DataFrame, ids: tuple[str, ...] = PAIR) -> DataFrame:
-    """Make the id columns ``BIGINT``. A value that is not already an integer becomes null."""
+def with_integer_ids(rides: DataFrame) -> DataFrame:
+    """Make the station ids ``BIGINT``. A value that is not already an integer becomes null."""
     types = dict(rides.dtypes)
-    checked = {name: strict_id(rides, name) for name in ids if types.get(name) != "bigint"}
+    checked = {name: strict_id(rides, name) for name in PAIR if types.get(name) != "bigint"}
     return with_columns_once(rides, **checked) if checked else rides
 
 

@@ -6,7 +6,7 @@ Each is fitted on counts and sums, so training shuffles no single rides.
 from datetime import UTC, date, datetime, timedelta
 from statistics import fmean, median
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import utc
@@ -27,6 +27,7 @@ FORECAST_DAYS = 14
 
 # A station's weekday pattern is blended with the network's as if this many rides backed the latter.
 _NETWORK_PATTERN_RIDES = 100
+_BUSY_DAY_QUANTILE = 0.9
 _RECENT_WEEKS = 5
 _LEAST_GROWTH, _MOST_GROWTH = 0.8, 1.25
 
@@ -52,6 +53,7 @@ def predict_durations(
     two make up for wrong coordinates. Without training rides there is no prediction.
     """
     ordinary = moving_rides(rides).where(F.col("duration").between(*ORDINARY_SECONDS))
+    # Four bands to each doubling of the length, and fewer among the very shortest trips.
     length_band = F.floor(4 * F.log2(F.col("distance_km") + 0.25)).alias("length_band")
     lengths = materialise(pair_distances(ordinary, stations).select(*PAIR, length_band))
     described = ordinary.withColumns(
@@ -90,7 +92,8 @@ def forecast_departures(
     """``forecast_rides`` and ``actual_rides`` per day, for each station with a training ride.
 
     The forecast is the station's mean for the weekday, steadied by the network's weekday pattern
-    where the station has few rides, times the network's recent growth.
+    where the station has few rides, times the network's recent growth. A freak day counts as no
+    more than twice one of the station's busy days.
     """
     training_days = _days_from(first_training_day, (first_forecast_day - first_training_day).days)
     if len(training_days) < _RECENT_WEEKS * utc.DAYS_PER_WEEK:
@@ -102,17 +105,19 @@ def forecast_departures(
         .agg(F.count("*").alias("rides"))
         .where(F.col("day").between(first_training_day, forecast_days[-1]))
     )
-    training = daily.where(F.col("day") < first_forecast_day)
-    totals = training.groupBy(START).agg(F.sum("rides").alias("total"))
-    by_weekday = training.groupBy(START, F.weekday("day").alias("weekday")).agg(
-        F.sum("rides").alias("on_weekday")
+    busy_day = F.percentile_approx("rides", _BUSY_DAY_QUANTILE).over(Window.partitionBy(START))
+    training = daily.where(F.col("day") < first_forecast_day).withColumns(
+        {"capped": F.least("rides", 2 * busy_day), "weekday": F.weekday("day")}
     )
-    network = dict.fromkeys(training_days, 0)
-    network.update(training.groupBy("day").sum("rides").collect())
+    totals = training.groupBy(START).agg(F.sum("capped").alias("total"))
+    by_weekday = training.groupBy(START, "weekday").agg(F.sum("capped").alias("on_weekday"))
+    day_sums = training.groupBy("day").sum("capped", "rides").collect()
+    network = dict.fromkeys(training_days, 0) | {day: capped for day, capped, _ in day_sums}
+    growth = _recent_growth(list(network.values()), sum(rides for *_, rides in day_sums))
 
     borrowed = _NETWORK_PATTERN_RIDES * F.col("network_share")
     share = (F.zeroifnull("on_weekday") + borrowed) / (F.col("total") + _NETWORK_PATTERN_RIDES)
-    forecast = F.col("total") * share / F.col("such_days") * _recent_growth(network)
+    forecast = F.col("total") * share / F.col("such_days") * growth
     return (
         totals.select("*", F.inline(F.array(*(_outlook(day, network) for day in forecast_days))))
         .join(by_weekday, [START, "weekday"], "left")
@@ -137,11 +142,16 @@ def _outlook(day: date, network: dict[date, int]) -> Column:
     )
 
 
-def _recent_growth(network: dict[date, int]) -> float:
-    """The median of the last weeks over the mean of all, which one odd week does not sway."""
-    latest_first, week = list(reversed(network.values())), utc.DAYS_PER_WEEK
+def _recent_growth(capped: list[int], all_rides: int) -> float:
+    """The factor that takes the mean capped day to that of the median recent week.
+
+    The level is kept near the plain mean of all rides, so a few odd weeks cannot carry it far.
+    """
+    latest_first, week = capped[::-1], utc.DAYS_PER_WEEK
     recent = median(fmean(latest_first[n * week : (n + 1) * week]) for n in range(_RECENT_WEEKS))
-    return min(max(recent / (fmean(latest_first) or 1), _LEAST_GROWTH), _MOST_GROWTH)
+    plain_mean = all_rides / len(capped)
+    level = min(max(recent, _LEAST_GROWTH * plain_mean), _MOST_GROWTH * plain_mean)
+    return level / (fmean(capped) or 1)
 
 
 def destination_model(spark: SparkSession, data_dir: str) -> DataFrame:

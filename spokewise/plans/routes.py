@@ -108,12 +108,13 @@ def rank_monthly_changes(rides: DataFrame, count: int = 50) -> DataFrame:
             F.sum(F.col("ride_count") * F.col("age")).alias("previous_count"),
         )
         .withColumn("ride_change", F.col("ride_count") - F.col("previous_count"))
+        .where(F.col("ride_change") != 0)
     )
     months = counts.select("month").distinct()
     comparable = months.intersect(months.select(F.add_months("month", 1)))
-    changed = changes.where(F.col("ride_change") != 0).join(comparable, "month")
-    order = [F.desc(F.abs("ride_change")), *PAIR]
-    return top_per_key(changed, ["month"], order, count, "change_rank").select(
+    largest_first = [F.desc(F.abs("ride_change")), *PAIR]
+    ranked = top_per_key(changes, ["month"], largest_first, count, "change_rank")
+    return ranked.join(comparable, "month").select(
         utc.month_label("month").alias("ride_month"),
         "change_rank",
         *PAIR,

@@ -47,7 +47,7 @@ class Folder:
             stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
-        """Rename an entry. A file takes the place of an existing one in a single step."""
+        """Rename an entry. A file replaces an existing one; on disks and HDFS, in a single step."""
         source, target = self._path(name), self._path(new_name)
         if self._files.rename(source, target):
             return

@@ -112,9 +112,12 @@ def _count_matches(arrivals: DataFrame) -> DataFrame:
         .where("is_on_both")
     )
     tally = ["rental_id", "is_of_pair", *PAIR]
+    # Passing the rental id through the generator hides the join's partitioning from later steps.
+    # Were they to rely on it, Spark could not split a hot rental, in the join or after it.
+    both_tallies = f"stack(2, rental_id, false, 0L, 0L, rental_id, true, {START}, {END})"
     entries = (
         arrivals.join(materialise(on_both_sides), "rental_id", "left_semi")
-        .selectExpr("line_id", "at", "rental_id", f"stack(2, false, 0L, 0L, true, {START}, {END})")
+        .selectExpr("line_id", "at", both_tallies)
         .toDF("line_id", "at", *tally)
         .dropna(subset=PAIR)
     )

@@ -51,6 +51,7 @@ def maintain_bike_sessions(rides: DataFrame, home: StreamHome) -> DataStreamWrit
             .agg(*_spell("start_date", "start_date", F.lit(1)))
             .drop("slot")
         )
+        # The first rows are stored without being combined, and so must be sessions already.
         table.merge(slots if table.folders() else _join_close_spells(slots, scope), combine, load)
 
     return home.for_each_load(rides.dropna(subset=["bike_id", "start_date"]), apply)

@@ -37,6 +37,15 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark, sample_dir
     assert np.abs(guessed - actual).mean() <= 0.7 * np.abs(median - actual).mean()
 
 
+def test_one_busy_station_with_misleading_distances_does_not_spoil_the_rest(spark, sample_dir):
+    start = F.when(F.xxhash64("rental_id") % 3 == 0, 1).otherwise(F.col("start_station_id"))
+    rides = tables.read_rides(spark, sample_dir).withColumn("start_station_id", start)
+    predicted = predictions.predict_durations(rides, tables.read_stations(spark, sample_dir))
+    actual, guessed = np.array([row[3:] for row in rows(predicted) if row[1] != 1]).T
+    assert 0.5 < len(actual) / predicted.count() < 0.75
+    assert np.abs(guessed - actual).mean() <= 0.5 * np.abs(np.median(actual) - actual).mean()
+
+
 def test_a_duration_is_predicted_from_training_alone_and_for_unseen_stations(spark):
     stations = frame(spark, POINTS, [(1, *P), (2, *Q), (3, 0, 0)])
     later = [(1, 2, AFTER, 60), (1, 2, AFTER, 7_200), (3, 1, AFTER, 900), (1, 2, AFTER, 59)]
@@ -104,6 +113,13 @@ def test_the_forecast_ignores_rides_outside_training(spark, awkward_dir):
     assert rows(of_all) == rows(of_training) != []
 
 
+def test_a_freak_day_does_not_become_a_weekly_peak(spark):
+    steady = [(1, 2, at("2023-12-01") + timedelta(n), 60) for n in range(108) for _ in range(10)]
+    freak = 1_000 * [(1, 2, at("2024-01-10"), 60)]
+    forecast = rows(predictions.forecast_departures(ride_rows(spark, TIMED_PAIR, steady + freak)))
+    assert max(row[3] for row in forecast) < 1.1 * min(row[3] for row in forecast)
+
+
 def test_rhythm_clusters_are_settled_and_repeatable(spark, sample_dir):
     sql = "SELECT start_station_id, hour(started) FROM $dated_rides WHERE started NOTNULL"
     hours = {}

@@ -3,13 +3,17 @@
 import json
 import math
 import os
+from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from spokewise.cli import main
 from spokewise.functions.text import count_line, distance_line
 from spokewise.jobs import all_jobs
 from spokewise.operators.distances import pair_distances
+from spokewise.operators.rides import count_by_pair, ride_rejection
 from spokewise.plans import reports
 from spokewise.plans.quality import find_unmatched_pairs
 from spokewise.sources.inputs import Source
@@ -78,6 +82,23 @@ def test_a_moving_pair_has_a_distance_line_or_a_reason(spark, ride, stations, li
     assert rows(find_unmatched_pairs(*tables)) == ([(*ride, 1, reason)] if reason else [])
 
 
+ids = st.none() | st.integers(-1, 3)
+degrees = st.none() | st.floats() | st.floats(-90, 90)
+
+
+@settings(deadline=None, derandomize=True, database=None, max_examples=6)
+@given(
+    rides=st.lists(st.tuples(ids, ids), min_size=30),
+    stations=st.lists(st.tuples(ids, degrees, degrees), min_size=15),
+)
+def test_every_ride_is_measured_or_dropped_for_one_reason(spark, rides, stations):
+    tables = frame(spark, PAIRS, rides), frame(spark, POINTS, stations)
+    rejected = count_by_pair(tables[0].where(ride_rejection(tables[0]).isNotNull()))
+    parts = rejected, find_unmatched_pairs(*tables), pair_distances(*tables)
+    found = [(row[:2], row[2]) for part in parts for row in rows(part)]
+    assert dict(found) == Counter(rides) and len(found) == len(set(rides))
+
+
 @pytest.mark.parametrize("kind", ["parquet", "orc", "json", "csv", "table", "sql"])
 def test_every_input_format_gives_the_same_report(spark, inputs, tmp_path, kind):
     rides, stations = (Source(location, kind) for location in inputs[kind])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.merging import add_up
 from spokewise.sources.catalog import save_table
+from spokewise.sources.folder import Folder
 from spokewise.sources.report_file import write_report
 from spokewise.sources.stored_table import StoredTable
 from spokewise.workspace import materialise, shared_folder
@@ -48,6 +49,16 @@ def test_a_folder_in_the_reports_place_is_refused(spark, tmp_path):
         write_report(frame(spark, "value STRING", [("line",)]), str(tmp_path))
 
 
+def test_a_file_is_replaced_where_a_plain_rename_refuses(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_text("old", "1")
+    folder.write_text("new", "2")
+    folder._scheme = "hdfs"
+    folder._files = SimpleNamespace(rename=lambda *_: False, getUri=folder._files.getUri)
+    folder.rename("new", "old")
+    assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("old", "2")]
+
+
 def test_a_stopped_merge_changes_nothing_and_can_be_run_again(spark, tmp_path):
     load = frame(spark, COUNTS, [("a", 1, 1)])
     StoredTable(spark, str(tmp_path)).merge(load, ADD, "first")
