@@ -3,6 +3,7 @@
 Each is fitted on counts and sums, so training shuffles no single rides.
 """
 
+import math
 from datetime import UTC, date, datetime, timedelta
 from statistics import fmean, median
 
@@ -34,6 +35,7 @@ _LEAST_GROWTH, _MOST_GROWTH = 0.8, 1.25
 _DURATION_BANDS_PER_DOUBLING = 3
 _VOTE_REACH_BANDS = 2
 _VOTE_AT_ANY_DURATION = 0.5
+_TRIAL_PERIOD = timedelta(weeks=3)
 
 
 def ride_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,16 +164,32 @@ def destination_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_destinations(rides: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """``predicted_end_id`` for rides with no end station, and for all from the cut-off onwards.
 
-    How long a ride took says how far it went. Each training ride from the same start votes for
-    its own end, the more strongly the closer its duration is. Without such rides the start's most
-    common end is suggested, and for an unseen start the most common end of all.
+    The plain guess is the start's most common end, or for an unseen start the most common of all.
+    How long a ride took says how far it went, so a guess by duration is used instead if it proves
+    clearly better on the last weeks of training.
     """
     band = F.floor(_DURATION_BANDS_PER_DOUBLING * F.log2("duration"))
     usable = rides.dropna(subset=[START, "start_date"]).withColumn("band", band)
     is_training = F.col(END).isNotNull() & (F.col("start_date") < train_before)
-    seen = materialise(count_by_pair(usable.where(is_training), "band"))
-    pairs = seen.groupBy(*PAIR).agg((F.sum("ride_count") * _VOTE_AT_ANY_DURATION).alias("votes"))
+    is_recent = (F.col("start_date") >= train_before - _TRIAL_PERIOD).alias("is_recent")
+    seen = materialise(count_by_pair(usable.where(is_training), "band", is_recent))
+
+    trial = _with_guesses(seen.where("is_recent"), *_favourites(seen.where("NOT is_recent")))
+    timed_hits, plain_hits = trial.agg(_hits("timed_guess"), _hits("plain_guess")).first()
+    better = "timed_guess" if timed_hits > plain_hits + 2 * math.sqrt(plain_hits) else "plain_guess"
+
+    overall = seen.groupBy(END).agg(F.sum("ride_count").alias("votes")).agg(_winner()[END]).scalar()
+    others = usable.where(~is_training & overall.isNotNull())
+    guessed = _with_guesses(others, *map(materialise, _favourites(seen)))
+    return guessed.select("rental_id", *PAIR, F.coalesce(better, overall).alias("predicted_end_id"))
+
 
+def _favourites(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The winning end for each start, and for each start and duration band.
+
+    Every ride votes a little for its own end, and more in the bands that are close to its own.
+    """
+    pairs = seen.groupBy(*PAIR).agg((F.sum("ride_count") * _VOTE_AT_ANY_DURATION).alias("votes"))
     offsets = F.sequence(F.lit(-_VOTE_REACH_BANDS), F.lit(_VOTE_REACH_BANDS))
     closeness = _VOTE_REACH_BANDS + 1 - F.abs("offset")
     timed = (
@@ -181,14 +199,23 @@ def predict_destinations(rides: DataFrame, train_before: datetime = TRAIN_BEFORE
         .join(pairs, list(PAIR))
         .withColumn("votes", F.col("votes") + F.col("close_votes"))
     )
-    winner = F.min(F.struct((-F.col("votes")).alias("rank"), END))
-    by_band = materialise(timed.groupBy(START, "band").agg(winner.alias("by_band")))
-    by_start = materialise(pairs.groupBy(START).agg(winner.alias("by_start")))
-    overall = pairs.groupBy(END).agg(F.sum("votes").alias("votes")).agg(winner[END]).scalar()
-    predicted = F.coalesce(F.least("by_band", "by_start")[END], overall)
+    by_start = pairs.groupBy(START).agg(_winner().alias("by_start"))
+    return by_start, timed.groupBy(START, "band").agg(_winner().alias("by_band"))
+
+
+def _with_guesses(rides: DataFrame, by_start: DataFrame, by_band: DataFrame) -> DataFrame:
     return (
-        usable.where(~is_training & overall.isNotNull())
-        .join(by_band, [START, "band"], "left")
+        rides.join(by_band, [START, "band"], "left")
         .join(by_start, START, "left")
-        .select("rental_id", *PAIR, predicted.alias("predicted_end_id"))
+        .withColumn("plain_guess", F.col("by_start")[END])
+        .withColumn("timed_guess", F.least("by_band", "by_start")[END])
     )
+
+
+def _winner() -> Column:
+    """An aggregate: the end with the most votes. Of two winners, the stronger is the smaller."""
+    return F.min(F.struct((-F.col("votes")).alias("rank"), END))
+
+
+def _hits(guess: str) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.col(guess) == F.col(END), F.col("ride_count"))))

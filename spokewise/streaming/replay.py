@@ -36,5 +36,5 @@ class Replay:
 
 def play(writer: DataStreamWriter, *replays: Replay) -> None:
     """Run a stream over all deliveries. It stops after each, and restarts from saved progress."""
-    while any([replay.deliver_next() for replay in replays]):
+    while sum(replay.deliver_next() for replay in replays) > 0:
         writer.trigger(availableNow=True).start().awaitTermination()

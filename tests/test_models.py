@@ -75,11 +75,14 @@ def test_destinations_are_predicted_better_than_by_the_most_common_one(spark, sa
     assert hits > 1.2 * sum(end == common.get(start) for start, end, _ in known)
 
 
-def test_a_destination_follows_the_duration_then_the_start_then_the_network(spark):
-    training = 3 * [(1, 2, BEFORE, 200)] + 2 * [(1, 3, BEFORE, 2_000)] + 4 * [(5, 6, BEFORE, None)]
+@pytest.mark.parametrize(("long_rides_lately", "expected"), [(3, [3, 2, 2, 6]), (2, [2, 2, 2, 6])])
+def test_a_destination_follows_the_duration_if_that_has_helped(spark, long_rides_lately, expected):
+    january = at("2024-01-01")
+    training = 30 * [(1, 2, january, 200)] + 20 * [(1, 3, january, 2_000)]
+    training += 2 * [(1, long_rides_lately, BEFORE, 2_000)] + 40 * [(5, 6, january, None)]
     others = [(1, 9, AFTER, 2_100), (1, None, BEFORE, 190), (1, 9, AFTER, -5), (8, 9, AFTER, 2_000)]
     rides = ride_rows(spark, TIMED_PAIR, others + training + [(None, 2, AFTER, 1), (1, 2, None, 1)])
-    assert [row[3] for row in rows(predictions.predict_destinations(rides))] == [3, 2, 2, 6]
+    assert [row[3] for row in rows(predictions.predict_destinations(rides))] == expected
     assert predictions.predict_destinations(ride_rows(spark, TIMED_PAIR, others)).isEmpty()
 
 
