@@ -40,19 +40,20 @@ def daily_balances(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def _chain(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Lay each key's spans end to end, giving one longer span with the same columns."""
     earlier = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    opening = F.col("opening")
-    peak = F.struct((-opening - F.col("highest")).alias("depth"), "highest_at")
-    chained = (
-        spans.withColumn("opening", F.zeroifnull(F.sum("net_change").over(earlier)))
+    opening = F.zeroifnull(F.sum("net_change").over(earlier))
+    record_so_far = F.max("highest").over(earlier)
+    is_record = F.coalesce(F.col("highest") > record_so_far, F.col("highest").isNotNull())
+    return (
+        spans.withColumn("opening", opening)
+        .withColumns({name: F.col("opening") + F.col(name) for name in ("lowest", "highest")})
+        .withColumn("highest_at", F.when(is_record, F.col("highest_at")))
         .groupBy(*keys)
         .agg(
             F.min("at").alias("at"),
             F.sum("gains").alias("gains"),
             F.sum("net_change").alias("net_change"),
-            F.min(opening + F.col("lowest")).alias("lowest"),
-            F.min(F.when(F.col("highest").isNotNull(), peak)).alias("peak"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            F.max("highest_at").alias("highest_at"),
         )
     )
-    return chained.select("*", (-F.col("peak.depth")).alias("highest"), "peak.highest_at").drop(
-        "peak"
-    )
