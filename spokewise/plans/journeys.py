@@ -10,6 +10,7 @@ from spokewise.functions import utc
 from spokewise.functions.coordinates import wrapped_longitude
 from spokewise.operators.distances import attach_locations, pair_distances, with_distance
 from spokewise.operators.nearby import stations_within
+from spokewise.operators.ranking import grand_total
 from spokewise.operators.rides import count_by_pair, dated_rides, moving_rides, ride_ends
 from spokewise.operators.routing import with_shortest_routes
 from spokewise.operators.stations import station_locations
@@ -58,18 +59,20 @@ def load_corridors(
     rider_groups: int = 3,
     misjudgement: float = 0.2,
 ) -> DataFrame:
-    """The rides that pass from each station to a neighbouring one, on their way anywhere.
+    """The rides that pass from each station to a neighbouring one, busiest corridor first.
 
     Riders take the route that looks shortest to them, and they disagree a little. Each pair's
     rides are split evenly between ``rider_groups``, each of which misjudges every corridor's
     length by its own fixed fraction of at most ``misjudgement`` (Burrell's assignment).
 
-    A row has the corridor's ``length_km``, its ``ride_load`` and their product ``ride_km``. Rides
-    that no chain of neighbours can carry, as between towns, load a direct corridor of their own
-    with ``between_neighbours`` false, so every ride of the distance report is accounted for.
+    A row has the corridor's ``length_km``, its ``ride_load``, their product ``ride_km``, and the
+    ``ride_share`` of all rides that a lane there would serve. Rides that no chain of neighbours can
+    carry, as between towns, load a direct corridor of their own with ``between_neighbours`` false,
+    so every ride of the distance report is accounted for.
     """
     locations = station_locations(stations)
-    pairs = materialise(pair_distances(rides, stations).select(*PAIR, "ride_count"))
+    located = attach_locations(count_by_pair(moving_rides(rides)), locations)
+    pairs = materialise(located.select(*PAIR, "ride_count"))
     corridors = materialise(neighbour_corridors(locations, reach_km))
 
     def routes_of(group: int) -> DataFrame:
@@ -91,14 +94,16 @@ def load_corridors(
         )
         .agg((F.sum("ride_count") / rider_groups).alias("ride_load"))
     )
-    return with_distance(loads, locations).select(
+    described = with_distance(loads, locations).select(
         F.col(START).alias("from_station_id"),
         F.col(END).alias("to_station_id"),
         "between_neighbours",
         F.col("distance_km").alias("length_km"),
         "ride_load",
         (F.col("ride_load") * F.col("distance_km")).alias("ride_km"),
+        (F.col("ride_load") / grand_total(pairs, "ride_count")).alias("ride_share"),
     )
+    return described.orderBy(F.desc("ride_load"), "from_station_id", "to_station_id")
 
 
 def neighbour_corridors(locations: DataFrame, reach_km: float) -> DataFrame:
