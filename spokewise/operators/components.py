@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.workspace import materialise
+from spokewise.workspace import materialise, supersede
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -18,9 +18,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     alone = nodes.select("node", F.col("node").alias("component"))
     linked = links.select(F.greatest("a", "b"), F.least("a", "b"))
-    labels = _smallest(alone.union(linked))
+    labels = materialise(_smallest(alone.union(linked)))
     while True:
-        labels = materialise(labels)
         crossing = (
             links.join(labels.toDF("a", "label_a"), "a")
             .join(labels.toDF("b", "label_b"), "b")
@@ -31,7 +30,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         offers = crossing.select(
             F.explode(F.array("a", "b", "label_a", "label_b")), F.least("label_a", "label_b")
         )
-        labels = _shortcut(_smallest(labels.union(offers)))
+        labels = supersede(labels, _shortcut(_smallest(labels.union(offers))))
 
 
 def _smallest(offers: DataFrame) -> DataFrame:

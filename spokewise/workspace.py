@@ -4,11 +4,16 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise.sources.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every machine of the cluster can read and write.
@@ -20,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="spokewise-"))
     return context.getCheckpointDir()
@@ -41,7 +46,23 @@ def materialise(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "step")
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    written = spark.read.schema(frame.schema).parquet(folder)
+    _step_folders[written] = folder
+    return written
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files of tables that ``materialise`` returned and that nothing will read again."""
+    for step in steps:
+        parent, _, name = _step_folders.pop(step).rpartition("/")
+        Folder(step.sparkSession, parent).discard(name)
+
+
+def supersede(step: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialise the next state of a loop, and release the one that it was computed from."""
+    written = materialise(successor)
+    release(step)
+    return written
 
 
 @contextmanager
