@@ -19,7 +19,7 @@ from spokewise.operators.rides import (
 from spokewise.operators.stations import FIELDS, station_rejection
 from spokewise.schemas import END, PAIR, START
 from spokewise.sources import tables
-from spokewise.sources.stored_table import StoredTable
+from spokewise.sources.published_table import publish_table
 from spokewise.workspace import materialise, new_folder
 
 MAX_DURATION_ERROR_SECONDS = 60
@@ -36,9 +36,8 @@ def rejected_rides(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     records = parse_exports(tables.read_ride_exports(spark, data_dir))
     rejected = _with_reason(records, export_rejection())
-    quarantine = StoredTable(spark, output_dir or new_folder(spark, "rejected-rides"))
-    quarantine.replace(rejected.select("line_id", "reason", "payload"))
-    return quarantine.read()
+    quarantine = output_dir or new_folder(spark, "rejected-rides")
+    return publish_table(rejected.select("line_id", "reason", "payload"), quarantine)
 
 
 def rejected_stations(
@@ -51,9 +50,8 @@ def rejected_stations(
     """
     feed = tables.read_station_feed(spark, data_dir)
     rejected = _with_reason(feed, station_rejection(feed))
-    quarantine = StoredTable(spark, output_dir or new_folder(spark, "rejected-stations"))
-    quarantine.replace(rejected.select("reading_id", "reason", *FIELDS))
-    return quarantine.read()
+    quarantine = output_dir or new_folder(spark, "rejected-stations")
+    return publish_table(rejected.select("reading_id", "reason", *FIELDS), quarantine)
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,14 @@ from spokewise.functions import utc
 from spokewise.operators.arrival import arrival_batches
 from spokewise.operators.distances import measured_rentals
 from spokewise.operators.exports import exported_rentals
-from spokewise.operators.merging import add_up, keep_greatest
+from spokewise.operators.merging import add_up
 from spokewise.operators.ranking import greatest_per_key
 from spokewise.operators.rides import count_by_pair, dated_rides, valid_rides
 from spokewise.schemas import PAIR
 from spokewise.sources import tables
-from spokewise.sources.stored_table import StoredTable
-from spokewise.workspace import materialise, new_folder
+from spokewise.sources.published_table import publish_table
+from spokewise.sources.stored_table import Load, StoredTable
+from spokewise.workspace import new_folder
 
 BACKFILL_FROM = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -31,7 +32,7 @@ def ride_upsert(
     store_rentals(rentals, tables.read_rides(spark, data_dir))
     for batch in arrival_batches(tables.read_ride_exports(spark, data_dir), "received_at", batches):
         merge_exports(rentals, batch)
-    return rentals.read()
+    return read_rentals(rentals)
 
 
 def store_rentals(table: StoredTable, rides: DataFrame) -> None:
@@ -43,18 +44,19 @@ def merge_exports(table: StoredTable, exports: DataFrame) -> None:
     """Insert new rentals and update known ones. Records that are not valid are skipped.
 
     An older version never replaces a newer one, so batches may come in any order and merging one
-    again changes nothing. Only the rentals that the batch mentions are compared; while the batch
-    is small enough to broadcast, the others are copied without a shuffle.
+    again changes nothing. A batch is stored as a layer over the earlier ones, and so costs what it
+    holds. Layers are folded together once they are of like size.
     """
-    precedence = ["updated_at", F.col("origin") == "export", *PAIR]
+    versions = _latest_versions(exported_rentals(exports), "received_at", "export")
+    table.append(versions, condense=_winning_versions)
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        mentioned = stored.join(changes, "rental_id", "left_semi")
-        winners = keep_greatest(mentioned, changes, ["rental_id"], precedence)
-        return stored.join(changes, "rental_id", "left_anti").unionByName(winners)
 
-    versions = _latest_versions(exported_rentals(exports), "received_at", "export")
-    table.merge(materialise(versions), combine)
+def read_rentals(table: StoredTable) -> DataFrame:
+    """The current version of each rental. Only those that a later layer mentions are compared."""
+    oldest, later = table.read(slice(1)), table.read(slice(1, None))
+    mentioned = oldest.join(later, "rental_id", "left_semi")
+    winners = _winning_versions(mentioned.unionByName(later))
+    return oldest.join(later, "rental_id", "left_anti").unionByName(winners)
 
 
 def incremental_pair_counts(
@@ -63,8 +65,7 @@ def incremental_pair_counts(
     """Keep pair counts current one monthly load at a time, never counting a load twice.
 
     The job applies the oldest load, and then starts over with all of them as it would after a
-    restart. The stored table alone says which loads are still to do, so a month must be complete
-    when it is first offered.
+    restart. The stored table alone says what is still to do, the rest of an open month included.
     """
     output_dir = output_dir or new_folder(spark, "pair-counts")
     loads = monthly_loads(tables.read_rides(spark, data_dir))
@@ -74,37 +75,51 @@ def incremental_pair_counts(
     return resumed.read()
 
 
-def monthly_loads(rides: DataFrame) -> dict[str, DataFrame]:
+def monthly_loads(rides: DataFrame) -> dict[Load, DataFrame]:
     """The rides of each UTC month of ``loaded_at``, oldest first. No rides make one empty load.
 
-    A load is a plain range of ``loaded_at``, so its scan skips the files of other months.
+    A load is named for its month, and its position is its latest arrival and its number of rows.
+    It is a plain range of ``loaded_at``, so its scan skips the files of other months.
     """
     arrival = F.unix_micros("loaded_at")
     months = (
         rides.groupBy(utc.month("loaded_at").alias("month"))
-        .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-        .select("first", "last", utc.month_label("month"))
+        .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"), F.count("*").alias("rows"))
+        .select("first", "last", "rows", utc.month_label("month"))
     )
     loads = {}
-    for first, last, name in sorted(months.collect()):
+    for first, last, rows, name in sorted(months.collect()):
         bounds = (F.timestamp_micros(F.lit(micros)) for micros in (first, last))
-        loads[name] = rides.where(F.col("loaded_at").between(*bounds))
-    return loads or {"empty": rides}
+        loads[Load(name, (last, rows))] = rides.where(F.col("loaded_at").between(*bounds))
+    return loads or {Load("empty"): rides}
+
 
+def apply_count_loads(table: StoredTable, loads: Mapping[Load, DataFrame]) -> None:
+    """Add to the stored pair counts whatever they lack of each of the ``monthly_loads``.
 
-def apply_count_loads(table: StoredTable, loads: Mapping[str, DataFrame]) -> None:
-    """Add each named load of rides to the stored pair counts, unless it is already in them."""
-    for name, rides in loads.items():
+    Of a month that has grown, the rows that arrived since are added, and it still counts as one
+    load. If the part that was applied has gained or lost rows, this raises ``ValueError``.
+    """
+    applied = table.applied_loads()
+    for load, rides in loads.items():
+        if applied.get(load.name) == load.position:
+            continue
+        is_new = F.lit(True)
+        if load.name in applied:
+            last, rows = applied[load.name]
+            is_new = F.col("loaded_at") > F.timestamp_micros(F.lit(last))
+            if rides.where(~is_new).count() != rows:
+                raise ValueError(f"the rides that were counted for {load.name} have changed since")
         counts = (
             valid_rides(rides)
             .groupBy(*PAIR)
             .agg(
-                F.count("*").alias("ride_count"),
-                F.lit(1).cast("long").alias("load_count"),
+                F.count_if(is_new).alias("ride_count"),
+                F.bool_and(is_new).cast("long").alias("load_count"),
                 F.max("loaded_at").alias("last_loaded_at"),
             )
         )
-        table.merge(counts, partial(add_up, keys=PAIR, maxima=["last_loaded_at"]), load=name)
+        table.merge(counts, partial(add_up, keys=PAIR, maxima=["last_loaded_at"]), load)
 
 
 def daily_pair_backfill(
@@ -137,7 +152,8 @@ def backfill_daily_counts(table: StoredTable, rides: DataFrame, load: str) -> No
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return _gathered_by_day(add_up(stored, changes, ["ride_day", *PAIR]))
 
-    table.merge(_daily_counts(rides).withColumn("added_rides", F.col("ride_count")), combine, load)
+    added = _daily_counts(rides).withColumn("added_rides", F.col("ride_count"))
+    table.merge(added, combine, Load(load))
 
 
 def enriched_ride_table(
@@ -145,9 +161,8 @@ def enriched_ride_table(
 ) -> DataFrame:
     """Publish one row per rental with its distance and straight-line speed, stored by month."""
     rides, stations = tables.read_rides(spark, data_dir), tables.read_stations(spark, data_dir)
-    table = StoredTable(spark, output_dir or new_folder(spark, "enriched-rides"), "ride_month")
-    table.replace(enrich_rentals(rides, stations))
-    return table.read()
+    output_dir = output_dir or new_folder(spark, "enriched-rides")
+    return publish_table(enrich_rentals(rides, stations), output_dir, "ride_month")
 
 
 def enrich_rentals(rides: DataFrame, stations: DataFrame) -> DataFrame:
@@ -173,6 +188,11 @@ def _latest_versions(records: DataFrame, updated_at: str, origin: str) -> DataFr
     return greatest_per_key(versions, ["rental_id"], ["updated_at", *PAIR])
 
 
+def _winning_versions(versions: DataFrame) -> DataFrame:
+    precedence = ["updated_at", F.col("origin") == "export", *PAIR]
+    return greatest_per_key(versions, ["rental_id"], precedence)
+
+
 def _gathered_by_day(counts: DataFrame) -> DataFrame:
     """Lay rows out so that a small day makes one file, and a large one is shared between tasks."""
     return counts.hint("rebalance", "ride_day")

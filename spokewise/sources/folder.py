@@ -1,7 +1,13 @@
 """The few file operations that Spark's writers lack, on any file system Spark can write to."""
 
+from collections import defaultdict
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
+# For each folder, the subfolders that this run has made up names for, and so may remove.
+_own_names: dict[str, set[str]] = defaultdict(set)
+
 
 class Folder:
     """A folder reached through Hadoop's file system API. Methods take names relative to it."""
@@ -31,6 +37,19 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(name)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size_of(self, name: str) -> int:
+        """Bytes in a file, or in all files under a subfolder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
+    def new_name(self, prefix: str) -> str:
+        """An unused name for a subfolder, which ``discard_own`` may later remove."""
+        name = prefix + uuid4().hex
+        _own_names[self.path].add(name)
+        return name
+
+    def make_folder(self, name: str) -> None:
+        self._files.mkdirs(self._path(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:
@@ -46,6 +65,12 @@ class Folder:
         finally:
             stream.close()
 
+    def replace_text(self, name: str, text: str) -> None:
+        """Create or replace a small file, such that a reader never finds it half written."""
+        draft = f"_draft-{uuid4().hex}"
+        self.write_text(draft, text)
+        self.rename(draft, name)
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry. A file replaces an existing one; on disks and HDFS, in a single step."""
         source, target = self._path(name), self._path(new_name)
@@ -64,5 +89,11 @@ class Folder:
         """Remove a subfolder. Only for one that the caller named and made itself in this run."""
         self._files.delete(self._path(name), True)
 
+    def discard_own(self, except_for: set[str]) -> None:
+        """Remove the other subfolders that got their name from ``new_name`` in this run."""
+        for name in _own_names[self.path] - except_for:
+            self.discard(name)
+        _own_names[self.path] &= except_for
+
     def _path(self, name: str):
         return self._hadoop.Path(self / name)

@@ -1,117 +1,145 @@
-"""Parquet tables that jobs replace or merge into, safely against stops and replays."""
+"""Parquet tables that jobs replace, merge into or append to, safely against stops and replays."""
 
 import json
 from collections.abc import Callable
-from uuid import uuid4
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokewise.sources.folder import Folder
+from spokewise.workspace import materialise, release
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Condense = Callable[[DataFrame], DataFrame]
 
 _POINTER = "_current.json"
+_VERSIONS = "_versions"
+_FOLDERS_PER_COMPACTION = 4
+
+
+class Load(NamedTuple):
+    """Rows to be applied once. One that comes in parts says how far each part takes it."""
+
+    name: str
+    position: tuple[int, ...] = ()
 
 
 class StoredTable:
     """A Parquet table that changes completely or not at all.
 
     Spark's ``overwrite`` mode deletes before it writes, so a job that stops in between loses
-    data. Here each write goes to a new ``version=`` folder, and then a small pointer file is
-    swapped. The pointer lists the current folders and the names of the loads applied so far, so
-    a load and the record of it always appear together. One job at a time may write to a table.
+    data. Here each write goes to a new folder, and then a small pointer file is swapped. The
+    pointer lists the current folders and how far each load has been applied, so rows and the
+    record of them always appear together. The folders are hidden from plain readers, who would
+    add the versions up. One job at a time may write to a table.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._versions = Folder(spark, self._folder / _VERSIONS)
         self._partition_by = partition_by
-        self._own_versions: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has been published yet."""
         return self._folder.exists(_POINTER)
 
-    def applied_loads(self) -> list[str]:
-        """Names of the loads that the table holds, in the order they were applied."""
-        return self._pointer()["loads"]
+    def applied_loads(self) -> dict[str, tuple[int, ...]]:
+        """The position that each load has reached, in the order they were first applied."""
+        return {name: tuple(position) for name, position in self._pointer()["loads"].items()}
+
+    def holds(self, load: Load | None) -> bool:
+        """Whether that load, or that part of it, has been applied."""
+        applied = self.applied_loads()
+        return load is not None and load.name in applied and applied[load.name] >= load.position
 
     def folders(self) -> list[str]:
         """Paths of the Parquet folders that make up the table now."""
-        return [self._folder / name for name in self._pointer()["folders"]]
+        return [self._versions / name for name in self._pointer()["folders"]]
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
+    def read(self, layers: slice = slice(None)) -> DataFrame:
+        """The current rows, or only those of some ``layers`` of an appended table, oldest first."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self._folder.path}")
-        pointer = self._pointer()
-        schema = StructType.fromJson(pointer["schema"])
-        if not pointer["folders"]:
-            return self._spark.createDataFrame([], schema)
-        paths = [self._folder / name for name in pointer["folders"]]
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(*schema.names)
+        schema = StructType.fromJson(self._pointer()["schema"])
+        reader = self._spark.read.schema(schema).option("basePath", self._versions.path)
+        return reader.parquet(*self.folders()[layers]).select(*schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, and forget which loads were applied."""
-        self._publish(rows.schema, self._write(rows), loads=[])
+        self._publish(rows.schema, self._write(rows), loads={})
 
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add the rows of a load, unless the table already holds that load."""
-        pointer = self._pointer()
-        if load not in pointer["loads"]:
-            folders = pointer["folders"] + self._write(rows)
-            self._publish(rows.schema, folders, [*pointer["loads"], load])
+    def append(
+        self, rows: DataFrame, load: Load | None = None, condense: Condense = lambda rows: rows
+    ) -> None:
+        """Add rows as a new layer, unless the table already holds their load.
 
-    def merge(self, changes: DataFrame, combine: Combine, load: str | None = None) -> None:
+        Once several of the latest layers are of like size, they are rewritten as one, through
+        ``condense``. So the layers stay few, and a row is rewritten only as its layer grows by half.
+        """
+        if self.holds(load):
+            return
+        layers = self._pointer()["folders"] + self._write(rows)
+        self._publish(rows.schema, layers, self._loads_with(load))
+        sizes = [self._versions.size_of(name) for name in layers]
+        first = len(layers) - 1
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if len(layers) - first >= _FOLDERS_PER_COMPACTION:
+            compacted = self._write(condense(self.read(slice(first, None))))
+            self._publish(rows.schema, layers[:first] + compacted, self.applied_loads())
+
+    def merge(self, changes: DataFrame, combine: Combine, load: Load | None = None) -> None:
         """Replace the stored rows by ``combine(stored, changes)``.
 
         ``changes`` has the table's columns, and becomes the table if there is none yet. Of a
         partitioned table, only the partitions that ``changes`` touches are read and rewritten.
         A merge that names its ``load`` is skipped if the table already holds that load.
         """
-        pointer = self._pointer()
-        if load in pointer["loads"]:
+        if self.holds(load):
             return
-        rows = combine(self._read_touched(changes), changes) if pointer["folders"] else changes
-        newest = {_partition_of(name): name for name in pointer["folders"] + self._write(rows)}
-        loads = pointer["loads"] if load is None else [*pointer["loads"], load]
-        self._publish(rows.schema, list(newest.values()), loads)
+        folders = self._pointer()["folders"]
+        if not folders:
+            written = self._write(changes)
+        elif self._partition_by is None:
+            written = self._write(combine(self.read(), changes))
+        else:
+            changes = materialise(changes)
+            written = self._write(combine(self._read_touched(changes), changes))
+            release(changes)
+        newest = {_partition_of(name): name for name in folders + written}
+        self._publish(changes.schema, list(newest.values()), self._loads_with(load))
 
     def _pointer(self) -> dict:
         if not self.exists():
-            return {"folders": [], "loads": []}
+            return {"folders": [], "loads": {}}
         return json.loads(self._folder.read_text(_POINTER))
 
+    def _loads_with(self, load: Load | None) -> dict:
+        return self.applied_loads() | dict([load] if load else [])
+
     def _read_touched(self, changes: DataFrame) -> DataFrame:
-        if self._partition_by is None:
-            return self.read()
         partition = F.col(self._partition_by)
         touched = [value for (value,) in changes.select(partition).distinct().collect()]
         return self.read().where(partition.isin(touched) | (partition.isNull() & (None in touched)))
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write a new version, and return the folders that hold its rows."""
-        version = f"version=v{uuid4().hex}"
-        self._own_versions.add(version)
+        version = self._versions.new_name("version=v")
         if self._partition_by is None:
-            rows.write.parquet(self._folder / version)
+            rows.write.parquet(self._versions / version)
             return [version]
-        rows.write.partitionBy(self._partition_by).parquet(self._folder / version)
-        return [f"{version}/{name}" for name in self._folder.names_in(version)]
+        rows.write.partitionBy(self._partition_by).parquet(self._versions / version)
+        return [f"{version}/{name}" for name in self._versions.names_in(version)]
 
-    def _publish(self, schema: StructType, folders: list[str], loads: list[str]) -> None:
-        """Swap the pointer. Of this object's own versions, keep those of the last two states."""
+    def _publish(self, schema: StructType, folders: list[str], loads: dict) -> None:
+        """Swap the pointer. Of the versions that this run wrote, keep those of the last two states."""
         in_use = {_version_of(name) for name in self._pointer()["folders"] + folders}
         pointer = {"schema": schema.jsonValue(), "folders": folders, "loads": loads}
-        draft = f"_draft-{uuid4().hex}.json"
-        self._folder.write_text(draft, json.dumps(pointer, indent=1))
-        self._folder.rename(draft, _POINTER)
-        for version in self._own_versions - in_use:
-            self._folder.discard(version)
-        self._own_versions &= in_use
+        self._folder.replace_text(_POINTER, json.dumps(pointer, indent=1))
+        self._versions.discard_own(except_for=in_use)
 
 
 def _version_of(folder: str) -> str:

@@ -12,9 +12,10 @@ from spokewise.operators.exports import RECORD, exported_rentals
 from spokewise.operators.timelines import with_count_in_reach
 from spokewise.schemas import END, PAIR, START
 from spokewise.sources import tables
+from spokewise.sources.stored_table import Load
 from spokewise.streaming.home import StreamHome, state_on_disk
 from spokewise.streaming.replay import Replay, play
-from spokewise.workspace import materialise, new_folder
+from spokewise.workspace import materialise, new_folder, release
 
 MATCH_REACH = timedelta(hours=168)
 
@@ -66,25 +67,26 @@ def stream_export_conflicts(
 def maintain_export_conflicts(
     exports: DataFrame, rides: DataFrame, home: StreamHome
 ) -> DataStreamWriter:
-    """Log each batch's arrivals, and count again the matches of the records that they can affect.
+    """Store the matches that each batch adds, and log its arrivals for later batches to match.
 
     A record matches every ride row of its rental that was loaded within a week of it, and
     conflicts with those whose stations differ from its own or are null. A join of the two streams
     would pair every copy of a rental with every other in one task; counting needs no pairs. A
-    batch reads back only the arrivals within two weeks of its own.
+    batch takes from the log only its own rentals, and only within a week of its own times.
     """
     log, counts = home.table("arrivals"), home.table("counts")
-    micros, reach = F.col("micros"), MATCH_REACH // timedelta.resolution
-
-    def apply(batch: DataFrame, load: str) -> None:
-        log.append(batch.withColumn("load", F.lit(load)), load)
-        arrivals = log.read()
-        span = arrivals.where(F.col("load") == load).agg(F.min(micros), F.max(micros)).first()
-        first, last = (F.lit(bound).cast("long") for bound in span)
-        is_affected = micros.between(first - reach, last + reach)
-        is_their_match = ~_is_record() & micros.between(first - 2 * reach, last + 2 * reach)
-        needed = arrivals.where(is_affected | is_their_match)
-        counts.append(_count_matches(needed.withColumn("at", F.timestamp_micros(micros))), load)
+
+    def apply(batch: DataFrame, load: Load) -> None:
+        new = materialise(batch)
+        arrivals = new.withColumn("is_new", F.lit(True))
+        if log.exists():
+            arrivals = arrivals.union(_in_reach(log.read(), new).withColumn("is_new", F.lit(False)))
+        matchable = materialise(_rentals_on_both_sides(arrivals))
+        concerned = materialise(arrivals.join(matchable, "rental_id", "left_semi"))
+        # The log comes last. A batch that is run again then never meets its own rows in it.
+        counts.append(_count_new_matches(concerned), load, condense=_add_up_counts)
+        log.append(new, load)
+        release(new, matchable, concerned)
 
     # Times are logged as integers, since Spark keeps no file statistics for timestamps by default.
     of_exports = exported_rentals(exports).select(
@@ -95,29 +97,48 @@ def maintain_export_conflicts(
 
 
 def read_export_conflicts(home: StreamHome) -> DataFrame:
-    """Each matched record's counts so far. Counts only grow, so the greatest are the latest."""
-    latest = (F.max(name).alias(name) for name in ("match_count", "conflict_count"))
-    return home.table("counts").read().groupBy("line_id", "rental_id").agg(*latest)
+    """Each matched record's ``match_count`` and ``conflict_count`` so far."""
+    return _add_up_counts(home.table("counts").read())
+
+
+def _add_up_counts(added: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("match_count", "conflict_count"))
+    return added.groupBy("line_id", "rental_id").agg(*totals)
+
 
+def _in_reach(logged: DataFrame, new: DataFrame) -> DataFrame:
+    """The logged arrivals of the new ones' rentals. The two ranges let the scan skip other files."""
+    reach, micros = MATCH_REACH // timedelta.resolution, F.col("micros")
+    bounds = F.min(micros) - reach, F.max(micros) + reach, F.min("rental_id"), F.max("rental_id")
+    first, last, smallest, largest = new.agg(*bounds).first()
+    near = logged.where(micros.between(first, last) & F.col("rental_id").between(smallest, largest))
+    return near.join(new.select("rental_id").distinct(), "rental_id", "left_semi")
 
-def _count_matches(arrivals: DataFrame) -> DataFrame:
-    """``match_count`` and ``conflict_count`` of each record that has a ride row within reach.
+
+def _rentals_on_both_sides(arrivals: DataFrame) -> DataFrame:
+    is_on_both = F.bool_or(_is_record()) & F.bool_or(~_is_record())
+    return arrivals.groupBy("rental_id").agg(is_on_both.alias("is_on_both")).where("is_on_both")
+
+
+def _count_new_matches(arrivals: DataFrame) -> DataFrame:
+    """For each record, the matches and conflicts in which it or the ride row ``is_new``.
 
     Each rental has one tally of all its rows, which gives a record's matches, and one for each
-    pair of stations, which gives those of them that agree with the record.
+    pair of stations, which gives those of them that agree with the record. Both are kept twice:
+    over all rows for the new records, and over the new rows for the old ones.
     """
-    on_both_sides = (
-        arrivals.groupBy("rental_id")
-        .agg((F.bool_or(_is_record()) & F.bool_or(~_is_record())).alias("is_on_both"))
-        .where("is_on_both")
-    )
-    tally = ["rental_id", "is_of_pair", *PAIR]
-    # Passing the rental id through the generator hides the join's partitioning from later steps.
-    # Were they to rely on it, Spark could not split a hot rental, in the join or after it.
-    both_tallies = f"stack(2, rental_id, false, 0L, 0L, rental_id, true, {START}, {END})"
+    tally = ["rental_id", "for_new_records", "is_of_pair", *PAIR]
+    of_row = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    for_whom = F.when(_is_record(), F.array("is_new")).otherwise(of_row)
     entries = (
-        arrivals.join(materialise(on_both_sides), "rental_id", "left_semi")
-        .selectExpr("line_id", "at", both_tallies)
+        arrivals.withColumn("for_whom", F.explode(for_whom))
+        .selectExpr(
+            "line_id",
+            "timestamp_micros(micros)",
+            "rental_id",
+            "for_whom",
+            f"stack(2, false, 0L, 0L, true, {START}, {END})",
+        )
         .toDF("line_id", "at", *tally)
         .dropna(subset=PAIR)
     )

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokewise.sources.stored_table import StoredTable
+from spokewise.sources.stored_table import Load, StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,14 +33,14 @@ class StreamHome:
         return stream.writeStream.option("checkpointLocation", f"{self.path}/progress")
 
     def for_each_load(
-        self, stream: DataFrame, apply: Callable[[DataFrame, str], None]
+        self, stream: DataFrame, apply: Callable[[DataFrame, Load], None]
     ) -> DataStreamWriter:
-        """Call ``apply`` with each batch's new or changed rows, and a name for the batch.
+        """Call ``apply`` with each batch's new or changed rows, and the batch as a load.
 
-        A batch that is run again after a stop has the same name, by which a table can skip it.
+        A batch that is run again after a stop has the same number, by which a table can skip it.
         """
         writer = self.writer(stream).outputMode("update")
-        return writer.foreachBatch(lambda rows, number: apply(rows, f"batch-{number}"))
+        return writer.foreachBatch(lambda rows, number: apply(rows, Load("batches", (number,))))
 
 
 @contextmanager

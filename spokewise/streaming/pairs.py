@@ -13,6 +13,7 @@ from spokewise.operators.rides import count_by_pair, moving_rides, valid_rides
 from spokewise.operators.stations import station_locations
 from spokewise.schemas import PAIR
 from spokewise.sources import tables
+from spokewise.sources.stored_table import Load
 from spokewise.streaming.home import StreamHome
 from spokewise.streaming.replay import Replay, play
 from spokewise.workspace import cached, new_folder
@@ -35,7 +36,7 @@ def maintain_pair_counts(exports: DataFrame, home: StreamHome) -> DataStreamWrit
     is_invalid = F.col("reason") != "same_station"
     figures = F.count("*").alias("ride_count"), F.max("received_at").alias("last_received_at")
 
-    def apply(batch: DataFrame, load: str) -> None:
+    def apply(batch: DataFrame, load: Load) -> None:
         checked = parse_exports(batch).withColumn("reason", export_rejection())
         payload = F.when(is_invalid, F.col("payload")).alias("payload")
         with cached(checked.select("line_id", "received_at", "reason", payload, *PAIR)) as parsed:
@@ -66,7 +67,7 @@ def maintain_pair_distances(
     """
     table, locations = home.table(), station_locations(stations)
 
-    def apply(changed: DataFrame, _: str) -> None:
+    def apply(changed: DataFrame, _: Load) -> None:
         # An inner join to no stations would be skipped, and with it the update of the state.
         totals = with_total_distance(changed, locations, "left").dropna(subset=["distance_km"])
         upsert = partial(keep_greatest, keys=PAIR, by=["ride_count"])

@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokewise.operators.arrival import arrival_batches
@@ -12,29 +13,53 @@ from spokewise.sources.folder import Folder
 class Replay:
     """A table cut by arrival time into deliveries, and the ``stream`` on which they appear.
 
-    A delivery that is already in the ``inbox`` folder is not made again. Replaying the same table
-    into the same inbox therefore goes on where an earlier run stopped.
+    The ``inbox`` folder is the record of what has been delivered. A later replay into it delivers
+    only the rows that arrived after all of those, so it goes on where an earlier run stopped, even
+    if the table has grown. If the table has gained or lost older rows, it refuses to go on.
     """
 
     def __init__(self, table: DataFrame, arrived_at: str, inbox: str, deliveries: int = 3):
         spark = table.sparkSession
         self._inbox = Folder(spark, inbox)
-        self._waiting = list(enumerate(arrival_batches(table, arrived_at, deliveries)))
+        names = self._inbox.names_in(".") if self._inbox.exists(".") else []
+        self._delivered = sum(name.startswith("delivery-") for name in names)
+        rest = self._undelivered(table, arrived_at) if self._delivered else table
+        is_done = self._delivered and rest.isEmpty()
+        self._waiting = [] if is_done else arrival_batches(rest, arrived_at, deliveries)
         self.stream = spark.readStream.schema(table.schema).parquet(self._inbox / "delivery-*")
 
-    def deliver_next(self) -> bool:
-        """Put the oldest waiting delivery on the stream. Return whether there was one."""
-        if not self._waiting:
-            return False
-        number, rows = self._waiting.pop(0)
-        if not self._inbox.exists(f"delivery-{number}"):
+    def is_waiting(self) -> bool:
+        """Whether any delivery is still to be made."""
+        return bool(self._waiting)
+
+    def deliver_next(self) -> None:
+        """Put the oldest waiting delivery on the stream, if there is one."""
+        if self._waiting:
             staging = f"staging-{uuid4().hex}"
-            rows.write.parquet(self._inbox / staging)
-            self._inbox.rename(staging, f"delivery-{number}")
-        return True
+            self._waiting.pop(0).write.parquet(self._inbox / staging)
+            self._inbox.rename(staging, f"delivery-{self._delivered}")
+            self._delivered += 1
+
+    def _undelivered(self, table: DataFrame, arrived_at: str) -> DataFrame:
+        arrival = F.unix_micros(arrived_at)
+        sent = table.sparkSession.read.schema(table.schema).parquet(self._inbox / "delivery-*")
+        count, latest = sent.agg(F.count("*"), F.max(arrival)).first()
+        if not count:
+            return table
+        is_new = arrival.isNotNull() & (latest is None or arrival > latest)
+        if table.where(~is_new).count() != count:
+            raise ValueError(f"the rows that were replayed into {self._inbox.path} have changed")
+        return table.where(is_new)
 
 
 def play(writer: DataStreamWriter, *replays: Replay) -> None:
-    """Run a stream over all deliveries. It stops after each, and restarts from saved progress."""
-    while sum(replay.deliver_next() for replay in replays) > 0:
+    """Run a stream over all deliveries. It stops after each, and restarts from saved progress.
+
+    It runs at least once, since an earlier run may have stopped before it took its last delivery.
+    """
+    while True:
+        for replay in replays:
+            replay.deliver_next()
         writer.trigger(availableNow=True).start().awaitTermination()
+        if not any(replay.is_waiting() for replay in replays):
+            return

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokewise.functions import utc
 from spokewise.sources import tables
+from spokewise.sources.stored_table import Load
 from spokewise.streaming.home import StreamHome
 from spokewise.streaming.replay import Replay, play
 from spokewise.workspace import new_folder
@@ -31,41 +32,40 @@ def stream_bike_sessions(
 
 
 def maintain_bike_sessions(rides: DataFrame, home: StreamHome) -> DataStreamWriter:
-    """Merge each batch into the stored sessions, where a late rental may join two of them.
+    """Store each batch's own sessions, which a late rental may later join to others.
 
-    Spark's session windows either drop late rows or put out all sessions in every batch. Here the
-    sessions are stored by month, and a batch rewrites only the months that it touches. Starts in
-    one gap-long slot of time always share a session, so they are merged before any shuffle, and
-    even the busiest bike brings no more than one row per slot.
+    Spark's session windows either drop late rows or put out all sessions in every batch. Here a
+    batch adds a layer of spells without reading the earlier ones, and spells are joined when layers
+    are compacted or read. Starts in one gap-long slot of time always share a session, so they are
+    merged before any shuffle, and even the busiest bike brings no more than one row per slot.
     """
-    table = home.table(partition_by="month")
-    scope = ["bike_id", "month"]
+    table = home.table()
     slot = F.floor(F.unix_seconds("start_date") / SESSION_GAP_SECONDS)
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return _join_close_spells(stored.unionByName(changes), scope)
-
-    def apply(batch: DataFrame, load: str) -> None:
-        slots = (
-            batch.groupBy("bike_id", utc.month("start_date").alias("month"), slot.alias("slot"))
-            .agg(*_spell("start_date", "start_date", F.lit(1)))
-            .drop("slot")
+    def apply(batch: DataFrame, load: Load) -> None:
+        month = utc.month("start_date").alias("month")
+        slots = batch.groupBy("bike_id", month, slot).agg(
+            *_spell("start_date", "start_date", F.lit(1))
         )
-        # The first rows are stored without being combined, and so must be sessions already.
-        table.merge(slots if table.folders() else _join_close_spells(slots, scope), combine, load)
+        table.append(_join_within_months(slots), load, condense=_join_within_months)
 
     return home.for_each_load(rides.dropna(subset=["bike_id", "start_date"]), apply)
 
 
 def read_bike_sessions(home: StreamHome) -> DataFrame:
-    """The sessions so far, with those that run over the end of a month made whole."""
-    stored, gap = home.table().read().drop("month"), timedelta(seconds=SESSION_GAP_SECONDS)
+    """The sessions so far, made whole across batches and across the ends of months."""
+    stored = _join_within_months(home.table().read()).drop("month")
+    gap = timedelta(seconds=SESSION_GAP_SECONDS)
     earliest, latest = utc.shifted("first_start", -gap), utc.shifted("last_start", gap)
     is_inside = utc.month(earliest) == utc.month(latest)
     at_month_ends = _join_close_spells(stored.where(~is_inside), ["bike_id"])
     return stored.where(is_inside).unionByName(at_month_ends)
 
 
+def _join_within_months(spells: DataFrame) -> DataFrame:
+    return _join_close_spells(spells, ["bike_id", "month"])
+
+
 def _join_close_spells(spells: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Join the spells that overlap or lie no more than the gap apart."""
     in_order = Window.partitionBy(*scope).orderBy("first_start")

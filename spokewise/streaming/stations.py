@@ -12,6 +12,7 @@ from spokewise.operators.rides import dated_rides
 from spokewise.operators.stations import LOCATION, READING_ORDER, latest_readings
 from spokewise.schemas import PAIR, START
 from spokewise.sources import tables
+from spokewise.sources.stored_table import Load
 from spokewise.streaming.home import StreamHome
 from spokewise.streaming.replay import Replay, play
 from spokewise.workspace import new_folder
@@ -40,7 +41,7 @@ def maintain_hourly_departures(rides: DataFrame, home: StreamHome) -> DataStream
     table = home.table(partition_by="month")
     is_late = utc.seconds_between("start_date", "loaded_at") > LATE_AFTER_SECONDS
 
-    def apply(batch: DataFrame, load: str) -> None:
+    def apply(batch: DataFrame, load: Load) -> None:
         hours = (
             batch.groupBy(START, utc.hour_start("start_date").alias("hour_start"))
             .agg(F.count("*").alias("departures"), F.count_if(is_late).alias("late_rides"))
@@ -65,7 +66,7 @@ def maintain_station_status(feed: DataFrame, home: StreamHome) -> DataStreamWrit
     """Store each station's latest usable reading. An older one that comes late changes nothing."""
     table = home.table()
 
-    def apply(batch: DataFrame, _: str) -> None:
+    def apply(batch: DataFrame, _: Load) -> None:
         latest = latest_readings(batch).select(*STATUS, "reading_id")
         table.merge(latest, partial(keep_greatest, keys=["station_id"], by=READING_ORDER))
 

@@ -10,11 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spokewise.operators.merging import add_up
+from spokewise.sources import folder as folders
 from spokewise.sources.catalog import save_table
 from spokewise.sources.folder import Folder
+from spokewise.sources.published_table import publish_table
 from spokewise.sources.report_file import write_report
-from spokewise.sources.stored_table import StoredTable
-from spokewise.workspace import materialise, shared_folder
+from spokewise.sources.stored_table import Load, StoredTable
+from spokewise.workspace import materialise, release, shared_folder, supersede
 from tests.support import frame, rows
 
 COUNTS = "day STRING, station INT, rides BIGINT"
@@ -26,6 +28,10 @@ def failing(frame, column):
     return frame.repartition(2).withColumn(column, F.coalesce(F.raise_error("stopped"), column))
 
 
+def begin_another_run():
+    folders._own_names.clear()
+
+
 def test_a_stopped_run_leaves_the_previous_report_and_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     write_report(frame(spark, "value STRING", [("old",)]), str(tmp_path))
@@ -61,14 +67,14 @@ def test_a_file_is_replaced_where_a_plain_rename_refuses(spark, tmp_path):
 
 def test_a_stopped_merge_changes_nothing_and_can_be_run_again(spark, tmp_path):
     load = frame(spark, COUNTS, [("a", 1, 1)])
-    StoredTable(spark, str(tmp_path)).merge(load, ADD, "first")
+    StoredTable(spark, str(tmp_path)).merge(load, ADD, Load("first"))
     with pytest.raises(PySparkException, match="stopped"):
-        StoredTable(spark, str(tmp_path)).merge(failing(load, "rides"), ADD, "second")
+        StoredTable(spark, str(tmp_path)).merge(failing(load, "rides"), ADD, Load("second"))
     table = StoredTable(spark, str(tmp_path))
-    assert (rows(table.read()), table.applied_loads()) == ([("a", 1, 1)], ["first"])
+    assert (rows(table.read()), [*table.applied_loads()]) == ([("a", 1, 1)], ["first"])
     for name in ("second", "first", "second"):
-        table.merge(load, ADD, name)
-    assert (rows(table.read()), table.applied_loads()) == ([("a", 1, 2)], ["first", "second"])
+        table.merge(load, ADD, Load(name))
+    assert (rows(table.read()), [*table.applied_loads()]) == ([("a", 1, 2)], ["first", "second"])
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
@@ -87,16 +93,52 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
 def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path):
     counts = frame(spark, COUNTS, [("a", 1, 1)])
     StoredTable(spark, str(tmp_path)).replace(counts)
-    of_earlier_run = set(tmp_path.glob("version=*"))
+    begin_another_run()
+    of_earlier_run = set(tmp_path.glob("_versions/*"))
     table = StoredTable(spark, str(tmp_path))
     for _ in range(4):
         being_read = table.read()
         table.replace(counts)
     assert rows(being_read) == rows(counts)
-    versions = set(tmp_path.glob("version=*"))
+    versions = set(tmp_path.glob("_versions/*"))
     assert of_earlier_run < versions and len(versions) == 3
 
 
+def test_appended_layers_stay_few_and_the_record_of_batches_stays_small(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for number in [*range(10), 3]:
+        table.append(spark.range(number, number + 1, 1, 1), Load("batches", (number,)))
+        assert len(table.folders()) <= 4
+    assert rows(table.read()) == list(zip(range(10)))
+    assert table.applied_loads() == {"batches": (9,)}
+
+
+@pytest.mark.parametrize("partition_by", [(), ("day",)])
+def test_any_reader_finds_only_the_latest_edition(spark, tmp_path, partition_by):
+    (tmp_path / "_notes.txt").write_text("mine")
+    sizes = []
+    for run, day in enumerate("abbcc"):
+        if run < 3:
+            begin_another_run()
+        counts = frame(spark, COUNTS, [(day, 1, run), ("z", 2, run)]).coalesce(1)
+        assert rows(publish_table(counts, str(tmp_path), *partition_by)) == rows(counts)
+        assert rows(spark.read.parquet(str(tmp_path)).select(*counts.columns)) == rows(counts)
+        sizes.append(len(list(tmp_path.rglob("*"))))
+    assert sizes[1] < sizes[2] == sizes[3] == sizes[4]
+    assert (tmp_path / "_notes.txt").read_text() == "mine"
+
+
+def test_a_failed_or_clashing_edition_leaves_the_published_one(spark, tmp_path):
+    counts, clashing = (frame(spark, COUNTS, [(day, 1, 1)]) for day in "ab")
+    published = publish_table(counts, str(tmp_path), "day")
+    (tmp_path / "day=b").mkdir()
+    with pytest.raises(PySparkException, match="stopped"):
+        publish_table(failing(counts, "rides"), str(tmp_path), "day")
+    with pytest.raises(FileExistsError):
+        publish_table(clashing, str(tmp_path), "day")
+    assert rows(published) == rows(counts)
+
+
 def test_a_catalog_table_with_other_columns_is_not_replaced(spark, tmp_path):
     save_table(spark.range(2), "unrelated", str(tmp_path / "one"))
     with pytest.raises(ValueError, match="other columns"):
@@ -110,6 +152,16 @@ def test_materialised_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in f for f in written.inputFiles())
 
 
+def test_only_written_steps_can_be_released(spark):
+    first = materialise(spark.range(3))
+    files = [Path(name.removeprefix("file://")) for name in first.inputFiles()]
+    assert files and all(map(Path.exists, files))
+    second = supersede(first, first.where("id > 0"))
+    assert rows(second) == [(1,), (2,)] and not any(map(Path.exists, files))
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*second.inputFiles()))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/shared/"}, sparkContext=context)

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from spokewise import schemas
+from spokewise.sources import tables
 from spokewise.streaming import exports, pairs, sessions, stations
 from spokewise.streaming.home import StreamHome
 from tests.support import P_TO_Q_KM, POINTS, P, Q, at, frame, rows
@@ -81,7 +82,17 @@ def test_counts_and_quarantine_take_a_repeated_batch_once(records, home, tmp_pat
 def test_replaying_into_the_same_folder_counts_nothing_twice(spark, awkward_dir, tmp_path):
     first = rows(pairs.stream_pair_counts(spark, awkward_dir, str(tmp_path)))
     assert rows(pairs.stream_pair_counts(spark, awkward_dir, str(tmp_path))) == first
-    assert len(StreamHome(spark, str(tmp_path)).table().applied_loads()) == 3
+    assert StreamHome(spark, str(tmp_path)).table().applied_loads() == {"batches": (2,)}
+
+
+def test_a_replay_goes_on_after_its_table_has_grown_but_not_shrunk(spark, sample_dir, tmp_path):
+    whole, output = tables.read_ride_exports(spark, sample_dir), str(tmp_path / "home")
+    whole.where(whole.received_at < NOON).write.parquet(tables.path(str(tmp_path), "ride_exports"))
+    pairs.stream_pair_counts(spark, str(tmp_path), output)
+    resumed = pairs.stream_pair_counts(spark, sample_dir, output)
+    assert rows(resumed) == rows(pairs.stream_pair_counts(spark, sample_dir))
+    with pytest.raises(ValueError, match="have changed"):
+        pairs.stream_pair_counts(spark, str(tmp_path), output)
 
 
 def test_distances_are_current_after_each_batch(spark, rides, home, tmp_path):
@@ -121,6 +132,16 @@ def test_a_late_ride_joins_two_sessions_across_the_end_of_a_month(rides, home, t
     assert rows(sessions.read_bike_sessions(home)) == [(1, first, second, 3), (1, third, third, 1)]
 
 
+def test_a_batch_of_sessions_rewrites_no_other_until_layers_are_compacted(rides, home):
+    writer, files = sessions.maintain_bike_sessions(rides.stream, home), set()
+    for number, hours in enumerate([0, 2, 3, 1], start=1):
+        rides.add(ride(NOON + hours * HOUR))
+        run(writer)
+        earlier, files = files, set(home.table().read().inputFiles())
+        assert (earlier < files) == (number < 4)
+    assert rows(home.table().read().drop("month")) == [(1, NOON, NOON + 3 * HOUR, 4)]
+
+
 def test_an_older_reading_does_not_replace_a_newer_one(spark, home, tmp_path):
     readings = Inbox(spark, tmp_path / "feed", schemas.STATION_FEED)
     writer = stations.maintain_station_status(readings.stream, home)
@@ -149,3 +170,12 @@ def test_matches_are_found_across_batches_in_both_directions(records, rides, hom
     rides.add(ride(NOON, NOON + WEEK, end=None), ride(NOON, NOON + WEEK + TICK))
     run_twice(writer, tmp_path)
     assert rows(exports.read_export_conflicts(home)) == [(1, 7, 3, 1), (2, 7, 3, 3)]
+
+
+def test_an_unrelated_ride_or_an_empty_batch_adds_no_counts(records, rides, home):
+    writer = exports.maintain_export_conflicts(records.stream, rides.stream, home)
+    records.add(record(1), record(2))
+    for batch in ([ride(NOON)], [ride(NOON) | {"rental_id": 8}], []):
+        rides.add(*batch)
+        run(writer)
+        assert rows(home.table("counts").read()) == [(1, 7, 1, 0), (2, 7, 1, 0)]

@@ -1,5 +1,6 @@
 """Stored tables end up the same whatever the order of their loads, and however often they come."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokewise import schemas
@@ -11,22 +12,22 @@ from spokewise.sources.stored_table import StoredTable
 from tests.support import at, frame, ride_rows, rows
 
 
-def test_export_batches_can_come_in_any_order_and_twice(spark, tmp_path):
-    early, middle, late = (at(f"2024-01-0{day}") for day in (1, 2, 3))
+def export_rows(spark, *versions):
+    template = '{{"rental_id":{},"start_station_id":{},"end_station_id":{}}}'
+    records = [(0, when, template.format(*ids)) for *ids, when in versions]
+    return frame(spark, schemas.RIDE_EXPORTS, records)
 
-    def exports(*versions):
-        template = '{{"rental_id":{},"start_station_id":{},"end_station_id":{}}}'
-        records = [(0, when, template.format(*ids)) for *ids, when in versions]
-        return frame(spark, schemas.RIDE_EXPORTS, records)
 
+def test_export_batches_can_come_in_any_order_and_twice(spark, tmp_path):
+    early, middle, late = (at(f"2024-01-0{day}") for day in (1, 2, 3))
     rides = ride_rows(spark, "start_station_id end_station_id loaded_at", 3 * [(5, None, middle)])
-    older = exports((0, 1, 1, early), (1, 1, 2, middle), (9, 1, 3, early))
-    newer = exports((9, 1, 2, late))
+    older = export_rows(spark, (0, 1, 1, early), (1, 1, 2, middle), (9, 1, 3, early))
+    newer = export_rows(spark, (9, 1, 2, late))
     table = StoredTable(spark, str(tmp_path))
     upkeep.store_rentals(table, rides)
     for batch in (newer, older, newer, older):
         upkeep.merge_exports(table, batch)
-    assert rows(table.read()) == [
+    assert rows(upkeep.read_rentals(table)) == [
         (0, 5, None, middle, "table"),
         (1, 1, 2, middle, "export"),
         (2, 5, None, middle, "table"),
@@ -34,12 +35,39 @@ def test_export_batches_can_come_in_any_order_and_twice(spark, tmp_path):
     ]
 
 
+def test_a_batch_of_one_rental_leaves_the_other_files_untouched(spark, sample_dir, tmp_path):
+    table, later = StoredTable(spark, str(tmp_path)), at("2030-01-01")
+    upkeep.store_rentals(table, tables.read_rides(spark, sample_dir))
+    files, (first, *others) = set(table.read().inputFiles()), rows(table.read())
+    for end in range(5):
+        upkeep.merge_exports(table, export_rows(spark, (first[0], 1, end, later)))
+    assert files < set(table.read().inputFiles()) and table.read(slice(1, None)).count() < 5
+    assert rows(upkeep.read_rentals(table)) == [(first[0], 1, 4, later, "export"), *others]
+
+
+def test_a_month_that_was_counted_while_open_is_completed(spark, sample_dir, tmp_path):
+    rides, table = tables.read_rides(spark, sample_dir), StoredTable(spark, str(tmp_path))
+    so_far = rides.where(F.col("loaded_at") < at("2024-02-15"))
+    upkeep.apply_count_loads(table, upkeep.monthly_loads(so_far))
+    resumed = upkeep.incremental_pair_counts(spark, sample_dir, str(tmp_path))
+    assert rows(resumed) == rows(upkeep.incremental_pair_counts(spark, sample_dir))
+    for changed in (so_far, rides.union(so_far)):
+        with pytest.raises(ValueError, match="have changed"):
+            upkeep.apply_count_loads(table, upkeep.monthly_loads(changed))
+
+
+def test_a_plain_reader_sees_each_enriched_rental_once(spark, awkward_dir, tmp_path):
+    for _ in range(3):
+        published = upkeep.enriched_ride_table(spark, awkward_dir, str(tmp_path))
+    assert rows(spark.read.parquet(str(tmp_path)).select(*published.columns)) == rows(published)
+
+
 def test_a_second_run_applies_no_monthly_load_again(spark, awkward_dir, tmp_path):
     first = upkeep.incremental_pair_counts(spark, awkward_dir, str(tmp_path))
     second = upkeep.incremental_pair_counts(spark, awkward_dir, str(tmp_path))
     assert first.inputFiles() == second.inputFiles()
     loads = StoredTable(spark, str(tmp_path)).applied_loads()
-    assert loads == sorted(set(loads)) and "2024-01" in loads
+    assert list(loads) == sorted(loads) and "2024-01" in loads
 
 
 def test_a_backfill_leaves_other_days_alone_and_can_be_repeated(spark, tmp_path):
