@@ -30,7 +30,7 @@ def strict_id(frame: DataFrame, name: str) -> Column:
     if isinstance(data_type, T.IntegralType):
         return value.cast("long")
     if isinstance(data_type, T.VariantType):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+        return integer_from_variant(value)
     return F.lit(None).cast("long")
 
 
@@ -44,6 +44,11 @@ def coerced_coordinate(frame: DataFrame, name: str) -> Column:
     return _coerced(frame, name, "double", number_from_text)
 
 
+def integer_from_variant(value: Column) -> Column:
+    """The value of a ``VARIANT`` that holds a 64-bit integer."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+
+
 def integer_from_text(text: Column) -> Column:
     """Parse optionally signed ASCII digits between optional spaces: ``' 007'``, not ``'7.0'``."""
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))

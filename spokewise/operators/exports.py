@@ -1,8 +1,11 @@
 """Parsing exported ride records, each of which should be one JSON object."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.fields import integer_from_variant
 from spokewise.operators.evaluation import with_columns_once
 from spokewise.operators.rides import valid_rides
 from spokewise.schemas import END, PAIR, START
@@ -10,25 +13,26 @@ from spokewise.schemas import END, PAIR, START
 RECORD = ("rental_id", *PAIR)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_end_of_payload"
-_SEALED_RECORD = f"ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in (*RECORD, _SEAL))}>>"
+_SEAL = f"_{token_hex(8)}"
+_SEALED_RECORD = f"ARRAY<STRUCT<{''.join(f'{name}: VARIANT, ' for name in RECORD)}{_SEAL}: INT>>"
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
     """Add the top-level rental and station ids of each ``payload``, and if it is ``well_formed``.
 
     An id is null unless it is a 64-bit JSON integer in a well-formed payload: ``"7"``, ``7.0`` and
-    ``true`` are not coerced. Other members are checked for syntax but not built.
+    ``true`` are not coerced. An id that is given twice counts with its last value. Other members
+    are checked for syntax but not built.
 
     Spark's JSON parsers stop after the first value and ignore whatever follows. The payload is
-    therefore parsed as the head of an array that ends in a known seal, which is found in second
-    place only if the payload was exactly one value.
+    therefore parsed as the head of an array that ends in a seal, which is found in second place
+    only if the payload was exactly one value. The seal is random, so no payload can forge it.
     """
     sealed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_SEAL}":1}}]'))
     parsed = with_columns_once(exports, _values=F.from_json(sealed, _SEALED_RECORD, _STRICT_JSON))
     record, seal = F.get("_values", 0), F.get("_values", 1)[_SEAL]
     well_formed = record.isNotNull() & seal.isNotNull() & (F.size("_values") == 2)
-    ids = {name: F.when(well_formed, record[name]) for name in RECORD}
+    ids = {name: F.when(well_formed, integer_from_variant(record[name])) for name in RECORD}
     return parsed.withColumns({**ids, "well_formed": well_formed}).drop("_values")
 
 

@@ -27,7 +27,8 @@ class Source:
     """Where an input is. ``location`` is a path, a table name or a SQL query, as ``format`` says.
 
     Types are never inferred from the data: CSV fields are read as text under the names in the
-    header, and JSON members keep the type that each value has.
+    header, and JSON members keep the type that each value has. CSV files whose headers put the
+    needed columns in different places are refused, since reading them alike would swap fields.
     """
 
     location: str
@@ -58,5 +59,5 @@ class Source:
             return spark.sql(self.location)
         if self.format == "table":
             return spark.table(self.location)
-        options = CSV_DIALECT if self.format == "csv" else {}
+        options = CSV_DIALECT | {"enforceSchema": False} if self.format == "csv" else {}
         return spark.read.load(self.location, self.format, **options)

@@ -35,7 +35,7 @@ def test_payloads_get_the_first_reason_that_applies(spark):
             *("", " ", "null", "7", '""', "start_station_id,end_station_id"),
             *(RIDE[:-1], RIDE + " x", RIDE + RIDE, f"{RIDE},{{}}", RIDE + "]", RIDE + ",{}]"),
             *(f"[{RIDE}]", RIDE.replace('"', "'"), RIDE[:-1] + ",}", '{"x":NaN,' + RIDE[1:]),
-            *(ride_from("01"), ride_from("+1")),
+            *(ride_from("01"), ride_from("+1"), RIDE + ',{"_end_of_payload":1}] junk'),
         ],
         "null_id": ["{}", ride_from("null"), RIDE.upper(), '{"start_station_id":"1"}'],
         "non_integer_id": [
@@ -50,10 +50,14 @@ def test_payloads_get_the_first_reason_that_applies(spark):
     assert moving_rides(records).count() == len(reasons[None])
 
 
-def test_a_repeated_member_counts_with_its_last_value(spark):
-    payload = '{"start_station_id":9,' + RIDE[1:]
+@pytest.mark.parametrize(
+    ("first", "last", "expected"),
+    [("9", "1", 1), ('"x"', "1", 1), ("9", '"x"', None), ("9", '"9"', None), ("9", "null", None)],
+)
+def test_a_repeated_member_counts_with_its_last_value(spark, first, last, expected):
+    payload = f'{{"start_station_id":{first},' + ride_from(last)[1:]
     records = parse_exports(frame(spark, "payload STRING", [(payload,)]))
-    assert rows(records.select(*PAIR)) == [(1, 2)]
+    assert rows(records.select(*PAIR)) == [(expected, 2)]
 
 
 @pytest.mark.parametrize("value", ["'1'", "1.0D", "1.0BD", "true"])

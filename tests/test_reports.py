@@ -160,3 +160,10 @@ def test_the_callers_queries_replace_the_distance_table(spark, awkward_dir, inpu
     assert first.count() > 2
     reports.pair_distance_table(spark, awkward_dir, str(tmp_path), *inputs["sql"], table="chosen")
     assert lines(spark.table("chosen").select(distance_line())) == DISTANCE_LINES
+
+
+def test_csv_files_with_columns_in_another_order_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("start_station_id,end_station_id\n1,2\n1,2\n")
+    (tmp_path / "b.csv").write_text("end_station_id,start_station_id\n2,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        Source(str(tmp_path), "csv").rides(spark).collect()
