@@ -1,47 +1,55 @@
 """Finding the period of a history in which each event falls."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.timelines import with_running_max
 from spokewise.workspace import materialise
 
-MAX_BROADCAST_PERIODS = 1_000_000
-MAX_BROADCAST_PERIODS_PER_KEY = 200
-
 
 class History:
-    """Consecutive periods of each key, ready to be looked up by time.
+    """Periods of each key that do not overlap, ready to be looked up by time.
 
-    ``periods`` has the key, ``valid_from`` and ``valid_to``. Each period ends where the next one
-    of its key begins, and the last one has a null ``valid_to``.
+    ``periods`` has the key, ``valid_from``, and ``valid_to``, which is null for one without end.
 
-    A short history is broadcast, and the events stay where they are. A longer one would make each
-    event try many periods, so it is sorted in among the events instead, hour by hour.
+    Each key's time is cut into as many buckets as it has periods. An event joins on its key and
+    its bucket, and so tries about two periods, however long the history is. The joins carry no
+    hints: Spark broadcasts a small history, and splits the busy keys of a large one.
     """
 
     def __init__(self, periods: DataFrame, key: str):
         self.periods = materialise(periods)
-        spans = self.periods.select(key, "valid_from", "valid_to")
-        self._spans = spans.toDF("_key", "_from", "_to")
-        per_key = self._spans.groupBy("_key").count()
-        total, longest = per_key.agg(F.sum("count"), F.max("count")).first()
-        self.is_short = total is None or (
-            total <= MAX_BROADCAST_PERIODS and longest <= MAX_BROADCAST_PERIODS_PER_KEY
+        periods = self.periods.withColumnRenamed(key, "_key")
+        # Buckets span the bulk of the changes, so that a stray date does not stretch them.
+        bulk = F.percentile_approx(F.unix_seconds("valid_from"), [0.01, 0.99])
+        self._scales = materialise(
+            periods.groupBy("_key").agg(
+                bulk[0].alias("_low"), (bulk[1] + 1).alias("_high"), F.count("*").alias("_buckets")
+            )
+        )
+        last = F.coalesce(_bucket("valid_to"), F.col("_buckets") + 1)
+        by_bucket = periods.join(self._scales, "_key").select(
+            "_key",
+            F.explode(F.sequence(_bucket("valid_from"), last)).alias("_bucket"),
+            F.struct(*periods.drop("_key").columns).alias("_period"),
         )
+        self._by_bucket = materialise(by_bucket)
 
-    def with_period(self, events: DataFrame, key: str, at: str, name: str) -> DataFrame:
-        """Add, under ``name``, the ``valid_from`` of the period of ``key`` that holds time ``at``.
+    def attach(self, events: DataFrame, key: str, at: str, **columns: str) -> DataFrame:
+        """The events whose time ``at`` lies in a period of their ``key``, with its ``columns``.
 
-        It is null before the key's first period. The key and the time must not be null.
+        Each keyword names a new column and the period's column that it is taken from.
         """
-        began, ended = F.col("_from"), F.col("_to")
-        if self.is_short:
-            holds = (began <= F.col(at)) & (ended.isNull() | (F.col(at) < ended))
-            is_match = (F.col(key) == F.col("_key")) & holds
-            joined = events.join(F.broadcast(self._spans), is_match, "left")
-            return joined.select(*events.columns, began.alias(name))
-        changes = self._spans.select(F.col("_key").alias(key), began.alias(at), began)
-        timeline = events.unionByName(changes, allowMissingColumns=True)
-        filled = with_running_max(timeline, [key], at, "_from", name)
-        return filled.where(began.isNull()).drop("_from")
+        period = F.col("_period")
+        has_ended = F.coalesce(period["valid_to"] <= F.col(at), F.lit(False))
+        return (
+            events.withColumn("_key", F.col(key))
+            .join(self._scales, "_key")
+            .withColumn("_bucket", _bucket(at))
+            .join(self._by_bucket, ["_key", "_bucket"])
+            .where((period["valid_from"] <= F.col(at)) & ~has_ended)
+            .select(*events.columns, *(period[old].alias(new) for new, old in columns.items()))
+        )
+
+
+def _bucket(instant: str) -> Column:
+    return F.width_bucket(F.unix_seconds(instant), "_low", "_high", F.col("_buckets"))

@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.geodesic import geodesic_km
 from spokewise.operators.evaluation import with_columns_once
-from spokewise.operators.rides import count_by_pair, current_rentals, moving_rides, valid_rides
+from spokewise.operators.rides import count_by_pair, current_rentals, moving_rides
 from spokewise.operators.stations import LOCATION, known_stations, station_locations
 from spokewise.schemas import COORDINATES, END, END_POINT, PAIR, START, START_POINT
 
-# Up to this many stations, a table of all their pairs (2.25 million rows) can be broadcast.
-MAX_STATIONS_FOR_PAIR_BROADCAST = 1_500
-
 
 def attach_locations(pairs: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
     """Add the four ``COORDINATES`` of each pair's start and end station.
@@ -60,18 +57,11 @@ def ride_totals() -> list[Column]:
 def measured_rentals(rides: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:
     """``current_rentals`` with both station ids and ``distance_km``, null without a location.
 
-    While the station list is short, each ridden pair is measured once and the distances are
-    broadcast. Beyond that each rental is measured where it is, since a shuffle by pair would
-    gather the busiest pair in one task.
+    Each rental is measured where it is, since a shuffle by pair would gather the busiest pair in
+    one task.
     """
     rentals = current_rentals(rides, *PAIR, *columns)
-    locations = station_locations(stations)
-    if stations.count() <= MAX_STATIONS_FOR_PAIR_BROADCAST:
-        ridden = with_distance(valid_rides(rides).select(*PAIR).distinct(), locations)
-        distances = F.broadcast(ridden.select(*PAIR, "distance_km"))
-        measured = rentals.join(distances, list(PAIR), "left")
-    else:
-        measured = with_distance(rentals, locations, "left")
+    measured = with_distance(rentals, station_locations(stations), "left")
     return measured.select(*rentals.columns, "distance_km")
 
 

@@ -7,7 +7,7 @@ No task holds more than one hour of a key's events, or two rows for each of its
 The key and the time must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,16 +20,14 @@ def with_previous(
     events: DataFrame, key: str, at: str, tiebreak: str, value: str, name: str
 ) -> DataFrame:
     """Add, under ``name``, the ``value`` of the key's previous event; null for its first event."""
-    in_hour = Window.partitionBy(key, "_hour").orderBy(at, tiebreak)
-    opens_hour = F.lag(at).over(in_hour).isNull()
-    closes_hour = F.lead(at).over(in_hour).isNull()
-    local = events.withColumn("_hour", hour_number(at)).withColumns(
-        {name: F.lag(value).over(in_hour), "_opens": opens_hour, "_closes": closes_hour}
-    )
-    hour_of_inner_row = F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_hour"))
-    across_hours = Window.partitionBy(key, hour_of_inner_row).orderBy(at, tiebreak)
-    previous = F.when(F.col("_opens"), F.lag(value).over(across_hours)).otherwise(F.col(name))
-    return local.select(*events.columns, previous.alias(name))
+    return _with_neighbour(events, key, at, [F.asc(at), F.asc(tiebreak)], value, name)
+
+
+def with_next(
+    events: DataFrame, key: str, at: str, tiebreak: str, value: str, name: str
+) -> DataFrame:
+    """Add, under ``name``, the ``value`` of the key's next event; null for its last event."""
+    return _with_neighbour(events, key, at, [F.desc(at), F.desc(tiebreak)], value, name)
 
 
 def runs(readings: DataFrame, key: str, at: str, values: Sequence[str]) -> DataFrame:
@@ -56,17 +54,22 @@ def with_running_sum(
     events: DataFrame, keys: Sequence[str], at: str, value: str, name: str
 ) -> DataFrame:
     """Add, under ``name``, the sum of ``value`` over the key's events at or before each event."""
-    parts = _with_running_parts(events, keys, at, value, F.sum)
+    sliced, hour = events.withColumn("_hour", hour_number(at)), [*keys, "_hour"]
+    so_far = Window.partitionBy(*hour).orderBy(at)
+    earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = sliced.groupBy(*hour).agg(F.sum(value).alias(value))
+    carried = hours.select(*hour, F.sum(value).over(earlier).alias("_before_hour"))
+    parts = sliced.withColumn("_in_hour", F.sum(value).over(so_far)).join(carried, hour, "left")
     total = F.zeroifnull("_in_hour") + F.zeroifnull("_before_hour")
     return parts.select(*events.columns, total.alias(name))
 
 
-def with_running_max(
-    events: DataFrame, keys: Sequence[str], at: str, value: str, name: str
+def with_count_so_far(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, name: str
 ) -> DataFrame:
-    """Add, under ``name``, the greatest ``value`` of the key's events at or before each event."""
-    parts = _with_running_parts(events, keys, at, value, F.max)
-    return parts.select(*events.columns, F.greatest("_in_hour", "_before_hour").alias(name))
+    """Add, under ``name``, how many of the key's events lie at or before each probe."""
+    changes = events.groupBy(*keys, at).agg(F.count("*").alias("_change"))
+    return _with_tally(probes, changes, keys, at, name)
 
 
 def with_count_in_reach(
@@ -83,6 +86,12 @@ def with_count_in_reach(
         F.struct(has_left.alias(at), (-F.col("count")).alias("_change")),
     )
     changes = events.groupBy(*keys, at).count().select(*keys, F.inline(steps))
+    return _with_tally(probes, changes, keys, at, name)
+
+
+def _with_tally(
+    probes: DataFrame, changes: DataFrame, keys: Sequence[str], at: str, name: str
+) -> DataFrame:
     timeline = probes.select(*keys, at).distinct().unionByName(changes, allowMissingColumns=True)
     readings = with_running_sum(timeline, keys, at, "_change", name).where("_change IS NULL")
     return probes.join(readings, [*keys, at]).select(*probes.columns, name)
@@ -107,13 +116,16 @@ def _join_pieces(pieces: DataFrame, key: str, values: Sequence[str]) -> DataFram
     )
 
 
-def _with_running_parts(
-    events: DataFrame, keys: Sequence[str], at: str, value: str, aggregate: Callable[[str], Column]
+def _with_neighbour(
+    events: DataFrame, key: str, at: str, order: Sequence[Column], value: str, name: str
 ) -> DataFrame:
-    """Add the aggregate over the event's hour so far, and the one over the key's earlier hours."""
-    sliced, hour = events.withColumn("_hour", hour_number(at)), [*keys, "_hour"]
-    so_far = Window.partitionBy(*hour).orderBy(at)
-    earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = sliced.groupBy(*hour).agg(aggregate(value).alias(value))
-    carried = hours.select(*hour, aggregate(value).over(earlier).alias("_before_hour"))
-    return sliced.withColumn("_in_hour", aggregate(value).over(so_far)).join(carried, hour, "left")
+    in_hour = Window.partitionBy(key, "_hour").orderBy(*order)
+    opens_hour = F.lag(at).over(in_hour).isNull()
+    closes_hour = F.lead(at).over(in_hour).isNull()
+    local = events.withColumn("_hour", hour_number(at)).withColumns(
+        {name: F.lag(value).over(in_hour), "_opens": opens_hour, "_closes": closes_hour}
+    )
+    hour_of_inner_row = F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_hour"))
+    across_hours = Window.partitionBy(key, hour_of_inner_row).orderBy(*order)
+    neighbour = F.when(F.col("_opens"), F.lag(value).over(across_hours)).otherwise(F.col(name))
+    return local.select(*events.columns, neighbour.alias(name))

@@ -2,9 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions import utc
 from spokewise.functions.fields import coerced_id
 from spokewise.functions.geodesic import geodesic_km
 from spokewise.operators.as_of import History
@@ -18,7 +19,7 @@ from spokewise.operators.stations import (
     station_locations,
     usable_stations,
 )
-from spokewise.operators.timelines import runs
+from spokewise.operators.timelines import runs, with_next
 from spokewise.schemas import COORDINATES, END, END_POINT, PAIR, START, START_POINT
 from spokewise.sources import tables
 from spokewise.sources.stored_table import StoredTable
@@ -67,23 +68,14 @@ def pair_distances_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_pairs_as_of(rides: DataFrame, feed: DataFrame) -> DataFrame:
     """Rides and kilometres per pair, over the rides begun after both stations first reported.
 
-    Rides are counted per pair of stays before anything is measured. Where a long history makes a
-    shuffle necessary, identical rides are counted first, so that their copies travel as one row.
+    Rides are counted per pair of locations before anything is measured.
     """
     history = History(location_periods(feed), "station_id")
-    counted = dated_rides(moving_rides(rides))
-    if history.is_short:
-        placed = counted.select(*PAIR, "start_date", F.lit(1).alias("ride_count"))
-    else:
-        placed = count_by_pair(counted, "start_date")
-    placed = history.with_period(placed, START, "start_date", "start_stay")
-    placed = history.with_period(placed, END, "start_date", "end_stay")
-    stays = history.periods.select("station_id", "valid_from", *LOCATION)
+    placed = dated_rides(moving_rides(rides)).select(*PAIR, "start_date")
+    for station, point in ((START, START_POINT), (END, END_POINT)):
+        placed = history.attach(placed, station, "start_date", **dict(zip(point, LOCATION)))
     return (
-        placed.groupBy(*PAIR, "start_stay", "end_stay")
-        .agg(F.sum("ride_count").alias("ride_count"))
-        .join(stays.toDF(START, "start_stay", *START_POINT), [START, "start_stay"])
-        .join(stays.toDF(END, "end_stay", *END_POINT), [END, "end_stay"])
+        count_by_pair(placed, *COORDINATES)
         .withColumn("total_distance", F.col("ride_count") * geodesic_km())
         .groupBy(*PAIR)
         .agg(*ride_totals())
@@ -143,6 +135,68 @@ def find_outages(feed: DataFrame) -> DataFrame:
     return spells.select("station_id", "began_at", "ended_at", "state", "reading_count")
 
 
+def lost_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the rides that were lost to an empty station, by station and hour of the day."""
+    return estimate_lost_rides(
+        tables.read_rides(spark, data_dir), tables.read_station_feed(spark, data_dir)
+    )
+
+
+def estimate_lost_rides(rides: DataFrame, feed: DataFrame) -> DataFrame:
+    """Hours with and without bikes, ``served_rides`` and ``lost_rides``, per station and UTC hour.
+
+    A reading of the stock holds until the station's next one, and the last holds for no time.
+    Riders are taken to come as often while a station is empty as they set out while it is stocked.
+    ``lost_rides`` is null for an hour of the day in which it never was.
+    """
+    readings = with_columns_once(feed, station_id=coerced_id(feed, "id")).where(
+        F.col("station_id").isNotNull() & (F.col("bikes_count") >= 0)
+    )
+    stock = _one_per_instant(readings, "bikes_count").select(
+        "station_id",
+        F.col("reported_at").alias("valid_from"),
+        (F.col("bikes_count") > 0).alias("stocked"),
+    )
+    followed = with_next(stock, "station_id", "valid_from", "stocked", "valid_from", "valid_to")
+    history = History(followed.where(F.col("valid_to").isNotNull()), "station_id")
+    served = (
+        history.attach(rides.select(START, "start_date"), START, "start_date", stocked="stocked")
+        .where("stocked")
+        .groupBy(F.col(START).alias("station_id"), utc.hour_of_day("start_date").alias("hour_of_day"))
+        .count()
+    )
+    hours = _hours_held(history.periods)
+    return hours.join(served, ["station_id", "hour_of_day"], "left").select(
+        *hours.columns,
+        F.zeroifnull("count").alias("served_rides"),
+        F.try_divide(F.zeroifnull("count") * F.col("empty_hours"), "stocked_hours").alias("lost_rides"),
+    )
+
+
+def _hours_held(periods: DataFrame) -> DataFrame:
+    """Time with and without stock by hour of the day. A period of any length makes at most 24 rows."""
+    hour = utc.SECONDS_PER_HOUR * utc.MICROS_PER_SECOND
+
+    def micros_of_that_hour_before(instant: str) -> Column:
+        time_of_day = F.pmod(F.unix_micros(instant), F.lit(24 * hour))
+        today = F.least(F.greatest(time_of_day - F.col("hour_of_day") * hour, F.lit(0)), F.lit(hour))
+        return F.unix_date(utc.day(instant)) * hour + today
+
+    first, last = utc.hour_number("valid_from"), utc.hour_number("valid_to")
+    held = micros_of_that_hour_before("valid_to") - micros_of_that_hour_before("valid_from")
+    return (
+        periods.withColumn("hour", F.explode(F.sequence(first, F.least(last, first + 23))))
+        .withColumn("hour_of_day", F.pmod("hour", F.lit(24)).cast("int"))
+        .withColumn("held", held)
+        .where("held > 0")
+        .groupBy("station_id", "hour_of_day")
+        .agg(
+            (F.expr("sum(if(stocked, held, 0))") / hour).alias("stocked_hours"),
+            (F.expr("sum(if(stocked, 0, held))") / hour).alias("empty_hours"),
+        )
+    )
+
+
 def _one_per_instant(readings: DataFrame, *values: str) -> DataFrame:
     """The timed readings; of several for one station and instant, the largest reading id."""
     return (

@@ -3,17 +3,21 @@
 These jobs count each rental once, in its current version.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import utc
 from spokewise.operators.balances import daily_balances
 from spokewise.operators.distances import measured_rentals, with_distance
+from spokewise.operators.ranking import top_per_key
 from spokewise.operators.rides import current_rentals, moving_rides, ride_ends
 from spokewise.operators.stations import station_locations
-from spokewise.operators.timelines import with_previous
+from spokewise.operators.timelines import with_count_so_far, with_next, with_previous
 from spokewise.schemas import END, PAIR, START
 from spokewise.sources import tables
+from spokewise.workspace import materialise
 
 
 def bike_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +92,42 @@ def find_daily_peaks(rides: DataFrame) -> DataFrame:
         (out_at_midnight + F.col("highest")).alias("peak_rentals"),
         F.col("highest_at").alias("peak_at"),
     ).where(F.col("rentals_started") > 0)
+
+
+def passed_over_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find probably faulty bikes, by how many riders took another bike while they stood docked."""
+    return find_passed_over_bikes(tables.read_rides(spark, data_dir))
+
+
+def find_passed_over_bikes(rides: DataFrame) -> DataFrame:
+    """Each bike's wait at a station during which the most other rentals began there, if any did.
+
+    A wait lasts from the end of a rental to the start of the bike's next, or for ever. One that
+    ends at another station is left out, since a van took the bike at an unknown time. Waits are
+    never paired with rentals: the station's count of departures is read off at both their ends.
+    """
+    rentals = current_rentals(rides, *PAIR, "start_date", "end_date", "bike_id")
+    known = materialise(rentals.dropna(subset=["bike_id", "start_date"]))
+    departures = known.select(F.col(START).alias("station_id"), F.col("start_date").alias("at"))
+    hired = known.withColumn("hire", F.struct(START, "start_date"))
+    waits = materialise(
+        with_next(hired, "bike_id", "start_date", "rental_id", "hire", "next")
+        .where(F.col(END).isNotNull() & (F.col("end_date") >= F.col("start_date")))
+        .where(F.col("next").isNull() | (F.col("next")[START] == F.col(END)))
+        .select("start_date", "bike_id", "rental_id", END, "end_date", "next.start_date")
+        .toDF("start_date", "bike_id", "rental_id", "station_id", "waiting_from", "waiting_until")
+    )
+    last_moment = F.coalesce(
+        utc.shifted("waiting_until", -timedelta.resolution), departures.agg(F.max("at")).scalar()
+    )
+    probes = waits.withColumn("last_moment", last_moment).selectExpr(
+        *waits.columns, "stack(2, waiting_from, -1, last_moment, 1) AS (at, sign)"
+    )
+    passed = (
+        with_count_so_far(probes, departures, ["station_id"], "at", "departed")
+        .groupBy(*waits.columns)
+        .agg(F.sum(F.col("sign") * F.col("departed")).alias("pass_count"))
+        .where(F.col("pass_count") > 0)
+    )
+    worst_first = [F.desc("pass_count"), "start_date", "rental_id"]
+    return top_per_key(passed, ["bike_id"], worst_first, 1, "rank").drop("rank", "start_date")

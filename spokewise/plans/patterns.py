@@ -19,7 +19,7 @@ from spokewise.workspace import materialise
 MIN_PAIR_KM = 0.001
 
 _HOURS = range(24)
-_PROFILES_PER_TASK = 100_000
+_TRAINING_PARTITIONS = 16
 
 
 def gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,15 +92,14 @@ def cluster_by_rhythm(rides: DataFrame, clusters: int = 4, least_rides: int = 10
 def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     """Label each profile with one of ``clusters`` non-empty clusters, or itself if they are few.
 
-    K-means draws its first centres by position, so the points are laid out in a way that depends
-    on the data alone. In the rare case that a cluster ends up empty, the next seed is tried.
+    K-means draws its first centres by position, so the points get one fixed layout on any
+    cluster. In the rare case that a cluster ends up empty, the next seed is tried.
     """
     points = profiles.groupBy("profile").count()
-    point_count = points.count()
-    if point_count <= clusters:
+    if points.count() <= clusters:
         return profiles.withColumn("cluster", F.col("profile"))
     features = array_to_vector(F.col("profile"))
-    laid_out = points.repartition(1 + point_count // _PROFILES_PER_TASK, "profile")
+    laid_out = points.repartition(_TRAINING_PARTITIONS, "profile")
     training = laid_out.sortWithinPartitions("profile").withColumn("features", features)
     k_means = KMeans(k=clusters, initSteps=clusters, weightCol="count", predictionCol="cluster")
     k_means.setTol(0.0).setMaxIter(1_000)

@@ -4,8 +4,7 @@ Each is fitted on counts and sums, so training shuffles no single rides.
 """
 
 import math
-from datetime import UTC, date, datetime, timedelta
-from statistics import fmean, median
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,16 +21,6 @@ from spokewise.workspace import materialise
 TRAIN_BEFORE = datetime(2024, 3, 1, tzinfo=UTC)
 ORDINARY_SECONDS = (60, 7_200)
 
-FIRST_TRAINING_DAY = date(2023, 12, 1)
-FIRST_FORECAST_DAY = date(2024, 3, 18)
-FORECAST_DAYS = 14
-
-# A station's weekday pattern is blended with the network's as if this many rides backed the latter.
-_NETWORK_PATTERN_RIDES = 100
-_BUSY_DAY_QUANTILE = 0.9
-_RECENT_WEEKS = 5
-_LEAST_GROWTH, _MOST_GROWTH = 0.8, 1.25
-
 _DURATION_BANDS_PER_DOUBLING = 3
 _VOTE_REACH_BANDS = 2
 _VOTE_AT_ANY_DURATION = 0.5
@@ -80,82 +69,6 @@ def predict_durations(
     )
 
 
-def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each station's daily departures two weeks ahead, beside what then happened."""
-    return forecast_departures(tables.read_rides(spark, data_dir))
-
-
-def forecast_departures(
-    rides: DataFrame,
-    first_training_day: date = FIRST_TRAINING_DAY,
-    first_forecast_day: date = FIRST_FORECAST_DAY,
-    days: int = FORECAST_DAYS,
-) -> DataFrame:
-    """``forecast_rides`` and ``actual_rides`` per day, for each station with a training ride.
-
-    The forecast is the station's mean for the weekday, steadied by the network's weekday pattern
-    where the station has few rides, times the network's recent growth. A freak day counts as no
-    more than twice one of the station's busy days.
-    """
-    training_days = _days_from(first_training_day, (first_forecast_day - first_training_day).days)
-    if len(training_days) < _RECENT_WEEKS * utc.DAYS_PER_WEEK:
-        raise ValueError(f"training must span at least {_RECENT_WEEKS} weeks")
-    forecast_days = _days_from(first_forecast_day, days)
-    daily = materialise(
-        valid_rides(rides)
-        .groupBy(START, utc.day("start_date").alias("day"))
-        .agg(F.count("*").alias("rides"))
-        .where(F.col("day").between(first_training_day, forecast_days[-1]))
-    )
-    busy_day = F.percentile_approx("rides", _BUSY_DAY_QUANTILE).over(Window.partitionBy(START))
-    training = daily.where(F.col("day") < first_forecast_day).withColumns(
-        {"capped": F.least("rides", 2 * busy_day), "weekday": F.weekday("day")}
-    )
-    totals = training.groupBy(START).agg(F.sum("capped").alias("total"))
-    by_weekday = training.groupBy(START, "weekday").agg(F.sum("capped").alias("on_weekday"))
-    day_sums = training.groupBy("day").sum("capped", "rides").collect()
-    network = dict.fromkeys(training_days, 0) | {day: capped for day, capped, _ in day_sums}
-    growth = _recent_growth(list(network.values()), sum(rides for *_, rides in day_sums))
-
-    borrowed = _NETWORK_PATTERN_RIDES * F.col("network_share")
-    share = (F.zeroifnull("on_weekday") + borrowed) / (F.col("total") + _NETWORK_PATTERN_RIDES)
-    forecast = F.col("total") * share / F.col("such_days") * growth
-    return (
-        totals.select("*", F.inline(F.array(*(_outlook(day, network) for day in forecast_days))))
-        .join(by_weekday, [START, "weekday"], "left")
-        .join(daily, [START, "day"], "left")
-        .select(START, "day", F.zeroifnull("rides"), forecast)
-        .toDF(START, "forecast_day", "actual_rides", "forecast_rides")
-    )
-
-
-def _days_from(first: date, count: int) -> list[date]:
-    return [first + timedelta(days=n) for n in range(count)]
-
-
-def _outlook(day: date, network: dict[date, int]) -> Column:
-    """A day, with how often training saw its weekday and what share of all rides fell on it."""
-    alike = [rides for past, rides in network.items() if past.weekday() == day.weekday()]
-    return F.struct(
-        F.lit(day).alias("day"),
-        F.lit(day.weekday()).alias("weekday"),
-        F.lit(len(alike)).alias("such_days"),
-        F.lit(sum(alike) / max(sum(network.values()), 1)).alias("network_share"),
-    )
-
-
-def _recent_growth(capped: list[int], all_rides: int) -> float:
-    """The factor that takes the mean capped day to that of the median recent week.
-
-    The level is kept near the plain mean of all rides, so a few odd weeks cannot carry it far.
-    """
-    latest_first, week = capped[::-1], utc.DAYS_PER_WEEK
-    recent = median(fmean(latest_first[n * week : (n + 1) * week]) for n in range(_RECENT_WEEKS))
-    plain_mean = all_rides / len(capped)
-    level = min(max(recent, _LEAST_GROWTH * plain_mean), _MOST_GROWTH * plain_mean)
-    return level / (fmean(capped) or 1)
-
-
 def destination_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn where rides end, to suggest an end station for the rides that lack one."""
     return predict_destinations(tables.read_rides(spark, data_dir))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.plans import demand, dockless, patterns, predictions
+from spokewise.plans import demand, dockless, forecast, patterns, predictions
 from spokewise.sources import tables
 from tests.support import (
     PAIRS,
@@ -89,19 +89,19 @@ def test_a_destination_follows_the_duration_if_that_has_helped(spark, long_rides
 def test_the_forecast_beats_the_weekday_mean_and_last_weeks_count(spark, sample_dir):
     sql = "SELECT start_station_id, ride_day, count(*) FROM $dated_rides GROUP BY ALL"
     counts = {(station, day): n for station, day, n in query_rows(sample_dir, sql)}
-    first, cut = predictions.FIRST_TRAINING_DAY, predictions.FIRST_FORECAST_DAY
+    first, cut = forecast.FIRST_TRAINING_DAY, forecast.FIRST_FORECAST_DAY
     training_days = [first + timedelta(n) for n in range((cut - first).days)]
     trained = sorted({station for station, day in counts if day and first <= day < cut})
-    forecast = rows(predictions.station_demand_forecast(spark, sample_dir))
+    found = rows(forecast.station_demand_forecast(spark, sample_dir))
     keys = [(station, cut + timedelta(n)) for station in trained for n in range(14)]
-    assert [row[:3] for row in forecast] == [(*key, counts.get(key, 0)) for key in keys]
+    assert [row[:3] for row in found] == [(*key, counts.get(key, 0)) for key in keys]
 
     histories = [
         [counts.get((station, past), 0) for past in training_days if (day - past).days % 7 == 0]
         for station, day in keys
     ]
     mean, last = np.array([(np.mean(history), history[-1]) for history in histories]).T
-    actual, predicted = np.array([row[2:] for row in forecast]).T
+    actual, predicted = np.array([row[2:] for row in found]).T
     errors = [((guess - actual) ** 2).sum() for guess in (predicted, mean, last)]
     assert errors[0] == min(errors) and predicted.min() >= 0
     assert predicted.sum() == pytest.approx(mean.sum(), rel=0.3)
@@ -111,16 +111,28 @@ def test_the_forecast_ignores_rides_outside_training(spark, awkward_dir):
     rides = tables.read_rides(spark, awkward_dir)
     training = rides.where(F.col("start_date").between(at("2023-12-01"), at("2024-03-17")))
     of_all, of_training = (
-        predictions.forecast_departures(part).drop("actual_rides") for part in (rides, training)
+        forecast.forecast_departures(part).drop("actual_rides") for part in (rides, training)
     )
     assert rows(of_all) == rows(of_training) != []
 
 
+def test_opposite_weekly_rhythms_are_forecast_without_error(spark):
+    days = [at("2023-12-01") + timedelta(n) for n in range(122)]
+    weekly = [
+        (station, 9, day, 60)
+        for station in (0, 1)
+        for day in days
+        for _ in range(10 if (day.weekday() < 5) == station else 2)
+    ]
+    found = rows(forecast.forecast_departures(ride_rows(spark, TIMED_PAIR, weekly)))
+    assert len(found) == 28 and all(actual == predicted for *_, actual, predicted in found)
+
+
 def test_a_freak_day_does_not_become_a_weekly_peak(spark):
     steady = [(1, 2, at("2023-12-01") + timedelta(n), 60) for n in range(108) for _ in range(10)]
     freak = 1_000 * [(1, 2, at("2024-01-10"), 60)]
-    forecast = rows(predictions.forecast_departures(ride_rows(spark, TIMED_PAIR, steady + freak)))
-    assert max(row[3] for row in forecast) < 1.1 * min(row[3] for row in forecast)
+    found = rows(forecast.forecast_departures(ride_rows(spark, TIMED_PAIR, steady + freak)))
+    assert max(row[3] for row in found) < 1.1 * min(row[3] for row in found)
 
 
 def test_rhythm_clusters_are_settled_and_repeatable(spark, sample_dir):

@@ -9,22 +9,14 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.geodesic import EQUATORIAL_RADIUS_KM
 from spokewise.jobs import all_jobs
-from spokewise.operators import as_of, distances
-from spokewise.operators.timelines import runs, with_previous, with_running_sum
+from spokewise.operators.as_of import History
+from spokewise.operators.timelines import runs, with_next, with_previous, with_running_sum
 from spokewise.plans import dockless, feed, fleet, quality, steps, upkeep
 from spokewise.sources import tables
 from spokewise.sql_specs import sql_spec
 from tests.support import assert_same_table, final_plan, query, rows
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    spark.conf.set(setting, "-1")
-    yield
-    spark.conf.unset(setting)
-
-
 @pytest.fixture
 def written_plans(monkeypatch):
     """The plans of all frames that are written as Parquet during the test."""
@@ -69,12 +61,19 @@ def test_the_distance_report_measures_pairs_and_broadcasts_one_lookup(spark, sam
     [
         "approx_distinct_usage",
         "approx_heavy_routes",
+        "bike_mileage",
         "bike_relocations",
         "demand_anomalies",
         "distance_refresh_after_moves",
+        "enriched_ride_table",
         "gravity_model",
+        "implausible_rides",
+        "lost_demand",
         "monthly_route_change",
+        "pair_distances_as_of",
+        "passed_over_bikes",
         "report_preview",
+        "station_change_effects",
         "station_demand_forecast",
         "station_flow_balance",
         "top_routes",
@@ -90,6 +89,12 @@ def test_rides_are_scanned_once_and_never_paired_blindly(spark, sample_dir, writ
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
+def test_a_backfill_scans_each_of_its_two_loads_once(spark, sample_dir, written_plans):
+    upkeep.daily_pair_backfill(spark, sample_dir)
+    assert sum(len(re.findall(r"FileScan .*rides\.parquet", plan)) for plan in written_plans) == 2
+    assert "rides.parquet" not in written_plans[-1]
+
+
 def test_a_payload_is_parsed_once(spark, sample_dir):
     ids = steps.checked_export_ids(spark, sample_dir).dropna().where("start_station_id > 0")
     assert final_plan(ids).count("from_json") == 1
@@ -101,7 +106,7 @@ def test_copies_of_a_rental_are_dropped_before_the_shuffle(spark, sample_dir):
 
 
 def test_a_monthly_load_is_a_filter_that_reaches_the_files(spark, sample_dir):
-    load = upkeep.monthly_loads(tables.read_rides(spark, sample_dir))["2024-01"]
+    _, load, *_ = upkeep.monthly_loads(tables.read_rides(spark, sample_dir)).values()
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(loaded_at", final_plan(load))
 
 
@@ -119,24 +124,32 @@ def test_a_very_long_track_counts_in_full(spark):
     assert rows(found) == [pytest.approx((0, 200_001, two_degrees, two_degrees, 1))]
 
 
-def test_stations_too_many_to_broadcast_are_joined_by_shuffle(
-    spark, awkward_dir, without_broadcasts, monkeypatch
-):
-    monkeypatch.setattr(distances, "MAX_STATIONS_FOR_PAIR_BROADCAST", 0)
+def test_stations_too_many_to_broadcast_are_joined_by_shuffle(spark, awkward_dir, without_broadcasts):
     result = fleet.bike_mileage(spark, awkward_dir)
     assert "Broadcast" not in final_plan(result)
     assert_same_table(result.toArrow(), query(awkward_dir, sql_spec("bike_mileage")))
 
 
 def test_a_history_too_long_to_broadcast_gives_the_same_distances(
-    spark, awkward_dir, without_broadcasts, monkeypatch
+    spark, awkward_dir, without_broadcasts
 ):
-    expected = query(awkward_dir, sql_spec("pair_distances_as_of"))
-    for limit in (0, 10_000):
-        monkeypatch.setattr(as_of, "MAX_BROADCAST_PERIODS_PER_KEY", limit)
-        result = feed.pair_distances_as_of(spark, awkward_dir)
-        assert ("Broadcast" in final_plan(result)) == bool(limit)
-        assert_same_table(result.toArrow(), expected)
+    result = feed.pair_distances_as_of(spark, awkward_dir)
+    assert "Broadcast" not in final_plan(result)
+    assert_same_table(result.toArrow(), query(awkward_dir, sql_spec("pair_distances_as_of")))
+
+
+def test_a_restless_key_with_a_stray_date_keeps_few_periods_in_a_bucket(spark):
+    periods = spark.range(5_000).selectExpr(
+        "1 AS key",
+        "id AS period",
+        "timestamp_seconds(if(id = 0, -1e9, id * 60)) AS valid_from",
+        "timestamp_seconds(if(id < 4999, id * 60 + 60, NULL)) AS valid_to",
+    )
+    history = History(periods, "key")
+    events = spark.range(0, 400_000, 30).selectExpr("id", "1 AS key", "timestamp_seconds(id) AS at")
+    found = history.attach(events, "key", "at", period="period").select("id", "period")
+    assert rows(found) == [(second, min(second // 60, 4_999)) for second in range(0, 400_000, 30)]
+    assert history._by_bucket.groupBy("_bucket").count().where("count > 3").count() <= 2
 
 
 def test_hour_by_hour_equals_one_window_over_the_whole_key(hot_events):
@@ -144,6 +157,8 @@ def test_hour_by_hour_equals_one_window_over_the_whole_key(hot_events):
     expected = hot_events.withColumns(
         {"previous": F.lag("value").over(whole), "total": F.zeroifnull(F.sum("value").over(whole))}
     )
+    followed = with_next(hot_events, "key", "at", "id", "value", "next")
+    assert rows(followed) == rows(hot_events.withColumn("next", F.lead("value").over(whole)))
     chained = with_previous(hot_events, "key", "at", "id", "value", "previous")
     assert rows(with_running_sum(chained, ["key"], "at", "value", "total")) == rows(expected)
 

@@ -1,13 +1,24 @@
 """Analyses on a handful of rows, with results that were worked out by hand."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from spokewise import schemas
-from spokewise.plans import demand, dockless, feed, fleet, routes
-from tests.support import POINTS, P, Q, at, frame, ride_rows, rows
+from spokewise.plans import (
+    demand,
+    dockless,
+    feed,
+    fleet,
+    network,
+    openings,
+    quality,
+    routes,
+    totals,
+    upkeep,
+)
+from tests.support import P_TO_Q_KM, PAIRS, POINTS, P, Q, at, frame, ride_rows, rows
 
 DATED_PAIR = "start_station_id end_station_id start_date"
 
@@ -16,6 +27,15 @@ def on(day: int, time: str = "12:00"):
     return at(f"2024-01-{day:02} {time}")
 
 
+def km(rides: float = 1):
+    return pytest.approx(rides * P_TO_Q_KM)
+
+
+@pytest.fixture
+def two_stations(spark):
+    return frame(spark, POINTS, [(1, *P), (2, *Q)])
+
+
 def test_a_closure_stands_out_although_its_day_has_no_row(spark):
     arrivals = [(1, end, on(day)) for end in range(1, 7) for day in range(1, 7) for _ in range(24)]
     still_open = [ride for ride in arrivals if ride[1:] != (2, on(3))]
@@ -83,3 +103,147 @@ def test_a_trip_between_equally_near_stations_goes_to_the_smaller_id(spark):
     stations = frame(spark, POINTS, [(9, 0, 0.001), (8, 0, -0.001), (6, *P), (5, *P)])
     trips = frame(spark, schemas.GPS_TRIPS, [(1, 0, 0, *P), (1, 0, 0, *P), (2, *P, *Q)])
     assert rows(dockless.count_snapped_trips(trips, stations).drop("total_distance")) == [(8, 5, 1)]
+
+
+def test_a_rental_exactly_on_a_limit_is_plausible(spark, two_stations):
+    at_40_kmh = P_TO_Q_KM / 40 * 3600
+    cases = [
+        (1, 60, 120, None),
+        (1, 60, 121, "duration_mismatch"),
+        (1, 59.999999, None, "false_start"),
+        (2, 86_400, None, None),
+        (2, 86_400.000001, None, "too_long"),
+        (2, at_40_kmh + 1e-6, None, None),
+        (2, at_40_kmh - 1e-6, None, "too_fast"),
+        (9, 0, None, None),
+        (9, -1e-6, None, "ends_before_start"),
+    ]
+    table = [(1, end, on(1), on(1) + timedelta(seconds=s), stated) for end, s, stated, _ in cases]
+    rides = ride_rows(spark, f"{DATED_PAIR} end_date duration", table)
+    expected = [(rental, case[-1]) for rental, case in enumerate(cases) if case[-1]]
+    assert rows(quality.flag_implausible_rentals(rides, two_stations)) == expected
+
+
+def test_of_versions_loaded_together_the_greater_is_enriched(spark, two_stations):
+    versions = [
+        (7, 1, None, on(1), 100),
+        (7, 1, 2, at("2024-01-31 23:59:59"), 1_800),
+        (8, 1, 1, None, 0),
+        (9, 9, 9, on(1), 60),
+        (10, 1, 2, on(1), 60),
+        (10, 2, None, on(1), 60),
+    ]
+    rides = ride_rows(spark, f"rental_id {DATED_PAIR} duration", versions)
+    assert [(row[0], *row[-3:]) for row in rows(upkeep.enrich_rentals(rides, two_stations))] == [
+        (7, "2024-01", km(), km(2)),
+        (8, "unknown", 0, None),
+        (9, "2024-01", None, None),
+    ]
+
+
+def test_an_odometer_stands_still_in_a_month_without_measured_rentals(spark, two_stations):
+    rentals = [(1, 2, on(1), 5), (1, 1, on(2), 5), (1, 9, at("2024-02-01"), 5)]
+    rentals += [(2, 1, at("2024-04-01"), 5), (1, 2, None, 5), (1, 2, on(1), None)]
+    rides = ride_rows(spark, f"{DATED_PAIR} bike_id", rentals)
+    assert rows(fleet.read_odometers(rides, two_stations)) == [
+        (5, "2024-01", 2, 2, km(), km()),
+        (5, "2024-02", 1, 0, 0, km()),
+        (5, "2024-04", 1, 1, km(), km(2)),
+    ]
+
+
+def readings(spark, columns, values):
+    named = (dict(zip(columns.split(), row), reading_id=n) for n, row in enumerate(values))
+    return frame(spark, schemas.STATION_FEED, named)
+
+
+def test_a_ride_at_the_instant_of_a_move_takes_the_new_place(spark):
+    places = [(1, P, on(1)), (2, P, on(2)), (2, (0, 0), on(4)), (2, Q, on(4))]
+    texts = [(str(station), *map(str, point), when) for station, point, when in places]
+    starts = [on(1), on(2), on(4, "11:59:59.999999"), on(4), at("2030-01-01"), None]
+    found = feed.measure_pairs_as_of(
+        ride_rows(spark, DATED_PAIR, [(1, 2, start) for start in starts]),
+        readings(spark, "id latitude longitude reported_at", texts),
+    )
+    assert rows(found) == [(1, 2, 4, km(2))]
+
+
+def test_a_model_called_all_stays_apart_from_the_subtotal(spark, two_stations):
+    table = [(1, 2, on(7, "23:59:59"), " ALL "), (2, 1, on(6, "00:00"), " "), (1, 1, on(6), "x")]
+    cube = totals.build_cube(ride_rows(spark, f"{DATED_PAIR} bike_model", table), two_stations)
+    assert rows(cube) == [
+        (month, day_type, model, count, km(count))
+        for month in ("2024-01", "ALL")
+        for day_type in ("ALL", "weekend")
+        for model, count in (("ALL", 2), ("all", 1), ("unknown", 1))
+    ]
+
+
+def test_zones_round_down_below_zero_and_wrap_at_the_date_line(spark):
+    stations = frame(spark, POINTS, [(1, -0.001, -0.001), (2, -0.002, -0.002), (3, 0.0, 180.0)])
+    flows = totals.total_by_zone(frame(spark, PAIRS, [(1, 2), (2, 1), (2, 1), (1, 3)]), stations)
+    assert [row[:-1] for row in rows(flows)] == [(-1, -1, -1, -1, 2, 3), (-1, -1, 0, -18_000, 1, 1)]
+
+
+def test_a_week_average_reaches_back_six_calendar_days(spark, two_stations):
+    rides = ride_rows(spark, DATED_PAIR, [(1, 2, on(day)) for day in (1, 1, 7, 8)])
+    assert rows(totals.total_by_day(rides, two_stations)) == [
+        (date(2024, 1, 1), 2, km(2), km(2 / 7), km(2)),
+        (date(2024, 1, 7), 1, km(), km(3 / 7), km(3)),
+        (date(2024, 1, 8), 1, km(), km(2 / 7), km(4)),
+    ]
+
+
+def test_travel_times_are_ranks_and_never_interpolated(spark, two_stations):
+    timed = [(1, 2, 360 * n) for n in range(11)] + [(1, 9, n) for n in range(1, 12)]
+    rides = ride_rows(spark, "start_station_id end_station_id duration", timed)
+    expected = [(1, 2, 10, 1_800, 3_240, km(2)), (1, 9, 11, 6, 10, None)]
+    assert rows(routes.measure_travel_times(rides, two_stations)) == expected
+
+
+def test_cells_of_three_trips_touch_at_a_corner_and_copies_count_once(spark):
+    ends = 3 * [(-0.0005, -0.0005), (0.0005, 0.0005), (0.0025, 0.0005)] + 2 * [(0.0015, 0.0005)]
+    trips = [{"trip_id": n, "end_latitude": y, "end_longitude": x} for n, (y, x) in enumerate(ends)]
+    found = dockless.find_hotspots(frame(spark, schemas.GPS_TRIPS, [*trips, trips[-1]]))
+    assert rows(found) == [(-1, -1, 2, 6), (2, 0, 1, 3)]
+
+
+def test_the_fourth_of_equal_partners_is_left_out_of_the_group(spark):
+    rides = frame(spark, PAIRS, [(9, 1), (2, 9), (9, 3), (9, 4), (4, 4), (5, None)])
+    expected = [(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 4, 1), (9, 1, 4)]
+    assert rows(network.group_stations(rides)) == expected
+
+
+def test_balancing_shares_departures_out_by_the_arrival_targets(spark):
+    rides = frame(spark, PAIRS, [(1, 2), (1, 3), *6 * [(1, None)], *2 * [(None, 3)]])
+    expected = [(1, 2, 1, pytest.approx(2)), (1, 3, 1, pytest.approx(6))]
+    assert rows(network.balance_pair_counts(rides)) == expected
+
+
+def test_lost_rides_follow_the_rate_of_the_same_hour_while_stocked(spark):
+    stock = [("08:30", 0), ("08:30", 4), ("09:15", 0), ("09:30", -1), ("11:00", 3)]
+    starts = ["08:29", "08:30", "09:00", "09:14:59", "09:15", "11:00"]
+    found = feed.estimate_lost_rides(
+        ride_rows(spark, DATED_PAIR, [(7, None, on(1, time)) for time in starts]),
+        readings(spark, "id reported_at bikes_count", [("007", on(1, t), n) for t, n in stock]),
+    )
+    assert rows(found) == [(7, 8, 0.5, 0, 1, 0), (7, 9, 0.25, 0.75, 2, 6), (7, 10, 0, 1, 0, None)]
+
+
+def test_an_opening_that_only_takes_rides_from_a_neighbour_has_no_lift(spark):
+    places = [(1, 0.0, date(2024, 1, 15)), (2, 0.004, None), (3, 0.005, date(2020, 1, 1))]
+    listed = [{"id": n, "latitude": y, "longitude": 0.0, "install_date": d} for n, y, d in places]
+    days = {1: [15, 28, 28, 29], 2: [1, 14, 20], 3: [14, 15], 99: [20]}
+    rides = ride_rows(spark, DATED_PAIR, [(n, 1, on(day)) for n in days for day in days[n]])
+    found = openings.measure_change_effects(rides, frame(spark, schemas.STATIONS, listed))
+    assert rows(found) == [(1, "opened", date(2024, 1, 15), 0, 3, 2, 1, 2.0, 1.0)]
+
+
+def test_a_bike_is_passed_over_only_strictly_within_a_wait_at_one_station(spark):
+    waiting = [(9, 1, on(1), on(2), 5), (1, 2, on(5), on(6), 5), (3, None, on(20), on(21), 5)]
+    for_ever = [(9, 2, on(1), on(8), 6)]
+    others = [(1, None, on(day), None, 7) for day in (2, 3, 4, 5)]
+    others += [(2, None, on(day), None, 7) for day in (7, 8, 30)]
+    rides = ride_rows(spark, f"{DATED_PAIR} end_date bike_id", waiting + for_ever + others)
+    expected = [(5, 0, 1, on(2), on(5), 2), (6, 3, 2, on(8), None, 1)]
+    assert rows(fleet.find_passed_over_bikes(rides)) == expected
