@@ -2,123 +2,153 @@
 
 See V. D. Blondel and others, "Fast unfolding of communities in large networks", Journal of
 Statistical Mechanics (2008). There nodes move one at a time. Here many move in one sweep, chosen
-by hash so that a run can be repeated, and a sweep is kept only if it raises the modularity.
+by hash so that a run can be repeated, and a sweep is kept only if it raises the modularity. The
+search ends only when no move and no merger gains. As that can be a poor local optimum, several
+trials set out from different partitions, all in the same passes over the data, and the best wins.
 
 A node's volume is the weight of its links, and a community's size is the volume of its nodes.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.components import connected_components
-from spokewise.workspace import materialise
+from spokewise.operators.evaluation import spread_over_cores
+from spokewise.workspace import cached, materialise, release, supersede
 
-_SWEEPS_PER_LEVEL = 4
-_SHARE_OF_NODES_MOVED = 0.75
-
-# Sweeps end once all the moves on offer would raise the modularity by less than this fraction.
-_LEAST_RELATIVE_GAIN = 0.01
+_MEMBER = ("trial", "node", "volume", "community")
 
 
 @dataclass(frozen=True)
 class _Appraisal:
-    """Each node with its best move, the modularity as it is, and the gain that the moves offer."""
+    """One trial's nodes with their best moves, and the ``share`` of them to move next."""
 
     nodes: DataFrame
     modularity: int
-    gain: int
-    best_mover: int | None
+    best_gain: int
+    best_mover: int
+    share: float = 0.75
 
 
-def find_communities(links: DataFrame) -> DataFrame:
+def find_communities(links: DataFrame, random_splits: Sequence[int] = (2, 3, 4)) -> DataFrame:
     """Each ``node`` with its ``volume`` and its ``community``.
 
     ``links`` joins two different nodes ``a`` and ``b`` with a whole ``weight``; direction does not
-    matter. Every community is connected, and is named by its smallest node.
+    matter. Every community is connected, and is named by its smallest node. One trial begins with
+    every node alone, and one with each number of random groups in ``random_splits``.
     """
-    graph = _summed(links.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight"))
-    total = graph.agg(F.sum("weight")).first()[0] or 1
-    members = alone = _each_alone(graph)
-    level = graph
-    while (found := _improve(level, alone, total)) is not None:
-        members = _relabel(members, "community", found)
-        level = _summed(_relabel(_relabel(level, "a", found), "b", found))
-        alone = _each_alone(level)
-    members = _improve(graph, members, total) or materialise(members)
-
-    labels = members.select("node", "community")
+    trials = F.explode(F.lit(list(range(len(random_splits) + 1)))).alias("trial")
+    arcs = links.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight")
+    graph = _summed(arcs.select(trials, "*"))
+    total = graph.where("trial = 0").agg(F.sum("weight")).first()[0]
+    if total is None:
+        return _each_alone(graph).drop("trial")
+    groups = F.get(F.lit([None, *random_splits]).cast("array<int>"), "trial")
+    start = F.coalesce(F.pmod(F.xxhash64("trial", "node"), groups), "node")
+    members, scores = _improve(graph, _each_alone(graph).withColumn("community", start), total)
+    while True:
+        level = _summed(_relabel(_relabel(graph, "a", members), "b", members))
+        mergers, merged_scores = _improve(level, _each_alone(level), total)
+        merged = supersede(members, _relabel(members, "community", mergers))
+        release(level, mergers)
+        if merged_scores == scores:
+            break
+        members, scores = _improve(graph, merged, total)
+        release(merged)
+
+    winners = merged.where(F.col("trial") == max(sorted(scores), key=scores.get))
+    labels = winners.select("node", "community")
     inner_links = (
-        graph.where("a < b")
+        graph.where("trial = 0 AND a < b")
         .join(labels.toDF("a", "community"), "a")
         .join(labels.toDF("b", "community"), ["b", "community"])
     )
-    parts = connected_components(members, inner_links).toDF("node", "community")
-    return members.select("node", "volume").join(parts, "node")
+    parts = connected_components(winners, inner_links).toDF("node", "community")
+    return winners.select("node", "volume").join(parts, "node")
 
 
 def _summed(arcs: DataFrame) -> DataFrame:
     """One arc per two linked nodes and direction, and a loop, if only of weight 0, on each node."""
-    looped = arcs.selectExpr("a", "stack(2, b, weight, a, 0L) AS (b, weight)")
-    return materialise(looped.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+    looped = arcs.selectExpr("trial", "a", "stack(2, b, weight, a, 0L) AS (b, weight)")
+    return materialise(looped.groupBy("trial", "a", "b").agg(F.sum("weight").alias("weight")))
 
 
 def _each_alone(graph: DataFrame) -> DataFrame:
-    volumes = graph.groupBy("a").agg(F.sum("weight").alias("volume"))
-    return volumes.selectExpr("a AS node", "volume", "a AS community")
+    volumes = graph.groupBy("trial", "a").agg(F.sum("weight").alias("volume"))
+    return volumes.selectExpr("trial", "a AS node", "volume", "a AS community")
 
 
 def _relabel(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by its community."""
-    joined = rows.join(members.select("node", "community").toDF(column, "_community"), column)
+    labels = members.select("trial", "node", "community").toDF("trial", column, "_community")
+    joined = rows.join(labels, ["trial", column])
     return joined.withColumn(column, F.col("_community")).select(*rows.columns)
 
 
-def _improve(graph: DataFrame, members: DataFrame, total: int) -> DataFrame | None:
-    """Better communities after a few sweeps of moves, or None if no move is worth making.
+def _improve(graph: DataFrame, members: DataFrame, total: int) -> tuple[DataFrame, dict[int, int]]:
+    """Sweep until no move gains. Returns the members, and each trial's modularity.
 
     Moves that are good alone can be bad together. Then the sweep is tried again with half as many
     nodes; at worst it comes down to the single best move, which always gains.
     """
-    best = _appraise(graph, members, total)
-    share, sweeps = _SHARE_OF_NODES_MOVED, 0
-    for attempt in count():
-        if sweeps == _SWEEPS_PER_LEVEL or best.gain <= _LEAST_RELATIVE_GAIN * abs(best.modularity):
-            return best.nodes.select(*members.columns) if sweeps else None
-        trial = _appraise(graph, _move(best, share, attempt), total)
-        if trial.modularity > best.modularity:
-            best, sweeps = trial, sweeps + 1
-        else:
-            share /= 2
-
-
-def _move(appraisal: _Appraisal, share: float, attempt: int) -> DataFrame:
-    """The members after the best mover, and about ``share`` of the others, have moved.
+    with cached(spread_over_cores(graph, "a")) as by_node:
+        steps = [_best_moves(by_node, members, total)]
+        best = _appraise(steps[-1])
+        for attempt in count():
+            moved = [_move(state, attempt) for state in best.values() if state.best_gain > 0]
+            if not moved:
+                break
+            steps.append(_best_moves(by_node, _together(moved), total))
+            for trial, new in _appraise(steps[-1]).items():
+                old = best[trial]
+                gains = new.modularity > old.modularity
+                best[trial] = replace(new, share=1) if gains else replace(old, share=old.share / 2)
+    improved = materialise(_together(state.nodes for state in best.values()))
+    release(*steps)
+    return improved, {trial: state.modularity for trial, state in best.items()}
+
+
+def _together(trials: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, trials).select(*_MEMBER)
+
+
+def _appraise(nodes: DataFrame) -> dict[int, _Appraisal]:
+    figures = nodes.groupBy("trial").agg(F.sum("modularity"), F.max(F.struct("gain", "node")))
+    return {
+        trial: _Appraisal(nodes.where(F.col("trial") == trial), int(modularity), int(gain), node)
+        for trial, modularity, (gain, node) in figures.collect()
+    }
+
+
+def _move(appraisal: _Appraisal, attempt: int) -> DataFrame:
+    """The members after the best mover, and its share of the others, have moved.
 
     Two lone nodes that chose each other would only swap places. A lone node therefore moves only
     upwards, to a larger community or a smaller name, and in return does so twice as readily.
     """
     readiness = F.expr("CASE WHEN NOT is_alone THEN 1 WHEN is_upwards THEN 2 ELSE 0 END")
-    draw = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(2**32)) / 2**32
-    moves = (draw < share * readiness) | (F.col("node") == appraisal.best_mover)
+    draw = F.pmod(F.xxhash64("node", "trial", F.lit(attempt)), F.lit(2**32)) / 2**32
+    moves = (draw < appraisal.share * readiness) | (F.col("node") == appraisal.best_mover)
     community = F.when(moves, F.col("target")).otherwise(F.col("community"))
-    return appraisal.nodes.select("node", "volume", community.alias("community"))
+    return appraisal.nodes.select("trial", "node", "volume", community.alias("community"))
 
 
-def _appraise(graph: DataFrame, members: DataFrame, total: int) -> _Appraisal:
+def _best_moves(graph: DataFrame, members: DataFrame, total: int) -> DataFrame:
     """Score every node in its own community and in each community that it has a link to.
 
     Scores are modularity times ``total`` squared. That makes them whole numbers, whose sums do
     not depend on the order of the rows. A node learns its own place through its loop.
     """
-    placed = members.selectExpr(
-        "node AS b", "volume", "community", "sum(volume) OVER (PARTITION BY community) AS size"
-    )
+    size = "sum(volume) OVER (PARTITION BY trial, community) AS size"
+    placed = members.selectExpr("trial", "node AS b", "community", size)
     ties = (
-        graph.join(placed, "b")
-        .groupBy("a", "community", "size")
+        graph.join(placed, ["trial", "b"])
+        .groupBy("trial", "a", "community", "size")
         .agg(
             F.expr("bool_or(a = b) AS is_own"),
             F.expr("sum(if(a = b, weight, 0)) AS loop"),
@@ -126,17 +156,18 @@ def _appraise(graph: DataFrame, members: DataFrame, total: int) -> _Appraisal:
         )
         .selectExpr(
             "*",
-            "CAST(sum(loop + tie) OVER (PARTITION BY a) AS DECIMAL(18)) AS volume",
+            "CAST(sum(loop + tie) OVER (PARTITION BY trial, a) AS DECIMAL(18)) AS volume",
             f"CAST({total} AS DECIMAL(18)) AS total",
         )
         .selectExpr("*", "tie * total - volume * if(is_own, size - volume, size) AS score")
     )
-    choices = ties.groupBy("a", "volume", "total").agg(
+    choices = ties.groupBy("trial", "a", "volume", "total").agg(
         F.expr("max(if(is_own, struct(score, community, size, loop), NULL)) AS own"),
         F.expr("max(struct(score, is_own, community, size)) AS best"),
     )
-    nodes = materialise(
+    return materialise(
         choices.selectExpr(
+            "trial",
             "a AS node",
             "CAST(volume AS BIGINT) AS volume",
             "own.community",
@@ -147,6 +178,3 @@ def _appraise(graph: DataFrame, members: DataFrame, total: int) -> _Appraisal:
             "2 * (best.score - own.score) AS gain",
         )
     )
-    figures = nodes.selectExpr("sum(modularity)", "sum(gain)", "max(struct(gain, node)).node")
-    modularity, gain, best_mover = figures.first()
-    return _Appraisal(nodes, int(modularity or 0), int(gain or 0), best_mover)

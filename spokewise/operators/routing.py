@@ -1,88 +1,108 @@
-"""Shortest routes over a network of links between stations."""
+"""Shortest routes over a network of links between stations, and the loads that they put on it.
 
-import heapq
-import sys
-from collections import defaultdict
+All start stations are searched at once, by joins that extend the routes one link at a time. A
+route is not stored; each station in reach only remembers the one before it. Rows are partitioned
+by their start, so while Spark can broadcast the links, a step needs no shuffle.
+"""
+
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.evaluation import spread_over_cores
 from spokewise.schemas import END, PAIR, START
-from spokewise.workspace import materialise
-
-# The code travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from spokewise.workspace import materialise, release, supersede
 
-MAX_BROADCAST_LINKS = 500_000
+# Lengths are summed as whole numbers, so that a tie does not depend on the order of the sum.
+_NANOMETRES_PER_KM = 1e12
+_STEPS_PER_WRITE = 8
 
 
-def with_shortest_routes(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each pair's shortest ``route``, as its stations in order, and its length ``route_km``.
+def shortest_routes(starts: DataFrame, links: DataFrame, *network: str) -> DataFrame:
+    """For each start and each station in its reach, ``route_km`` and the route's ``previous_id``.
 
-    ``pairs`` has one row per directed station pair. ``links`` has the two station ids of each
-    directed link and its length ``km``, which may be 0. Both new columns are null where no chain
-    of links leads from the start to the end.
+    ``links`` has the two station ids of each directed link and its length ``km``, which may be 0.
+    ``starts`` has a start station id. Both also have the ``network`` columns, if several networks
+    are searched side by side. A start that lies on a link reaches itself, with no previous station.
 
-    A network of limited size is broadcast, and the start stations are shared out among the tasks.
-    A larger one is searched by repeated joins, which takes one pass per link of the longest route.
+    Of equally short routes, that with the fewest links counts, then that whose previous station
+    has the smallest id.
     """
-    links = materialise(links.select(*PAIR, "km"))
-    if links.count() <= MAX_BROADCAST_LINKS:
-        return _search_from_each_start(pairs, links)
-    routes = _search_by_joins(pairs.select(START).distinct(), links)
-    return pairs.join(routes, list(PAIR), "left").select(*pairs.columns, "route_km", "route")
-
-
-def _search_from_each_start(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    leaving = defaultdict(list)
-    for start, end, km in zip(*links.toArrow().to_pydict().values()):
-        leaving[start].append((end, km))
-    network = pairs.sparkSession.sparkContext.broadcast(dict(leaving))
-
-    def search(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        found = _routes_from(key[0].as_py(), network.value)
-        lengths, routes = zip(*(found.get(end, (None, None)) for end in group[END].to_pylist()))
-        group = group.append_column("route_km", pa.array(lengths, pa.float64()))
-        return group.append_column("route", pa.array(routes, pa.list_(pa.int64())))
-
-    schema = f"{pairs.schema.toDDL()}, route_km DOUBLE, route ARRAY<BIGINT>"
-    return spread_over_cores(pairs, START).groupBy(START).applyInArrow(search, schema)
-
-
-def _routes_from(start: int, leaving: dict) -> dict[int, tuple[float, list[int]]]:
-    """Dijkstra's search: the length and the stations of the route to each station in reach."""
-    found, offered = {}, {start: 0.0}
-    queue = [(0.0, start, [])]
-    while queue:
-        km, station, before = heapq.heappop(queue)
-        if station in found:
-            continue
-        route = [*before, station]
-        found[station] = km, route
-        for neighbour, link_km in leaving.get(station, ()):
-            if neighbour not in offered or km + link_km < offered[neighbour]:
-                offered[neighbour] = km + link_km
-                heapq.heappush(queue, (km + link_km, neighbour, route))
+    keys, origin = [*network, START], [*network, "origin"]
+    length = F.round(F.col("km") * _NANOMETRES_PER_KM).cast("long")
+    arcs = links.select(*network, *PAIR, length).toDF(*origin, "target", "length")
+    # A route that has just improved takes every link. Any route is also kept, by staying in place.
+    stays = arcs.selectExpr(*network, "explode(array(origin, target)) AS origin").distinct()
+    moves = materialise(
+        arcs.selectExpr("*", "1 AS step", "true AS is_new").union(
+            stays.selectExpr("*", "origin", "0L", "0", "explode(array(true, false))")
+        )
+    )
+
+    def extend(routes: DataFrame) -> DataFrame:
+        offers = routes.join(moves, [*origin, "is_new"]).groupBy(*keys, "target")
+        shortest = "min(cost + length)"
+        improves = f"NOT {shortest} <=> min(if(step = 0, cost, NULL))"
+        link_count = f"if({improves}, max(links + step), min(links + step))"
+        return offers.agg(*map(F.expr, (shortest, link_count, improves))).toDF(*routes.columns)
+
+    at_rest = f"{START} AS origin", "0L AS cost", "0 AS links", "true AS is_new"
+    routes = _settle(starts.select(*keys).distinct().selectExpr("*", *at_rest), extend, "is_new")
+    last_links = (
+        spread_over_cores(routes, START)
+        .join(moves.where("is_new"), origin)
+        .where("step = 1 OR links = 0")
+        .selectExpr(*keys, "target", "struct(cost + length AS cost, links + step, origin) AS way")
+        .groupBy(*keys, F.col("target").alias(END))
+        .agg(F.min("way").alias("way"))
+    )
+    found = last_links.select(
+        *keys,
+        END,
+        (F.col("way.cost") / _NANOMETRES_PER_KM).alias("route_km"),
+        F.nullif("way.origin", END).alias("previous_id"),
+    )
+    found = supersede(routes, found)
+    release(moves)
     return found
 
 
-def _search_by_joins(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Extend every newly improved route by one link, until no route improves any more."""
-    onward = links.toDF(END, "next_id", "km")
-    best = starts.select(
-        START,
-        F.col(START).alias(END),
-        F.lit(0.0).alias("route_km"),
-        F.lit(True).alias("is_new"),
-        F.array(START).alias("route"),
+def link_loads(routes: DataFrame, load: str, *network: str) -> DataFrame:
+    """For each link in use, the sum of ``load`` over all the routes that pass along it.
+
+    ``routes`` is the whole result of ``shortest_routes`` with that whole-numbered column added. The
+    loads travel back towards their start, and merge wherever their routes do.
+    """
+    keys = [*network, START]
+
+    def step_back(loads: DataFrame) -> DataFrame:
+        here, back = f"{END}, previous_id, total, 0L", "previous_id, NULL, moving, moving"
+        return (
+            loads.selectExpr(*keys, f"stack(2, {here}, {back})")
+            .toDF(*loads.columns)
+            .where(f"{END} != {START} AND (previous_id IS NOT NULL OR moving != 0)")
+            .groupBy(*keys, END)
+            .agg(F.max("previous_id"), F.sum("total"), F.sum("moving"))
+            .toDF(*loads.columns)
+        )
+
+    own = F.zeroifnull(load).cast("long")
+    at_ends = routes.select(*keys, END, "previous_id", own.alias("total"), own.alias("moving"))
+    return (
+        _settle(at_ends, step_back, "moving != 0")
+        .where("total != 0")
+        .groupBy(F.col("previous_id").alias(START), END)
+        .agg(F.sum("total").alias(load))
     )
-    while not best.where("is_new").isEmpty():
-        longer = (F.col("route_km") + F.col("km"), "is_new", F.concat("route", F.array("next_id")))
-        offers = best.where("is_new").join(onward, END).select(START, "next_id", *longer)
-        candidates = best.withColumn("is_new", F.lit(False)).union(offers)
-        shortest = F.min(F.struct("route_km", "is_new", "route")).alias("shortest")
-        best = materialise(candidates.groupBy(*PAIR).agg(shortest).select(*PAIR, "shortest.*"))
-    return best.drop("is_new")
+
+
+def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], is_active: str) -> DataFrame:
+    """Repeat ``step`` until no row is active. Every few steps the state is written and checked."""
+    state = materialise(state)
+    while not state.where(is_active).isEmpty():
+        following = spread_over_cores(state, START)
+        for _ in range(_STEPS_PER_WRITE):
+            following = step(following)
+        state = supersede(state, following)
+    return state

@@ -1,116 +1,225 @@
-"""Matching surpluses to shortages at the least total distance."""
+"""Matching surpluses to shortages at nearly the least total distance, without trying every pair.
 
+Each period is solved over a few candidate moves per station. The solution puts a price on every
+station, and a move that was left out can only help if it is shorter than the rise in price along
+it. Spark searches a tree of bounding boxes for such moves. By duality, what they could save bounds
+how far the plan is from the best, so they are added until that bound is good enough.
+"""
+
+import math
 import sys
+from collections import defaultdict
+from functools import reduce
+from heapq import heappop, heappush
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from spokewise.functions.geodesic import geodesic_lengths
-from spokewise.operators.evaluation import spread_over_cores
+from spokewise.functions.coordinates import position_in_space, wrapped_longitude
+from spokewise.functions.geodesic import geodesic_km
+from spokewise.operators.evaluation import spread_over_cores, with_columns_once
+from spokewise.operators.ranking import top_per_key
+from spokewise.schemas import END_POINT, START_POINT
+from spokewise.workspace import materialise, release, supersede
 
 # The code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MOVE = "from_station_id BIGINT, to_station_id BIGINT, bikes BIGINT, distance_km DOUBLE"
+_MOVE = ["period", "giver", "taker"]
+_CANDIDATE = [*_MOVE, "supply", "demand", "km"]
 _MILLIMETRES_PER_KM = 1e6
+_CURVE_BITS = 20
+_BITS_PER_LEVEL = 3
+_NEW_MOVES_PER_STATION = 4
 
 
-def cheapest_moves(surpluses: DataFrame, period: str) -> DataFrame:
-    """For each period, the moves that bring every surplus to 0 with the fewest bike-kilometres.
+def cheap_moves(surpluses: DataFrame, period: str, max_ratio: float) -> DataFrame:
+    """For each period, moves that bring every surplus to 0 within ``max_ratio`` of the least km.
 
     ``surpluses`` has one row per period and ``station_id``, with its ``latitude``, ``longitude``
-    and signed ``surplus``. Each period's surpluses must sum to 0.
-
-    The periods are solved side by side. A task holds one row per station and a few matrices of
-    givers by takers, whatever the number of rides: 1.3 MB each for 800 stations, 200 MB for 10,000.
+    and signed ``surplus``. Each period's surpluses must sum to 0. A ratio of 1 gives the best plan,
+    to the millimetre per bike. A task holds one period's candidate moves and nothing else.
     """
-    schema = StructType([surpluses.schema[period], *StructType.fromDDL(_MOVE)])
+    if max_ratio < 1:
+        raise ValueError("no plan is cheaper than the cheapest")
+    stations = materialise(_along_a_curve(surpluses.withColumnRenamed(period, "period")))
+    levels = math.ceil((stations.agg(F.max("rank")).first()[0] or 1).bit_length() / _BITS_PER_LEVEL)
+    boxes = materialise(_boxes_of_takers(stations, levels))
+    # Half of the allowance lets slightly shorter moves pass, and half covers those that remain.
+    stretch = math.sqrt(max_ratio)
+    candidates, finished = materialise(_measured(_first_candidates(stations), stations)), []
+    while not finished or not candidates.isEmpty():
+        plans = supersede(candidates, _solve(candidates))
+        savings = materialise(_missed_savings(plans, stations, boxes, levels, stretch))
+        unproved = materialise(_unproved_periods(plans, savings, stretch / max_ratio))
+        finished.append(plans.join(unproved, "period", "left_anti").where("bikes > 0"))
+        widened = plans.select(*_CANDIDATE).union(_most_promising(savings))
+        candidates = supersede(savings, widened.join(unproved, "period", "left_semi"))
+    release(stations, boxes, candidates)
+    moves = reduce(DataFrame.unionByName, finished).select(*_MOVE, "bikes", "km")
+    return moves.toDF(period, "from_station_id", "to_station_id", "bikes", "distance_km")
+
+
+def _along_a_curve(surpluses: DataFrame) -> DataFrame:
+    """Give each side of a period a ``rank`` in Z-order, and the bikes ``before`` each station."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    y, x = (
+        F.floor((degrees + 180) / 360 * 2**_CURVE_BITS)
+        for degrees in (latitude, wrapped_longitude(longitude))
+    )
+    # Binary digits read in base four are the same bits with a gap after each.
+    spread_y, spread_x = (F.conv(F.bin(cell), 4, 10).cast("long") for cell in (y, x))
+    order = Window.partitionBy("period", "gives").orderBy(2 * spread_y + spread_x, "station_id")
+    uneven = surpluses.where("surplus != 0").withColumn("gives", F.col("surplus") > 0)
+    return uneven.withColumns(
+        {
+            "rank": F.row_number().over(order) - 1,
+            "before": F.abs(F.sum("surplus").over(order) - F.col("surplus")),
+            "point": position_in_space(latitude, longitude),
+        }
+    )
 
-    def solve(key: tuple[pa.Scalar], stations: pa.Table) -> pa.Table:
-        columns = stations.select(["station_id", "latitude", "longitude", "surplus"])
-        moves = _moves(*(column.to_numpy() for column in columns.sort_by("station_id")))
-        return pa.table([pa.repeat(key[0], len(moves[0])), *moves], names=schema.names)
 
-    uneven = spread_over_cores(surpluses.where(F.col("surplus") != 0), period)
-    return uneven.groupBy(period).applyInArrow(solve, schema)
+def _first_candidates(stations: DataFrame) -> DataFrame:
+    """The moves that take the n-th spare bike along the curve to the n-th missing one."""
+    so_far = Window.partitionBy("period").orderBy("before")
+    giver, taker = (
+        F.last(F.when(side, F.col("station_id")), ignorenulls=True).over(so_far)
+        for side in (F.col("gives"), ~F.col("gives"))
+    )
+    return stations.select("period", giver, taker).toDF(*_MOVE).distinct()
 
 
-def _moves(ids, latitude, longitude, surplus):
-    """One period's moves, as arrays of their two station ids, their bikes and their lengths."""
-    if surplus.sum() != 0:
-        raise ValueError("the surpluses of a period must sum to 0")
-    gives, takes = surplus > 0, surplus < 0
-    km = geodesic_lengths(
-        latitude[gives, None], longitude[gives, None], latitude[takes], longitude[takes]
+def _measured(moves: DataFrame, stations: DataFrame) -> DataFrame:
+    places = stations.select("period", "station_id", "latitude", "longitude", F.abs("surplus"))
+    located = moves.join(places.toDF("period", "giver", *START_POINT, "supply"), _MOVE[:2]).join(
+        places.toDF("period", "taker", *END_POINT, "demand"), _MOVE[::2]
     )
-    bikes = _least_cost_flow(np.rint(km * _MILLIMETRES_PER_KM), surplus[gives], -surplus[takes])
-    giver, taker = np.nonzero(bikes)
-    return ids[gives][giver], ids[takes][taker], bikes[giver, taker], km[giver, taker]
+    return with_columns_once(located, km=geodesic_km()).drop(*START_POINT, *END_POINT)
+
 
+def _boxes_of_takers(stations: DataFrame, levels: int) -> DataFrame:
+    """Each taker once for each level of the tree, with the ``cell`` that holds it there."""
+    level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")
+    takers = stations.where("NOT gives").select("period", "station_id", "point", "rank", level)
+    cell = F.expr(f"shiftright(rank, level * {_BITS_PER_LEVEL})")
+    return takers.withColumnRenamed("station_id", "taker").withColumn("cell", cell)
 
-def _least_cost_flow(cost, supply, demand):
-    """Solve a transportation problem with whole-numbered costs, by successive shortest paths.
 
-    One search can serve many takers from one giver, but each taker only once. Givers and takers
-    therefore swap roles after each search, which also fills one large shortage in few searches.
+def _missed_savings(
+    plans: DataFrame, stations: DataFrame, boxes: DataFrame, levels: int, stretch: float
+) -> DataFrame:
+    """The moves along which the price rises by ``stretch`` times their length and a ``saving``.
+
+    A giver descends only into boxes where the highest price could outweigh the least distance.
     """
-    result = flow = np.zeros(cost.shape, np.int64)
-    swapped_cost = np.ascontiguousarray(cost.T)
-    while supply.any():
-        _send_along(*_shortest_paths(cost, flow, supply), flow, supply, demand)
-        cost, swapped_cost, flow, supply, demand = swapped_cost, cost, flow.T, demand, supply
-    return result
+    givers, takers = (
+        plans.select("period", side, f"{side}_price").distinct() for side in ("giver", "taker")
+    )
+    corners = (F.expr(f"{end}(point.{a}) AS {end}_{a}") for end in ("min", "max") for a in "xyz")
+    cells = (
+        boxes.join(takers, ["period", "taker"])
+        .groupBy("period", "level", "cell")
+        .agg(*corners, F.max("taker_price").alias("taker_price"), F.min("taker").alias("taker"))
+        .withColumn("parent", F.shiftright("cell", _BITS_PER_LEVEL))
+    )
+    gaps = (F.expr(f"greatest(min_{a} - point.{a}, point.{a} - max_{a}, 0D)") for a in "xyz")
+    least_km = F.sqrt(sum(gap * gap for gap in gaps))
+
+    def saving(millimetres: Column) -> Column:
+        return F.col("taker_price") - F.col("giver_price") - stretch * millimetres
+
+    points = stations.select("period", F.col("station_id").alias("giver"), "point")
+    searchers = givers.join(points, ["period", "giver"])
+    reached = spread_over_cores(searchers, "period").withColumn("cell", F.lit(0))
+    for level in reversed(range(levels)):
+        reached = (
+            reached.select(*searchers.columns, F.col("cell").alias("parent"))
+            .join(cells.where(F.col("level") == level), ["period", "parent"])
+            .where(saving(least_km * _MILLIMETRES_PER_KM - 1) > 0)
+        )
+    moves = _measured(reached.select(*_MOVE, "giver_price", "taker_price"), stations)
+    return moves.withColumn("saving", saving(_cost())).where("saving > 0")
+
+
+def _unproved_periods(plans: DataFrame, savings: DataFrame, needed_share: float) -> DataFrame:
+    """The periods whose givers might yet save so much that less than that share remains."""
+    per_giver = savings.groupBy("period", "giver").agg(-F.max(F.col("saving") * F.col("supply")))
+    allowances = plans.select("period", F.col("bikes") * _cost() * (1 - needed_share))
+    slacks = allowances.union(per_giver.drop("giver")).toDF("period", "slack")
+    return slacks.groupBy("period").agg(F.sum("slack").alias("slack")).where("slack < 0")
+
+
+def _most_promising(savings: DataFrame) -> DataFrame:
+    by_yield = [F.desc(F.col("saving") / (_cost() + 1)), "giver", "taker"]
+    of_givers, of_takers = (
+        top_per_key(savings, ["period", side], by_yield, _NEW_MOVES_PER_STATION, "rank")
+        for side in ("giver", "taker")
+    )
+    return of_givers.union(of_takers).select(*_CANDIDATE).distinct()
 
 
-def _shortest_paths(cost, flow, supply):
-    """Cheapest ways to each taker from any giver with supply, undoing earlier moves if that pays.
+def _cost() -> Column:
+    return F.ceil(F.col("km") * _MILLIMETRES_PER_KM)
 
-    Returns the takers from nearest to farthest, the giver before each taker, and the taker before
-    each giver, which is -1 where a path begins.
-    """
-    givers, takers = cost.shape
-    to_giver, to_taker = np.where(supply > 0, 0.0, np.inf), np.full(takers, np.inf)
-    taker_before, giver_before = np.full(givers, -1), np.zeros(takers, int)
-    gave, took = np.nonzero(flow)
-    refund = cost[gave, took]
-    improved = np.flatnonzero(supply)
-    while improved.size:
-        offers = cost[improved]
-        offers += to_giver[improved, None]
-        cheapest = offers.min(axis=0)
-        closer = cheapest < to_taker
-        to_taker[closer] = cheapest[closer]
-        giver_before[closer] = improved[offers[:, closer].argmin(axis=0)]
-
-        undone, earlier = to_taker[took] - refund, to_giver.copy()
-        np.minimum.at(to_giver, gave, undone)
-        best = (undone == to_giver[gave]) & (undone < earlier[gave])
-        taker_before[gave[best]] = took[best]
-        improved = np.flatnonzero(to_giver < earlier)
-    return np.argsort(to_taker, kind="stable"), giver_before.tolist(), taker_before.tolist()
-
-
-def _send_along(takers, giver_before, taker_before, flow, supply, demand):
-    """Send each taker with demand as many bikes as its path can still carry."""
-    for taker in takers[demand[takers] > 0].tolist():
-        giver, bikes = giver_before[taker], demand[taker]
-        added, undone = [(giver, taker)], []
-        while bikes and not supply[giver] and taker_before[giver] >= 0:
-            other = taker_before[giver]
-            bikes = min(bikes, flow[giver, other])
-            undone.append((giver, other))
-            giver = giver_before[other]
-            added.append((giver, other))
-        bikes = min(bikes, supply[giver])
-        if not bikes:
-            continue
-        for move in added:
-            flow[move] += bikes
-        for move in undone:
-            flow[move] -= bikes
-        supply[giver] -= bikes
-        demand[taker] -= bikes
+
+def _solve(candidates: DataFrame) -> DataFrame:
+    """Add the ``bikes`` of each period's best plan over its candidates, and the prices."""
+
+    def solve(moves: pa.Table) -> pa.Table:
+        moves = moves.sort_by([("giver", "ascending"), ("taker", "ascending")])
+        problem = moves.select(["giver", "taker", "cost", "supply", "demand"]).to_pydict()
+        for name, values in _least_cost_flow(*problem.values()).items():
+            moves = moves.append_column(name, pa.array(values, pa.int64()))
+        return moves
+
+    costed = spread_over_cores(candidates.withColumn("cost", _cost()), "period")
+    schema = f"{costed.schema.toDDL()}, bikes BIGINT, giver_price BIGINT, taker_price BIGINT"
+    return costed.groupBy("period").applyInArrow(solve, schema)
+
+
+def _least_cost_flow(givers, takers, costs, supplies, demands) -> dict[str, list[int]]:
+    """Successive shortest paths: each search stops at the first taker that still lacks a bike."""
+    spare, lacking = dict(zip(givers, supplies)), dict(zip(takers, demands))
+    if sum(spare.values()) != sum(lacking.values()):
+        raise ValueError("the surpluses of a period must sum to 0")
+    bikes, price = [0] * len(costs), defaultdict(int)
+    # From a giver any of its moves can be made, and from a taker those in use can be undone.
+    ways = defaultdict(dict)
+    for move, (giver, taker, cost) in enumerate(zip(givers, takers, costs)):
+        ways[giver][move] = taker, cost
+    for source, left in spare.items():
+        while left:
+            sink, path = _cheapest_path(source, ways, price, lacking)
+            sent = min(left, lacking[sink], *(bikes[move] for move in path[1::2]))
+            left, lacking[sink] = left - sent, lacking[sink] - sent
+            for position, move in enumerate(path):
+                bikes[move] += -sent if position % 2 else sent
+                ways[takers[move]][move] = givers[move], -costs[move]
+                if not bikes[move]:
+                    del ways[takers[move]][move]
+    giver_price, taker_price = ([price[station] for station in side] for side in (givers, takers))
+    return {"bikes": bikes, "giver_price": giver_price, "taker_price": taker_price}
+
+
+def _cheapest_path(source, ways, price, lacking) -> tuple[int, list[int]]:
+    """Dijkstra's search on costs less the rise in price, which its new prices keep at 0 or more."""
+    queue, offered, came_by, settled = [(0, source)], {source: 0}, {}, {}
+    while True:
+        distance, station = heappop(queue)
+        if lacking.get(station):
+            break
+        if station not in settled:
+            settled[station] = paid = distance + price[station]
+            for move, (other, cost) in ways[station].items():
+                if (offer := paid + cost - price[other]) < offered.get(other, math.inf):
+                    offered[other], came_by[other] = offer, (station, move)
+                    heappush(queue, (offer, other))
+    price.update({passed: paid - distance for passed, paid in settled.items()})
+    sink, path = station, []
+    while station != source:
+        station, move = came_by[station]
+        path.append(move)
+    return sink, path

@@ -1,7 +1,6 @@
 """Journeys across the network: the routes that riders likely take, and the vans' nightly moves."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +11,9 @@ from spokewise.operators.distances import attach_locations, pair_distances, with
 from spokewise.operators.nearby import stations_within
 from spokewise.operators.ranking import grand_total
 from spokewise.operators.rides import count_by_pair, dated_rides, moving_rides, ride_ends
-from spokewise.operators.routing import with_shortest_routes
+from spokewise.operators.routing import link_loads, shortest_routes
 from spokewise.operators.stations import station_locations
-from spokewise.operators.transport import cheapest_moves
+from spokewise.operators.transport import cheap_moves
 from spokewise.schemas import COORDINATES, END, PAIR, START
 from spokewise.sources import tables
 from spokewise.workspace import materialise
@@ -39,7 +38,7 @@ def route_over_hops(rides: DataFrame, stations: DataFrame, hop_km: float = 1.0)
     hops = pairs.where(direct <= hop_km).withColumn("km", direct)
     # Rounding must not let a chain of hops beat the straight line.
     network = F.when((direct <= hop_km) | (F.col("route_km") < direct), direct)
-    return with_shortest_routes(pairs, hops).select(
+    return pairs.join(shortest_routes(pairs, hops), list(PAIR), "left").select(
         *PAIR,
         "ride_count",
         direct.alias("direct_km"),
@@ -73,26 +72,20 @@ def load_corridors(
     locations = station_locations(stations)
     located = attach_locations(count_by_pair(moving_rides(rides)), locations)
     pairs = materialise(located.select(*PAIR, "ride_count"))
-    corridors = materialise(neighbour_corridors(locations, reach_km))
-
-    def routes_of(group: int) -> DataFrame:
-        whim = F.xxhash64(F.least(*PAIR), F.greatest(*PAIR), F.lit(group)) / 2.0**63
-        perceived = corridors.withColumn("km", F.col("distance_km") * (1 + misjudgement * whim))
-        return with_shortest_routes(pairs, perceived)
-
-    routed = reduce(DataFrame.union, map(routes_of, range(rider_groups))).select(
-        "ride_count",
-        F.col("route").isNotNull().alias("between_neighbours"),
-        F.coalesce("route", F.array(*PAIR)).alias("stops"),
+    group = F.explode(F.lit(list(range(rider_groups))))
+    whim = F.xxhash64(F.least(*PAIR), F.greatest(*PAIR), "group") / 2.0**63
+    perceived = (
+        materialise(neighbour_corridors(locations, reach_km))
+        .withColumn("group", group)
+        .withColumn("km", F.col("distance_km") * (1 + misjudgement * whim))
     )
+    routes = shortest_routes(pairs.withColumn("group", group), perceived, "group")
+    carried = link_loads(routes.join(pairs, list(PAIR), "left"), "ride_count", "group")
+    direct = pairs.join(routes.where("group = 0"), list(PAIR), "left_anti")
     loads = (
-        routed.withColumn("leg", F.explode(F.sequence(F.lit(1), F.size("stops") - 1)))
-        .groupBy(
-            F.get("stops", F.col("leg") - 1).alias(START),
-            F.get("stops", "leg").alias(END),
-            "between_neighbours",
-        )
-        .agg((F.sum("ride_count") / rider_groups).alias("ride_load"))
+        carried.select(*PAIR, F.lit(True), F.col("ride_count") / rider_groups)
+        .union(direct.select(*PAIR, F.lit(False), "ride_count"))
+        .toDF(*PAIR, "between_neighbours", "ride_load")
     )
     described = with_distance(loads, locations).select(
         F.col(START).alias("from_station_id"),
@@ -132,14 +125,15 @@ def neighbour_corridors(locations: DataFrame, reach_km: float) -> DataFrame:
 
 
 def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan each night's van moves that undo the day's net flow of bikes at the least distance."""
+    """Plan each night's van moves that undo the day's net flow of bikes at near-least distance."""
     return plan_van_moves(tables.read_rides(spark, data_dir), tables.read_stations(spark, data_dir))
 
 
-def plan_van_moves(rides: DataFrame, stations: DataFrame) -> DataFrame:
+def plan_van_moves(rides: DataFrame, stations: DataFrame, max_ratio: float = 1.25) -> DataFrame:
     """Bikes to take from each station that gained some on a UTC day to each that lost some.
 
     Only rides between two located stations count, and both ends count on the day of the start.
+    Each day's bike-kilometres are proved to be at most ``max_ratio`` times the least possible.
     """
     locations = station_locations(stations)
     counts = count_by_pair(dated_rides(rides), utc.day("start_date").alias("plan_day"))
@@ -149,4 +143,4 @@ def plan_van_moves(rides: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy("plan_day", "station_id")
         .agg(F.sum(gain).alias("surplus"))
     )
-    return cheapest_moves(surpluses.join(locations, "station_id"), "plan_day")
+    return cheap_moves(surpluses.join(locations, "station_id"), "plan_day", max_ratio)
