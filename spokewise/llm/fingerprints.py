@@ -38,6 +38,15 @@ def delete(stored: Column | str, paragraphs: Column | str) -> Column:
     return F.zip_with(stored, fingerprint(paragraphs), lambda a, b: _residue(a.cast("long") - b))
 
 
+def combined(lanes: Column | str) -> Column:
+    """An aggregate: the fingerprint of all paragraphs of a group's texts, from their fingerprints.
+
+    It tells whether two copies of a corpus hold the same, however each is ordered or split.
+    """
+    sums = (F.zeroifnull(F.sum(F.get(lanes, lane))) for lane in range(LANES))
+    return F.transform(F.array(*sums), _residue)
+
+
 def likeness(first: Column | str, second: Column | str) -> Column:
     """Estimate, from two fingerprints alone, the share of paragraphs that the texts have in common.
 

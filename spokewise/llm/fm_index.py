@@ -105,7 +105,7 @@ class _MinimumTree:
         return self._nodes[positions + self._leaves]
 
     def nearest_below(self, positions: np.ndarray, bound: np.ndarray, step: int) -> np.ndarray:
-        """The first place from each position on, going by ``step``, with a value under its bound."""
+        """From each position on, going by ``step``, the first value under its bound."""
         node = positions + self._leaves
         todo = np.arange(len(node))
         while len(todo := todo[self._nodes[node[todo]] >= bound[todo]]):

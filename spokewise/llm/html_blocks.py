@@ -18,7 +18,7 @@ _UNSEEN = frozenset("audio button canvas datalist object select svg template vid
 # Elements that end where the next of their kind begins.
 _SELF_ENDING = frozenset("dd dt li td th".split())
 # Tags, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
@@ -64,6 +64,7 @@ class _Element(NamedTuple):
     unseen: bool = False
     link: bool = False
     furniture: bool = False
+    form: bool = False
     heading: bool = False
     centrality: int = 0
 
@@ -130,7 +131,7 @@ class _Page:
                 text=" ".join(words),
                 words=len(words),
                 link_density=sum(size for size, element in parts if element.link) / total,
-                furniture=longest.furniture,
+                furniture=longest.furniture or longest.form,
                 heading=longest.heading,
                 centrality=longest.centrality,
             )
@@ -145,7 +146,7 @@ def _inside(parent: _Element, tag: str, attribute_text: str) -> _Element:
         described = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         names.update(_LETTERS.findall(_DESCRIBES_SOMETHING_ELSE.sub("", described)))
     hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
-    page_header = "header" in names and parent.centrality < 2 and not names & _ARTICLE_WORDS
+    page_header = "header" in names and not parent.centrality and not names & _ARTICLE_WORDS
     furniture = tag in _FURNITURE_TAGS or bool(names & _FURNITURE_WORDS) or page_header
     centrality = 2 if names & _ARTICLE_WORDS else 1 if names & _MAIN_WORDS else 0
     return _Element(
@@ -153,6 +154,8 @@ def _inside(parent: _Element, tag: str, attribute_text: str) -> _Element:
         unseen=parent.unseen or tag in _UNSEEN or hidden,
         link=parent.link or (tag == "a" and "href" in attributes),
         furniture=tag != "main" and (parent.furniture or furniture),
+        # Some sites wrap the whole page in a form, so the article within it is exempt.
+        form=tag == "form" or (parent.form and not centrality),
         heading=parent.heading or tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
         centrality=max(parent.centrality, centrality),
     )

@@ -18,7 +18,8 @@ from spokewise.llm.batches import map_text
 from spokewise.llm.decision_tree import Tree, decide, grow
 from spokewise.llm.html_blocks import Block, text_blocks
 
-_PAGE_EDGE = Block("", 0, 0.0, 0.0, False, 0)
+_PAGE_EDGE = Block("", 0, 0.0, False, False, 0)
+_TEASER_SHARE = 0.1
 
 
 class BlockFeatures(NamedTuple):
@@ -69,7 +70,7 @@ def extract_main_text(pages: DataFrame, classifier: Tree) -> DataFrame:
 
 def block_features(blocks: list[Block]) -> list[BlockFeatures]:
     """The features of each block of one page."""
-    centre = max((block.centrality for block in blocks if not block.furniture), default=0)
+    centre = _centre(blocks)
     return [
         BlockFeatures(
             _placement(block, centre),
@@ -87,6 +88,15 @@ def block_features(blocks: list[Block]) -> list[BlockFeatures]:
     ]
 
 
+def _centre(blocks: list[Block]) -> int:
+    """The centrality of the page's content. A teaser holds too little of the prose to count."""
+    prose = np.zeros(3)
+    for block in blocks:
+        if not block.furniture:
+            prose[: block.centrality + 1] += block.words * (1 - block.link_density)
+    return int((prose[1:] > _TEASER_SHARE * prose[0]).sum())
+
+
 def _placement(block: Block, centre: int) -> int:
     if block.furniture:
         return -2

@@ -78,3 +78,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_quality_model(docs, grades_from_labels(read_labels(spark, data_dir)))
     scored = score_quality(docs, model, min_grade=SOUND_AND_CLEAN)
     return scored.select("doc_id", "expected_grade", "tail_probability", "keep")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        near_duplicates,
+        token_length_table,
+        document_languages,
+        repeated_passages,
+        page_texts,
+        benchmark_contamination,
+        token_round_trip,
+        document_quality,
+    )
+}

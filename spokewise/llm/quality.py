@@ -110,7 +110,7 @@ class _Thresholds:
         self._gaps = _SMALLEST_GAP * np.arange(len(below))
 
     def step(self, rank: int, score: np.ndarray) -> np.ndarray:
-        """Learn from a document of that rank, and return the derivative of its loss by its score."""
+        """Learn from a document of that rank, and return its loss's derivative by its score."""
         lower, upper = np.concatenate([[-np.inf], self.values, [np.inf]])[rank : rank + 2]
         too_low, too_high = _sigmoid(np.array([lower - score[0], score[0] - upper]))
         squeeze = 1 / np.expm1(upper - lower)
@@ -123,7 +123,7 @@ class _Thresholds:
 
 
 def _vectorise(text: str) -> Vector:
-    """Hash each word and sign, weighted by the root of its share, and a few facts about the form."""
+    """Hash each word and sign, weighted by the root of its share, and facts about the form."""
     tokens = Counter(_TOKEN.findall(text.lower()))
     counts = np.fromiter(tokens.values(), float, len(tokens))
     total, lines = max(1, int(counts.sum())), text.split("\n")

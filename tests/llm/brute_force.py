@@ -36,7 +36,8 @@ def components(fingerprints: dict[int, int], max_distance: int) -> dict[int, int
         while frontier:
             if ids[row := frontier.pop()] not in component:
                 component[ids[row]] = smallest
-                frontier.extend(np.flatnonzero(np.bitwise_count(values ^ values[row]) <= max_distance))
+                distances = np.bitwise_count(values ^ values[row])
+                frontier.extend(np.flatnonzero(distances <= max_distance))
     return component
 
 
@@ -63,7 +64,8 @@ def least_edit_distance(pattern, text) -> int:
     for word in text:
         previous, column = column, [0]
         for at, wanted in enumerate(pattern):
-            column.append(min(previous[at] + (word != wanted), previous[at + 1] + 1, column[at] + 1))
+            replaced = previous[at] + (word != wanted)
+            column.append(min(replaced, previous[at + 1] + 1, column[at] + 1))
         best = min(best, column[-1])
     return best
 

@@ -27,7 +27,7 @@ def test_bit_parallel_distance_equals_the_table(pattern, text):
     assert least_edit_distance(pattern, text) == brute_force.least_edit_distance(pattern, text)
 
 
-@pytest.mark.parametrize(("error_rate", "block_characters"), [(0, 10**6), (0.2, 100), (0.34, 10**6)])
+@pytest.mark.parametrize(("error_rate", "block_characters"), [(0, 999), (0.2, 100), (0.34, 999)])
 def test_no_match_within_the_budget_is_missed(spark, error_rate, block_characters):
     generator = random.Random(1)
     texts = [generator.choices("abc", k=generator.randrange(150)) for _ in range(60)]

@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from spokewise.llm.fingerprints import LANES, delete, fingerprint, insert, likeness, to_hex
+from spokewise.llm.fingerprints import (
+    LANES,
+    combined,
+    delete,
+    fingerprint,
+    insert,
+    likeness,
+    to_hex,
+)
 from tests.llm.corpus import ODD_TEXTS, numbered
 from tests.support import final_plan, frame, rows
 
@@ -42,6 +50,12 @@ def test_a_stored_fingerprint_follows_insertions_and_deletions(spark):
     assert rows(changes.select(updated == fingerprint("new"))) == 3 * [(True,)]
 
 
+def test_a_corpus_has_the_fingerprint_of_all_its_paragraphs(spark):
+    prints = numbered(spark, ["a\nb", None, "c\na"]).select(fingerprint("text").alias("lanes"))
+    for corpus, whole in ((prints, "a\na\nb\nc"), (prints.limit(0), "")):
+        assert rows(corpus.agg(combined("lanes") == fingerprint(F.lit(whole)))) == [(True,)]
+
+
 def test_an_update_wraps_around_and_back(spark):
     full = F.array_repeat(F.lit(2**31 - 1), LANES)
     there_and_back = delete(insert(full, F.lit("a")), F.lit("a"))

@@ -34,6 +34,8 @@ PAGES = {
     <aside>{CHATTER}</aside><footer>{CHATTER}</footer>""": f"Title\n{FIRST}\nYes.\n{SECOND}",
     f"""{MENU}<div>Signed out</div>{MENU}<div>{FIRST}</div><div>Part two</div><div>{SECOND}</div>
     {MENU}<div>Imprint</div>""": f"{FIRST}\nPart two\n{SECOND}",
+    f"<form>{MENU}<article>{FIRST}</article><p>{CHATTER}</form>": FIRST,
+    f'<p>{FIRST}<p>{SECOND}{MENU}<article><a href="/">Next</a></article>': f"{FIRST}\n{SECOND}",
     "<article>" + f"<div><p>{FIRST}" * 5_000: "\n".join(5_000 * [FIRST]),
 }
 
@@ -65,7 +67,8 @@ def test_blocks_of_odd_markup(html, texts):
 
 @given(st.lists(st.sampled_from([*"<>/=\"'&#; a", "<p", "</p>", "<a href", "<!--", "<script>"])))
 def test_no_markup_breaks_the_parser(parts):
-    assert all(block.words and 0 <= block.link_density <= 1 for block in text_blocks("".join(parts)))
+    blocks = text_blocks("".join(parts))
+    assert all(block.words and 0 <= block.link_density <= 1 for block in blocks)
 
 
 def test_a_block_sees_its_neighbours():
@@ -103,7 +106,8 @@ def test_each_labelled_page_is_mostly_right_when_left_out_of_training(spark):
 
 
 def test_the_labels_decide_what_is_kept(spark):
-    labelled = frame(spark, "html STRING, main_text STRING", [(f"{MENU}<p>Text", "Text"), (None, "")])
+    examples = [(f"{MENU}<p>Text", "Text"), (None, "")]
+    labelled = frame(spark, "html STRING, main_text STRING", examples)
     inverted = labelled.replace("Text", "Home\nAll the news")
     for table, expected in [(labelled, "b"), (inverted, "a"), (labelled.limit(0), "a\nb")]:
         page = frame(spark, "html STRING", [('<a href="/">a</a><p>b',)])

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from spokewise.llm import jobs
+from spokewise.llm.__main__ import main
+from spokewise.llm.jobs import JOBS
 from spokewise.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, rows
@@ -42,7 +43,8 @@ def folder(spark, tmp_path_factory):
 
 def test_planted_cases_go_and_clean_documents_stay(spark, folder, tokenizer):
     found = rows(corpus_pipeline.run(spark, folder))
-    expected = {n: text for n, text, _ in CLEAN} | {104: f"{prose(104, 200)} ", 105: prose(105, 200)}
+    expected = {n: text for n, text, _ in CLEAN}
+    expected |= {104: f"{prose(104, 200)} ", 105: prose(105, 200)}
     assert {n: tokenizer.decode(np.array(ids)).decode() for n, ids, _ in found} == expected
     assert [count for *_, count in found] == [len(ids) for _, ids, _ in found]
 
@@ -71,6 +73,11 @@ def test_every_job_takes_empty_tables(spark, tmp_path):
     tables = {"documents": DOCUMENTS, "pages": PAGES, "benchmark": BENCHMARK, "labels": LABELS}
     for name, schema in tables.items():
         frame(spark, schema, []).write.parquet(f"{tmp_path}/{name}.parquet")
-    every = [job for job in vars(jobs).values() if getattr(job, "__module__", "") == jobs.__name__]
     with ThreadPoolExecutor() as pool:
-        assert list(pool.map(lambda job: rows(job(spark, str(tmp_path))), every)) == 8 * [[]]
+        assert not any(pool.map(lambda job: rows(job(spark, str(tmp_path))), JOBS.values()))
+
+
+def test_a_job_runs_from_the_command_line(spark, folder, tmp_path):
+    main(["benchmark_contamination", "--data", folder, "--output", str(tmp_path / "report")])
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert rows(report.where("contaminated")) == [(107, True, 1, 1, 1)]

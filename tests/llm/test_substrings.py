@@ -86,7 +86,7 @@ def test_random_texts_of_few_words_whatever_the_shard_size(spark, window, shard_
 
 def test_a_line_and_a_passage_in_a_third_of_all_documents_are_spread_over_shards(spark):
     shared = [prose(-1, 25), prose(-2, 60), ""]
-    texts = [f"{prose(n, 30)} {shared[n % 3]} {prose(10_000 + n // 6, 30)}" for n in range(3, 3_000)]
+    texts = [f"{prose(n, 30)} {shared[n % 3]} {prose(5_000 + n // 6, 30)}" for n in range(3, 3_000)]
     assert_cut_as_by_brute_force(spark, texts, 35, shard_words=5_000)
 
 
