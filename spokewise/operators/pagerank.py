@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.operators.ranking import grand_total
-from spokewise.workspace import materialise
+from spokewise.workspace import materialise, supersede
 
 _STEPS_PER_CYCLE = 10
 
@@ -27,11 +27,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     """
     moves = materialise(_moves(edges))
     scores = moves.select(F.col("target").alias("node")).distinct().withColumn("s0", F.lit(1.0))
-    expected_change = math.inf
+    written, expected_change = None, math.inf
     while True:
         for _ in range(_STEPS_PER_CYCLE):
             scores = _with_next_step(scores, moves, damping)
-        scores = materialise(scores)
+        scores = written = supersede(written, scores)
         last_change, overlaps = _measure_changes(scores)
         latest = scores.select("node", scores.columns[-1]).toDF("node", "s0")
         if last_change * damping / (1 - damping) <= tolerance:

@@ -159,27 +159,29 @@ def estimate_lost_rides(rides: DataFrame, feed: DataFrame) -> DataFrame:
     )
     followed = with_next(stock, "station_id", "valid_from", "stocked", "valid_from", "valid_to")
     history = History(followed.where(F.col("valid_to").isNotNull()), "station_id")
+    key = ["station_id", "hour_of_day"]
     served = (
         history.attach(rides.select(START, "start_date"), START, "start_date", stocked="stocked")
         .where("stocked")
-        .groupBy(F.col(START).alias("station_id"), utc.hour_of_day("start_date").alias("hour_of_day"))
+        .groupBy(START, utc.hour_of_day("start_date"))
         .count()
+        .toDF(*key, "served_rides")
     )
-    hours = _hours_held(history.periods)
-    return hours.join(served, ["station_id", "hour_of_day"], "left").select(
-        *hours.columns,
-        F.zeroifnull("count").alias("served_rides"),
-        F.try_divide(F.zeroifnull("count") * F.col("empty_hours"), "stocked_hours").alias("lost_rides"),
+    return (
+        _hours_held(history.periods)
+        .join(served, key, "left")
+        .withColumn("served_rides", F.zeroifnull("served_rides"))
+        .withColumn("lost_rides", F.expr("try_divide(served_rides * empty_hours, stocked_hours)"))
     )
 
 
 def _hours_held(periods: DataFrame) -> DataFrame:
-    """Time with and without stock by hour of the day. A period of any length makes at most 24 rows."""
+    """Time with and without stock by hour of the day. No period makes more than 24 rows."""
     hour = utc.SECONDS_PER_HOUR * utc.MICROS_PER_SECOND
 
     def micros_of_that_hour_before(instant: str) -> Column:
-        time_of_day = F.pmod(F.unix_micros(instant), F.lit(24 * hour))
-        today = F.least(F.greatest(time_of_day - F.col("hour_of_day") * hour, F.lit(0)), F.lit(hour))
+        since = F.pmod(F.unix_micros(instant), F.lit(24 * hour)) - F.col("hour_of_day") * hour
+        today = F.least(F.greatest(since, F.lit(0)), F.lit(hour))
         return F.unix_date(utc.day(instant)) * hour + today
 
     first, last = utc.hour_number("valid_from"), utc.hour_number("valid_to")

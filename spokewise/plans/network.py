@@ -13,7 +13,7 @@ from spokewise.operators.ranking import top_per_key
 from spokewise.operators.rides import count_by_pair, moving_rides, ride_ends, valid_rides
 from spokewise.schemas import END, PAIR, START
 from spokewise.sources import tables
-from spokewise.workspace import materialise
+from spokewise.workspace import materialise, supersede
 
 _PASSES_PER_WRITE = 4
 
@@ -88,10 +88,11 @@ def balance_pair_counts(rides: DataFrame, passes: int = 20) -> DataFrame:
         return weighted.groupBy(station).agg((F.max(target) / F.sum(scaled)).alias("factor"))
 
     of_ends = fit(pairs.withColumn("factor", F.lit(1.0)), END, "arrivals")
+    written = None
     for done in range(1, passes):
         of_starts = fit(pairs.join(of_ends, END), START, "departures")
         of_ends = fit(pairs.join(of_starts, START), END, "arrivals")
         if done % _PASSES_PER_WRITE == 0:
-            of_ends = materialise(of_ends)
+            of_ends = written = supersede(written, of_ends)
     balanced = scaled * F.col("departures") / F.sum(scaled).over(Window.partitionBy(START))
     return pairs.join(of_ends, END).select(*PAIR, "ride_count", balanced.alias("balanced_count"))

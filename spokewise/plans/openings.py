@@ -66,8 +66,8 @@ def measure_change_effects(
 
 
 def _with_days_around(changes: DataFrame, days: int) -> DataFrame:
-    offset = F.explode(F.sequence(F.lit(-days), F.lit(days - 1)))
-    return changes.withColumn("offset", offset).withColumn("day", F.date_add("change_day", "offset"))
+    offsets = changes.withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))))
+    return offsets.withColumn("day", F.date_add("change_day", "offset"))
 
 
 def _before_and_after(name: str, counts: Column) -> list[Column]:

@@ -84,8 +84,8 @@ def monthly_loads(rides: DataFrame) -> dict[Load, DataFrame]:
     arrival = F.unix_micros("loaded_at")
     months = (
         rides.groupBy(utc.month("loaded_at").alias("month"))
-        .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"), F.count("*").alias("rows"))
-        .select("first", "last", "rows", utc.month_label("month"))
+        .agg(F.struct(F.min(arrival), F.max(arrival), F.count("*")).alias("extent"))
+        .select("extent.*", utc.month_label("month"))
     )
     loads = {}
     for first, last, rows, name in sorted(months.collect()):

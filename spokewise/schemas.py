@@ -36,3 +36,10 @@ GPS_TRIPS = """
     end_latitude DOUBLE, end_longitude DOUBLE, start_date TIMESTAMP, end_date TIMESTAMP,
     track ARRAY<STRUCT<latitude: DOUBLE, longitude: DOUBLE>>
 """
+
+STREET_NODES = "node_id BIGINT, latitude DOUBLE, longitude DOUBLE"
+
+STREET_LINKS = """
+    link_id BIGINT, from_node_id BIGINT, to_node_id BIGINT, length_m BIGINT,
+    one_way STRING, cycle_lane STRING, street_name STRING
+"""

@@ -77,7 +77,7 @@ class StoredTable:
         """Add rows as a new layer, unless the table already holds their load.
 
         Once several of the latest layers are of like size, they are rewritten as one, through
-        ``condense``. So the layers stay few, and a row is rewritten only as its layer grows by half.
+        ``condense``. So layers stay few, and a row is rewritten only as its layer grows by half.
         """
         if self.holds(load):
             return
@@ -135,7 +135,7 @@ class StoredTable:
         return [f"{version}/{name}" for name in self._versions.names_in(version)]
 
     def _publish(self, schema: StructType, folders: list[str], loads: dict) -> None:
-        """Swap the pointer. Of the versions that this run wrote, keep those of the last two states."""
+        """Swap the pointer. Of this run's versions, keep those of the last two states."""
         in_use = {_version_of(name) for name in self._pointer()["folders"] + folders}
         pointer = {"schema": schema.jsonValue(), "folders": folders, "loads": loads}
         self._folder.replace_text(_POINTER, json.dumps(pointer, indent=1))

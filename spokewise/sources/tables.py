@@ -39,6 +39,16 @@ def read_gps_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.GPS_TRIPS).parquet(path(data_dir, "gps_trips"))
 
 
+def read_street_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The junctions of the street network."""
+    return spark.read.schema(schemas.STREET_NODES).parquet(path(data_dir, "street_nodes"))
+
+
+def read_street_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of street between junctions. Several may join the same two."""
+    return spark.read.schema(schemas.STREET_LINKS).parquet(path(data_dir, "street_links"))
+
+
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Let SQL in this session read the folder's rides and stations under those two names."""
     read_rides(spark, data_dir).createOrReplaceTempView("rides")

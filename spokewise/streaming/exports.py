@@ -107,7 +107,7 @@ def _add_up_counts(added: DataFrame) -> DataFrame:
 
 
 def _in_reach(logged: DataFrame, new: DataFrame) -> DataFrame:
-    """The logged arrivals of the new ones' rentals. The two ranges let the scan skip other files."""
+    """The logged arrivals of the new ones' rentals. The ranges let the scan skip other files."""
     reach, micros = MATCH_REACH // timedelta.resolution, F.col("micros")
     bounds = F.min(micros) - reach, F.max(micros) + reach, F.min("rental_id"), F.max("rental_id")
     first, last, smallest, largest = new.agg(*bounds).first()

@@ -58,10 +58,11 @@ def release(*steps: DataFrame) -> None:
         Folder(step.sparkSession, parent).discard(name)
 
 
-def supersede(step: DataFrame, successor: DataFrame) -> DataFrame:
-    """Materialise the next state of a loop, and release the one that it was computed from."""
+def supersede(step: DataFrame | None, successor: DataFrame) -> DataFrame:
+    """Materialise the next state of a loop, and release the one before it, if any."""
     written = materialise(successor)
-    release(step)
+    if step is not None:
+        release(step)
     return written
 
 

@@ -8,6 +8,7 @@ import json
 import math
 import random
 from datetime import timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -56,7 +57,8 @@ BAD_COORDINATES = ["46,3", "46.3°", "n/a", "NaN", "-inf", "1e999", "", None, "4
 
 def write(folder: Path, empty: bool = False, seed: int = 7) -> str:
     draw = random.Random(seed)
-    for build in (rides, stations, ride_exports, station_feed, gps_trips):
+    builders = rides, stations, ride_exports, station_feed, gps_trips, street_nodes, street_links
+    for build in builders:
         table = build(draw)
         table = table.slice(0, 0) if empty else table
         pq.write_table(table, folder / f"{build.__name__}.parquet")
@@ -103,8 +105,10 @@ def rides(draw: random.Random) -> pa.Table:
 
 
 def stations(draw: random.Random) -> pa.Table:
+    days = cycle([None, *(at(day).date() for day in DAYS)])
+    listed = TOWN + FAR_AWAY + FLAWED
     return _table(
-        [(*row, draw.choice(NAMES), 20, None, None) for row in TOWN + FAR_AWAY + FLAWED],
+        [(*row, draw.choice(NAMES), 20, next(days), next(days)) for row in listed],
         id=LONG,
         latitude=DOUBLE,
         longitude=DOUBLE,
@@ -115,6 +119,35 @@ def stations(draw: random.Random) -> pa.Table:
     )
 
 
+def street_nodes(draw: random.Random) -> pa.Table:
+    places = [row[1:] for row in TOWN[::2] + FAR_AWAY + FLAWED]
+    records = [(2**40 + number, *place) for number, place in enumerate(places)]
+    return _table(records, node_id=LONG, latitude=DOUBLE, longitude=DOUBLE)
+
+
+def street_links(draw: random.Random) -> pa.Table:
+    records = [
+        (
+            link_id,
+            *(_or_null(draw, 2**40 + draw.randrange(28)) for _ in range(2)),
+            _or_else(draw, draw.choice([0, 100, 100, 250]), [-1, None, LARGEST]),
+            *(draw.choice(["yes", "no", None]) for _ in range(2)),
+            draw.choice(NAMES),
+        )
+        for link_id in range(70)
+    ]
+    return _table(
+        records,
+        link_id=LONG,
+        from_node_id=LONG,
+        to_node_id=LONG,
+        length_m=LONG,
+        one_way=TEXT,
+        cycle_lane=TEXT,
+        street_name=TEXT,
+    )
+
+
 def ride_exports(draw: random.Random) -> pa.Table:
     records = []
     for line_id in range(600):

@@ -24,6 +24,7 @@ WITHOUT_SQL = {
     "approx_distinct_usage",
     "approx_trip_distances",
     "corridor_loads",
+    "cycle_lane_gaps",
     "destination_model",
     "rebalancing_plan",
     "ride_duration_model",
@@ -31,6 +32,7 @@ WITHOUT_SQL = {
     "station_communities",
     "station_demand_forecast",
     "station_usage_clusters",
+    "street_distances",
 }
 
 # The ranks' errors sum to about 1e-9, and a single rank is about a thousandth.
