@@ -30,7 +30,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         offers = crossing.select(
             F.explode(F.array("a", "b", "label_a", "label_b")), F.least("label_a", "label_b")
         )
-        labels = supersede(labels, _shortcut(_smallest(labels.union(offers))))
+        # Written labels make both sides of the join plain, so Spark can split a huge component.
+        labels = supersede(labels, _smallest(labels.union(offers)))
+        labels = supersede(labels, _shortcut(labels))
 
 
 def _smallest(offers: DataFrame) -> DataFrame:
