@@ -28,8 +28,8 @@ def chunks(rows: Rows) -> Iterator[Rows]:
         yield rows
 
 
-def map_column(compute: Callable[[Any], Any], column: Column | str, returns: str) -> Column:
-    """Apply ``compute`` to each value. Only one chunk at a time exists as Python objects.
+def map_chunks(compute: Callable[[list], list], column: Column | str, returns: str) -> Column:
+    """Turn each chunk of values into as many results. One chunk at a time becomes Python objects.
 
     A struct comes and goes as a tuple, and an array of numbers as a NumPy array.
     """
@@ -39,11 +39,16 @@ def map_column(compute: Callable[[Any], Any], column: Column | str, returns: str
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for chunk in chunks(batch):
-                yield pa.array([compute(value) for value in _values(chunk)], arrow_type)
+                yield pa.array(compute(list(_values(chunk))), arrow_type)
 
     return F.arrow_udf(apply, result_type)(column)
 
 
+def map_column(compute: Callable[[Any], Any], column: Column | str, returns: str) -> Column:
+    """``map_chunks`` for a function of a single value."""
+    return map_chunks(lambda values: list(map(compute, values)), column, returns)
+
+
 def map_text(compute: Callable[[str], Any], text: Column | str, returns: str) -> Column:
     """``map_column`` for texts. Null comes as the empty text, and broken UTF-8 as U+FFFD."""
     return map_column(lambda data: compute(data.decode(errors="replace")), utf8(text), returns)

@@ -1,22 +1,22 @@
-"""Byte-level BPE as a reduction over a binary tree: encode the halves, then mend the seam.
+"""Byte-level BPE of whole texts, and its inverse.
 
-A sequence of tokens is the encoding of its bytes exactly if each two neighbours are the encoding
-of theirs (Berglund and van der Merwe, 2023). So two encodings can be joined by encoding a window
-around the seam again. If the window's outermost tokens come out as they were, every pair of
-neighbours is sound and nothing outside can change; otherwise the window grows. Joining is
-associative, with the empty encoding as its unit, so the shape of the tree does not matter.
+A pattern cuts a text into pieces. Those that a task has not met lately are encoded by the tree
+reduction of ``bpe_tree``. Between two pieces there is no seam to mend, so higher up in the tree
+encodings are simply put end to end, as are the bytes when decoding.
 """
 
 import os
 from base64 import b64decode
-from collections.abc import Callable
-from heapq import heapify, heappop, heappush
+from collections.abc import Sequence
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 
-from spokewise.llm.batches import map_column, map_text
+from spokewise.llm.batches import map_chunks, map_column, utf8
+from spokewise.llm.bpe_tree import Merges, encode_pieces
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to that vocabulary. No token reaches across two of its matches.
@@ -24,15 +24,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _PIECE = regex.compile(SPLIT_PATTERN)
 _END_OF_A_PIECE = regex.compile(r"\S(?=\s)|\p{L}(?=\P{L})")
-_LEAF_BYTES = 6
-_LEAF_CHARACTERS = 1 << 14
-_LEAF_TOKENS = 1 << 12
-_MEMO_ENTRIES = 1 << 18
-_MEMO_KEY_LENGTH = 32
+_CHARACTERS_AT_ONCE = 1 << 20
+_TOKENS_AT_ONCE = 1 << 12
+_REMEMBERED_BYTES = 1 << 22
 _ID = np.dtype("<i4")
 
-Ids = tuple[int, ...]
-
 
 class Tokenizer:
     """Encodes and decodes by a table of ranks, as the tiktoken library does for ordinary text.
@@ -45,10 +41,10 @@ class Tokenizer:
             raise ValueError("the ranks must number the tokens from 0, without gaps")
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("every single byte must have a rank")
-        self._ranks = ranks
-        self._tokens = sorted(ranks, key=ranks.get)
-        self._of_piece = _Memo(self._encode_piece)
-        self._of_bytes = _Memo(self._encode_bytes)
+        self.merges = Merges(ranks)
+        self._tokens = pa.array(sorted(ranks, key=ranks.get))
+        self._ids_of_piece: dict[str, bytes] = {}
+        self._remembered_bytes = 0
 
     @classmethod
     def load(cls, path: str | None = None) -> "Tokenizer":
@@ -58,90 +54,52 @@ class Tokenizer:
             return cls({b64decode(token): int(rank) for token, rank in lines})
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. Halves that meet between two pieces have no seam to mend."""
-        cut = len(text) > _LEAF_CHARACTERS and _END_OF_A_PIECE.search(text, len(text) // 2)
-        if cut:
-            return np.concatenate([self.encode(text[: cut.end()]), self.encode(text[cut.end() :])])
-        return np.frombuffer(b"".join(map(self._of_piece.__getitem__, _PIECE.findall(text))), _ID)
+        """The ids of one text."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text. Many at once go much faster than one by one."""
+        if sum(map(len, texts)) > _CHARACTERS_AT_ONCE:
+            if half := len(texts) // 2:
+                return self.encode_all(texts[:half]) + self.encode_all(texts[half:])
+            (text,) = texts
+            if cut := _END_OF_A_PIECE.search(text, len(text) // 2):
+                return [np.concatenate(self.encode_all([text[: cut.end()], text[cut.end() :]]))]
+        split = [_PIECE.findall(text, concurrent=False) for text in texts]
+        self._remember(set(chain.from_iterable(split)))
+        ids_of = self._ids_of_piece.__getitem__
+        return [np.frombuffer(b"".join(map(ids_of, pieces)), _ID) for pieces in split]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for. An id outside the vocabulary is an error."""
-        if len(ids) > _LEAF_TOKENS:
+        if len(ids) > _TOKENS_AT_ONCE:
             return self.decode(ids[: len(ids) // 2]) + self.decode(ids[len(ids) // 2 :])
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._tokens):
             raise ValueError("an id is not in the vocabulary")
-        return b"".join(map(self._tokens.__getitem__, ids.tolist()))
-
-    def join(self, left: Ids, right: Ids) -> Ids:
-        """The encoding of two runs of bytes within one piece, from the encoding of each."""
-        if not left or not right:
-            return left + right
-        before = after = 1
-        while True:
-            old = left[-before:] + right[:after]
-            data = b"".join(map(self._tokens.__getitem__, old))
-            new = self._of_bytes.get(data) or self._of_bytes.keep(data, self.merge(data))
-            left_holds = before >= len(left) or new[0] == old[0]
-            right_holds = after >= len(right) or new[-1] == old[-1]
-            if left_holds and right_holds:
-                return left[:-before] + new + right[after:]
-            before *= 1 if left_holds else 2
-            after *= 1 if right_holds else 2
-
-    def merge(self, data: bytes) -> Ids:
-        """Plain BPE: keep merging the neighbours that form the lowest rank, the leftmost first."""
-        rank_of, size = self._ranks.get, len(data)
-        end_of, start_of = list(range(1, size + 2)), list(range(-1, size))
-        pairs = [(rank_of(data[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1)]
-        queue = [pair for pair in pairs if pair[0] is not None]
-        heapify(queue)
-        while queue:
-            _, start, seam, end = heappop(queue)
-            if end_of[start] == seam and end_of[seam] == end:
-                end_of[start], end_of[seam], start_of[end] = end, None, start
-                if start and (rank := rank_of(data[start_of[start] : end])) is not None:
-                    heappush(queue, (rank, start_of[start], start, end))
-                if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
-                    heappush(queue, (rank, start, end, end_of[end]))
-        return tuple([rank_of(data[start:end]) for start, end in enumerate(end_of[:size]) if end])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = (self._ranks[data],) if data in self._ranks else self._encode_bytes(data)
-        return np.array(ids, _ID).tobytes()
-
-    def _encode_bytes(self, data: bytes) -> Ids:
-        if len(data) <= _LEAF_BYTES:
-            return self.merge(data)
-        middle = len(data) // 2
-        return self.join(self._of_bytes[data[:middle]], self._of_bytes[data[middle:]])
-
-    def __reduce__(self):
-        return type(self), (self._ranks,)
+        tokens = self._tokens.take(ids.astype(_ID, copy=False))
+        return tokens.buffers()[2][: tokens.total_values_length].to_pybytes()
+
+    def _remember(self, pieces: set[str]) -> None:
+        """Encode those of the pieces that are new. A full memory starts afresh."""
+        if self._remembered_bytes > _REMEMBERED_BYTES:
+            self._ids_of_piece, self._remembered_bytes = {}, 0
+        new = pieces.difference(self._ids_of_piece)
+        encoded = [piece.encode() for piece in new]
+        ids, offsets = encode_pieces(encoded, self.merges)
+        packed, spans = ids.astype(_ID).tobytes(), pairwise((offsets * _ID.itemsize).tolist())
+        self._ids_of_piece.update(zip(new, [packed[start:end] for start, end in spans]))
+        self._remembered_bytes += sum(map(len, encoded))
 
 
 def encode(text: Column | str, tokenizer: Tokenizer) -> Column:
     """The ids of a whole text, without special tokens; none for a null or empty text."""
-    return map_text(tokenizer.encode, text, "ARRAY<INT>")
+
+    def encode_chunk(texts: list[bytes]) -> list[np.ndarray]:
+        return tokenizer.encode_all([data.decode(errors="replace") for data in texts])
+
+    return map_chunks(encode_chunk, utf8(text), "ARRAY<INT>")
 
 
 def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
     """The bytes of an array of ids, which need not end on a whole character; null for null."""
     return map_column(lambda row: None if row is None else tokenizer.decode(row), ids, "BINARY")
-
-
-class _Memo(dict):
-    """The results of a function for short keys. It starts afresh when it is full."""
-
-    def __init__(self, compute: Callable):
-        self._compute = compute
-
-    def __missing__(self, key):
-        return self.keep(key, self._compute(key))
-
-    def keep(self, key, value):
-        if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value

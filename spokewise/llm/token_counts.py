@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.batches import map_text
-from spokewise.llm.bpe import Tokenizer
+from spokewise.llm.batches import map_column
+from spokewise.llm.bpe import Tokenizer, encode
 from spokewise.workspace import materialise
 
 _BAND_BITS = 12
@@ -14,7 +14,8 @@ _BAND_BITS = 12
 
 def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``n_docs`` for each ``n_tokens`` that occurs. Every row counts; a null text has 0 tokens."""
-    length = map_text(lambda text: len(tokenizer.encode(text)), "text", "BIGINT")
+    # Measured in Python, the ids never have to cross over to the JVM.
+    length = map_column(len, encode("text", tokenizer), "BIGINT")
     lengths = docs.select(length.alias("n_tokens"))
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
 

@@ -11,8 +11,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokewise.llm import jobs
+from spokewise.llm import bpe, jobs
 from spokewise.llm.bpe import SPLIT_PATTERN, Tokenizer, decode, encode
+from spokewise.llm.bpe_tree import encode_pieces
 from tests.llm.brute_force import tiktoken_encoding
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, stored
 from tests.support import frame, rows
@@ -30,11 +31,12 @@ def test_any_text_is_encoded_as_by_tiktoken(tokenizer, text):
 
 
 @settings(deadline=None)
-@given(*3 * [st.text("aehinrst", max_size=12).map(str.encode)])
-def test_joining_is_associative_and_equals_encoding_the_whole(tokenizer, a, b, c):
-    join, (first, second, third) = tokenizer.join, map(tokenizer.merge, (a, b, c))
-    whole = tokenizer.merge(a + b + c)
-    assert join(join(first, second), third) == join(first, join(second, third)) == whole
+@given(st.lists(st.text("aehinrst", min_size=1, max_size=200).map(str.encode), max_size=5))
+def test_trees_of_any_depth_equal_encoding_each_piece_in_one_go(tokenizer, pieces):
+    ids, offsets = encode_pieces(pieces, tokenizer.merges, leaf_bytes=200)
+    for leaf_bytes in (1, 3, 20):
+        joined = encode_pieces(pieces, tokenizer.merges, leaf_bytes)
+        assert [part.tolist() for part in joined] == [ids.tolist(), offsets.tolist()]
 
 
 @pytest.mark.parametrize(
@@ -49,7 +51,9 @@ def test_joining_is_associative_and_equals_encoding_the_whole(tokenizer, a, b, c
     ],
     ids=["letter", "signs", "spaces", "contractions", "one word", "no spaces"],
 )
-def test_very_long_texts_and_pieces(tokenizer, text):
+def test_very_long_texts_and_pieces_with_little_memory(tokenizer, text, monkeypatch):
+    monkeypatch.setattr(bpe, "_CHARACTERS_AT_ONCE", 1_000)
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 100)
     ids = tokenizer.encode(text)
     assert ids.tolist() == tiktoken_encoding().encode_ordinary(text)
     assert tokenizer.decode(ids) == text.encode()
