@@ -89,7 +89,7 @@ def score_quality(
     and null is scored like an empty text. A model without ratings gives nulls and keeps every row.
     """
 
-    def judge(text: str) -> tuple:
+    def assess(text: str) -> tuple:
         if not len(model.grades):
             return None, None, True
         chances = model.probabilities(text)
@@ -97,7 +97,7 @@ def score_quality(
         return float(chances @ model.grades), tail, tail >= min_probability
 
     returns = "expected_grade DOUBLE, tail_probability DOUBLE, keep BOOLEAN"
-    return with_fields(docs, map_text(judge, "text", returns))
+    return with_fields(docs, map_text(assess, "text", returns))
 
 
 class _Thresholds:
