@@ -6,11 +6,13 @@ by their start, so while Spark can broadcast the links, a step needs no shuffle.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.evaluation import spread_over_cores
+from spokewise.operators.ranking import top_per_key
 from spokewise.schemas import END, PAIR, START
 from spokewise.workspace import materialise, release, supersede
 
@@ -48,20 +50,22 @@ def shortest_routes(starts: DataFrame, links: DataFrame, *network: str) -> DataF
         return offers.agg(*map(F.expr, (shortest, link_count, improves))).toDF(*routes.columns)
 
     at_rest = f"{START} AS origin", "0L AS cost", "0 AS links", "true AS is_new"
-    routes = _settle(starts.select(*keys).distinct().selectExpr("*", *at_rest), extend, "is_new")
-    last_links = (
+    routes = materialise(starts.select(*keys).distinct().selectExpr("*", *at_rest))
+    while not routes.where("is_new").isEmpty():
+        routes = supersede(routes, _several_steps(routes, extend))
+    offers = (
         spread_over_cores(routes, START)
         .join(moves.where("is_new"), origin)
         .where("step = 1 OR links = 0")
-        .selectExpr(*keys, "target", "struct(cost + length AS cost, links + step, origin) AS way")
-        .groupBy(*keys, F.col("target").alias(END))
-        .agg(F.min("way").alias("way"))
+        .selectExpr(*keys, "target", "cost + length", "links + step", "origin")
+        .toDF(*keys, END, "cost", "links", "origin")
     )
+    last_links = top_per_key(offers, [END, *keys], ["cost", "links", "origin"], 1, "rank")
     found = last_links.select(
         *keys,
         END,
-        (F.col("way.cost") / _NANOMETRES_PER_KM).alias("route_km"),
-        F.nullif("way.origin", END).alias("previous_id"),
+        (F.col("cost") / _NANOMETRES_PER_KM).alias("route_km"),
+        F.nullif("origin", END).alias("previous_id"),
     )
     found = supersede(routes, found)
     release(moves)
@@ -72,16 +76,17 @@ def link_loads(routes: DataFrame, load: str, *network: str) -> DataFrame:
     """For each link in use, the sum of ``load`` over all the routes that pass along it.
 
     ``routes`` is the whole result of ``shortest_routes`` with that whole-numbered column added. The
-    loads travel back towards their start, and merge wherever their routes do.
+    loads travel back towards their start, and merge wherever their routes do. Even a load of 0
+    travels, so a station that nothing reaches in one step is done with, and can be set aside.
     """
     keys = [*network, START]
 
     def step_back(loads: DataFrame) -> DataFrame:
-        here, back = f"{END}, previous_id, total, 0L", "previous_id, NULL, moving, moving"
+        here, back = f"{END}, previous_id, total, NULL", "previous_id, NULL, moving, moving"
         return (
             loads.selectExpr(*keys, f"stack(2, {here}, {back})")
             .toDF(*loads.columns)
-            .where(f"{END} != {START} AND (previous_id IS NOT NULL OR moving != 0)")
+            .where(f"{END} != {START} AND (previous_id IS NOT NULL OR moving IS NOT NULL)")
             .groupBy(*keys, END)
             .agg(F.max("previous_id"), F.sum("total"), F.sum("moving"))
             .toDF(*loads.columns)
@@ -89,20 +94,19 @@ def link_loads(routes: DataFrame, load: str, *network: str) -> DataFrame:
 
     own = F.zeroifnull(load).cast("long")
     at_ends = routes.select(*keys, END, "previous_id", own.alias("total"), own.alias("moving"))
+    stages = [materialise(_several_steps(at_ends, step_back))]
+    while not (under_way := stages[-1].where("moving IS NOT NULL")).isEmpty():
+        stages.append(materialise(_several_steps(under_way, step_back)))
     return (
-        _settle(at_ends, step_back, "moving != 0")
-        .where("total != 0")
+        reduce(DataFrame.union, stages)
+        .where("moving IS NULL AND total != 0")
         .groupBy(F.col("previous_id").alias(START), END)
         .agg(F.sum("total").alias(load))
     )
 
 
-def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], is_active: str) -> DataFrame:
-    """Repeat ``step`` until no row is active. Every few steps the state is written and checked."""
-    state = materialise(state)
-    while not state.where(is_active).isEmpty():
-        following = spread_over_cores(state, START)
-        for _ in range(_STEPS_PER_WRITE):
-            following = step(following)
-        state = supersede(state, following)
+def _several_steps(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    state = spread_over_cores(state, START)
+    for _ in range(_STEPS_PER_WRITE):
+        state = step(state)
     return state

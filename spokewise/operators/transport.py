@@ -71,11 +71,13 @@ def _along_a_curve(surpluses: DataFrame) -> DataFrame:
     )
     # Binary digits read in base four are the same bits with a gap after each.
     spread_y, spread_x = (F.conv(F.bin(cell), 4, 10).cast("long") for cell in (y, x))
-    order = Window.partitionBy("period", "gives").orderBy(2 * spread_y + spread_x, "station_id")
+    curve = Window.partitionBy("period").orderBy(2 * spread_y + spread_x, "station_id")
+    order = curve.partitionBy("period", "gives")
     uneven = surpluses.where("surplus != 0").withColumn("gives", F.col("surplus") > 0)
     return uneven.withColumns(
         {
             "rank": F.row_number().over(order) - 1,
+            "facing_rank": F.row_number().over(curve) - F.row_number().over(order),
             "before": F.abs(F.sum("surplus").over(order) - F.col("surplus")),
             "point": position_in_space(latitude, longitude),
         }
@@ -83,13 +85,24 @@ def _along_a_curve(surpluses: DataFrame) -> DataFrame:
 
 
 def _first_candidates(stations: DataFrame) -> DataFrame:
-    """The moves that take the n-th spare bike along the curve to the n-th missing one."""
+    """Moves between neighbours on the curve, and from its n-th spare bike to its n-th missing one.
+
+    The former tend to be short, and the latter alone can even out every station.
+    """
     so_far = Window.partitionBy("period").orderBy("before")
     giver, taker = (
         F.last(F.when(side, F.col("station_id")), ignorenulls=True).over(so_far)
         for side in (F.col("gives"), ~F.col("gives"))
     )
-    return stations.select("period", giver, taker).toDF(*_MOVE).distinct()
+    facing = F.col("facing_rank")
+    nearby = F.sequence(facing - _NEW_MOVES_PER_STATION, facing + _NEW_MOVES_PER_STATION - 1)
+    others = stations.selectExpr("period", "NOT gives AS gives", "rank", "station_id AS other")
+    neighbours = (
+        stations.select("period", "gives", "station_id", F.explode(nearby).alias("rank"))
+        .join(others, ["period", "gives", "rank"])
+        .selectExpr("period", "if(gives, station_id, other)", "if(gives, other, station_id)")
+    )
+    return stations.select("period", giver, taker).union(neighbours).toDF(*_MOVE).distinct()
 
 
 def _measured(moves: DataFrame, stations: DataFrame) -> DataFrame:
