@@ -9,6 +9,7 @@ by content instead, such that all occurrences of a window of words fall into the
    counted and sent on once, so a passage costs the same however many documents share it.
 3. The segments are dealt to shards by anchor. Each shard is indexed and its segments are streamed
    through the index. A match of a window or more that occurs twice is a repeated interval.
+   An anchor with too many segments for a shard is broken up: each distinct window goes by itself.
 4. The intervals go back to every place where their segment occurs, and are cut from the texts.
 """
 
@@ -21,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from spokewise.llm.batches import chunks, map_column, utf8
@@ -35,7 +37,9 @@ _SEGMENT = ["anchor", "digest"]
 _PLACES = (
     "doc_id BIGINT, version INT, anchor BIGINT, digest BIGINT, start INT, words INT, anchors INT"
 )
-_PIECES = "route BIGINT, anchor BIGINT, digest BIGINT, offset INT, doubled BOOLEAN, text BINARY"
+_PIECES = pa.schema(
+    {"anchor": pa.int64(), "digest": pa.int64(), "doubled": pa.bool_(), "text": pa.binary()}
+)
 _INTERVALS = "anchor BIGINT, digest BIGINT, first BIGINT, end BIGINT"
 _CUT = (
     "text STRING, n_words BIGINT, n_removed BIGINT, "
@@ -90,7 +94,7 @@ def _cut_rows(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
     row = F.struct(*(F.col(alias).alias(name) for alias, name in zip(aliases, docs.columns)))
     intervals = _repeated_intervals(rows.select("doc_id", "text", "version"), window, shard_words)
     per_document = intervals.groupBy(_DOCUMENT).agg(
-        F.flatten(F.collect_list(F.array("first", "end"))).alias("bounds")
+        F.flatten(F.collect_set(F.array("first", "end"))).alias("bounds")
     )
     cut = map_column(_cut, F.struct(F.col("text").cast("binary"), "bounds"), _CUT)
     return _attach(rows, per_document, "left").select(row.alias("row"), cut.alias("cut"))
@@ -99,18 +103,14 @@ def _cut_rows(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
 def _repeated_intervals(texts: DataFrame, window: int, shard_words: int) -> DataFrame:
     """Intervals ``first`` to ``end`` of repeated words in each document. They may overlap."""
     places = _places_with_shared_anchors(texts, window)
-    wanted = _distinct_segments(places, max_per_anchor=shard_words // (2 * window))
-    per_document = wanted.groupBy(_DOCUMENT).agg(
-        F.collect_list(F.struct(*_SEGMENT, "start", "words", "doubled", "crowded")).alias("wanted")
-    )
-    found = (
-        _attach(texts, per_document, "inner")
-        .select(utf8("text").alias("text"), "wanted")
-        .mapInArrow(partial(_extract_pieces, window), _PIECES)
-        .repartition("route")
-        .sortWithinPartitions("route")
-        .mapInArrow(partial(_search_shards, window, shard_words), _INTERVALS)
-    )
+    segments = _distinct_segments(places)
+    sizes = segments.groupBy("anchor").agg(F.sum("words").alias("words"))
+    crowded = materialise(sizes.where(F.col("words") > shard_words).select("anchor"))
+    fitting = _with_text(segments.join(crowded, "anchor", "anti"), texts)
+    found = _search(fitting, window, shard_words)
+    if not crowded.isEmpty():
+        overflow = _with_text(segments.join(crowded, "anchor", "semi"), texts)
+        found = found.union(_search_by_window(overflow, window, shard_words))
     return places.join(found, _SEGMENT).select(
         *_DOCUMENT, *((F.col("start") + F.col(name)).alias(name) for name in ("first", "end"))
     )
@@ -127,9 +127,9 @@ def _places_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     return candidates
 
 
-def _distinct_segments(places: DataFrame, max_per_anchor: int) -> DataFrame:
-    """One place of each segment; whether there are others; whether its anchor overfills a shard."""
-    segments = materialise(
+def _distinct_segments(places: DataFrame) -> DataFrame:
+    """One place of each segment, and whether it is ``doubled`` by others."""
+    return materialise(
         places.groupBy(_SEGMENT)
         .agg(
             F.min(F.struct(*_DOCUMENT, "start", "words")).alias("place"),
@@ -137,8 +137,38 @@ def _distinct_segments(places: DataFrame, max_per_anchor: int) -> DataFrame:
         )
         .select(*_SEGMENT, "place.*", "doubled")
     )
-    sizes = segments.groupBy("anchor").agg((F.count("*") > max_per_anchor).alias("crowded"))
-    return segments.join(materialise(sizes.where("crowded")), "anchor", "left")
+
+
+def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """The segments as pieces to be searched, whose ``text`` is their words and single spaces."""
+    wanted = F.collect_list(F.struct(*_SEGMENT, "doubled", "start", "words")).alias("wanted")
+    return (
+        _attach(texts, segments.groupBy(_DOCUMENT).agg(wanted), "inner")
+        .select(utf8("text").alias("text"), "wanted")
+        .mapInArrow(_extract_pieces, from_arrow_schema(_PIECES))
+    )
+
+
+def _search(pieces: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """The repeated interval of each piece that has one."""
+    by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
+    return by_anchor.mapInArrow(partial(_search_shards, window, shard_words), _INTERVALS)
+
+
+def _search_by_window(pieces: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """``_search`` for pieces that share few anchors. Each distinct window is anchored by itself."""
+    split = map_column(partial(_windows, window), "text", "ARRAY<BINARY>")
+    windows = materialise(
+        pieces.select(*_SEGMENT, "doubled", F.posexplode(split).alias("offset", "text"))
+    )
+    own = {"anchor": F.xxhash64("text"), "digest": F.xxhash64(F.lit(1), "text")}
+    doubled = (F.bool_or("doubled") | (F.count("*") > 1)).alias("doubled")
+    found = _search(windows.groupBy("text").agg(doubled).withColumns(own), window, shard_words)
+    return (
+        windows.withColumns({"segment": F.struct(*_SEGMENT), **own})
+        .join(found, _SEGMENT)
+        .selectExpr("segment.*", "offset + first AS first", "offset + end AS end")
+    )
 
 
 def _attach(rows: DataFrame, per_document: DataFrame, how: str) -> DataFrame:
@@ -203,33 +233,19 @@ def _sliding_argmin(hashes: np.ndarray, length: int) -> np.ndarray:
     return smallest.astype(np.uint32)
 
 
-def _extract_pieces(window: int, batches: Batches) -> Batches:
-    """The words of the wanted segments, and the key that routes them to a shard.
-
-    The segments of a crowded anchor go window by window, each routed by its own words. That still
-    brings equal windows together, and spreads all others.
-    """
-    schema = pa.schema(
-        {
-            "route": pa.int64(),
-            "anchor": pa.int64(),
-            "digest": pa.int64(),
-            "offset": pa.int32(),
-            "doubled": pa.bool_(),
-            "text": pa.binary(),
-        }
-    )
+def _extract_pieces(batches: Batches) -> Batches:
     for chunk in chain.from_iterable(map(chunks, batches)):
         pieces = []
         for text, wanted in zip(chunk["text"].to_pylist(), chunk["wanted"].to_pylist()):
             words = text.split()
-            for anchor, digest, start, size, doubled, crowded in map(dict.values, wanted):
-                length = window if crowded else size
-                for offset in range(size - length + 1):
-                    piece = b" ".join(words[start + offset : start + offset + length])
-                    route = xxh3_64_intdigest(piece) >> 1 if crowded else anchor
-                    pieces.append((route, anchor, digest, offset, doubled, piece))
-        yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(schema)))
+            for *segment, start, size in map(dict.values, wanted):
+                pieces.append((*segment, b" ".join(words[start : start + size])))
+        yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECES)))
+
+
+def _windows(window: int, text: bytes) -> list[bytes]:
+    words = text.split()
+    return [b" ".join(words[start : start + window]) for start in range(len(words) - window + 1)]
 
 
 def _search_shards(window: int, shard_words: int, batches: Batches) -> Batches:
@@ -244,26 +260,25 @@ def _search_shards(window: int, shard_words: int, batches: Batches) -> Batches:
         # A piece is shorter than two windows, so all its matches join into one interval.
         begins = np.cumsum(sizes + 1) - sizes - 1
         row, first = np.unique(np.searchsorted(begins, hits, "right") - 1, return_index=True)
-        shift = shard["offset"].to_numpy()[row] - begins[row]
         yield pa.record_batch(
             {
                 "anchor": shard["anchor"].to_numpy()[row],
                 "digest": shard["digest"].to_numpy()[row],
-                "first": hits[first] + shift,
-                "end": np.maximum.reduceat(hits + lengths[hits], first) + shift,
+                "first": hits[first] - begins[row],
+                "end": np.maximum.reduceat(hits + lengths[hits], first) - begins[row],
             }
         )
 
 
 def _shards(batches: Batches, shard_words: int) -> Iterator[pa.Table]:
-    """Gather pieces that are sorted by route into shards, without parting those of one route."""
+    """Gather pieces that are sorted by anchor into shards, without parting those of one anchor."""
     pending, words = [], 0
     for chunk in chain.from_iterable(map(chunks, batches)):
         if words >= shard_words:
-            same_route = chunk["route"].to_numpy() == pending[-1]["route"][-1].as_py()
-            if not same_route.all():
-                yield pa.Table.from_batches([*pending, chunk.filter(same_route)])
-                pending, words, chunk = [], 0, chunk.filter(~same_route)
+            same_anchor = chunk["anchor"].to_numpy() == pending[-1]["anchor"][-1].as_py()
+            if not same_anchor.all():
+                yield pa.Table.from_batches([*pending, chunk.filter(same_anchor)])
+                pending, words, chunk = [], 0, chunk.filter(~same_anchor)
         pending.append(chunk)
         words += len(chunk) + pc.sum(pc.count_substring(chunk["text"], " ")).as_py()
     if pending:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokewise.llm import jobs
+from spokewise.llm import jobs, substrings
 from spokewise.llm.fm_index import END, FMIndex
 from spokewise.llm.sql_specs import REPEATED_PASSAGES
 from spokewise.llm.substrings import remove_repeats, without_repeats
@@ -84,10 +84,19 @@ def test_random_texts_of_few_words_whatever_the_shard_size(spark, window, shard_
     assert_cut_as_by_brute_force(spark, texts, window, shard_words=shard_words)
 
 
-def test_a_line_and_a_passage_in_a_third_of_all_documents_are_spread_over_shards(spark):
+def test_a_line_and_a_passage_in_a_third_of_all_documents_overfill_no_shard(spark, monkeypatch):
+    search, largest = substrings._search, []
+
+    def measure_and_search(pieces, *options):
+        sizes = pieces.selectExpr("anchor", "size(split(text, ' ')) AS words")
+        largest.append(max(words for _, words in rows(sizes.groupBy("anchor").sum("words"))))
+        return search(pieces, *options)
+
+    monkeypatch.setattr(substrings, "_search", measure_and_search)
     shared = [prose(-1, 25), prose(-2, 60), ""]
     texts = [f"{prose(n, 30)} {shared[n % 3]} {prose(5_000 + n // 6, 30)}" for n in range(3, 3_000)]
     assert_cut_as_by_brute_force(spark, texts, 35, shard_words=5_000)
+    assert len(largest) == 2 and max(largest) <= 5_000
 
 
 def test_null_and_repeated_ids_do_not_mix_texts_up(spark):
