@@ -25,6 +25,8 @@ from spokewise.workspace import materialise, release
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
+# Each language adds 1 MB to the model that is sent to the executors.
+MAX_LANGUAGES = 256
 
 _LONGEST_NGRAM = 3
 _CALIBRATE_ON_ONE_IN = 5
@@ -72,6 +74,8 @@ def train_language_model(
     release(labels, sizes)
 
     languages = sorted({example.label for example in examples})
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"a model can tell at most {MAX_LANGUAGES} languages apart")
     fitting, calibration = [], []
     for number, language in enumerate(languages):
         own = (example._replace(label=number) for example in examples if example.label == language)
