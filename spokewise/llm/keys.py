@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 def document_key() -> Column:
     """``key``: the id with a hash of the text. Unlike bare columns, it matches on null too."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    # Stored keys have nullable fields. Joining them to others would cost a cast and a shuffle.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
