@@ -4,6 +4,9 @@ Every stage takes the documents that the one before it kept. All but the last re
 their columns unchanged. Ids may be null or repeated, and an empty table stays empty.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,24 @@ from spokewise.llm.substrings import without_repeats
 from spokewise.llm.tables import read_benchmark, read_documents
 from spokewise.workspace import materialise, supersede
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Hand texts to Python 4 MB at a time instead of 64, unless the session has chosen a size."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts that are null or clearly in none of them.
 
@@ -24,21 +44,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_identified(docs, train_language_model(docs))
 
 
+@_in_small_batches
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and one of several equal rows."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur twice, drop documents that lose all words, and count ``n_chars``."""
     return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark. A null text holds none."""
     return drop_contaminated(docs, find_benchmark_items(docs, read_benchmark(spark, sf_dir)))
 
 
+@_in_small_batches
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id``, ``token_ids`` and ``n_tokens``; a null text has no tokens."""
     encoded = docs.select("doc_id", encode("text", Tokenizer.load()).alias("token_ids"))
