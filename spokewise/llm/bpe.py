@@ -26,7 +26,7 @@ _PIECE = regex.compile(SPLIT_PATTERN)
 _END_OF_A_PIECE = regex.compile(r"\S(?=\s)|\p{L}(?=\P{L})")
 _CHARACTERS_AT_ONCE = 1 << 20
 _TOKENS_AT_ONCE = 1 << 12
-_REMEMBERED_BYTES = 1 << 22
+_REMEMBERED_BYTES = 1 << 21
 _ID = np.dtype("<i4")
 
 
