@@ -1,8 +1,8 @@
 """An FM-index of one shard of word sequences, searched for all sequences at once in NumPy.
 
 The index (Ferragina and Manzini, 2000) keeps neither the text nor its suffix array, only the
-bit-packed Burrows-Wheeler transform and the lengths of common prefixes. Matching statistics
-follow Ohlebusch, Gog and Kügel (2010).
+Burrows-Wheeler transform, compressed to within a bit per word of its entropy, and the lengths of
+common prefixes. Matching statistics follow Ohlebusch, Gog and Kügel (2010).
 """
 
 import numpy as np
@@ -21,7 +21,7 @@ class FMIndex:
     def __init__(self, symbols: np.ndarray, doubled: np.ndarray):
         order, common = _sort_suffixes(symbols)
         self._size = len(symbols)
-        self._preceding = _WaveletTree(symbols[order - 1])
+        self._preceding = WaveletTree(symbols[order - 1])
         self._doubled = _BitVector(doubled[order])
         self._common = _MinimumTree(np.pad(common, 1))
 
@@ -71,23 +71,70 @@ class _BitVector:
         return self._ones_before[word] + np.bitwise_count(lower)
 
 
-class _WaveletTree:
-    """A wavelet tree without pointers: the nodes of a level lie side by side in one bit vector."""
+class WaveletTree:
+    """A Huffman-shaped wavelet tree without pointers (Claude, Navarro and Ordóñez, 2015).
+
+    The nodes of a level lie side by side in one bit vector. Frequent symbols reach their leaves
+    early and take no room on the levels below.
+    """
 
     def __init__(self, symbols: np.ndarray):
-        self._levels = []
-        for bit in range(int(symbols.max()).bit_length()):
-            goes_right = symbols & (1 << bit) > 0
-            left, right = symbols.compress(~goes_right), symbols.compress(goes_right)
+        counts = np.bincount(symbols, minlength=2)
+        self._depths = _huffman_depths(counts)
+        self._paths = _paths_to_leaves(self._depths)
+        self._levels, self.bits = [], 0
+        paths = self._paths[symbols]
+        for level in range(self._depths.max()):
+            paths = paths[: counts[self._depths > level].sum()]
+            goes_right = paths & (1 << level) > 0
+            left, right = paths.compress(~goes_right), paths.compress(goes_right)
             self._levels.append((_BitVector(goes_right), len(left)))
-            symbols = np.concatenate([left, right])
+            self.bits += len(paths)
+            paths = np.concatenate([left, right])
+        leaf_starts = self._descend(np.arange(len(counts)), np.zeros_like(counts))
+        self._offsets = (np.cumsum(counts) - counts - leaf_starts).astype(np.int32)
 
     def sorted_rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of smaller symbols anywhere, plus that of equal ones before the position."""
-        for bit, (goes_right, left_size) in enumerate(self._levels):
-            right = goes_right.rank(positions)
-            positions = np.where(symbols & (1 << bit), left_size + right, positions - right)
-        return positions
+        return self._offsets[symbols] + self._descend(symbols, positions)
+
+    def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Follow each position to its symbol's leaf. Those still under way are a single slice."""
+        by_depth = np.argsort(self._depths[symbols], kind="stable")
+        symbols, moved = symbols[by_depth], positions.take(by_depth, axis=-1)
+        arrivals = np.cumsum(np.bincount(self._depths[symbols]))[:-1]
+        paths = self._paths[symbols]
+        for level, (arrived, (goes_right, left_size)) in enumerate(zip(arrivals, self._levels)):
+            here, turns = moved[..., arrived:], paths[arrived:] & (1 << level)
+            right = goes_right.rank(here)
+            here[...] = np.where(turns, left_size + right, here - right)
+        leaves = np.empty_like(moved)
+        leaves[..., by_depth] = moved
+        return leaves
+
+
+def _huffman_depths(counts: np.ndarray) -> np.ndarray:
+    """Huffman's code lengths. A pass pairs all trees that are no heavier than the first pair."""
+    weights, tree = counts, np.arange(len(counts))
+    depths = np.zeros(len(counts), np.uint8)
+    while len(weights) > 1:
+        order = np.argsort(weights, kind="stable")
+        weights, place = weights[order], np.argsort(order)[tree]
+        pairs = np.searchsorted(weights, weights[0] + weights[1], "right") // 2
+        paired = place < 2 * pairs
+        depths += paired
+        tree = np.where(paired, place // 2, place - pairs)
+        weights = np.append(weights[: 2 * pairs].reshape(-1, 2).sum(axis=1), weights[2 * pairs :])
+    return depths
+
+
+def _paths_to_leaves(depths: np.ndarray) -> np.ndarray:
+    """Codes of these lengths, lowest bit first, whose leaves are the last nodes of each level."""
+    paths, nodes = np.zeros(len(depths), np.int64), np.zeros(1, np.int64)
+    for level in range(depths.max()):
+        children, ending = np.append(nodes, nodes + (1 << level)), depths == level + 1
+        nodes, paths[ending] = np.split(children, [len(children) - ending.sum()])
+    return paths.astype(np.min_scalar_type(paths.max()))
 
 
 class _MinimumTree:

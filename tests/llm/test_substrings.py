@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spokewise.llm import jobs, substrings
-from spokewise.llm.fm_index import END, FMIndex
+from spokewise.llm.fm_index import END, FMIndex, WaveletTree
 from spokewise.llm.sql_specs import REPEATED_PASSAGES
 from spokewise.llm.substrings import remove_repeats, without_repeats
 from tests.llm import brute_force
@@ -51,6 +51,22 @@ def test_matching_statistics_are_the_longest_matches(indexed, streamed, min_coun
     assert found.tolist() == [longest(start) for start in range(len(pattern))]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 3) | st.integers(0, 40), min_size=1, max_size=150))
+def test_the_wavelet_tree_ranks_every_symbol_at_every_position(values):
+    text = np.array(values)
+    symbols, positions = np.indices([text.max() + 1, len(text) + 1]).reshape(2, -1)
+    expected = [(text < s).sum() + (text[:at] == s).sum() for s, at in zip(symbols, positions)]
+    assert WaveletTree(text).sorted_rank(symbols, positions).tolist() == expected
+
+
+def test_the_wavelet_tree_is_within_a_bit_per_word_of_the_entropy():
+    words = np.random.default_rng(0).zipf(1.3, 100_000)
+    _, symbols, counts = np.unique(words, return_inverse=True, return_counts=True)
+    entropy = -(counts * np.log2(counts / len(words))).sum()
+    assert entropy <= WaveletTree(symbols).bits < entropy + len(words)
+
+
 def test_the_sample_documents_lose_what_sql_says(spark, sample_dir):
     found = jobs.repeated_passages(spark, sample_dir).toArrow()
     assert_same_table(found, query(sample_dir, REPEATED_PASSAGES))
