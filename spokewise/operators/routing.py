@@ -43,14 +43,17 @@ def shortest_routes(starts: DataFrame, links: DataFrame, *network: str) -> DataF
     )
 
     def extend(routes: DataFrame) -> DataFrame:
-        offers = routes.join(moves, [*origin, "is_new"]).groupBy(*keys, "target")
+        # Every route has a move. A left join keeps the routes from ever being the broadcast side,
+        # which would cost them their partitioning while they are still few.
+        offers = routes.join(moves, [*origin, "is_new"], "left").groupBy(*keys, "target")
         shortest = "min(cost + length)"
         improves = f"NOT {shortest} <=> min(if(step = 0, cost, NULL))"
         link_count = f"if({improves}, max(links + step), min(links + step))"
         return offers.agg(*map(F.expr, (shortest, link_count, improves))).toDF(*routes.columns)
 
     at_rest = f"{START} AS origin", "0L AS cost", "0 AS links", "true AS is_new"
-    routes = materialise(starts.select(*keys).distinct().selectExpr("*", *at_rest))
+    resting = starts.select(*keys).distinct().selectExpr("*", *at_rest)
+    routes = materialise(resting.join(moves, origin, "left_semi").select(*resting.columns))
     while not routes.where("is_new").isEmpty():
         routes = supersede(routes, _several_steps(routes, extend))
     offers = (
