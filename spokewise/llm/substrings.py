@@ -35,7 +35,7 @@ SHARD_WORDS = 400_000
 _DOCUMENT = ["doc_id", "version"]
 _SEGMENT = ["anchor", "digest"]
 _PLACES = (
-    "doc_id BIGINT, version INT, anchor BIGINT, digest BIGINT, start INT, words INT, anchors INT"
+    "doc_id BIGINT, version BIGINT, anchor BIGINT, digest BIGINT, start INT, words INT, anchors INT"
 )
 _PIECES = pa.schema(
     {"anchor": pa.int64(), "digest": pa.int64(), "doubled": pa.bool_(), "text": pa.binary()}
@@ -90,7 +90,7 @@ def _cut_rows(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
         name if name in ("doc_id", "text") else f"other_{number}"
         for number, name in enumerate(docs.columns)
     ]
-    rows = docs.toDF(*aliases).withColumn("version", F.hash("text"))
+    rows = docs.toDF(*aliases).withColumn("version", F.xxhash64("text"))
     row = F.struct(*(F.col(alias).alias(name) for alias, name in zip(aliases, docs.columns)))
     intervals = _repeated_intervals(rows.select("doc_id", "text", "version"), window, shard_words)
     per_document = intervals.groupBy(_DOCUMENT).agg(

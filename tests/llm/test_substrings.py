@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from spokewise.llm import jobs, substrings
 from spokewise.llm.fm_index import END, FMIndex, WaveletTree
@@ -123,6 +124,14 @@ def test_null_and_repeated_ids_do_not_mix_texts_up(spark):
     assert rows(cleaned.select("doc_id", "n_removed")) == expected
 
 
+def test_texts_without_ids_stay_apart_where_a_32_bit_hash_would_confuse_them(spark):
+    pairs = spark.range(300_000).selectExpr("concat('a', md5(string(id)), ' b', id) AS text")
+    alike = pairs.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    _, twice, once = alike.where("a != b").first()
+    docs = frame(spark, "doc_id BIGINT, text STRING", [(None, twice), (None, twice), (None, once)])
+    assert rows(without_repeats(docs, window_words=2)) == [(None, once)]
+
+
 def test_only_documents_that_lose_all_their_words_are_dropped(spark):
     passage = prose(1, 50)
     docs = documents(spark, [(1, passage, "ka"), (2, f"{passage} end", "ka"), (3, "", None)])
