@@ -8,6 +8,7 @@ contradict each other, and every rating informs all grades.
 import re
 from collections import Counter
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +26,14 @@ from spokewise.llm.sparse_learning import (
     shuffled_passes,
 )
 
+# Admitting a bad document is taken to cost three times as much as losing a good one.
+MIN_PROBABILITY = 0.75
+
 _TOKEN = re.compile(r"\w+|[^\w\s]")
 _FORM_VALUE = 0.3
 _THRESHOLD_RATE = 0.3
 _SMALLEST_GAP = 1e-3
+_SNAPSHOTS = 20
 
 
 class QualityModel(NamedTuple):
@@ -46,24 +51,26 @@ class QualityModel(NamedTuple):
 
 
 def grades_from_labels(labels: DataFrame) -> DataFrame:
-    """Rate documents 0 (poor and toxic), 1 (poor), 2 (sound but toxic) or 3 (sound and clean).
+    """Rate documents 0 (toxic and poor), 1 (toxic), 2 (clean but poor) or 3 (clean and sound).
 
-    The ``grade`` is null unless both ``quality`` and ``toxic`` are known.
+    Toxic texts rank below all others, so that a few abusive words can outweigh any amount of good
+    prose. The ``grade`` is null unless both ``quality`` and ``toxic`` are known.
     """
-    return labels.select("doc_id", (2 * F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+    return labels.select("doc_id", (2 * (1 - F.col("toxic")) + F.col("quality")).alias("grade"))
 
 
 def train_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
     max_examples: int = 16_000,
-    epochs: int = 4,
-    penalty: Penalty = Penalty(l1=0.4, l2=0.001),
+    epochs: int = 8,
+    penalty: Penalty = Penalty(l1=0.8, l2=0.001),
 ) -> QualityModel:
     """Learn the numeric ``grade`` in ``ratings`` from the ``text`` with the same ``doc_id``.
 
     The fit takes at most ``max_examples`` ratings, drawn by a hash of the id. Ratings with a null
-    or without a document are skipped, and a repeated one counts once.
+    or without a document are skipped, and a repeated one counts once. The model is the mean over
+    the second half of the fit, so that the last few examples do not sway it.
     """
     labels = (
         ratings.select("doc_id", F.col("grade").alias("label"), F.xxhash64("doc_id").alias("draw"))
@@ -75,13 +82,16 @@ def train_quality_model(
     grades, counts = np.unique([example.label for example in examples], return_counts=True)
     thresholds = _Thresholds(counts)
     learner = FollowTheRegularisedLeader(1, penalty, rate=10.0, smoothing=0.2)
-    for example in shuffled_passes(examples, epochs):
-        learner.step(example, partial(thresholds.step, np.searchsorted(grades, example.label)))
-    return QualityModel(grades, thresholds.values, learner.weights()[:, 0].astype(np.float32))
+    steps, passes, snapshots = epochs * len(examples), shuffled_passes(examples, epochs), []
+    for stretch in np.diff(np.linspace(steps // 2, steps, _SNAPSHOTS, dtype=int), prepend=0):
+        for example in islice(passes, stretch):
+            learner.step(example, partial(thresholds.step, np.searchsorted(grades, example.label)))
+        snapshots.append((thresholds.values, learner.weights()[:, 0].astype(np.float32)))
+    return QualityModel(grades, *(np.mean(values, axis=0) for values in zip(*snapshots)))
 
 
 def score_quality(
-    docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5
+    docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = MIN_PROBABILITY
 ) -> DataFrame:
     """Add ``expected_grade``, the ``tail_probability`` of ``min_grade`` or more, and ``keep``.
 

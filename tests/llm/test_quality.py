@@ -47,21 +47,22 @@ def test_thresholds_are_ordered_so_any_text_gets_a_distribution(model, text):
 def test_held_out_sample_documents_are_selected(spark, sample_dir):
     larger = sample_dir.replace("sf0.01", "sf0.1")
     docs, ratings = read_documents(spark, larger), grades_from_labels(read_labels(spark, larger))
-    model = train_quality_model(docs, ratings.where("doc_id % 5 != 1"))
-    scored = score_quality(docs.join(ratings.where("doc_id % 5 = 1"), "doc_id"), model, min_grade=3)
+    held_out = F.col("doc_id") % 5 == 1
+    model = train_quality_model(docs, ratings.where(~held_out))
+    scored = score_quality(docs.join(ratings.where(held_out), "doc_id"), model, min_grade=3)
     kept = dict(rows(scored.groupBy("grade").agg(F.avg(F.col("keep").cast("int")))))
-    assert kept[3] > 0.98 and kept[2] < 0.3 and kept[1] < 0.05 and kept[0] < 0.05
+    assert kept[3] > 0.98 and kept[2] < 0.05 and kept[1] < 0.1 and kept[0] < 0.05
 
 
 def test_every_sample_document_is_scored(spark, sample_dir):
     found = rows(jobs.document_quality(spark, sample_dir))
     assert len(found) == read_documents(spark, sample_dir).count()
-    assert all(0 <= grade <= 3 and keep == (tail >= 0.5) for _, grade, tail, keep in found)
+    assert all(0 <= grade <= 3 and keep == (tail >= 0.75) for _, grade, tail, keep in found)
 
 
 def test_labels_become_grades(spark):
     labels = frame(spark, LABELS, [(0, 0, 1), (1, 0, 0), (2, 1, 1), (3, 1, 0), (4, None, 0)])
-    assert rows(grades_from_labels(labels)) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, None)]
+    assert rows(grades_from_labels(labels)) == [(0, 0), (1, 2), (2, 1), (3, 3), (4, None)]
 
 
 @pytest.mark.parametrize(
