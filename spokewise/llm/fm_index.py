@@ -9,8 +9,6 @@ import numpy as np
 
 END = 0
 
-_LOWER_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
-
 
 class FMIndex:
     """An index of sequences of positive symbols, given in one array with ``END`` after each.
@@ -61,14 +59,13 @@ class _BitVector:
     def __init__(self, bits: np.ndarray):
         padded = np.pad(bits, (0, 64 - len(bits) % 64))
         self._words = np.packbits(padded, bitorder="little").view("<u8")
-        ones = np.bitwise_count(self._words)
-        self._ones_before = np.cumsum(ones, dtype=np.int32) - ones
+        self._ones_through = np.cumsum(np.bitwise_count(self._words), dtype=np.int32)
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of set bits before each position."""
         word = positions >> 6
-        lower = self._words[word] & _LOWER_BITS[positions & 63]
-        return self._ones_before[word] + np.bitwise_count(lower)
+        upper = self._words.take(word) >> (positions & 63).view(np.uint64)
+        return self._ones_through.take(word) - np.bitwise_count(upper)
 
 
 class WaveletTree:
@@ -103,14 +100,19 @@ class WaveletTree:
         by_depth = np.argsort(self._depths[symbols], kind="stable")
         symbols, moved = symbols[by_depth], positions.take(by_depth, axis=-1)
         arrivals = np.cumsum(np.bincount(self._depths[symbols]))[:-1]
-        paths = self._paths[symbols]
+        paths = self._paths[symbols].astype(np.int64)
         for level, (arrived, (goes_right, left_size)) in enumerate(zip(arrivals, self._levels)):
-            here, turns = moved[..., arrived:], paths[arrived:] & (1 << level)
-            right = goes_right.rank(here)
-            here[...] = np.where(turns, left_size + right, here - right)
-        leaves = np.empty_like(moved)
-        leaves[..., by_depth] = moved
-        return leaves
+            here, turns = moved[..., arrived:], paths[arrived:] >> level & 1
+            right = goes_right.rank(here).astype(np.int64)
+            # Arithmetic in place of a choice, which the processor would mostly guess wrong.
+            here -= right
+            right += left_size
+            right -= here
+            right *= turns
+            here += right
+        back = np.empty_like(by_depth)
+        back[by_depth] = np.arange(len(back))
+        return moved.take(back, axis=-1)
 
 
 def _huffman_depths(counts: np.ndarray) -> np.ndarray:
@@ -169,21 +171,24 @@ def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, by prefix doubling, and the common prefix of each two neighbours in it.
 
     Every ``END`` sorts as a symbol of its own, so no match runs from one sequence into the next.
+    A suffix's rank is the first row of those tied with it, and only tied rows are sorted again.
     """
     ends = symbols == END
-    rank = np.where(ends, np.cumsum(ends), symbols + ends.sum())
-    ranks = []
-    while True:
-        span = 1 << len(ranks)
-        ranks.append(rank.astype(np.int32))
-        keys = rank << 32
-        keys[:-span] |= rank[span:]
-        order = np.argsort(keys)
-        differs = np.diff(keys[order], prepend=-1) != 0
-        if differs.all():
-            break
-        rank[order] = np.cumsum(differs)
+    keys = np.where(ends, np.cumsum(ends), symbols + ends.sum())
+    order, tied = np.arange(len(symbols)), np.arange(len(symbols))
+    rank, passes = np.zeros(len(symbols), np.int32), []
+    while len(tied):
+        by_key = np.argsort(keys)
+        order[tied] = suffixes = order.take(tied.take(by_key))
+        differs = np.diff(keys.take(by_key), prepend=-1, append=-1) != 0
+        rank[suffixes] = first_rows = np.maximum.accumulate(tied * differs[:-1])
+        passes.append((rank.copy(), tied.compress(~differs[1:]).astype(np.int32)))
+        still = np.flatnonzero(~(differs[:-1] & differs[1:]))
+        following = rank.take(suffixes.take(still) + (1 << len(passes) - 1))
+        tied, keys = tied.take(still), first_rows.take(still) << 32 | following
     common = np.zeros(len(order) - 1, np.int64)
-    for power, rank in reversed(list(enumerate(ranks))):
-        common += (rank[order[:-1] + common] == rank[order[1:] + common]) * (1 << power)
+    for power, (rank, rows) in reversed(list(enumerate(passes))):
+        known = common.take(rows)
+        upper, lower = (rank.take(order.take(rows + step) + known) for step in (0, 1))
+        common[rows] = known + (upper == lower) * (1 << power)
     return order, common

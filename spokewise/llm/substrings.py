@@ -7,6 +7,7 @@ by content instead, such that all occurrences of a window of words fall into the
    windows have equal anchors. Consecutive windows with one anchor form a *segment*.
 2. A segment whose anchor occurs nowhere else holds no repeat and is left alone. Equal segments are
    counted and sent on once, so a passage costs the same however many documents share it.
+   Most anchors are of the first kind, so places are shuffled in packs and not as a row each.
 3. The segments are dealt to shards by anchor. Each shard is indexed and its segments are streamed
    through the index. A match of a window or more that occurs twice is a repeated interval.
    An anchor with too many segments for a shard is broken up: each distinct window goes by itself.
@@ -15,7 +16,8 @@ by content instead, such that all occurrences of a window of words fall into the
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from xxhash import xxh3_64_intdigest
 
 from spokewise.llm.batches import chunks, map_column, utf8
 from spokewise.llm.fm_index import END, FMIndex
+from spokewise.llm.words import hash_words, is_space
+from spokewise.operators.evaluation import with_columns_once
 from spokewise.workspace import materialise, release
 
 WINDOW_WORDS = 35
@@ -34,9 +38,15 @@ SHARD_WORDS = 400_000
 
 _DOCUMENT = ["doc_id", "version"]
 _SEGMENT = ["anchor", "digest"]
-_PLACES = (
-    "doc_id BIGINT, version BIGINT, anchor BIGINT, digest BIGINT, start INT, words INT, anchors INT"
+_PLACES = "doc_id BIGINT, version BIGINT, anchor BIGINT, digest BIGINT, start INT, words INT"
+_PLACE = np.dtype(
+    [(name, "<i8") for name in (*_DOCUMENT, *_SEGMENT)]
+    + [("start", "<i4"), ("words", "<i4"), ("lacks_id", "?"), ("shared", "?")]
 )
+_PACKS = "bucket INT, places BINARY"
+_PLACES_AT_ONCE = 200_000
+_LEAST_BUCKETS = 4096
+_BUCKETS_PER_PARTITION = 8
 _PIECES = pa.schema(
     {"anchor": pa.int64(), "digest": pa.int64(), "doubled": pa.bool_(), "text": pa.binary()}
 )
@@ -46,7 +56,6 @@ _CUT = (
     "removed ARRAY<STRUCT<first: BIGINT, end: BIGINT>>"
 )
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -97,7 +106,8 @@ def _cut_rows(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
         F.flatten(F.collect_set(F.array("first", "end"))).alias("bounds")
     )
     cut = map_column(_cut, F.struct(F.col("text").cast("binary"), "bounds"), _CUT)
-    return _attach(rows, per_document, "left").select(row.alias("row"), cut.alias("cut"))
+    joined = _attach(rows, per_document, "left")
+    return with_columns_once(joined, cut=cut).select(row.alias("row"), "cut")
 
 
 def _repeated_intervals(texts: DataFrame, window: int, shard_words: int) -> DataFrame:
@@ -106,10 +116,15 @@ def _repeated_intervals(texts: DataFrame, window: int, shard_words: int) -> Data
     segments = _distinct_segments(places)
     sizes = segments.groupBy("anchor").agg(F.sum("words").alias("words"))
     crowded = materialise(sizes.where(F.col("words") > shard_words).select("anchor"))
-    fitting = _with_text(segments.join(crowded, "anchor", "anti"), texts)
-    found = _search(fitting, window, shard_words)
-    if not crowded.isEmpty():
-        overflow = _with_text(segments.join(crowded, "anchor", "semi"), texts)
+    pieces = _with_text(segments, texts)
+    if crowded.isEmpty():
+        found = _search(pieces, window, shard_words)
+    else:
+        # Fetching pieces shuffles every text, so both searches take theirs from one table.
+        pieces = materialise(pieces)
+        release(segments)
+        fitting, overflow = (pieces.join(crowded, "anchor", how) for how in ("anti", "semi"))
+        found = _search(fitting, window, shard_words)
         found = found.union(_search_by_window(overflow, window, shard_words))
     return places.join(found, _SEGMENT).select(
         *_DOCUMENT, *((F.col("start") + F.col(name)).alias(name) for name in ("first", "end"))
@@ -118,13 +133,11 @@ def _repeated_intervals(texts: DataFrame, window: int, shard_words: int) -> Data
 
 def _places_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     encoded = texts.select(F.col("doc_id").cast("long"), "version", utf8("text").alias("text"))
-    places = materialise(encoded.mapInArrow(partial(_find_segments, window), _PLACES))
-    counts = places.groupBy("anchor").agg(F.sum("anchors").alias("anchors"))
-    # As a written table this side is a plain shuffle, so Spark can split a hot anchor's places.
-    shared = materialise(counts.where(F.col("anchors") > 1).select("anchor"))
-    candidates = materialise(places.drop("anchors").join(shared, "anchor", "left_semi"))
-    release(places, shared)
-    return candidates
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(_LEAST_BUCKETS, _BUCKETS_PER_PARTITION * partitions)
+    packs = encoded.mapInArrow(partial(_pack_places, window, buckets), _PACKS)
+    by_bucket = packs.repartition("bucket").sortWithinPartitions("bucket")
+    return materialise(by_bucket.mapInArrow(_unpack_shared, _PLACES))
 
 
 def _distinct_segments(places: DataFrame) -> DataFrame:
@@ -179,16 +192,69 @@ def _attach(rows: DataFrame, per_document: DataFrame, how: str) -> DataFrame:
     return rows.join(theirs, same, how).drop("their_id", "their_version")
 
 
-def _find_segments(window: int, batches: Batches) -> Batches:
-    """Cut texts into segments, such that each window lies in exactly one."""
+def _pack_places(window: int, buckets: int, batches: Batches) -> Batches:
+    """The places of all segments, in packs for the buckets of their anchors.
+
+    Of the places at hand with one anchor, only one goes to its bucket. The others are marked as
+    shared already and dealt out evenly, so no anchor can fill a bucket.
+    """
+    for places in _gather(_find_segments(window, batches)):
+        further = _mark_shared(places)
+        bucket = (places["anchor"] % buckets).astype(np.int32)
+        bucket[further] = (bucket[0] + np.arange(len(further))) % buckets
+        used, sizes = np.unique(bucket, return_counts=True)
+        packed = places.take(np.argsort(bucket)).tobytes()
+        ends = (np.cumsum(sizes) * _PLACE.itemsize).tolist()
+        packs = [packed[begin:end] for begin, end in zip([0, *ends], ends)]
+        yield pa.record_batch({"bucket": used, "places": pa.array(packs, pa.binary())})
+
+
+def _unpack_shared(batches: Batches) -> Batches:
+    """From packs that are sorted by bucket, the places whose anchor occurs more than once."""
+    packs = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    buckets = (map(itemgetter(1), group) for _, group in groupby(packs, itemgetter(0)))
+    for places in _gather(map(_shared_in_bucket, buckets)):
+        columns = {name: places[name].copy() for name in _PLACE.names if name != "shared"}
+        columns["doc_id"] = pa.array(columns["doc_id"], mask=columns.pop("lacks_id"))
+        yield pa.record_batch(columns)
+
+
+def _shared_in_bucket(packs: Iterator[bytes]) -> np.ndarray:
+    places = np.frombuffer(bytearray().join(packs), _PLACE)
+    _mark_shared(places)
+    return places.compress(places["shared"])
+
+
+def _mark_shared(places: np.ndarray) -> np.ndarray:
+    """Mark the places with equal anchors, and return the positions of all but one per anchor."""
+    order = np.argsort(places["anchor"])
+    anchors = places["anchor"][order]
+    equal = np.flatnonzero(anchors[1:] == anchors[:-1])
+    places["shared"][order[equal]] = places["shared"][order[equal + 1]] = True
+    return order[equal + 1]
+
+
+def _gather(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join consecutive arrays of places until there are ``_PLACES_AT_ONCE``. None is empty."""
+    pending = bytearray()
+    for part in parts:
+        pending += part.tobytes()
+        if len(pending) >= _PLACES_AT_ONCE * _PLACE.itemsize:
+            yield np.frombuffer(pending, _PLACE)
+            pending = bytearray()
+    if pending:
+        yield np.frombuffer(pending, _PLACE)
+
+
+def _find_segments(window: int, batches: Batches) -> Iterator[np.ndarray]:
+    """Cut texts into segments, such that each window lies in exactly one, and give their places."""
     gram = -(-window // 3)
     choices = window - gram + 1
     for chunk in chain.from_iterable(map(chunks, batches)):
-        per_text = [_word_hashes(text) for text in chunk["text"].to_pylist()]
-        sizes = np.array([len(hashes) for hashes in per_text])
+        hashes, sizes = hash_words(chunk["text"].to_pylist())
         if sizes.max() < window:
             continue
-        hashes, row = np.concatenate(per_text), np.repeat(np.arange(len(sizes)), sizes)
+        row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         starts = np.flatnonzero(row[: len(row) - window + 1] == row[window - 1 :])
         grams = _run_hashes(hashes, gram)
         chosen = _sliding_argmin(grams, choices)[starts]
@@ -199,21 +265,16 @@ def _find_segments(window: int, batches: Batches) -> Batches:
         last = np.append(first[1:], len(starts)) - 1
         begin, end, row = starts[first], starts[last] + window, row[first]
         contents = map(memoryview(hashes).__getitem__, map(slice, begin.tolist(), end.tolist()))
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(row),
-                "version": chunk["version"].take(row),
-                "anchor": anchor[first].view(np.int64),
-                "digest": np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64),
-                "start": (begin - (np.cumsum(sizes) - sizes)[row]).astype(np.int32),
-                "words": (end - begin).astype(np.int32),
-                "anchors": np.where(chosen[first] == chosen[last], 1, 2).astype(np.int32),
-            }
-        )
-
-
-def _word_hashes(text: bytes) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
+        places = np.empty(len(row), _PLACE)
+        places["doc_id"] = chunk["doc_id"].fill_null(0).to_numpy()[row]
+        places["lacks_id"] = chunk["doc_id"].is_null().to_numpy(zero_copy_only=False)[row]
+        places["version"] = chunk["version"].to_numpy()[row]
+        places["anchor"] = anchor[first].view(np.int64)
+        places["digest"] = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64)
+        places["start"] = begin - (np.cumsum(sizes) - sizes)[row]
+        places["words"] = end - begin
+        places["shared"] = chosen[first] != chosen[last]
+        yield places
 
 
 def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -235,12 +296,14 @@ def _sliding_argmin(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def _extract_pieces(batches: Batches) -> Batches:
     for chunk in chain.from_iterable(map(chunks, batches)):
+        anchor, digest, doubled, start, size = chunk["wanted"].flatten().flatten()
+        spans = map(slice, start.to_numpy().tolist(), pc.add(start, size).to_numpy().tolist())
+        counts = pc.list_value_length(chunk["wanted"]).to_numpy().tolist()
         pieces = []
-        for text, wanted in zip(chunk["text"].to_pylist(), chunk["wanted"].to_pylist()):
+        for text, count in zip(chunk["text"].to_pylist(), counts):
             words = text.split()
-            for *segment, start, size in map(dict.values, wanted):
-                pieces.append((*segment, b" ".join(words[start : start + size])))
-        yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECES)))
+            pieces += [b" ".join(words[span]) for span in islice(spans, count)]
+        yield pa.record_batch([anchor, digest, doubled, pa.array(pieces, pa.binary())], _PIECES)
 
 
 def _windows(window: int, text: bytes) -> list[bytes]:
@@ -289,7 +352,7 @@ def _cut(row: tuple[bytes | None, np.ndarray | None]) -> tuple:
     text, bounds = row
     if text is None:
         return None, 0, 0, []
-    space = _IS_SPACE.take(np.frombuffer(b" " + text, np.uint8))
+    space = is_space(b" " + text)
     starts = np.append(np.flatnonzero(space[:-1] & ~space[1:]), len(text))
     removed = [] if bounds is None else _merge(bounds.reshape(-1, 2).tolist())
     edges = [0, *starts[list(chain.from_iterable(removed))], len(text)]

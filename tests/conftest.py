@@ -2,9 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import awkward_tables
+from tests.support import final_plan
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,19 @@ def without_broadcasts(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all frames that are written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(final_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,8 +1,10 @@
 """Repeated passages, and the index that finds them, against counting every window."""
 
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,9 +14,10 @@ from spokewise.llm import jobs, substrings
 from spokewise.llm.fm_index import END, FMIndex, WaveletTree
 from spokewise.llm.sql_specs import REPEATED_PASSAGES
 from spokewise.llm.substrings import remove_repeats, without_repeats
+from spokewise.llm.words import hash_words
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
-from tests.support import assert_same_table, frame, query, rows
+from tests.support import assert_same_table, final_plan, frame, query, rows
 
 SEQUENCES = st.lists(st.lists(st.integers(1, 3), max_size=40), min_size=1, max_size=8)
 
@@ -138,3 +141,42 @@ def test_only_documents_that_lose_all_their_words_are_dropped(spark):
     kept = without_repeats(docs)
     assert kept.columns == docs.columns
     assert [row[:3] for row in rows(kept)] == [(2, "end", "ka"), (3, "", None)]
+
+
+@pytest.mark.parametrize("shard_words", [100, 100_000])
+def test_texts_are_shuffled_twice_and_cut_once_even_if_anchors_are_crowded(
+    spark, without_broadcasts, written_plans, shard_words
+):
+    texts = [(n, f"{prose(n, 30)} {prose(-1, 40)} {prose(100 + n, 30)}", "ka") for n in range(40)]
+    last = final_plan(without_repeats(documents(spark, texts), shard_words=shard_words))
+    by_document = r"Exchange hashpartitioning\(coalesce\(doc_id"
+    assert len(re.findall(by_document, "".join([*written_plans, last]))) == 2
+    assert last.count("ArrowEvalPython") == 1
+
+
+def test_places_travel_in_even_packs_however_many_copies_there_are():
+    texts = [prose(1, 40).encode()] * 5_000 + [prose(2, 40).encode()]
+    numbers = range(len(texts))
+    batch = pa.record_batch({"doc_id": numbers, "version": numbers, "text": texts})
+    packs = pa.Table.from_batches(
+        pack for part in (batch[:1], batch[1:]) for pack in substrings._pack_places(35, 16, [part])
+    ).sort_by("bucket")
+    sizes = [len(pack) for pack in packs["places"].to_pylist()]
+    assert len(sizes) <= 32 and max(sizes) < sum(sizes) / 8
+    shared = pa.Table.from_batches(substrings._unpack_shared(packs.to_batches(1)))
+    assert set(shared["doc_id"].to_pylist()) == set(range(5_000))
+
+
+def test_words_have_equal_hashes_only_if_all_their_bytes_are_equal():
+    # Made up for the test: words of every length that differ in one byte, and all byte values.
+    alike = [
+        b"a" * before + odd + b"a" * after
+        for before, after in np.ndindex(36, 36)
+        for odd in (b"a", b"\0", b"\xff")
+    ]
+    texts = [b" ".join(alike), b"", b" \r\n", bytes(range(256)), b"\t\n".join(alike[::-1])]
+    hashes, sizes = hash_words(texts)
+    words = b" ".join(texts).split()
+    assert sizes.tolist() == [len(text.split()) for text in texts]
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+    assert [part.tolist() for part in hash_words([b""])] == [[], [0]]
