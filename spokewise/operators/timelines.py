@@ -2,7 +2,7 @@
 
 A window over a whole key would sort all of that key's rows in one task. These operators work
 within one clock hour of a key first, and then join the hours up through at most two rows each.
-No task holds more than one hour of a key's events, or two rows for each of its hours.
+No task holds more than one hour of a busy key's events, or two rows for each of its hours.
 
 The key and the time must not be null.
 """
@@ -14,6 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.utc import hour_number, shifted
+from spokewise.workspace import materialise
+
+BUSY_KEY_EVENTS = 10_000
+
+
+def busy_keys(events: DataFrame, key: str) -> DataFrame:
+    """The keys with ``BUSY_KEY_EVENTS`` events or more, as a written table."""
+    counts = events.groupBy(key).count()
+    return materialise(counts.where(F.col("count") >= BUSY_KEY_EVENTS).select(key))
 
 
 def with_previous(
@@ -24,10 +33,25 @@ def with_previous(
 
 
 def with_next(
-    events: DataFrame, key: str, at: str, tiebreak: str, value: str, name: str
+    events: DataFrame,
+    key: str,
+    at: str,
+    tiebreak: str,
+    value: str,
+    name: str,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
-    """Add, under ``name``, the ``value`` of the key's next event; null for its last event."""
-    return _with_neighbour(events, key, at, [F.desc(at), F.desc(tiebreak)], value, name)
+    """Add, under ``name``, the ``value`` of the key's next event; null for its last event.
+
+    Going hour by hour takes two shuffles. Given a table of the ``busy`` keys, only those go that
+    way and the others take one. The result is the same, but ``events`` is then read twice.
+    """
+    order = [F.desc(at), F.desc(tiebreak)]
+    if busy is None:
+        return _with_neighbour(events, key, at, order, value, name)
+    many, few = (events.join(busy, key, how).select(events.columns) for how in ("semi", "anti"))
+    whole = few.withColumn(name, F.lag(value).over(Window.partitionBy(key).orderBy(*order)))
+    return whole.unionByName(_with_neighbour(many, key, at, order, value, name))
 
 
 def runs(readings: DataFrame, key: str, at: str, values: Sequence[str]) -> DataFrame:
@@ -53,7 +77,10 @@ def runs(readings: DataFrame, key: str, at: str, values: Sequence[str]) -> DataF
 def with_running_sum(
     events: DataFrame, keys: Sequence[str], at: str, value: str, name: str
 ) -> DataFrame:
-    """Add, under ``name``, the sum of ``value`` over the key's events at or before each event."""
+    """Add, under ``name``, the sum of ``value`` over the key's events at or before each event.
+
+    An event with a null key is kept, but its sum means nothing.
+    """
     sliced, hour = events.withColumn("_hour", hour_number(at)), [*keys, "_hour"]
     so_far = Window.partitionBy(*hour).orderBy(at)
     earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,9 +94,11 @@ def with_running_sum(
 def with_count_so_far(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, name: str
 ) -> DataFrame:
-    """Add, under ``name``, how many of the key's events lie at or before each probe."""
-    changes = events.groupBy(*keys, at).agg(F.count("*").alias("_change"))
-    return _with_tally(probes, changes, keys, at, name)
+    """Add, under ``name``, how many of the key's events lie at or before each probe.
+
+    Probes are sorted in among the events, so each is shuffled once. Both frames are read twice.
+    """
+    return _with_tally(probes, events.select(*keys, at, F.lit(1).alias("_change")), keys, at, name)
 
 
 def with_count_in_reach(
@@ -86,15 +115,16 @@ def with_count_in_reach(
         F.struct(has_left.alias(at), (-F.col("count")).alias("_change")),
     )
     changes = events.groupBy(*keys, at).count().select(*keys, F.inline(steps))
-    return _with_tally(probes, changes, keys, at, name)
+    readings = _with_tally(probes.select(*keys, at).distinct(), changes, keys, at, name)
+    return probes.join(readings, [*keys, at]).select(*probes.columns, name)
 
 
 def _with_tally(
     probes: DataFrame, changes: DataFrame, keys: Sequence[str], at: str, name: str
 ) -> DataFrame:
-    timeline = probes.select(*keys, at).distinct().unionByName(changes, allowMissingColumns=True)
+    timeline = probes.unionByName(changes, allowMissingColumns=True)
     readings = with_running_sum(timeline, keys, at, "_change", name).where("_change IS NULL")
-    return probes.join(readings, [*keys, at]).select(*probes.columns, name)
+    return readings.drop("_change")
 
 
 def _join_pieces(pieces: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

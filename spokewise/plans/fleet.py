@@ -5,7 +5,7 @@ These jobs count each rental once, in its current version.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import utc
@@ -14,7 +14,13 @@ from spokewise.operators.distances import measured_rentals, with_distance
 from spokewise.operators.ranking import top_per_key
 from spokewise.operators.rides import current_rentals, moving_rides, ride_ends
 from spokewise.operators.stations import station_locations
-from spokewise.operators.timelines import with_count_so_far, with_next, with_previous
+from spokewise.operators.timelines import (
+    busy_keys,
+    with_count_so_far,
+    with_next,
+    with_previous,
+    with_running_sum,
+)
 from spokewise.schemas import END, PAIR, START
 from spokewise.sources import tables
 from spokewise.workspace import materialise
@@ -104,30 +110,44 @@ def find_passed_over_bikes(rides: DataFrame) -> DataFrame:
 
     A wait lasts from the end of a rental to the start of the bike's next, or for ever. One that
     ends at another station is left out, since a van took the bike at an unknown time. Waits are
-    never paired with rentals: the station's count of departures is read off at both their ends.
+    never paired with rentals: the station's count of departures still to come is read off at both
+    their ends. The later end is itself a departure, which brings its count along to the wait.
     """
     rentals = current_rentals(rides, *PAIR, "start_date", "end_date", "bike_id")
     known = materialise(rentals.dropna(subset=["bike_id", "start_date"]))
-    departures = known.select(F.col(START).alias("station_id"), F.col("start_date").alias("at"))
-    hired = known.withColumn("hire", F.struct(START, "start_date"))
+    backwards = known.withColumns({"start_date": _mirrored("start_date"), "one": F.lit(1)})
+    hired = (
+        with_running_sum(backwards, [START], "start_date", "one", "to_come")
+        .withColumn("start_date", _mirrored("start_date"))
+        .withColumn("hire", F.struct(START, "start_date", "to_come"))
+    )
+    busy = busy_keys(known, "bike_id")
     waits = materialise(
-        with_next(hired, "bike_id", "start_date", "rental_id", "hire", "next")
+        with_next(hired, "bike_id", "start_date", "rental_id", "hire", "next", busy)
         .where(F.col(END).isNotNull() & (F.col("end_date") >= F.col("start_date")))
         .where(F.col("next").isNull() | (F.col("next")[START] == F.col(END)))
-        .select("start_date", "bike_id", "rental_id", END, "end_date", "next.start_date")
-        .toDF("start_date", "bike_id", "rental_id", "station_id", "waiting_from", "waiting_until")
-    )
-    last_moment = F.coalesce(
-        utc.shifted("waiting_until", -timedelta.resolution), departures.agg(F.max("at")).scalar()
-    )
-    probes = waits.withColumn("last_moment", last_moment).selectExpr(
-        *waits.columns, "stack(2, waiting_from, -1, last_moment, 1) AS (at, sign)"
+        .select(
+            "start_date",
+            "bike_id",
+            "rental_id",
+            F.col(END).alias("station_id"),
+            F.col("end_date").alias("waiting_from"),
+            F.col("next.start_date").alias("waiting_until"),
+            F.zeroifnull("next.to_come").alias("after_wait"),
+        )
     )
+    departures = backwards.select(START, "start_date").toDF("station_id", "at")
+    probes = waits.withColumn("at", utc.shifted(_mirrored("waiting_from"), -timedelta.resolution))
     passed = (
-        with_count_so_far(probes, departures, ["station_id"], "at", "departed")
-        .groupBy(*waits.columns)
-        .agg(F.sum(F.col("sign") * F.col("departed")).alias("pass_count"))
+        with_count_so_far(probes, departures, ["station_id"], "at", "to_come")
+        .withColumn("pass_count", F.col("to_come") - F.col("after_wait"))
         .where(F.col("pass_count") > 0)
+        .drop("at", "to_come", "after_wait")
     )
     worst_first = [F.desc("pass_count"), "start_date", "rental_id"]
     return top_per_key(passed, ["bike_id"], worst_first, 1, "rank").drop("rank", "start_date")
+
+
+def _mirrored(instant: str) -> Column:
+    """The instant as far before 1970 as this one is after it, so that time runs backwards."""
+    return F.timestamp_micros(-F.unix_micros(instant))

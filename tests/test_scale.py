@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.geodesic import EQUATORIAL_RADIUS_KM
 from spokewise.jobs import all_jobs
+from spokewise.operators import timelines
 from spokewise.operators.as_of import History
 from spokewise.operators.timelines import runs, with_next, with_previous, with_running_sum
 from spokewise.plans import dockless, feed, fleet, quality, steps, upkeep
@@ -165,3 +166,25 @@ def test_runs_are_joined_across_hours(hot_events):
     assert rows(found.select("key", "began_at", "value", "ended_at", "reading_count")) == [
         tuple(run) for run in expected
     ]
+
+
+def test_waits_are_counted_without_shuffling_their_ends_apart_and_back(
+    spark, awkward_dir, without_broadcasts
+):
+    plan = final_plan(fleet.passed_over_bikes(spark, awkward_dir))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*\b(at|waiting_from)#", plan)
+    assert "Generate" not in plan and plan.count("Exchange hashpartitioning") <= 5
+
+
+def test_busy_bikes_are_followed_hour_by_hour_to_the_same_waits(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(timelines, "BUSY_KEY_EVENTS", 3)
+    found = fleet.passed_over_bikes(spark, awkward_dir).toArrow()
+    assert_same_table(found, query(awkward_dir, sql_spec("passed_over_bikes")))
+
+
+def test_setting_the_busy_keys_apart_changes_no_next_event(hot_events):
+    busy = timelines.busy_keys(hot_events, "key")
+    assert rows(busy) == [(0,)]
+    expected = F.lead("value").over(Window.partitionBy("key").orderBy("at"))
+    followed = with_next(hot_events, "key", "at", "id", "value", "next", busy)
+    assert rows(followed) == rows(hot_events.withColumn("next", expected))
