passed_over_bikes: count departures by hour only once

Symptom: The job read 7.6 rows for every ride, mostly from its own intermediate tables.
Evidence: Each end of a wait built its own hourly departure counts, so the rentals were scanned five times, and the waits were written out and scanned twice.
Fix: One table of hourly counts now opens the hours of both running sums, so the waits flow straight on and are never written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1278 -> 1144 s, shuffle 6.80 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.13 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5448 -> 5109 s, shuffle 43.14 -> 42.40 GB, spill 0.00 -> 0.00 GB, read 20.85 -> 13.70 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1152 -> 1094 s, shuffle 6.23 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.13 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -74,31 +74,54 @@ def runs(readings: DataFrame, key: str, at: str, values: Sequence[str]) -> DataF
     return whole.drop("_hour", "_run")
 
 
+def sums_before_hours(events: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
+    """For each key and clock hour with events, the sum of ``value`` over its earlier hours."""
+    earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = events.groupBy(*keys, hour_number(at).alias("_hour")).agg(F.sum(value).alias(value))
+    sums = hours.select(*keys, "_hour", F.sum(value).over(earlier).alias(value))
+    return sums.where(F.col(value) != 0)
+
+
 def with_running_sum(
-    events: DataFrame, keys: Sequence[str], at: str, value: str, name: str
+    events: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    value: str,
+    name: str,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Add, under ``name``, the sum of ``value`` over the key's events at or before each event.
 
-    An event with a null key is kept, but its sum means nothing.
+    An event with a null key is kept, but its sum means nothing. ``events`` is read twice, unless
+    its ``sums_before_hours`` are given as ``carried``. Those may cover further hours too, and
+    their columns are taken by position.
     """
+    if carried is None:
+        carried = sums_before_hours(events, keys, at, value)
     sliced, hour = events.withColumn("_hour", hour_number(at)), [*keys, "_hour"]
-    so_far = Window.partitionBy(*hour).orderBy(at)
-    earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = sliced.groupBy(*hour).agg(F.sum(value).alias(value))
-    carried = hours.select(*hour, F.sum(value).over(earlier).alias("_before_hour"))
-    parts = sliced.withColumn("_in_hour", F.sum(value).over(so_far)).join(carried, hour, "left")
-    total = F.zeroifnull("_in_hour") + F.zeroifnull("_before_hour")
-    return parts.select(*events.columns, total.alias(name))
+    # A carried sum has an hour but no time, so it sorts before that hour's events.
+    timeline = sliced.unionByName(carried.toDF(*hour, value), allowMissingColumns=True)
+    is_carried = F.col("_hour").isNotNull() & F.col(at).isNull()
+    total = F.zeroifnull(F.sum(value).over(Window.partitionBy(*hour).orderBy(at)))
+    summed = timeline.withColumn(name, total).where(~is_carried).drop("_hour")
+    return summed.withColumn(value, F.col(value).cast(events.schema[value].dataType))
 
 
 def with_count_so_far(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, name: str
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    name: str,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Add, under ``name``, how many of the key's events lie at or before each probe.
 
-    Probes are sorted in among the events, so each is shuffled once. Both frames are read twice.
+    Probes are sorted in among the events, so each is shuffled once. Both frames are read twice,
+    unless the counts before each probe's hour are given as ``carried``, as in ``with_running_sum``.
     """
-    return _with_tally(probes, events.select(*keys, at, F.lit(1).alias("_change")), keys, at, name)
+    changes = events.select(*keys, at, F.lit(1).cast("bigint").alias("_change"))
+    return _with_tally(probes, changes, keys, at, name, carried)
 
 
 def with_count_in_reach(
@@ -120,11 +143,16 @@ def with_count_in_reach(
 
 
 def _with_tally(
-    probes: DataFrame, changes: DataFrame, keys: Sequence[str], at: str, name: str
+    probes: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    name: str,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     timeline = probes.unionByName(changes, allowMissingColumns=True)
-    readings = with_running_sum(timeline, keys, at, "_change", name).where("_change IS NULL")
-    return readings.drop("_change")
+    readings = with_running_sum(timeline, keys, at, "_change", name, carried)
+    return readings.where("_change IS NULL").drop("_change")
 
 
 def _join_pieces(pieces: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from spokewise.operators.rides import current_rentals, moving_rides, ride_ends
 from spokewise.operators.stations import station_locations
 from spokewise.operators.timelines import (
     busy_keys,
+    sums_before_hours,
     with_count_so_far,
     with_next,
     with_previous,
@@ -116,15 +117,22 @@ def find_passed_over_bikes(rides: DataFrame) -> DataFrame:
     rentals = current_rentals(rides, *PAIR, "start_date", "end_date", "bike_id")
     known = materialise(rentals.dropna(subset=["bike_id", "start_date"]))
     backwards = known.withColumns({"start_date": _mirrored("start_date"), "one": F.lit(1)})
+    begins_wait = F.col(END).isNotNull() & (F.col("end_date") >= F.col("start_date"))
+    # An arrival counts nothing but gives its hour a row, so one table serves both ends of a wait.
+    ends = ride_ends(
+        backwards.withColumn("end_date", F.when(begins_wait, _just_after("end_date"))),
+        at=("start_date", "end_date"),
+    ).withColumn("departs", F.col("is_start").cast("int"))
+    carried = materialise(sums_before_hours(ends, ["station_id"], "at", "departs"))
     hired = (
-        with_running_sum(backwards, [START], "start_date", "one", "to_come")
+        with_running_sum(backwards, [START], "start_date", "one", "to_come", carried)
         .withColumn("start_date", _mirrored("start_date"))
         .withColumn("hire", F.struct(START, "start_date", "to_come"))
     )
     busy = busy_keys(known, "bike_id")
-    waits = materialise(
+    waits = (
         with_next(hired, "bike_id", "start_date", "rental_id", "hire", "next", busy)
-        .where(F.col(END).isNotNull() & (F.col("end_date") >= F.col("start_date")))
+        .where(begins_wait)
         .where(F.col("next").isNull() | (F.col("next")[START] == F.col(END)))
         .select(
             "start_date",
@@ -137,9 +145,9 @@ def find_passed_over_bikes(rides: DataFrame) -> DataFrame:
         )
     )
     departures = backwards.select(START, "start_date").toDF("station_id", "at")
-    probes = waits.withColumn("at", utc.shifted(_mirrored("waiting_from"), -timedelta.resolution))
+    probes = waits.withColumn("at", _just_after("waiting_from"))
     passed = (
-        with_count_so_far(probes, departures, ["station_id"], "at", "to_come")
+        with_count_so_far(probes, departures, ["station_id"], "at", "to_come", carried)
         .withColumn("pass_count", F.col("to_come") - F.col("after_wait"))
         .where(F.col("pass_count") > 0)
         .drop("at", "to_come", "after_wait")
@@ -151,3 +159,8 @@ def find_passed_over_bikes(rides: DataFrame) -> DataFrame:
 def _mirrored(instant: str) -> Column:
     """The instant as far before 1970 as this one is after it, so that time runs backwards."""
     return F.timestamp_micros(-F.unix_micros(instant))
+
+
+def _just_after(instant: str) -> Column:
+    """The next instant after this one, mirrored."""
+    return utc.shifted(_mirrored(instant), -timedelta.resolution)

@@ -176,6 +176,26 @@ def test_waits_are_counted_without_shuffling_their_ends_apart_and_back(
     assert "Generate" not in plan and plan.count("Exchange hashpartitioning") <= 5
 
 
+def test_both_ends_of_a_wait_share_one_count_of_departures_by_hour(
+    spark, awkward_dir, written_plans
+):
+    result = fleet.passed_over_bikes(spark, awkward_dir)
+    plans = "\n".join([*written_plans, final_plan(result)])
+    assert plans.count("partial_sum") == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*\b(?:bike_id|start_date)#", plans)) <= 5
+    assert not re.search(r"FileScan parquet \[[^]]*waiting_from#", plans)
+
+
+def test_sums_carried_from_a_longer_timeline_add_no_rows_and_change_no_types(hot_events):
+    events = hot_events.withColumn("value", (F.col("value") * 2 - 3).cast("int"))
+    carried = timelines.sums_before_hours(events, ["key"], "at", "value")
+    total = F.zeroifnull(F.sum("value").over(Window.partitionBy("key").orderBy("at")))
+    in_even_hour = "unix_seconds(at) DIV 3600 % 2 = 0"
+    found = with_running_sum(events.where(in_even_hour), ["key"], "at", "value", "total", carried)
+    expected = events.withColumn("total", total).where(in_even_hour)
+    assert found.dtypes == expected.dtypes and rows(found) == rows(expected)
+
+
 def test_busy_bikes_are_followed_hour_by_hour_to_the_same_waits(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(timelines, "BUSY_KEY_EVENTS", 3)
     found = fleet.passed_over_bikes(spark, awkward_dir).toArrow()

@@ -247,3 +247,26 @@ def test_a_bike_is_passed_over_only_strictly_within_a_wait_at_one_station(spark)
     rides = ride_rows(spark, f"{DATED_PAIR} end_date bike_id", waiting + for_ever + others)
     expected = [(5, 0, 1, on(2), on(5), 2), (6, 3, 2, on(8), None, 1)]
     assert rows(fleet.find_passed_over_bikes(rides)) == expected
+
+
+def test_odd_rentals_pass_a_bike_over_only_if_their_latest_version_is_a_known_departure(spark):
+    left_at = on(2, "07:59:59.999999")
+    waiting = 2 * [(1, None, 1, on(1), left_at, 5)]
+    passing = [
+        (2, 1, None, on(2, "08:00"), None, 6),
+        (2, 1, None, on(2, "08:00"), None, 6),
+        (3, 1, 1, on(3), at("1970-01-01"), 7),
+        (4, 1, 1, on(4), None, 8),
+    ]
+    not_passing = [
+        (5, 1, None, left_at, None, 9),
+        (6, 1, 1, on(3), on(3), None),
+        (7, 1, 1, None, on(3), 10),
+        (8, None, None, on(3), on(3), 11),
+        (9, 1, None, on(3), None, 12),
+        (9, 2, None, on(3), None, 12),
+    ]
+    columns = f"rental_id {DATED_PAIR} end_date bike_id"
+    rides = ride_rows(spark, columns, waiting + passing + not_passing)
+    assert rows(fleet.find_passed_over_bikes(rides)) == [(5, 1, 1, left_at, None, 3)]
+    assert rows(fleet.find_passed_over_bikes(ride_rows(spark, columns, []))) == []
