@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokewise.functions import utc
@@ -16,7 +16,7 @@ def daily_balances(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     - ``gains``: the number of events with a positive change.
     - ``net_change``: the closing balance.
-    - ``lowest``: the least balance after any instant.
+    - ``lowest`` and ``topmost``: the least and the greatest balance after any instant.
     - ``highest`` and ``highest_at``: the greatest balance after an instant with a gain, and the
       earliest such instant that reaches it. Both are null on a day without gains.
 
@@ -26,34 +26,48 @@ def daily_balances(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     instants = events.groupBy(*keys, "at").agg(
         F.count_if(F.col("change") > 0).alias("gains"), F.sum("change").alias("net_change")
     )
-    spans = instants.withColumns(
+    spans = _lined_up(instants, keys, utc.hour_number("at")).withColumns(
         {
             "lowest": F.col("net_change"),
+            "topmost": F.col("net_change"),
             "highest": F.when(F.col("gains") > 0, F.col("net_change")),
             "highest_at": F.col("at"),
         }
     )
-    hours = _chain(spans.withColumn("hour", utc.hour_number("at")), [*keys, "hour"])
-    return _chain(hours.withColumn("day", utc.day("at")), [*keys, "day"]).drop("at")
+    hours = _lined_up(_chain(spans, keys), keys, utc.day("at"))
+    return _chain(hours, keys).withColumnRenamed("_period", "day").drop("at")
+
+
+def _lined_up(spans: DataFrame, keys: Sequence[str], period: Column) -> DataFrame:
+    """Bring each key's spans together by period, and add the ``opening`` balance of each.
+
+    The shuffle comes first, so that nothing which can be worked out from a row travels with it.
+    """
+    together = spans.repartition(*keys, period).withColumn("_period", period)
+    return together.withColumn("opening", F.zeroifnull(F.sum("net_change").over(_earlier(keys))))
 
 
 def _chain(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lay each key's spans end to end, giving one longer span with the same columns."""
-    earlier = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    opening = F.zeroifnull(F.sum("net_change").over(earlier))
-    record_so_far = F.max("highest").over(earlier)
+    """Lay the lined-up spans of each key and period end to end, giving one longer span."""
+    extremes = {name: F.col("opening") + F.col(name) for name in ("lowest", "topmost", "highest")}
+    record_so_far = F.max("highest").over(_earlier(keys))
     is_record = F.coalesce(F.col("highest") > record_so_far, F.col("highest").isNotNull())
     return (
-        spans.withColumn("opening", opening)
-        .withColumns({name: F.col("opening") + F.col(name) for name in ("lowest", "highest")})
+        spans.withColumns(extremes)
         .withColumn("highest_at", F.when(is_record, F.col("highest_at")))
-        .groupBy(*keys)
+        .groupBy(*keys, "_period")
         .agg(
             F.min("at").alias("at"),
             F.sum("gains").alias("gains"),
             F.sum("net_change").alias("net_change"),
             F.min("lowest").alias("lowest"),
+            F.max("topmost").alias("topmost"),
             F.max("highest").alias("highest"),
             F.max("highest_at").alias("highest_at"),
         )
     )
+
+
+def _earlier(keys: Sequence[str]) -> WindowSpec:
+    in_order = Window.partitionBy(*keys, "_period").orderBy("at")
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)

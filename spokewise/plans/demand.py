@@ -91,7 +91,7 @@ def measure_stock_need(rides: DataFrame) -> DataFrame:
         "station_id",
         F.col("day").alias("stock_day"),
         F.greatest(-F.col("lowest"), F.lit(0)).alias("bikes_needed"),
-        F.greatest("highest", F.lit(0)).alias("docks_needed"),
+        F.greatest("topmost", F.lit(0)).alias("docks_needed"),
         "net_change",
     )
 

@@ -1,6 +1,9 @@
 """Building small frames, and comparing results."""
 
+import re
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -93,6 +96,14 @@ def final_plan(result: DataFrame) -> str:
     return "\n".join(kept)
 
 
+def shuffled_columns(result: DataFrame) -> list[list[str]]:
+    """The names of the columns that each planned shuffle carries, earliest shuffle first."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 def _sorted_tuples(table: pa.Table) -> list[tuple]:
     tuples = zip(*(column.to_pylist() for column in _in_utc(table).columns))
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])

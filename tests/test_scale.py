@@ -12,10 +12,10 @@ from spokewise.jobs import all_jobs
 from spokewise.operators import timelines
 from spokewise.operators.as_of import History
 from spokewise.operators.timelines import runs, with_next, with_previous, with_running_sum
-from spokewise.plans import dockless, feed, fleet, quality, steps, upkeep
+from spokewise.plans import demand, dockless, feed, fleet, quality, steps, upkeep
 from spokewise.sources import tables
 from spokewise.sql_specs import sql_spec
-from tests.support import assert_same_table, final_plan, query, rows
+from tests.support import assert_same_table, final_plan, query, rows, shuffled_columns
 
 
 @pytest.fixture(scope="module")
@@ -208,3 +208,10 @@ def test_setting_the_busy_keys_apart_changes_no_next_event(hot_events):
     expected = F.lead("value").over(Window.partitionBy("key").orderBy("at"))
     followed = with_next(hot_events, "key", "at", "id", "value", "next", busy)
     assert rows(followed) == rows(hot_events.withColumn("next", expected))
+
+
+def test_an_instant_is_shuffled_with_nothing_but_its_summed_change_of_stock(spark, awkward_dir):
+    _, summed, instants, hours = shuffled_columns(demand.station_stock_need(spark, awkward_dir))
+    assert summed == ["station_id", "at", "sum"]
+    assert instants == ["station_id", "at", "net_change"]
+    assert hours == [*instants, "lowest", "topmost"]

@@ -66,6 +66,24 @@ def test_a_departure_and_an_arrival_at_one_instant_need_no_stock(spark):
     assert rows(demand.measure_stock_need(rides)) == [(1, date(2024, 1, 1), 1, 2, 2)]
 
 
+def test_stock_follows_the_known_ends_of_each_rental_once(spark):
+    rentals = [
+        (1, 1, 2, on(1, "23:50"), on(2, "00:00")),
+        (1, 1, 2, on(1, "23:50"), on(2, "00:00")),
+        (2, 2, None, on(2, "00:30"), on(2, "01:00")),
+        (3, 2, 1, on(2, "05:00"), None),
+        (4, 3, 1, None, on(2, "00:00")),
+        (4, 3, 2, None, on(2, "00:00")),
+        (5, None, None, None, None),
+    ]
+    columns = f"rental_id {DATED_PAIR} end_date"
+    assert rows(demand.measure_stock_need(ride_rows(spark, columns, rentals))) == [
+        (1, date(2024, 1, 1), 1, 0, -1),
+        (2, date(2024, 1, 2), 0, 2, 0),
+    ]
+    assert rows(demand.measure_stock_need(ride_rows(spark, columns, []))) == []
+
+
 def test_a_rental_with_an_unknown_end_hides_the_next_van_move(spark):
     rentals = [(5, 1, on(1), 7), (2, None, on(2), 7), (3, 4, on(3), 7), (4, 5, on(4), 7)]
     rides = ride_rows(spark, f"{DATED_PAIR} bike_id", rentals)
