@@ -28,8 +28,13 @@ def busy_keys(events: DataFrame, key: str) -> DataFrame:
 def with_previous(
     events: DataFrame, key: str, at: str, tiebreak: str, value: str, name: str
 ) -> DataFrame:
-    """Add, under ``name``, the ``value`` of the key's previous event; null for its first event."""
-    return _with_neighbour(events, key, at, [F.asc(at), F.asc(tiebreak)], value, name)
+    """Add, under ``name``, the ``value`` of the key's previous event; null for its first event.
+
+    The hours are joined up by their numbers, so ``at`` and ``tiebreak`` pass through the second
+    shuffle only if the caller goes on to use them.
+    """
+    by_hour = [F.asc("_hour"), F.desc("_opens")]
+    return _with_neighbour(events, key, at, [F.asc(at), F.asc(tiebreak)], value, name, by_hour)
 
 
 def with_next(
@@ -175,15 +180,24 @@ def _join_pieces(pieces: DataFrame, key: str, values: Sequence[str]) -> DataFram
 
 
 def _with_neighbour(
-    events: DataFrame, key: str, at: str, order: Sequence[Column], value: str, name: str
+    events: DataFrame,
+    key: str,
+    at: str,
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    edge_order: Sequence[Column] | None = None,
 ) -> DataFrame:
+    """``edge_order``, if given, sorts the hours' first and last rows just as ``order`` would."""
+    # The hour is added after the shuffle, so that it does not travel with every row.
+    sliced = events.repartition(key, hour_number(at)).withColumn("_hour", hour_number(at))
     in_hour = Window.partitionBy(key, "_hour").orderBy(*order)
-    opens_hour = F.lag(at).over(in_hour).isNull()
-    closes_hour = F.lead(at).over(in_hour).isNull()
-    local = events.withColumn("_hour", hour_number(at)).withColumns(
+    opens_hour = F.lag(F.lit(1)).over(in_hour).isNull()
+    closes_hour = F.lead(F.lit(1)).over(in_hour).isNull()
+    local = sliced.withColumns(
         {name: F.lag(value).over(in_hour), "_opens": opens_hour, "_closes": closes_hour}
     )
     hour_of_inner_row = F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_hour"))
-    across_hours = Window.partitionBy(key, hour_of_inner_row).orderBy(*order)
+    across_hours = Window.partitionBy(key, hour_of_inner_row).orderBy(*(edge_order or order))
     neighbour = F.when(F.col("_opens"), F.lag(value).over(across_hours)).otherwise(F.col(name))
-    return local.select(*events.columns, neighbour.alias(name))
+    return local.withColumn(name, neighbour).select(*events.columns, name)

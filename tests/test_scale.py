@@ -215,3 +215,22 @@ def test_an_instant_is_shuffled_with_nothing_but_its_summed_change_of_stock(spar
     assert summed == ["station_id", "at", "sum"]
     assert instants == ["station_id", "at", "net_change"]
     assert hours == [*instants, "lowest", "topmost"]
+
+
+def test_a_rental_leaves_its_id_and_time_behind_once_its_hour_is_in_order(spark, awkward_dir):
+    shuffles = shuffled_columns(fleet.bike_relocations(spark, awkward_dir))
+    _, into_hours, across_hours, _ = (set(columns) for columns in shuffles if "bike_id" in columns)
+    assert "_hour" not in into_hours
+    assert not across_hours & {"rental_id", "start_date"}
+
+
+def test_the_previous_event_is_found_among_ties_and_nulls_and_before_1970(spark):
+    events = spark.range(600).selectExpr(
+        "id",
+        "nullif(id % 5, 0) AS key",
+        "timestamp_seconds(nullif(id * id % 97, 1) * 1000 - 40000) AS at",
+        "nullif(id % 7, 0) AS value",
+    )
+    expected = F.lag("value").over(Window.partitionBy("key").orderBy("at", "id"))
+    chained = with_previous(events, "key", "at", "id", "value", "previous")
+    assert rows(chained) == rows(events.withColumn("previous", expected))

@@ -90,6 +90,26 @@ def test_a_rental_with_an_unknown_end_hides_the_next_van_move(spark):
     assert rows(fleet.infer_van_moves(rides, frame(spark, POINTS, []))) == [(1, 2, 1, 1, None)]
 
 
+def test_van_moves_follow_each_known_rental_once_within_and_across_hours(spark):
+    rentals = [
+        (9, 1, 2, on(1, "07:59"), 7),
+        (3, 5, 6, on(1, "08:00"), 7),
+        (2, 3, 4, on(1, "08:00"), 7),
+        (2, 3, 4, on(1, "08:00"), 7),
+        (4, 6, 1, on(1, "08:30"), 7),
+        (4, 6, 2, on(1, "08:30"), 7),
+        (1, 3, 1, on(2), 7),
+        (5, None, 1, on(3), 7),
+        (6, 8, 9, None, 7),
+        (7, 8, 9, on(1), None),
+        (8, 8, 9, on(2), None),
+    ]
+    columns, stations = f"rental_id {DATED_PAIR} bike_id", frame(spark, POINTS, [])
+    found = fleet.infer_van_moves(ride_rows(spark, columns, rentals), stations)
+    assert rows(found) == [(2, 3, 2, 1, None), (4, 5, 1, 1, None)]
+    assert rows(fleet.infer_van_moves(ride_rows(spark, columns, []), stations)) == []
+
+
 def test_new_and_vanished_routes_change_but_months_after_a_gap_do_not(spark):
     months = [(1, 2, on(5)), (1, 2, on(6)), (3, 4, at("2024-02-01")), (5, 6, at("2024-04-01"))]
     assert rows(routes.rank_monthly_changes(ride_rows(spark, DATED_PAIR, months))) == [
